@@ -3,217 +3,172 @@
 A shipment meets every line of its zone, month and weight bucket, one per delivery-day band. How
 often a charge is paid therefore depends on its gate:
 
-* in the band: only on lines whose band holds the shipment's delivery days;
-* band reached: on every line whose band starts at or below the delivery days;
+* ``IN_BAND``: only on lines whose band holds the shipment's delivery days;
+* ``BAND_REACHED``: on every line whose band starts at or below the delivery days;
 * no gate: on every line, and once for a shipment without a line.
 
 A charge that is not due is 0. One that is due but whose rate or base is missing is null, so that
 unpriced work shows up instead of passing as free.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 from ratewright import tariff
 from ratewright.functions import scope
-from ratewright.functions.service import volume_tier
-
-
-def in_band() -> Column:
-    return F.col("sla").between(F.col("sla_min"), F.col("sla_max"))
-
-
-def band_reached() -> Column:
-    return F.col("sla").between(F.col("sla_min"), tariff.OPEN_BAND_DAYS)
-
-
-def _charge(amount: Column | int, due: Column) -> Column:
-    """A charge of the own network."""
-    return F.when(scope.in_own_network() & due, amount).otherwise(0)
-
-
-def _is_outbound() -> Column:
-    return ~F.col("shipment_type").isin(*tariff.INBOUND_TYPES)
-
-
-def _went_beyond_pickup() -> Column:
-    return ~F.col("status").isin(*tariff.PICKUP_ONLY_STATUSES)
-
-
-def _is_ordinary_leg() -> Column:
-    at_normal_speed = F.coalesce("priority", F.lit("Normal")) == "Normal"
-    return in_band() & at_normal_speed & _went_beyond_pickup()
-
-
-def forward_revenue() -> Column:
-    """The outbound leg at normal speed, whether the parcel arrived or came back."""
-    return _charge(F.col("forward_rate"), _is_ordinary_leg() & _is_outbound())
-
-
-def delivery_revenue() -> Column:
-    """The part of ``forward_revenue`` that comes from plain deliveries."""
-    return _charge(F.col("forward_rate"), _is_ordinary_leg() & scope.is_forward())
-
+from ratewright.functions.service import VOLUME_TIER
+from ratewright.functions.sql import ALWAYS, all_of, any_of, first_value, is_in, quoted
 
-def rto_revenue() -> Column:
-    """The way back of an undelivered parcel."""
-    return _charge(F.col("rto_rate"), band_reached() & scope.is_returned_to_origin())
+IN_BAND = "(sla BETWEEN sla_min AND sla_max)"
+BAND_REACHED = f"(sla BETWEEN sla_min AND {tariff.OPEN_BAND_DAYS})"
 
 
-def rvp_revenue() -> Column:
-    """The pickup of a return at the customer."""
-    return _charge(F.col("rvp_rate"), scope.is_return_pickup())
+@dataclass(frozen=True)
+class Charge:
+    """``price`` is owed by shipments that meet ``due``, on each rate line that meets ``gate``.
 
+    ``special`` maps other prices to the conditions under which they take its place.
+    """
 
-def return_processing_charges() -> Column:
-    """The handling of any kind of return, which costs marketplace sellers more."""
-    is_return = scope.is_returned_to_origin() | F.lower("shipment_type").contains(
-        tariff.RETURN_PICKUP
-    )
-    fee = F.when(scope.is_marketplace_seller(), tariff.MARKETPLACE_RETURN_FEE)
-    return _charge(fee.otherwise(tariff.OTHER_RETURN_FEE), band_reached() & is_return)
-
-
-def replacement_discount() -> Column:
-    """The discount, as a positive number, on a return that is picked up for a replacement."""
-    is_replaced = F.lower("reverse_type") == "replacement"
-    return _charge(tariff.REPLACEMENT_DISCOUNT, scope.is_return_pickup() & is_replaced)
-
+    price: str
+    due: str
+    gate: str = ALWAYS
+    special: Mapping[str, str] = field(default_factory=dict)
 
-def _is_paid_at_door(mode: str) -> Column:
-    """A payment whose mode is not known yet is taken to be in cash."""
-    paid_that_way = F.coalesce("payment_mode", F.lit("COD")) == mode
-    return (F.col("payment_type") == "COD") & scope.is_forward() & paid_that_way
+    @property
+    def applicable_price(self) -> str:
+        return first_value(self.special, self.price)
 
+    @property
+    def amount(self) -> str:
+        return f"IF({all_of(self.gate, self.due)}, {self.applicable_price}, 0)"
 
-def cod_revenue() -> Column:
-    """Collecting cash. Goods of unknown value pay the fee for high values."""
-    is_low_value = F.col("shipment_value") < tariff.HIGH_VALUE_CASH_FROM
-    fee = F.when(is_low_value, F.col("cod_lt_20k")).otherwise(F.col("cod_gte_20k"))
-    return _charge(fee, _is_paid_at_door("COD") & _went_beyond_pickup())
 
+def _in_own_network(*conditions: str) -> str:
+    return all_of(scope.OWN_NETWORK, *conditions)
 
-def pos_revenue() -> Column:
-    """Collecting by card, as a share of the value."""
-    return _charge(F.col("shipment_value") * tariff.CARD_COLLECTION_SHARE, _is_paid_at_door("POS"))
 
+_BEYOND_PICKUP = f"NOT {is_in('status', *tariff.PICKUP_ONLY_STATUSES)}"
+_BROUGHT_IN = _in_own_network(scope.OUTBOUND, f"status <> {quoted(tariff.NOT_RECEIVED)}")
 
-def _priority_rate() -> Column:
-    return (
-        F.when(scope.is_same_day(), F.col("sdd_charge"))
-        .when(F.col("air_flag") == 1, F.col("ndd_charge_air"))
-        .otherwise(F.col("ndd_charge"))
-    )
+# The outbound leg at normal speed, whether the parcel arrived or came back.
+FORWARD = Charge(
+    "forward_rate",
+    due=_in_own_network(scope.OUTBOUND, scope.NORMAL_SPEED, _BEYOND_PICKUP),
+    gate=IN_BAND,
+)
 
+# The part of it that comes from plain deliveries.
+DELIVERY = replace(FORWARD, due=all_of(scope.FORWARD, FORWARD.due))
 
-def _is_priority_leg() -> Column:
-    return in_band() & (scope.is_next_day() | scope.is_same_day())
+# The outbound leg on the next or the same day. It takes the place of the forward rate.
+PRIORITY = Charge(
+    "ndd_charge",
+    special={"sdd_charge": scope.SAME_DAY, "ndd_charge_air": "air_flag = 1"},
+    due=_in_own_network(any_of(scope.NEXT_DAY, scope.SAME_DAY)),
+    gate=IN_BAND,
+)
 
+# What that earns over the forward rate.
+PRIORITY_PREMIUM = Charge(f"{PRIORITY.applicable_price} - forward_rate", PRIORITY.due, IN_BAND)
 
-def priority_shipment_revenue() -> Column:
-    """The outbound leg on the same or the next day. It takes the place of the forward rate."""
-    return _charge(_priority_rate(), _is_priority_leg())
+# The way back of an undelivered parcel.
+RETURN_TO_ORIGIN = Charge(
+    "rto_rate", due=_in_own_network(scope.RETURNED_TO_ORIGIN), gate=BAND_REACHED
+)
 
+# The pickup of a return at the customer, and the discount on it if the goods are replaced.
+RETURN_PICKUP = Charge("rvp_rate", due=_in_own_network(scope.RETURN_PICKUP))
+REPLACEMENT_DISCOUNT = Charge(
+    str(tariff.REPLACEMENT_DISCOUNT), due=all_of(RETURN_PICKUP.due, scope.REPLACED)
+)
 
-def priority_shipment_incremental_revenue() -> Column:
-    """What a priority leg earns over the forward rate."""
-    return _charge(_priority_rate() - F.col("forward_rate"), _is_priority_leg())
+# The handling of any kind of return, which costs marketplace sellers more.
+RETURN_PROCESSING = Charge(
+    str(tariff.OTHER_RETURN_FEE),
+    special={str(tariff.MARKETPLACE_RETURN_FEE): scope.MARKETPLACE_SELLER},
+    due=_in_own_network(scope.ANY_RETURN),
+    gate=BAND_REACHED,
+)
 
+_COLLECTED_AT_DOOR = _in_own_network(scope.PAY_ON_DELIVERY, scope.FORWARD)
 
-def has_first_mile() -> Column:
-    """The own network brought the parcel in from the seller's side."""
-    was_received = F.col("status") != tariff.NOT_RECEIVED
-    return scope.in_own_network() & band_reached() & was_received & _is_outbound()
+# Collecting cash. Goods of unknown value pay the fee for high values.
+CASH_COLLECTION = Charge(
+    "cod_gte_20k",
+    special={"cod_lt_20k": f"shipment_value < {tariff.HIGH_VALUE_CASH_FROM}"},
+    due=all_of(_COLLECTED_AT_DOOR, scope.PAID_IN_CASH, _BEYOND_PICKUP),
+)
 
+CARD_COLLECTION = Charge(
+    f"shipment_value * {tariff.CARD_COLLECTION_SHARE}",
+    due=all_of(_COLLECTED_AT_DOOR, scope.PAID_BY_CARD),
+)
 
-def is_unwarehoused() -> Column:
-    return F.col("fa_flag") == 0
+# The pickup at a marketplace seller. A day of exactly 300 parcels earns no volume discount.
+FIRST_MILE = Charge(
+    "first_mile_rate_70",
+    special={
+        "first_mile_rate_70_300": (
+            f"daily_volume BETWEEN {tariff.MIDDLE_TIER_FROM} AND {tariff.TOP_TIER_FROM - 1}"
+        ),
+        "first_mile_rate_300": f"daily_volume > {tariff.TOP_TIER_FROM}",
+    },
+    due=all_of(scope.MARKETPLACE_SELLER, _BROUGHT_IN),
+    gate=BAND_REACHED,
+)
 
+# The tier that is reported follows ``fa_flag``, while the charge follows the seller type.
+HAS_FIRST_MILE = all_of(BAND_REACHED, _BROUGHT_IN)
+FIRST_MILE_TIER = first_value(
+    {VOLUME_TIER: all_of(scope.UNWAREHOUSED, HAS_FIRST_MILE)}, otherwise=quoted(tariff.NO_TIER)
+)
 
-def first_mile_revenue() -> Column:
-    """The pickup at a marketplace seller, priced by the seller's volume on that day.
+# Cover for the goods.
+RISK = Charge(
+    f"shipment_value * {tariff.RISK_SHARE}",
+    due=_in_own_network(is_in("seller_type", *tariff.INSURED_SELLERS)),
+)
 
-    The tariff gives no volume discount on a day of exactly 300 parcels.
-    """
-    volume = F.col("daily_volume")
-    is_middling = volume.between(tariff.MIDDLE_TIER_FROM, tariff.TOP_TIER_FROM - 1)
-    rate = (
-        F.when(volume > tariff.TOP_TIER_FROM, F.col("first_mile_rate_300"))
-        .when(is_middling, F.col("first_mile_rate_70_300"))
-        .otherwise(F.col("first_mile_rate_70"))
-    )
-    return _charge(rate, has_first_mile() & scope.is_marketplace_seller())
-
-
-def first_mile_tier() -> Column:
-    """The tier that is reported. It follows ``fa_flag``, while the charge follows the seller type."""
-    tier = F.when(has_first_mile() & is_unwarehoused(), volume_tier(F.col("daily_volume")))
-    return tier.otherwise(tariff.NO_TIER)
-
-
-def risk_surcharge() -> Column:
-    """Cover for the goods, as a share of their value."""
-    is_insured = F.col("seller_type").isin(*tariff.INSURED_SELLERS)
-    return _charge(F.col("shipment_value") * tariff.RISK_SHARE, is_insured)
-
-
-def handover_revenue_3pl() -> Column:
-    """Passing the parcel to another courier, which is all that such a parcel pays."""
-    return F.when(F.col("carrier") == tariff.THIRD_PARTY, tariff.HANDOVER_FEE).otherwise(0)
-
-
-def vas_revenue() -> Column:
-    """Value-added services. Null if either part is."""
-    return priority_shipment_revenue() + cod_revenue()
-
-
-def freight() -> Column:
-    """Carriage out and back at any speed. Null if any part is."""
-    return forward_revenue() + rto_revenue() + priority_shipment_revenue()
-
-
-BY_NAME: dict[str, Callable[[], Column]] = {
-    "delivery_revenue": delivery_revenue,
-    "forward_revenue": forward_revenue,
-    "rto_revenue": rto_revenue,
-    "cod_revenue": cod_revenue,
-    "priority_shipment_revenue": priority_shipment_revenue,
-    "priority_shipment_incremental_revenue": priority_shipment_incremental_revenue,
-    "vas_revenue": vas_revenue,
-    "rvp_revenue": rvp_revenue,
-    "first_mile_revenue": first_mile_revenue,
-    "handover_revenue_3pl": handover_revenue_3pl,
-    "pos_revenue": pos_revenue,
-    "risk_surcharge": risk_surcharge,
-    "forward_rto_priority_revenue": freight,
-    "return_processing_charges": return_processing_charges,
-    "replacement_discount": replacement_discount,
+# Passing the parcel to another courier, which is all that such a parcel pays.
+HANDOVER = Charge(str(tariff.HANDOVER_FEE), due=scope.THIRD_PARTY)
+
+# Carriage out and back at any speed, and value-added services. Each is null if any part is.
+FREIGHT = f"({FORWARD.amount} + {RETURN_TO_ORIGIN.amount} + {PRIORITY.amount})"
+VALUE_ADDED = f"({PRIORITY.amount} + {CASH_COLLECTION.amount})"
+
+# The charges that make up a seller's bill, by their names in the revenue fact and the ledger.
+BILLED = {
+    "forward_revenue": FORWARD,
+    "rto_revenue": RETURN_TO_ORIGIN,
+    "rvp_revenue": RETURN_PICKUP,
+    "cod_revenue": CASH_COLLECTION,
+    "pos_revenue": CARD_COLLECTION,
+    "priority_shipment_revenue": PRIORITY,
+    "first_mile_revenue": FIRST_MILE,
+    "handover_revenue_3pl": HANDOVER,
+    "risk_surcharge": RISK,
+    "return_processing_charges": RETURN_PROCESSING,
+}
+DISCOUNT_NAME = "replacement_discount"
+
+# All amounts of the revenue fact. Those after the discount overlap the billed ones.
+AMOUNTS = {
+    **{name: charge.amount for name, charge in BILLED.items()},
+    DISCOUNT_NAME: REPLACEMENT_DISCOUNT.amount,
+    "delivery_revenue": DELIVERY.amount,
+    "priority_shipment_incremental_revenue": PRIORITY_PREMIUM.amount,
+    "vas_revenue": VALUE_ADDED,
+    "forward_rto_priority_revenue": FREIGHT,
 }
-
-# The charges that make up a seller's bill, and the one that is taken off it. The others overlap.
-BILLED = (
-    "forward_revenue",
-    "rto_revenue",
-    "rvp_revenue",
-    "cod_revenue",
-    "pos_revenue",
-    "priority_shipment_revenue",
-    "first_mile_revenue",
-    "handover_revenue_3pl",
-    "risk_surcharge",
-    "return_processing_charges",
-)
-DISCOUNT = "replacement_discount"
 
 
-def priced_sum(*names: str) -> Column:
-    """The named charges of one line added up, leaving out those that are unpriced."""
-    first, *others = (F.coalesce(BY_NAME[name](), F.lit(0)) for name in names)
-    return sum(others, start=first)
+def priced_sum(*charges: Charge) -> str:
+    """Charges of one line added up, leaving out those that are unpriced."""
+    return "(" + " + ".join(f"coalesce({charge.amount}, 0)" for charge in charges) + ")"
 
 
-def bill() -> Column:
-    """What one line adds to the seller's bill."""
-    return priced_sum(*BILLED) - replacement_discount()
+# What one line adds to the seller's bill: the moving of the parcel, and everything else.
+CARRIAGE = priced_sum(FORWARD, PRIORITY, RETURN_TO_ORIGIN, RETURN_PICKUP, HANDOVER)
+_GROSS_FEES = priced_sum(FIRST_MILE, RETURN_PROCESSING, CASH_COLLECTION, CARD_COLLECTION, RISK)
+FEES = f"({_GROSS_FEES} - {REPLACEMENT_DISCOUNT.amount})"

@@ -1,37 +1,36 @@
 """Exact sums of money. Amounts stay decimal until they are handed out."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+# Seven decimals hold a percentage fee on a price with four. Spark drops decimals silently once a
+# result would need more than 38 digits, so these types leave room for the arithmetic done on them.
+DECIMALS = 7
+LINE_AMOUNT = f"DECIMAL(23,{DECIMALS})"
+COPIES = "DECIMAL(14,0)"
+TOTAL = f"DECIMAL(28,{DECIMALS})"
 
-# Seven decimals hold a percentage fee on a price with four. Spark rounds silently once a result
-# would need more than 38 digits, so these types leave room for the arithmetic done with them.
-LINE_AMOUNT = DecimalType(23, 7)
-COPIES = DecimalType(14, 0)
-TOTAL = DecimalType(28, 7)
 
-
-def for_all_copies(amount: Column) -> Column:
+def for_all_copies(amount: str) -> str:
     """An amount on a row that stands for ``copies`` equal rows, times that number."""
-    copies, amount = F.col("copies"), amount.cast(LINE_AMOUNT)
-    return F.when(copies == 1, amount).otherwise(amount * copies.cast(COPIES))
+    return f"(CAST({amount} AS {LINE_AMOUNT}) * CAST(copies AS {COPIES}))"
 
 
-def total(amount: Column | str) -> Column:
+def total(amount: str) -> str:
     """Aggregate: the exact sum, with null counting as 0."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
+    return f"CAST(coalesce(sum({amount}), 0) AS {TOTAL})"
 
 
-def total_of_copies(amount: Column) -> Column:
+def total_of_copies(amount: str) -> str:
     return total(for_all_copies(amount))
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """A quotient in floating point, null where the divisor is 0."""
-    part, whole = (F.col(term) if isinstance(term, str) else term for term in (part, whole))
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+def parcel_sum(amount: str) -> str:
+    """Aggregate over the lines of one parcel and their copies: a double, null if all are null.
 
+    It adds whole numbers of the smallest unit, which is many times faster than adding decimals.
+    Up to 900 million that is exact; beyond, it is as precise as the double it is published in.
+    """
+    return f"(sum(rint(DOUBLE({amount}) * 1e{DECIMALS}) * copies) / 1e{DECIMALS})"
 
-def with_doubles(rows: DataFrame, *names: str) -> DataFrame:
-    """Hand out the named exact amounts as doubles."""
-    return rows.withColumns({name: F.col(name).cast("double") for name in names})
+
+def ratio(part: str, whole: str) -> str:
+    """A quotient in floating point, null where the divisor is 0."""
+    return f"try_divide(DOUBLE({part}), DOUBLE({whole}))"

@@ -1,50 +1,45 @@
 """Which shipment rows a rule applies to. Text is compared exactly, and a test on a null fails."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from ratewright import tariff
+from ratewright.functions.sql import all_of, is_in, quoted
 
 
-def is_parcel_id(column: str = "tracking_id") -> Column:
-    """The id names a parcel: it is neither too short nor the placeholder."""
-    return (F.length(column) >= tariff.MIN_ID_LENGTH) & (F.col(column) != tariff.PLACEHOLDER_ID)
-
-
-def is_billable() -> Column:
-    """A real parcel, carried by the own network or a third-party courier."""
-    return is_parcel_id() & F.col("carrier").isin(tariff.OWN_NETWORK, tariff.THIRD_PARTY)
-
-
-def in_own_network() -> Column:
-    return F.col("carrier") == tariff.OWN_NETWORK
-
-
-def is_marketplace_seller() -> Column:
-    return F.col("seller_type") == tariff.MARKETPLACE_SELLER
-
-
-def is_seller_pickup() -> Column:
-    """The own network fetches the parcel from a marketplace seller, whatever its id."""
-    return in_own_network() & is_marketplace_seller()
+def names_a_parcel(column: str) -> str:
+    """The column holds an id that is neither too short nor the placeholder."""
+    return all_of(
+        f"length({column}) >= {tariff.MIN_ID_LENGTH}",
+        f"{column} <> {quoted(tariff.PLACEHOLDER_ID)}",
+    )
 
 
-def is_forward() -> Column:
-    return F.col("shipment_type") == tariff.FORWARD
+HAS_PARCEL_ID = names_a_parcel("tracking_id")
 
+OWN_NETWORK = is_in("carrier", tariff.OWN_NETWORK)
+THIRD_PARTY = is_in("carrier", tariff.THIRD_PARTY)
+BILLABLE = all_of(HAS_PARCEL_ID, is_in("carrier", tariff.OWN_NETWORK, tariff.THIRD_PARTY))
 
-def is_return_pickup() -> Column:
-    return F.col("shipment_type") == tariff.RETURN_PICKUP
+MARKETPLACE_SELLER = is_in("seller_type", tariff.MARKETPLACE_SELLER)
+UNWAREHOUSED = "(fa_flag = 0)"
 
+# The own network fetches the parcel from a marketplace seller, whatever its id.
+SELLER_PICKUP = all_of(OWN_NETWORK, MARKETPLACE_SELLER)
 
-def is_returned_to_origin() -> Column:
-    """The parcel came back undelivered. This test, unlike the others, ignores case."""
-    return F.lower("shipment_type").contains("rto")
+FORWARD = is_in("shipment_type", tariff.FORWARD)
+RETURN_PICKUP = is_in("shipment_type", tariff.RETURN_PICKUP)
+OUTBOUND = f"(NOT {is_in('shipment_type', *tariff.INBOUND_TYPES)})"
 
+# These three tests, unlike all others, ignore case.
+RETURNED_TO_ORIGIN = "(shipment_type RLIKE '(?i)rto')"
+ANY_RETURN = "(shipment_type RLIKE '(?i)rto|rvp')"
+REPLACED = r"(reverse_type RLIKE r'(?i)\Areplacement\z')"
 
-def is_next_day() -> Column:
-    return F.col("priority").startswith("NDD")
+DELIVERED = is_in("status", "delivered")
 
+NORMAL_SPEED = "(coalesce(priority, 'Normal') = 'Normal')"
+NEXT_DAY = "startswith(priority, 'NDD')"
+SAME_DAY = "startswith(priority, 'SDD')"
 
-def is_same_day() -> Column:
-    return F.col("priority").startswith("SDD")
+PAY_ON_DELIVERY = is_in("payment_type", "COD")
+PAID_BY_CARD = is_in("payment_mode", "POS")
+# A payment whose mode is not known yet is taken to be in cash.
+PAID_IN_CASH = "(coalesce(payment_mode, 'COD') = 'COD')"

@@ -1,77 +1,59 @@
 """How fast, how far and how valuable a shipment is, in the classes that the tariff uses."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from ratewright import tariff
-
-
-def start_ts() -> Column:
-    """Dispatch, or the latest earlier milestone for a parcel that has not been dispatched."""
-    return F.coalesce("dispatch_ts", "received_ts", "created_ts")
-
-
-def end_ts() -> Column:
-    """Delivery, or its promised time for a parcel that has not been delivered."""
-    return F.coalesce("delivered_ts", "promise_ts")
-
-
-def delivery_days() -> Column:
-    """Midnights between start and end, with a flat figure where the end comes first."""
-    days = F.datediff(F.to_date(end_ts()), F.to_date(start_ts()))
-    return F.when(days < 0, tariff.OUT_OF_ORDER_DAYS).otherwise(days)
-
-
-def rate_month() -> Column:
-    """The month whose rates apply. Rate cards know no year."""
-    return F.month(F.to_date(start_ts()))
-
-
-def is_fast() -> Column:
-    return F.col("sla") <= tariff.FAST_DAYS
-
-
-def _by_speed(fast: str, slow: str) -> Column:
-    """A shipment whose delivery days are unknown counts as slow."""
-    return F.when(is_fast(), fast).otherwise(slow)
-
-
-def sla_bucket() -> Column:
-    return _by_speed(tariff.FAST_LABEL, tariff.SLOW_LABEL)
-
-
-def service_zone() -> Column:
-    """The price zone. Labels for short distances come first, then the geography of both ends."""
-    label, origin, destination = F.col("fin_zone"), F.col("source_city"), F.col("dest_city")
-    links_metros = (
-        origin.isin(*tariff.METRO_CITIES)
-        & destination.isin(*tariff.METRO_CITIES)
-        & (origin != destination)
-    )
-    is_remote = F.col("dest_state").isin(*tariff.REMOTE_STATES)
-    in_rest_of_country = F.col("zone_flag") == "ROI"
-    priced_by_speed = in_rest_of_country & F.col("dest_zone").isin(*tariff.SPEED_PRICED_REGIONS)
-    return (
-        F.when(label == "INTRACITY", "LOCAL")
-        .when(label.isin("Missing", "INTRAZONE"), "ZONAL")
-        .when(links_metros, _by_speed("METRO_EXPRESS", "METRO_NONEXPRESS"))
-        .when(is_remote, "JK_NE")
-        .when(priced_by_speed, _by_speed("ROI_EXPRESS", "ROI_STANDARD"))
-        .otherwise("ROI_BLENDED")
-    )
-
-
-def value_band() -> Column:
-    """The highest band whose limit the value exceeds; an unknown value is in the lowest."""
-    value = F.col("shipment_value")
-    exceeded = [F.when(value > limit, band) for limit, band in tariff.VALUE_BANDS]
-    return F.coalesce(*exceeded, F.lit(tariff.LOWEST_VALUE_BAND))
-
-
-def volume_tier(volume: Column) -> Column:
-    """The pickup tier of a seller's daily volume; an unknown volume is in the lowest."""
-    return (
-        F.when(volume >= tariff.TOP_TIER_FROM, tariff.TOP_TIER)
-        .when(volume >= tariff.MIDDLE_TIER_FROM, tariff.MIDDLE_TIER)
-        .otherwise(tariff.LOW_TIER)
-    )
+from ratewright.functions.sql import ALWAYS, all_of, first_label, is_in
+from ratewright.functions.times import date_of, midnights
+
+# Dispatch, or the latest earlier milestone for a parcel that has not been dispatched.
+START_TS = "coalesce(dispatch_ts, received_ts, created_ts)"
+
+# Delivery, or its promised time for a parcel that has not been delivered.
+END_TS = "coalesce(delivered_ts, promise_ts)"
+
+# The column ``sla``: calendar days on the way, with a flat figure where the end comes first.
+_DAYS_ON_THE_WAY = midnights(START_TS, END_TS)
+DELIVERY_DAYS = f"IF({_DAYS_ON_THE_WAY} < 0, {tariff.OUT_OF_ORDER_DAYS}, {_DAYS_ON_THE_WAY})"
+
+# The month whose rates apply. Rate cards know no year.
+RATE_MONTH = f"month({date_of(START_TS)})"
+
+# A shipment whose delivery days are unknown counts as slow.
+FAST = f"(sla <= {tariff.FAST_DAYS})"
+SLA_BUCKET = first_label({tariff.FAST_LABEL: FAST}, tariff.SLOW_LABEL)
+
+_LINKS_METROS = all_of(
+    is_in("source_city", *tariff.METRO_CITIES),
+    is_in("dest_city", *tariff.METRO_CITIES),
+    "source_city <> dest_city",
+)
+_PRICED_BY_SPEED = all_of(
+    is_in("zone_flag", "ROI"), is_in("dest_zone", *tariff.SPEED_PRICED_REGIONS)
+)
+
+# The price zones, of which the first applies: labels for short distances, then the geography.
+ZONES = {
+    "LOCAL": is_in("fin_zone", "INTRACITY"),
+    "ZONAL": is_in("fin_zone", "Missing", "INTRAZONE"),
+    "METRO_EXPRESS": all_of(FAST, _LINKS_METROS),
+    "METRO_NONEXPRESS": _LINKS_METROS,
+    "JK_NE": is_in("dest_state", *tariff.REMOTE_STATES),
+    "ROI_EXPRESS": all_of(FAST, _PRICED_BY_SPEED),
+    "ROI_STANDARD": _PRICED_BY_SPEED,
+    "ROI_BLENDED": ALWAYS,
+}
+SERVICE_ZONE = first_label(ZONES)
+
+# The highest band whose limit the value exceeds; an unknown value is in the lowest.
+VALUE_BAND = first_label(
+    {band: f"shipment_value > {limit}" for limit, band in tariff.VALUE_BANDS},
+    otherwise=tariff.LOWEST_VALUE_BAND,
+)
+
+# The pickup tier of a seller's daily volume; an unknown volume is in the lowest.
+VOLUME_TIER = first_label(
+    {
+        tariff.TOP_TIER: f"daily_volume >= {tariff.TOP_TIER_FROM}",
+        tariff.MIDDLE_TIER: f"daily_volume >= {tariff.MIDDLE_TIER_FROM}",
+    },
+    otherwise=tariff.LOW_TIER,
+)

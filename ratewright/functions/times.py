@@ -1,55 +1,79 @@
 """Keys, periods and durations from local timestamps.
 
-Spark's ``date_format``, ``date_trunc`` and ``timestamp_diff`` pass a local time through the
-session's time zone, which moves it when clocks change. These expressions never do.
+Spark's ``date_format`` and ``date_trunc`` pass a local time through the session's time zone, which
+moves it when clocks change. These expressions never do.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import date
 
+SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
+MAX_PLAUSIBLE_DAYS = 60
 
-def month_key(moment: Column | str) -> Column:
+
+def date_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
+def midnight_of(day: date) -> str:
+    return f"TIMESTAMP_NTZ '{day.isoformat()} 00:00:00'"
+
+
+def date_of(moment: str) -> str:
+    return f"CAST({moment} AS DATE)"
+
+
+def month_key(moment: str) -> str:
     """The number yyyyMM."""
-    day = F.to_date(moment)
-    return F.year(day) * 100 + F.month(day)
+    return f"(year({date_of(moment)}) * 100 + month({date_of(moment)}))"
+
+
+def month_number(moment: str) -> str:
+    """A count of months, in which consecutive months differ by one also across years."""
+    return f"(year({date_of(moment)}) * 12 + month({date_of(moment)}))"
 
 
-def date_key(moment: Column | str) -> Column:
+def date_key(moment: str) -> str:
     """The number yyyyMMdd."""
-    return month_key(moment) * 100 + F.dayofmonth(F.to_date(moment))
+    return f"({month_key(moment)} * 100 + day({date_of(moment)}))"
 
 
-def time_key(moment: Column | str) -> Column:
+def time_key(moment: str) -> str:
     """The number HHmm."""
-    return F.hour(moment) * 100 + F.minute(moment)
+    return f"(hour({moment}) * 100 + minute({moment}))"
 
 
-def month_of_date_key(key: str) -> Column:
-    """The yyyyMM of a yyyyMMdd column, and 0 for a missing date."""
-    return F.coalesce(F.floor(F.col(key) / 100), F.lit(0)).cast("int")
+def month_of_date_key(key: str) -> str:
+    """The yyyyMM of a yyyyMMdd, and 0 for a missing date."""
+    return f"CAST(coalesce({key} DIV 100, 0) AS INT)"
 
 
-def week_start(moment: Column | str) -> Column:
+def week_start(moment: str) -> str:
     """The Monday on or before the date."""
-    return F.trunc(F.to_date(moment), "week")
+    return f"trunc({date_of(moment)}, 'week')"
+
+
+def hour_start(moment: str) -> str:
+    return f"(CAST({date_of(moment)} AS TIMESTAMP_NTZ) + hour({moment}) * INTERVAL 1 HOUR)"
 
 
-def hour_start(moment: Column | str) -> Column:
-    midnight = F.to_date(moment).cast("timestamp_ntz")
-    return midnight + F.make_dt_interval(hours=F.hour(moment))
+def midnights(start: str, end: str) -> str:
+    """The difference of the dates, so that 23:59 to 00:01 is one day."""
+    return f"datediff({date_of(end)}, {date_of(start)})"
 
 
-def hours(count: int) -> Column:
-    return F.make_dt_interval(hours=F.lit(count))
+def elapsed_seconds(start: str, end: str) -> str:
+    """Whole seconds; a fraction is dropped."""
+    return f"CAST({end} - {start} AS BIGINT)"
 
 
-def elapsed_seconds(start: str, end: str) -> Column:
-    """Whole seconds from one timestamp column to another; a fraction is dropped."""
-    return (F.col(end) - F.col(start)).cast("long")
+def elapsed_days(start: str, end: str) -> str:
+    """Days with their fraction."""
+    return f"(DOUBLE(CAST({end} - {start} AS DECIMAL(18,6))) / {SECONDS_PER_DAY})"
 
 
-def elapsed_days(start: str, end: str) -> Column:
-    """Days, with their fraction, from one timestamp column to another."""
-    return (F.col(end) - F.col(start)).cast("decimal(20,6)").cast("double") / SECONDS_PER_DAY
+def plausible_days(start: str, end: str) -> str:
+    """Days with their fraction; null if they are negative or so many that a date must be wrong."""
+    is_plausible = f"{end} - {start} BETWEEN INTERVAL 0 DAY AND INTERVAL {MAX_PLAUSIBLE_DAYS} DAY"
+    return f"IF({is_plausible}, {elapsed_days(start, end)}, NULL)"

@@ -1,57 +1,29 @@
 """From scanner readings to the weight that is billed."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from ratewright import tariff
+from ratewright.functions.sql import first_value, quoted
 
-GRAMS_PER_KG = 1000
-
-
-def estimated_weight_g() -> Column:
-    """The volumetric weight, unless the scales show more. Without it there is no estimate."""
-    volumetric = F.col("volumetric_weight_g")
-    return F.when(volumetric.isNotNull(), F.greatest("dead_weight_g", volumetric))
-
-
-def default_weight_g() -> Column:
-    """What an unweighed parcel is taken to weigh."""
-    from_marketplace = F.col("tracking_id").startswith(tariff.MARKETPLACE_ID_PREFIX)
-    return F.when(from_marketplace, tariff.MARKETPLACE_DEFAULT_G).otherwise(tariff.OTHER_DEFAULT_G)
-
-
-def is_unweighed(estimate: Column) -> Column:
-    return F.coalesce(estimate, F.lit(0)) == 0
-
-
-def is_oversized(estimate: Column) -> Column:
-    return estimate > tariff.OVERSIZED_ABOVE_G
-
-
-def billable_weight_g(estimate: Column) -> Column:
-    """The estimate, with flat weights for unweighed and for oversized parcels."""
-    return (
-        F.when(is_unweighed(estimate), default_weight_g())
-        .when(is_oversized(estimate), tariff.OVERSIZED_BILLED_G)
-        .otherwise(estimate)
-    )
-
-
-def kilograms(grams: Column) -> Column:
-    return grams / GRAMS_PER_KG
+# The volumetric weight, unless the scales show more. Without it there is no estimate.
+ESTIMATED_G = "IF(volumetric_weight_g IS NULL, NULL, greatest(dead_weight_g, volumetric_weight_g))"
 
+# What an unweighed parcel is taken to weigh.
+_FROM_MARKETPLACE = f"startswith(tracking_id, {quoted(tariff.MARKETPLACE_ID_PREFIX)})"
+DEFAULT_G = f"IF({_FROM_MARKETPLACE}, {tariff.MARKETPLACE_DEFAULT_G}, {tariff.OTHER_DEFAULT_G})"
 
-def bucket_min_g(grams: Column) -> Column:
-    """Lower edge of the weight bucket; the upper edge belongs to the next one."""
-    return F.floor(grams / tariff.BUCKET_G) * tariff.BUCKET_G
+UNWEIGHED = "(coalesce(estimated_weight_g, 0) = 0)"
+OVERSIZED = f"(estimated_weight_g > {tariff.OVERSIZED_ABOVE_G})"
 
+BILLABLE_G = first_value(
+    {DEFAULT_G: UNWEIGHED, str(tariff.OVERSIZED_BILLED_G): OVERSIZED},
+    otherwise="estimated_weight_g",
+)
+BILLABLE_KG = "(billable_weight_g / 1000)"
 
-def bucket_label(lower_edge: Column) -> Column:
-    """A bucket's name, such as ``1000-1500``."""
-    upper_edge = lower_edge + tariff.BUCKET_G
-    return F.concat(lower_edge.cast("string"), F.lit("-"), upper_edge.cast("string"))
+# A bucket's lower edge and its name, such as 1000-1500. The upper edge belongs to the next one.
+BUCKET_MIN_G = f"(floor(billable_weight_g / {tariff.BUCKET_G}) * {tariff.BUCKET_G})"
+BUCKET_LABEL = f"(STRING(bucket_min_g) || '-' || STRING(bucket_min_g + {tariff.BUCKET_G}))"
 
 
-def slabs(grams: Column) -> Column:
+def slabs(grams: str) -> str:
     """How many buckets a weight reaches into."""
-    return F.floor(grams / tariff.BUCKET_G) + 1
+    return f"(floor({grams} / {tariff.BUCKET_G}) + 1)"

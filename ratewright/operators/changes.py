@@ -4,22 +4,22 @@ Only ``change_ts`` and then ``change_id`` decide which change is the newer one.
 on the order or the number of deliveries.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ratewright.operators.frames import summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.sources.schemas import PARCEL
 
-PRECEDENCE = ["change_ts", "change_id"]
+PRECEDENCE = "struct(change_ts, change_id)"
+DELETION = "(op <=> 'delete')"
 
-
-def is_deletion() -> Column:
-    return F.col("op").eqNullSafe("delete")
+# What is needed to follow a parcel's status over time.
+STATUS_COLUMNS = ["tracking_id", "change_ts", "change_id", "op", "status"]
 
 
 def _newest_per(changes: DataFrame, key: list[str]) -> DataFrame:
-    rest = F.struct(*(name for name in changes.columns if name not in key))
-    newest = changes.groupBy(key).agg(F.max_by(rest, F.struct(*PRECEDENCE)).alias("newest"))
+    rest = ", ".join(name for name in changes.columns if name not in key)
+    newest = summarize(changes, key, newest=f"max_by(struct({rest}), {PRECEDENCE})")
     return newest.select(*key, "newest.*")
 
 
@@ -35,20 +35,17 @@ def one_change_per_moment(changes: DataFrame) -> DataFrame:
 
 def newer_than(latest: DataFrame, states: DataFrame) -> DataFrame:
     """The changes of ``latest`` that supersede the change which ``states`` holds for the parcel."""
-    held = states.dropna(subset=["change_id"]).select(
-        "tracking_id", F.struct(*PRECEDENCE).alias("held")
-    )
-    supersedes = F.col("held").isNull() | (F.struct(*PRECEDENCE) > F.col("held"))
-    return latest.join(held, "tracking_id", "left").where(supersedes).drop("held")
+    held = states.where("change_id IS NOT NULL").selectExpr("tracking_id", f"{PRECEDENCE} AS held")
+    compared = latest.join(held, "tracking_id", "left")
+    return compared.where(f"held IS NULL OR {PRECEDENCE} > held").drop("held")
 
 
 def live_parcels(states: DataFrame) -> DataFrame:
     """The shipment rows that parcel states stand for."""
-    return states.where(~is_deletion()).select(PARCEL.names)
+    return states.where(f"NOT {DELETION}").selectExpr(*PARCEL.names)
 
 
 def apply_changes(shipments: DataFrame, latest: DataFrame) -> DataFrame:
     """Let each parcel's latest change take the place of all of its shipment rows."""
-    changed = latest.select("tracking_id")
-    untouched = join_lookup(shipments.select(PARCEL.names), changed, ["tracking_id"], "anti")
-    return untouched.unionByName(live_parcels(latest))
+    untouched = join_lookup(shipments, latest.select("tracking_id"), ["tracking_id"], "anti")
+    return untouched.selectExpr(*PARCEL.names).unionByName(live_parcels(latest))

@@ -1,69 +1,83 @@
 """Adding to shipments what their price depends on: places, speed, weight and flights."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratewright.functions import scope, service, weights
-from ratewright.operators.joins import join_dimension, join_many_to_many, salted_join
-from ratewright.operators.sizing import hot_keys
+from ratewright.functions.sql import all_of
+from ratewright.operators.frames import derive, summarize
+from ratewright.operators.joins import join_dimension, join_lookup, join_many_to_many, salted_join
+from ratewright.operators.sizing import fits_broadcast, hot_keys
 from ratewright.sources.tables import Tables
 
-PARCEL = ["tracking_id"]
+PARCEL_KEY = ["tracking_id"]
 
 
 def billable(shipments: DataFrame) -> DataFrame:
-    return shipments.where(scope.is_billable())
+    return shipments.where(scope.BILLABLE)
 
 
 def weight_readings(weight_estimate: DataFrame) -> DataFrame:
     """One estimate per scanner reading. Placeholder ids go first; they are the hottest keys."""
-    readings = weight_estimate.where(scope.is_parcel_id())
-    return readings.select("tracking_id", weights.estimated_weight_g().alias("estimated_weight_g"))
+    readings = weight_estimate.where(scope.HAS_PARCEL_ID)
+    return readings.selectExpr("tracking_id", f"{weights.ESTIMATED_G} AS estimated_weight_g")
 
 
 def air_flags(air_hops: DataFrame) -> DataFrame:
     """Whether each routing in the own network took a flight."""
-    routings = air_hops.where(scope.is_parcel_id() & scope.in_own_network())
-    flew = F.coalesce(F.col("air_hops") > 0, F.lit(False))
-    return routings.select("tracking_id", flew.cast("int").alias("air_flag"))
+    routings = air_hops.where(all_of(scope.HAS_PARCEL_ID, scope.OWN_NETWORK))
+    return routings.selectExpr("tracking_id", "INT((air_hops > 0) IS TRUE) AS air_flag")
 
 
 def with_parcel_lookups(
-    shipments: DataFrame,
-    *lookups: DataFrame,
+    rows: DataFrame,
+    lookups: Sequence[DataFrame],
     count_copies: bool = False,
-    hot: frozenset[str] | None = None,
+    shipments: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join lookups by tracking id. A parcel that a lookup repeats comes out repeatedly.
 
     With ``count_copies``, equal lookup rows are counted before the join, and each result row
     stands for ``copies`` equal ones. Sums then never have to spell out the product of the repeats.
+    ``shipments`` are those that ``rows`` was made from, where the ids are cheaper to read.
     """
-    hot = hot_keys(shipments, PARCEL) if hot is None else hot
+    ids = (rows if shipments is None else shipments).select(*PARCEL_KEY)
+    hot = hot_keys(ids, PARCEL_KEY)
+    if fits_broadcast(ids):
+        lookups = [_narrowed(lookup, ids) for lookup in lookups]
     if not count_copies:
-        return join_many_to_many(shipments, lookups, "tracking_id", hot)
+        return join_many_to_many(rows, lookups, "tracking_id", "left", hot)
     counts = [f"_copies_{number}" for number in range(len(lookups))]
     counted = [
-        lookup.groupBy(lookup.columns).agg(F.count("*").alias(count))
+        summarize(lookup, lookup.columns, **{count: "count(*)"})
         for lookup, count in zip(lookups, counts)
     ]
-    copies = F.expr(" * ".join(f"coalesce({count}, 1)" for count in counts))
-    joined = salted_join(shipments, counted, PARCEL, "left", hot)
-    return joined.withColumn("copies", copies).drop(*counts)
+    if not hot:
+        # This one shuffle serves the joins and any later grouping by parcel.
+        rows = rows.repartition(*PARCEL_KEY)
+    joined = salted_join(rows, counted, PARCEL_KEY, "left", hot)
+    copies = " * ".join(f"coalesce({count}, 1)" for count in counts)
+    return derive(joined, copies=copies).drop(*counts)
+
+
+def _narrowed(lookup: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep a large lookup out of the shuffle when only a few parcels are priced."""
+    if fits_broadcast(lookup):
+        return lookup
+    return join_lookup(lookup, ids.distinct(), PARCEL_KEY, "semi")
 
 
 def with_billable_weight(weighed: DataFrame) -> DataFrame:
-    grams = weights.billable_weight_g(F.col("estimated_weight_g"))
-    return weighed.withColumn("billable_weight_g", grams).withColumn(
-        "bucket_min_g", weights.bucket_min_g(F.col("billable_weight_g"))
-    )
+    billed = derive(weighed, billable_weight_g=weights.BILLABLE_G)
+    return derive(billed, bucket_min_g=weights.BUCKET_MIN_G)
 
 
 def weighed_shipments(tables: Tables, count_copies: bool = False) -> DataFrame:
     """Each billable shipment with its billed weight, once per scanner reading."""
     readings = weight_readings(tables.weight_estimate)
     return with_billable_weight(
-        with_parcel_lookups(billable(tables.shipment), readings, count_copies=count_copies)
+        with_parcel_lookups(billable(tables.shipment), [readings], count_copies)
     )
 
 
@@ -71,15 +85,13 @@ def with_places(shipments: DataFrame, geo: DataFrame) -> DataFrame:
     """Look up both ends. A return pickup is priced like the delivery it reverses, so they swap."""
     rows = shipments
     for role, other in (("source", "dest"), ("dest", "source")):
-        pin = F.when(scope.is_return_pickup(), F.col(f"{other}_pin")).otherwise(F.col(f"{role}_pin"))
-        places = geo.selectExpr(
-            "pin", *(f"{name} AS {role}_{name}" for name in ("pin_key", "city", "state", "zone"))
-        )
-        rows = join_dimension(rows.withColumn("pin", pin), places, ["pin"]).drop("pin")
-    return rows
+        names = (f"{name} AS {role}_{name}" for name in ("pin_key", "city", "state", "zone"))
+        rows = derive(rows, pin=f"IF({scope.RETURN_PICKUP}, {other}_pin, {role}_pin)")
+        rows = join_dimension(rows, geo.selectExpr("pin", *names), ["pin"])
+    return rows.drop("pin")
 
 
 def with_service(shipments: DataFrame, geo: DataFrame) -> DataFrame:
     """Add places, delivery days (``sla``), the month of the rates and the price zone."""
-    timed = shipments.withColumns({"sla": service.delivery_days(), "rate_month": service.rate_month()})
-    return with_places(timed, geo).withColumn("service_zone", service.service_zone())
+    timed = derive(shipments, sla=service.DELIVERY_DAYS, rate_month=service.RATE_MONTH)
+    return derive(with_places(timed, geo), service_zone=service.SERVICE_ZONE)

@@ -1,12 +1,11 @@
 """The revenue fact: rated lines summed per parcel and reporting attributes."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from ratewright.functions import charges, money, service, times, weights
+from ratewright.operators.frames import derive, summarize
 from ratewright.operators.rating import counted_lines
-from ratewright.operators.volumes import busy_days, daily_volumes
+from ratewright.operators.volumes import busy_days
 from ratewright.sources.tables import Tables
 
 # The order is part of the interface, since a catalog table is filled by position.
@@ -48,47 +47,36 @@ COLUMNS = {
     "return_processing_charges": "double",
     "replacement_discount": "double",
 }
-KEYS = [name for name in COLUMNS if name not in charges.BY_NAME]
-
-
-def schema() -> StructType:
-    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in COLUMNS.items()))
+SCHEMA = ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
+MILESTONE_KEYS = {
+    f"{milestone}_{part}_key": key_of(f"{milestone}_ts")
+    for milestone in ("dispatch", "received", "origin")
+    for part, key_of in (("date", times.date_key), ("time", times.time_key))
+}
 
-def milestone_keys() -> dict[str, Column]:
-    keys = {}
-    for milestone in ("dispatch", "received", "origin"):
-        keys[f"{milestone}_date_key"] = times.date_key(f"{milestone}_ts")
-        keys[f"{milestone}_time_key"] = times.time_key(f"{milestone}_ts")
-    return keys
+# Keys that follow from the weight or the value. They are added after the grouping, to keep it narrow.
+LABELS = {
+    "billable_weight_kg": weights.BILLABLE_KG,
+    "weight_bucket_label": weights.BUCKET_LABEL,
+    "value_band": service.VALUE_BAND,
+}
+GRAIN = [name for name in COLUMNS if name not in charges.AMOUNTS | LABELS] + ["billable_weight_g"]
 
 
-def lines_to_bill(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
-    """Counted lines on which every charge can be worked out.
+def revenue_fact(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
+    """The fact as it is published. An amount is null if none of its lines could be priced.
 
     Pass ``volumes`` when ``tables.shipment`` is only a part of the shipments that they count.
     """
-    volumes = daily_volumes(tables.shipment) if volumes is None else volumes
-    return counted_lines(tables, busy_days(volumes))
-
-
-def exact_fact(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
-    """The fact's keys with exact sums. A sum is null if none of its lines could be priced."""
-    lines, amounts = lines_to_bill(tables, volumes), charges.BY_NAME
-    derived = {
-        **milestone_keys(),
-        "billable_weight_kg": weights.kilograms(F.col("billable_weight_g")),
-        "weight_bucket_label": weights.bucket_label(F.col("bucket_min_g")),
-        "sla_bucket": service.sla_bucket(),
-        "value_band": service.value_band(),
-        "first_mile_tier": charges.first_mile_tier(),
-    }
-    priced = lines.withColumns(derived | {name: charges.BY_NAME[name]() for name in amounts})
-    sums = [F.sum(money.for_all_copies(F.col(name))).alias(name) for name in amounts]
-    return priced.groupBy(KEYS).agg(*sums)
-
-
-def revenue_fact(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
-    """The fact as it is stored and published."""
-    fact = exact_fact(tables, volumes)
-    return fact.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS.items()))
+    shipments = tables.shipment
+    lines = counted_lines(
+        tables.using(shipment=derive(shipments, **MILESTONE_KEYS)),
+        busy_days(shipments) if volumes is None else volumes,
+    )
+    sums = summarize(
+        derive(lines, sla_bucket=service.SLA_BUCKET, first_mile_tier=charges.FIRST_MILE_TIER),
+        GRAIN,
+        **{name: money.parcel_sum(amount) for name, amount in charges.AMOUNTS.items()},
+    )
+    return derive(derive(sums, bucket_min_g=weights.BUCKET_MIN_G), **LABELS).selectExpr(*COLUMNS)

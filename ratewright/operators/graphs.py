@@ -1,74 +1,67 @@
 """Following links through any number of steps, by joins that double the distance each time."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ratewright.operators.frames import summarize
 from ratewright.operators.joins import join_lookup
+from ratewright.operators.sizing import fits_broadcast
 from ratewright.sources.storage import stage
 
 
-def _stage_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
-    """Stage one step of an iteration, and count the staged rows that meet ``condition``."""
-    staged = stage(rows)
-    return staged, staged.where(condition).count()
-
-
 def climb_to_roots(links: DataFrame) -> DataFrame:
     """From ``links`` (node, parent), one per node, give each of these nodes ``root`` and ``depth``.
 
     A root is a parent without a link of its own. Nodes in a loop, or leading into one, get nulls.
     Every step lets a node jump to its ancestor's ancestor, so a chain of length n takes log2(n)
-    steps. A tree has nodes at every depth up to its greatest, so once a step brings no node to a
-    root, all that still climb are caught in loops.
+    steps, and only nodes that still climb are written again. A tree has nodes at every depth up to
+    its greatest, so once a step brings no node to a root, all that still climb are caught in loops.
     """
-    nodes = links.select(
-        "node",
-        F.col("parent").alias("ancestor"),
-        F.lit(1).cast("long").alias("depth"),
-        F.lit(False).alias("at_root"),
+    climbing = stage(
+        links.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS at_root")
     )
-    climbing = None
-    while climbing != 0:
-        onward = nodes.select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("onward")
-        )
-        jumped = join_lookup(nodes.where(~F.col("at_root")), onward, ["ancestor"]).select(
-            "node",
-            F.coalesce("onward.ancestor", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-            F.coalesce("onward.at_root", F.lit(True)).alias("at_root"),
-        )
-        nodes, left = _stage_counting(nodes.where("at_root").union(jumped), ~F.col("at_root"))
-        if left == climbing:
+    arrived = climbing.where("at_root")
+    while True:
+        jumped = stage(_jump(climbing, arrived.union(climbing)))
+        climbing, arriving = jumped.where("NOT at_root"), jumped.where("at_root")
+        if arriving.isEmpty():
             break
-        climbing = left
-    return nodes.select(
+        arrived = arrived.union(arriving)
+    looped = climbing.selectExpr("node", "NULL", "NULL")
+    return arrived.selectExpr("node", "ancestor AS root", "depth").union(looped)
+
+
+def _jump(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
+    onward = nodes.selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS onward")
+    if fits_broadcast(climbing) and not fits_broadcast(onward):
+        onward = join_lookup(onward, climbing.select("ancestor").distinct(), ["ancestor"], "semi")
+    return join_lookup(climbing, onward, ["ancestor"]).selectExpr(
         "node",
-        F.when(F.col("at_root"), F.col("ancestor")).alias("root"),
-        F.when(F.col("at_root"), F.col("depth")).alias("depth"),
+        "coalesce(onward.ancestor, ancestor) AS ancestor",
+        "depth + coalesce(onward.depth, 0) AS depth",
+        "coalesce(onward.at_root, true) AS at_root",
     )
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
-    """From ``edges`` (start, end, cost), each connected pair's least ``cost`` and fewest ``legs``.
+    """From ``edges`` (origin, target, cost), each connected pair's least ``cost``.
 
-    When the best paths of up to n legs are known, a better one of up to 2n legs must begin with a
-    best path of exactly n. Only those are extended, and the search ends when there are none.
+    ``legs`` is the fewest edges among the paths with that cost. When the best paths of up to n
+    legs are known, a better one of up to 2n legs must begin with a best path of exactly n. Only
+    those are extended, and the search ends when there are none.
     """
-    paths = edges.select("start", "end", "cost", F.lit(1).alias("legs"))
-    legs, extendable = 1, True
-    while extendable:
-        heads = paths.where(F.col("legs") == legs).toDF("start", "via", "head_cost", "head_legs")
-        longer = join_lookup(heads, paths.withColumnRenamed("start", "via"), ["via"], "inner")
-        longer = longer.where(F.col("start") != F.col("end")).selectExpr(
-            "start", "end", "head_cost + cost AS cost", "head_legs + legs AS legs"
+    paths = edges.selectExpr("origin", "target", "cost", "1 AS legs")
+    legs, heads = 1, paths
+    while not heads.isEmpty():
+        heads = heads.toDF("origin", "via", "head_cost", "head_legs")
+        longer = join_lookup(heads, paths.withColumnRenamed("origin", "via"), ["via"], "inner")
+        longer = longer.where("origin <> target").selectExpr(
+            "origin", "target", "head_cost + cost AS cost", "head_legs + legs AS legs"
         )
-        per_length = paths.union(longer).groupBy("start", "end", "legs").agg(
-            F.min("cost").alias("cost")
-        )
-        best = per_length.groupBy("start", "end").agg(F.min(F.struct("cost", "legs")).alias("best"))
+        # The minimum of a number is found by hashing and that of a struct by sorting, so the bulk
+        # of the candidates is thinned out by the former.
+        per_length = summarize(paths.union(longer), ["origin", "target", "legs"], cost="min(cost)")
+        best = summarize(per_length, ["origin", "target"], best="min(struct(cost, legs))")
+        paths = stage(best.select("origin", "target", "best.*"))
         legs *= 2
-        paths, extendable = _stage_counting(
-            best.select("start", "end", "best.*"), F.col("legs") == legs
-        )
+        heads = paths.where(f"legs = {legs}")
     return paths

@@ -5,42 +5,35 @@ volume the changes move across a threshold.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratewright.operators.changes import live_parcels
-from ratewright.operators.enrichment import billable
+from ratewright.operators.enrichment import PARCEL_KEY, billable
+from ratewright.operators.frames import summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.volumes import SELLER_DAY, dated_pickups, price_step, with_origin_date
-from ratewright.sources.tables import Tables
 
 
 def rows_of_parcels(rows: DataFrame, parcels: DataFrame) -> DataFrame:
-    return join_lookup(rows, parcels.select("tracking_id"), ["tracking_id"], "semi")
-
-
-def only_parcels(tables: Tables, parcels: DataFrame) -> Tables:
-    """The tables narrowed to some parcels, so that pricing shuffles none of the other rows."""
-    names = ("shipment", "weight_estimate", "air_hops")
-    return tables.using(**{name: rows_of_parcels(tables.read(name), parcels) for name in names})
+    return join_lookup(rows, parcels.select(*PARCEL_KEY), PARCEL_KEY, "semi")
 
 
 def moved_volumes(shipments: DataFrame, volumes: DataFrame, latest: DataFrame) -> DataFrame:
     """The seller days whose volume ``latest`` moves, with ``volume_before`` and the new one."""
-    leaving = dated_pickups(rows_of_parcels(shipments, latest)).select(*SELLER_DAY, F.lit(-1))
-    joining = dated_pickups(live_parcels(latest)).select(*SELLER_DAY, F.lit(1).alias("step"))
-    moves = joining.union(leaving).groupBy(SELLER_DAY).agg(F.sum("step").alias("move"))
-    before = F.coalesce("daily_volume", F.lit(0))
-    return (
-        moves.where(F.col("move") != 0)
-        .join(volumes, SELLER_DAY, "left")
-        .select(
-            *SELLER_DAY, before.alias("volume_before"), (before + F.col("move")).alias("daily_volume")
-        )
+    joining = dated_pickups(live_parcels(latest)).selectExpr(*SELLER_DAY, "1 AS step")
+    leaving = dated_pickups(rows_of_parcels(shipments, latest)).selectExpr(*SELLER_DAY, "-1")
+    moves = summarize(joining.union(leaving), SELLER_DAY, move="sum(step)").where("move <> 0")
+    return moves.join(volumes, SELLER_DAY, "left").selectExpr(
+        *SELLER_DAY,
+        "coalesce(daily_volume, 0) AS volume_before",
+        "coalesce(daily_volume, 0) + move AS daily_volume",
     )
 
 
 def affected_parcels(shipments: DataFrame, latest: DataFrame, moved: DataFrame) -> DataFrame:
-    """The tracking ids to price again, given the ``moved_volumes``."""
-    crossed = moved.where(price_step(F.col("volume_before")) != price_step(F.col("daily_volume")))
+    """The parcels to price again, given the ``moved_volumes``, and if each is ``in_change_log``."""
+    crossed = moved.where(f"{price_step('volume_before')} <> {price_step('daily_volume')}")
     bystanders = join_lookup(with_origin_date(billable(shipments)), crossed, SELLER_DAY, "semi")
-    return latest.select("tracking_id").union(bystanders.select("tracking_id")).distinct()
+    causes = latest.selectExpr("tracking_id", "true AS changed").union(
+        bystanders.selectExpr("tracking_id", "false")
+    )
+    return summarize(causes, PARCEL_KEY, in_change_log="bool_or(changed)")

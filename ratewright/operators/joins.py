@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A side is broadcast only after a check of its stored size. Beyond that size both sides are shuffled,
+and the rows of a hot key are dealt over many salts while their partners are copied to all of them.
+"""
 
 from collections.abc import Sequence
 
@@ -7,20 +11,19 @@ from pyspark.sql import functions as F
 
 from ratewright import settings
 from ratewright.operators.sizing import (
+    fits_broadcast,
     hot_keys,
     input_bytes,
     is_among,
-    is_small,
-    spark_would_broadcast,
+    shuffle_partitions,
 )
 
 SALT = "_salt"
-SALTS_PER_PARTITION = 4
 
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table that should be small: by broadcast if it is, else by a salted shuffle."""
-    if input_bytes(dimension) <= settings.BROADCAST_BYTES.of(rows.sparkSession):
+    """Left-join a table that does not grow with the shipments, such as the geography."""
+    if input_bytes(dimension) <= settings.DIMENSION_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(dimension), list(on), "left")
     return join_lookup(rows, dimension, on)
 
@@ -28,78 +31,66 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join a table of any size, spreading the hot keys of ``rows`` over many tasks.
-
-    ``how`` is left, inner, semi or anti.
-    """
-    if is_small(rows) or spark_would_broadcast(lookup):
-        return rows.join(lookup, list(on), how)
-    return salted_join(rows, [lookup], on, how, hot=hot_keys(rows, on))
+    """Join a table of any size that has few rows per key. ``how`` is left, inner, semi or anti."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, [lookup], on, how, hot_keys(rows, on))
 
 
 def salted_join(
-    rows: DataFrame,
-    lookups: Sequence[DataFrame],
-    on: Sequence[str],
-    how: str,
-    hot: frozenset[str],
+    rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str, hot: frozenset[str]
 ) -> DataFrame:
-    """Join each of ``lookups`` on the same key, shuffling ``rows`` once for all of them.
-
-    The rows of a key in ``hot`` are dealt over many salts, and its lookup rows go to all of them.
-    """
+    """Join each of ``lookups`` on the same key, shuffling ``rows`` once for all of them."""
     if hot:
         rows = _dealt(rows, is_among(on, hot))
-        lookups = [_copied(lookup, is_among(on, hot)) for lookup in lookups]
+        lookups = [_copied(lookup, is_among(on, hot), F.lit(0)) for lookup in lookups]
         on = [*on, SALT]
     for lookup in lookups:
-        rows = rows.join(lookup, list(on), how)
-    return rows.drop(SALT)
+        rows = rows.join(_hashed_if_it_fits(lookup), list(on), how)
+    return rows.drop(SALT) if hot else rows
 
 
 def join_many_to_many(
-    rows: DataFrame, lookups: Sequence[DataFrame], key: str, hot: frozenset[str]
+    rows: DataFrame, others: Sequence[DataFrame], key: str, how: str, hot: frozenset[str]
 ) -> DataFrame:
-    """Left-join lookups that may have hot keys of their own; ``hot`` are those of ``rows``.
+    """Join tables that may have hot keys of their own; ``hot`` are those of ``rows``.
 
-    Where a lookup is the crowded side, its rows are dealt out and their partners are copied.
+    ``how`` is left or inner, and the key must not be null. Whichever side is the crowded one for a
+    key is dealt out, and the other is copied.
     """
-    crowded = [hot_keys(lookup.dropna(subset=[key]), [key]) - hot for lookup in lookups]
+    crowded = [hot_keys(other, [key]) - hot for other in others]
     if not any(crowded):
-        return salted_join(rows, lookups, [key], "left", hot)
-    for lookup, its_keys in zip(lookups, crowded):
-        in_rows = is_among([key], hot)
-        in_lookup = F.col(key).isNotNull() & is_among([key], its_keys - hot)
-        left = _salted(rows, deal=in_rows, copy=in_lookup)
-        right = _salted(lookup, deal=in_lookup, copy=in_rows).withColumn("_found", F.lit(True))
+        return salted_join(rows, others, [key], how, hot)
+    for other, its_keys in zip(others, crowded):
+        on_left, on_right = is_among([key], hot), is_among([key], its_keys - hot)
+        left = _copied(_dealt(rows, on_left), on_right, F.col(SALT))
+        right = _copied(_dealt(other, on_right), on_left, F.col(SALT))
+        joined = left.join(right.withColumn("_found", F.lit(True)), [key, SALT], how)
         # A copied row has partners under some salt, so its copies that found none must not stay.
-        rows = left.join(right, [key, SALT], "left").where(F.col("_found") | ~in_lookup)
-        rows = rows.drop(SALT, "_found")
+        rows = joined.where(F.col("_found") | ~on_right).drop(SALT, "_found")
         hot |= its_keys
     return rows
 
 
-def _salts(rows: DataFrame) -> tuple[Column, Column]:
-    """A row's own salt, and the array of all salts.
-
-    The salt is that of the partition a row was read in. Unlike a random one it is the same when a
-    lost task is run again, and unlike a hash of the row it also separates exact copies.
-    """
-    count = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.spark_partition_id() % count, F.sequence(F.lit(0), F.lit(count - 1))
+def _hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
+    """A hash join spares the sort of both sides. It cannot spill, so partitions must be small."""
+    if fits_broadcast(lookup):
+        return F.broadcast(lookup)
+    room = settings.SMALL_INPUT_BYTES.of(lookup.sparkSession) * shuffle_partitions(lookup)
+    return lookup.hint("shuffle_hash") if input_bytes(lookup) <= room else lookup
 
 
 def _dealt(rows: DataFrame, deal: Column) -> DataFrame:
-    own, _ = _salts(rows)
-    return rows.withColumn(SALT, F.when(deal, own).otherwise(0))
+    """Salt the rows that meet ``deal`` with the partition they are in, and the others with 0.
 
-
-def _copied(rows: DataFrame, copy: Column) -> DataFrame:
-    _, every = _salts(rows)
-    return rows.withColumn(SALT, F.explode(F.when(copy, every).otherwise(F.array(F.lit(0)))))
+    Unlike a random salt this is the same when a lost task is run again, and unlike a hash of the
+    row it also separates exact copies.
+    """
+    salt = F.expr(f"spark_partition_id() % {shuffle_partitions(rows)}")
+    return rows.withColumn(SALT, F.when(deal, salt).otherwise(0))
 
 
-def _salted(rows: DataFrame, deal: Column, copy: Column) -> DataFrame:
-    _, every = _salts(rows)
-    salts = F.when(copy, every).otherwise(F.array(SALT))
-    return _dealt(rows, deal).withColumn(SALT, F.explode(salts))
+def _copied(rows: DataFrame, copy: Column, own_salt: Column) -> DataFrame:
+    """Repeat the rows that meet ``copy`` under every salt."""
+    every = F.expr(f"sequence(0, {shuffle_partitions(rows) - 1})")
+    return rows.withColumn(SALT, F.explode(F.when(copy, every).otherwise(F.array(own_salt))))

@@ -1,4 +1,4 @@
-"""Work that depends on the order of rows, without putting a whole group into one task."""
+"""Work that depends on the order of rows, without putting a large group into one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,52 +6,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.functions import money
-from ratewright.operators.sizing import measured
+from ratewright.operators.frames import derive, summarize
+from ratewright.operators.sizing import hot_keys, measured
 from ratewright.sources.storage import stage
 
 SLICE = "_slice"
 EDGES = -1
 
+# Takes rows and the columns to partition its windows by.
+WindowStep = Callable[[DataFrame, list[str]], DataFrame]
+
+
+def over(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)})"
+
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the ordered rows into consecutive slices of about equal size, and number these."""
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    return derive(rows.repartitionByRange(*order), **{SLICE: "spark_partition_id()"})
 
 
 def along_groups(
     rows: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
-    step: Callable[[DataFrame, list[str]], DataFrame],
-    split: bool,
+    untie: Callable[[DataFrame], DataFrame],
+    step: WindowStep,
 ) -> DataFrame:
-    """Run a window ``step(rows, partition columns)`` that relates rows to their neighbours.
+    """Run a window ``step`` that relates each row to its neighbours in its group.
 
-    With ``split``, for when a group is too large for one task, the step runs twice: inside slices
-    of each group, and then across the slices on only their first and last rows. So the step must
-    leave alone what it has already settled, and ``order`` must have no ties within a group.
+    ``untie`` first aggregates the rows of each group so that none are equal in ``order``. When a
+    group is too large for one task, the step runs twice: inside slices of each group, and then
+    across the slices on only their first and last rows. So it must leave alone what it has settled.
     """
-    if not split:
-        return step(rows, list(key))
+    if not hot_keys(rows, key):
+        return step(untie(rows.repartition(*key)), list(key))
     partition = [*key, SLICE]
-    inside = step(_sliced(rows, [*key, *order]), partition)
-    in_slice = Window.partitionBy(partition).orderBy(*order)
-    at_edge = F.lag(SLICE).over(in_slice).isNull() | F.lead(SLICE).over(in_slice).isNull()
-    regrouped = inside.withColumn(SLICE, F.when(at_edge, EDGES).otherwise(F.col(SLICE)))
+    inside = step(_sliced(untie(rows), [*key, *order]), partition)
+    in_slice = over(partition, order)
+    at_edge = f"lag({SLICE}) {in_slice} IS NULL OR lead({SLICE}) {in_slice} IS NULL"
+    regrouped = derive(inside, **{SLICE: f"IF({at_edge}, {EDGES}, {SLICE})"})
     return step(regrouped, partition).drop(SLICE)
 
 
-def with_neighbour(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], name: str, offset: int, split: bool
-) -> DataFrame:
-    """Add a struct of the ``order`` columns of the group's row before (-1) or after (+1)."""
-    place = F.struct(*order)
+def neighbour(name: str, order: Sequence[str], offset: int) -> WindowStep:
+    """A step that adds a struct of the ``order`` columns of the row before (-1) or after (+1)."""
 
     def look(rows: DataFrame, partition: list[str]) -> DataFrame:
-        found = F.lead(place, offset).over(Window.partitionBy(partition).orderBy(*order))
-        return rows.withColumn(name, F.coalesce(name, found) if name in rows.columns else found)
+        found = f"lead(struct({', '.join(order)}), {offset}) {over(partition, order)}"
+        settled = name if name in rows.columns else "NULL"
+        return derive(rows, **{name: f"coalesce({settled}, {found})"})
 
-    return along_groups(rows, key, order, look, split)
+    return look
 
 
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: str) -> DataFrame:
@@ -61,21 +67,22 @@ def with_running_total(rows: DataFrame, order: Sequence[Column | str], amount: s
     are staged, because their bounds come from a sample and both readers must see the same ones.
     """
     sliced = stage(_sliced(measured(rows), order))
-    per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("n"), money.total(amount).alias("sum"))
+    per_slice = summarize(sliced, [SLICE], size="count(*)", subtotal=money.total(amount))
     # One row per shuffle partition, so the window over all of them and the broadcast are bounded.
-    earlier = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = per_slice.select(
+    earlier = f"OVER (ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    starts = per_slice.selectExpr(
         SLICE,
-        F.sum("n").over(earlier).alias("_rows_before"),
-        F.sum("sum").over(earlier).cast(money.TOTAL).alias("_total_before"),
-        F.sum("sum").over(every).cast(money.TOTAL).alias("grand_total"),
-    ).fillna(0)
+        f"coalesce(sum(size) {earlier}, 0) AS _rows_before",
+        f"CAST(coalesce(sum(subtotal) {earlier}, 0) AS {money.TOTAL}) AS _total_before",
+        f"CAST(sum(subtotal) OVER () AS {money.TOTAL}) AS grand_total",
+    )
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.col("_total_before") + F.sum(amount).over(so_far).cast(money.TOTAL)
-    return sliced.join(F.broadcast(starts), SLICE).select(
+    summed = sliced.withColumns(
+        {"_rows": F.row_number().over(so_far), "_total": F.sum(amount).over(so_far)}
+    )
+    return summed.join(F.broadcast(starts), SLICE).selectExpr(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias("position"),
-        running.cast(money.TOTAL).alias("running_total"),
+        "_rows_before + _rows AS position",
+        f"CAST(_total_before + CAST(_total AS {money.TOTAL}) AS {money.TOTAL}) AS running_total",
         "grand_total",
     )

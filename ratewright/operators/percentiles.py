@@ -2,51 +2,45 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from ratewright.functions.sql import any_of, known
+from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.sizing import measured
 
 
-def position_of(percent: int, size: str) -> Column:
-    """The ascending position, from 1, of a percentile among ``size`` values."""
-    return F.expr(f"({size} * {percent} + 99) DIV 100")
-
-
 def exact_percentiles(
     rows: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int], bin_width: int
 ) -> DataFrame:
     """Per group, its ``size`` and the named percentiles of the whole numbers in ``value``.
 
-    A first pass counts the values in bins, which tells in which bin each percentile lies. A second
+    The p-th percentile is the value at position ceil(size * p / 100), without interpolation. A
+    first pass counts the values in bins, which tells in which bin each percentile lies. A second
     pass counts the single values of only those bins. Both reduce their rows before the shuffle,
     and no task sees more of a group than its list of bins or ``bin_width`` different values.
     """
-    binned = rows.dropna(subset=[value]).select(
-        F.struct(*key).alias("group"), F.floor(F.col(value) / bin_width).alias("bin"), value
+    # As a struct, a key with nulls in it still finds its partner in the join.
+    binned = rows.where(known(value)).selectExpr(
+        f"struct({', '.join(key)}) AS group_key", f"floor({value} / {bin_width}) AS bin", value
     )
-    positions = {name: position_of(percent, "size") for name, percent in percents.items()}
-
-    group = Window.partitionBy("group")
-    bins = binned.groupBy("group", "bin").count()
-    bins = bins.withColumns(
-        {
-            "size": F.sum("count").over(group),
-            "below": F.sum("count").over(group.orderBy("bin")) - F.col("count"),
-        }
+    positions = {name: f"(size * {percent} + 99) DIV 100" for name, percent in percents.items()}
+
+    bins = derive(
+        summarize(binned, ["group_key", "bin"], in_bin="count(*)"),
+        size="sum(in_bin) OVER (PARTITION BY group_key)",
+        below="sum(in_bin) OVER (PARTITION BY group_key ORDER BY bin) - in_bin",
+    )
+    holds_one = any_of(*(f"{at} - below BETWEEN 1 AND in_bin" for at in positions.values()))
+    wanted = measured(bins.where(holds_one))
+
+    values = summarize(
+        join_lookup(binned, wanted, ["group_key", "bin"], "inner"),
+        ["group_key", "bin", "size", "below", value],
+        repeats="count(*)",
     )
-    holds_one = F.exists(
-        F.array(*positions.values()), lambda at: (at - F.col("below")).between(1, F.col("count"))
+    values = derive(
+        values, reached=f"below + sum(repeats) OVER (PARTITION BY group_key, bin ORDER BY {value})"
     )
-    wanted = measured(bins.where(holds_one).drop("count"))
-
-    values = join_lookup(binned, wanted, ["group", "bin"], "inner")
-    values = values.groupBy("group", "bin", "size", "below", value).count()
-    in_bin = Window.partitionBy("group", "bin").orderBy(value)
-    values = values.withColumn("reached", F.col("below") + F.sum("count").over(in_bin))
-    picks = [
-        F.min(F.when(F.col("reached") >= position, F.col(value))).alias(name)
-        for name, position in positions.items()
-    ]
-    return values.groupBy("group", "size").agg(*picks).select("group.*", "size", *percents)
+    picks = {name: f"min(IF(reached >= {at}, {value}, NULL))" for name, at in positions.items()}
+    return summarize(values, ["group_key", "size"], **picks).select("group_key.*", "size", *percents)

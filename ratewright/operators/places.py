@@ -1,26 +1,26 @@
 """One place per pin, for work that a repeated geography row must not multiply."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_dimension
 
 NAMES = ("city", "state", "zone")
 
 
 def tidy_names(geo: DataFrame) -> DataFrame:
-    return geo.withColumns({name: F.upper(F.trim(name)) for name in NAMES})
+    return derive(geo, **{name: f"upper(trim({name}))" for name in NAMES})
 
 
 def one_place_per(geo: DataFrame, key: str) -> DataFrame:
     """For each ``pin`` or ``pin_key``, the smallest of its known names of each kind."""
-    return geo.groupBy(key).agg(*(F.min(name).alias(name) for name in NAMES))
+    return summarize(geo, [key], **{name: f"min({name})" for name in NAMES})
 
 
 def with_both_ends(rows: DataFrame, geo: DataFrame, key: str = "pin") -> DataFrame:
     """Add the names for ``source_<key>`` and ``dest_<key>``, such as ``source_city``."""
     places = one_place_per(geo, key)
     for end in ("source", "dest"):
-        renamed = places.toDF(*(f"{end}_{name}" for name in places.columns))
-        rows = join_dimension(rows, renamed, [f"{end}_{key}"])
+        names = [f"{end}_{name}" for name in NAMES]
+        rows = join_dimension(rows.drop(*names), places.toDF(f"{end}_{key}", *names), [f"{end}_{key}"])
     return rows

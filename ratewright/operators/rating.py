@@ -5,17 +5,19 @@ are broadcast, so a later grouping by parcel finds its rows in place and needs n
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratewright.operators import enrichment
+from ratewright.operators.frames import derive
 from ratewright.operators.joins import join_dimension
-from ratewright.operators.sizing import hot_keys
 from ratewright.operators.volumes import with_daily_volume
 from ratewright.sources.tables import Tables
 
 # What selects a shipment's rate lines. The delivery-day band does not: it only gates the charges.
 RATE_CELL = ["service_zone", "rate_month", "bucket_min_g"]
 
+# Holds on exactly one of an enriched row's ``numbered_lines``.
+FIRST_LINE = "(coalesce(line_number, 1) = 1)"
+
 
 def enriched_rows(
     tables: Tables, volumes: DataFrame | None = None, count_copies: bool = False
@@ -25,22 +27,19 @@ def enriched_rows(
     ``volumes`` adds ``daily_volume``, which only the first-mile charge and tier need.
     """
     shipments = enrichment.billable(tables.shipment)
-    hot = hot_keys(shipments, enrichment.PARCEL)
-    if volumes is not None:
-        shipments = with_daily_volume(shipments, volumes)
+    rows = shipments if volumes is None else with_daily_volume(shipments, volumes)
     weighed = enrichment.with_parcel_lookups(
-        enrichment.with_service(shipments, tables.geo),
-        enrichment.weight_readings(tables.weight_estimate),
-        enrichment.air_flags(tables.air_hops),
-        count_copies=count_copies,
-        hot=hot,
+        enrichment.with_service(rows, tables.geo),
+        [enrichment.weight_readings(tables.weight_estimate), enrichment.air_flags(tables.air_hops)],
+        count_copies,
+        shipments,
     )
     return enrichment.with_billable_weight(weighed)
 
 
 def by_rate_cell(rate_card: DataFrame) -> DataFrame:
-    """The card, ready to be joined on ``RATE_CELL``. ``zone_code`` shows whether a line was found."""
-    return rate_card.withColumn("service_zone", F.col("zone_code"))
+    """The card, ready to be joined on ``RATE_CELL``. ``zone_code`` shows if a line was found."""
+    return derive(rate_card, service_zone="zone_code")
 
 
 def with_rate_lines(enriched: DataFrame, rate_card: DataFrame) -> DataFrame:
@@ -55,3 +54,10 @@ def rated_lines(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
 def counted_lines(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
     """The rated lines in the form for summing: each stands for ``copies`` equal ones."""
     return with_rate_lines(enriched_rows(tables, volumes, count_copies=True), tables.rate_card)
+
+
+def numbered_lines(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
+    """Counted lines from which the enriched rows can be counted too, with ``FIRST_LINE``."""
+    in_cell = "PARTITION BY zone_code, rate_month, bucket_min_g ORDER BY sla_min"
+    numbered = derive(tables.rate_card, line_number=f"row_number() OVER ({in_cell})")
+    return counted_lines(tables.using(rate_card=numbered), volumes)

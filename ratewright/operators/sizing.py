@@ -25,19 +25,22 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
-def spark_would_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's estimate of ``rows`` is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` reads is within the session's broadcast threshold."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def measured(summary: DataFrame) -> DataFrame:
-    """Stage a summary of a large input, so that a join knows its true size before it shuffles."""
+    """Stage a summary of a large input, so that it is computed once and its true size is known."""
     return summary if is_small(summary) else stage(summary)
 
 
 def _key_text(key: Sequence[str]) -> Column:
-    return F.concat_ws("\t", *(F.col(name).cast("string") for name in key))
+    return F.concat_ws("\t", *(F.expr(f"STRING({name})") for name in key))
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> frozenset[str]:
@@ -51,7 +54,7 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> frozenset[str]:
     hot_from = settings.HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLE_HITS / hot_from)
     hits = rows.select(*key).sample(fraction, seed=0).groupBy(_key_text(key).alias("key")).count()
-    heaviest = hits.where(F.col("count") >= hot_from * fraction).orderBy(F.desc("count"), "key")
+    heaviest = hits.where(f"count >= {hot_from * fraction}").orderBy(F.desc("count"), "key")
     return frozenset(row.key for row in heaviest.take(MAX_HOT_KEYS))
 
 

@@ -1,10 +1,11 @@
 """Parcels picked up per seller and day, which set the price of the pickup."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ratewright import tariff
-from ratewright.functions import scope
+from ratewright.functions import scope, times
+from ratewright.functions.sql import known
+from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.sizing import measured
 
@@ -12,32 +13,39 @@ SELLER_DAY = ["seller_id", "origin_date"]
 
 
 def with_origin_date(shipments: DataFrame) -> DataFrame:
-    return shipments.withColumn("origin_date", F.to_date("origin_ts"))
+    return derive(shipments, origin_date=times.date_of("origin_ts"))
 
 
-def daily_volumes(shipments: DataFrame) -> DataFrame:
-    """Rows with any id count, billable or not: the van carried them all."""
-    pickups = with_origin_date(shipments.where(scope.is_seller_pickup()))
-    return pickups.groupBy(SELLER_DAY).agg(F.count("tracking_id").alias("daily_volume"))
+def pickups(shipments: DataFrame) -> DataFrame:
+    """Rows with any id are among them, billable or not: the van carried them all."""
+    return with_origin_date(shipments.where(scope.SELLER_PICKUP))
 
 
 def dated_pickups(shipments: DataFrame) -> DataFrame:
     """The rows that add to the volume of a known seller on a known day."""
-    pickups = with_origin_date(shipments.where(scope.is_seller_pickup()))
-    return pickups.dropna(subset=["seller_id", "origin_ts", "tracking_id"])
+    return pickups(shipments.where(known("seller_id", "origin_ts", "tracking_id")))
+
+
+def daily_volumes(shipments: DataFrame) -> DataFrame:
+    """A day whose rows all lack an id has a volume of 0."""
+    return summarize(pickups(shipments), SELLER_DAY, daily_volume="count(tracking_id)")
+
+
+def above_lowest_tier(volumes: DataFrame) -> DataFrame:
+    """The few days that pricing has to know. All others are priced like a day without a volume."""
+    return volumes.where(f"daily_volume >= {tariff.MIDDLE_TIER_FROM}")
 
 
-def busy_days(volumes: DataFrame) -> DataFrame:
-    """The days above the lowest tier. All others are priced like a day without a volume."""
-    return volumes.where(F.col("daily_volume") >= tariff.MIDDLE_TIER_FROM)
+def busy_days(shipments: DataFrame) -> DataFrame:
+    return above_lowest_tier(daily_volumes(dated_pickups(shipments)))
 
 
-def price_step(volume: Column) -> Column:
+def price_step(volume: str) -> str:
     """A number that differs for two volumes exactly if their pickup rate or their tier does."""
     steps = (tariff.MIDDLE_TIER_FROM, tariff.TOP_TIER_FROM, tariff.TOP_TIER_FROM + 1)
-    return sum(F.when(volume >= step, 1).otherwise(0) for step in steps)
+    return "(" + " + ".join(f"INT({volume} >= {step})" for step in steps) + ")"
 
 
 def with_daily_volume(shipments: DataFrame, volumes: DataFrame) -> DataFrame:
-    known = measured(volumes.dropna(subset=SELLER_DAY))
-    return join_lookup(with_origin_date(shipments), known, SELLER_DAY)
+    lookup = measured(volumes.select(*SELLER_DAY, "daily_volume"))
+    return join_lookup(with_origin_date(shipments), lookup, SELLER_DAY)

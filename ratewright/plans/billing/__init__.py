@@ -1 +1,14 @@
 """The billing run: the revenue fact, its controls, the ledger and the sellers' statements."""
+
+from ratewright.plans.billing.controls import revenue_control_totals
+from ratewright.plans.billing.ledger import revenue_ledger, seller_statements
+from ratewright.plans.billing.revenue import fact_write, revenue_month_backfill, shipment_revenue
+
+__all__ = [
+    "fact_write",
+    "revenue_control_totals",
+    "revenue_ledger",
+    "revenue_month_backfill",
+    "seller_statements",
+    "shipment_revenue",
+]

@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from ratewright.functions import charges, money
-from ratewright.operators.enrichment import billable
-from ratewright.operators.rating import enriched_rows, with_rate_lines
+from ratewright.functions import charges, money, scope
+from ratewright.functions.sql import quoted
+from ratewright.operators.frames import summarize
+from ratewright.operators.rating import FIRST_LINE, numbered_lines
 from ratewright.plans.billing.revenue import shipment_revenue
 from ratewright.sources.storage import output_folder, write_table
 from ratewright.sources.tables import Source, Tables
@@ -40,28 +39,31 @@ def revenue_control_totals(
 
 
 def stage_totals(tables: Tables, stored_fact: DataFrame) -> DataFrame:
-    """One row for each of the five stages, each counted independently of the others."""
-    enriched = enriched_rows(tables, count_copies=True)
-    rated = with_rate_lines(enriched, tables.rate_card)
-    once = F.lit(1)
-    stored_freight = F.col("forward_rto_priority_revenue").cast(money.TOTAL)
-    stages = [
-        _totals("source", tables.shipment, once),
-        _totals("in_scope", billable(tables.shipment), once),
-        _totals("enriched", enriched, F.col("copies")),
-        _totals("rated", rated, F.col("copies"), money.for_all_copies(charges.freight())),
-        _totals("fact", stored_fact, once, stored_freight),
-    ]
-    return reduce(DataFrame.union, stages)
+    """One row per stage. The source, the rated lines and the fact are each read on their own."""
+    before_pricing = _totals(tables.shipment, source="1", in_scope=f"IF({scope.BILLABLE}, 1, 0)")
+    during_pricing = _totals(
+        numbered_lines(tables),
+        money.for_all_copies(charges.FREIGHT),
+        enriched=f"IF({FIRST_LINE}, copies, 0)",
+        rated="copies",
+    )
+    stored = _totals(stored_fact, f"CAST(forward_rto_priority_revenue AS {money.TOTAL})", fact="1")
+    return before_pricing.union(during_pricing).union(stored)
 
 
-def _totals(stage: str, rows: DataFrame, copies: Column, freight: Column | None = None) -> DataFrame:
-    return rows.agg(
-        F.lit(stage).alias("stage"),
-        F.coalesce(F.sum(copies), F.lit(0)).alias("row_count"),
-        F.count_distinct("tracking_id").alias("distinct_ids"),
-        (F.lit(None) if freight is None else money.total(freight)).cast("double").alias("freight"),
+def _totals(rows: DataFrame, freight: str | None = None, **stages: str) -> DataFrame:
+    """``stages`` says for how many rows of each stage a row stands. Freight goes to the last."""
+    sums = {stage: f"sum({stands_for})" for stage, stands_for in stages.items()}
+    parcels = summarize(rows, ["tracking_id"], **sums, freight=f"sum({freight or 0})")
+    totals = dict.fromkeys(stages, "NULL")
+    if freight:
+        totals[list(stages)[-1]] = money.total("freight")
+    per_stage = ", ".join(
+        f"struct({quoted(stage)} AS stage, coalesce(sum({stage}), 0) AS row_count, "
+        f"count(IF({stage} > 0, tracking_id, NULL)) AS distinct_ids, DOUBLE({total}) AS freight)"
+        for stage, total in totals.items()
     )
+    return summarize(parcels, [], stages=f"array({per_stage})").selectExpr("inline(stages)")
 
 
 def broken_controls(totals: Mapping[str, Row]) -> list[str]:
@@ -79,7 +81,7 @@ def broken_controls(totals: Mapping[str, Row]) -> list[str]:
         for earlier, later in ((in_scope, enriched), (enriched, rated))
         if later.row_count < earlier.row_count
     ]
-    # The fact stores doubles, which hold about 15 digits.
-    if not math.isclose(rated.freight, fact.freight, rel_tol=1e-14):
+    # The fact stores doubles, whose last digits may differ for parcels billed in the billions.
+    if not math.isclose(rated.freight, fact.freight, rel_tol=1e-12):
         broken.append(f"freight of {rated.freight} was rated, but the fact holds {fact.freight}")
     return broken

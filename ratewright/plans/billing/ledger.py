@@ -1,10 +1,11 @@
-"""From the wide revenue fact to ledger lines and monthly statements. Both store exact decimals."""
+"""Ledger lines and monthly statements. Both are summed and stored as exact decimals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges, money, times
-from ratewright.operators.fact import exact_fact
+from ratewright.functions.sql import is_in, stacked
+from ratewright.operators.fact import revenue_fact
+from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.sources.storage import output_folder, write_table
 from ratewright.sources.tables import Source, Tables
 
@@ -18,69 +19,70 @@ POSTING = ["tracking_id", "seller_id", "dispatch_date_key"]
 def revenue_ledger(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the table ``revenue_ledger``: one line per parcel and charge, ready for posting.
 
-    The discount is negative. Charges of 0 are left out, unless they are 0 for want of a price,
-    which ``unpriced`` marks.
+    The discount is negative. Charges of 0 are left out, unless they are 0 for want of a price.
+    ``unpriced`` marks a line for which the revenue fact holds a null.
     """
     ledger = _write_ledger(Tables.open(spark, source), output_folder(spark, output_dir))
-    return money.with_doubles(ledger, "amount")
+    return as_doubles(ledger, "amount")
 
 
-def seller_statements(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def seller_statements(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Write the ledger, and from it each seller's monthly bill into one folder per month.
 
     Ledger lines without a seller cannot be billed and go to the table ``ledger_without_seller``.
     """
     folder = output_folder(spark, output_dir)
     ledger = _write_ledger(Tables.open(spark, source), folder)
-    has_seller = F.col("seller_id").isNotNull()
-    write_table(ledger.where(~has_seller), f"{folder}/{UNASSIGNED_TABLE}")
+    write_table(ledger.where("seller_id IS NULL"), f"{folder}/{UNASSIGNED_TABLE}")
     statements = write_table(
-        monthly_statements(ledger.where(has_seller)),
+        monthly_statements(ledger.where("seller_id IS NOT NULL")),
         f"{folder}/{STATEMENTS_TABLE}",
         partition_by=["statement_month"],
     )
-    return money.with_doubles(statements, "charges", "discount", "amount_due", "due_to_date")
+    return as_doubles(statements, "charges", "discount", "amount_due", "due_to_date")
 
 
 def _write_ledger(tables: Tables, folder: str) -> DataFrame:
-    return write_table(ledger_lines(exact_fact(tables)), f"{folder}/{LEDGER_TABLE}")
+    return write_table(ledger_lines(revenue_fact(tables)), f"{folder}/{LEDGER_TABLE}")
 
 
 def ledger_lines(fact: DataFrame) -> DataFrame:
-    signed = {name: F.col(name) for name in charges.BILLED}
-    signed[charges.DISCOUNT] = -F.col(charges.DISCOUNT)
-    entries = [
-        F.struct(F.lit(name).alias("charge"), amount.cast(money.TOTAL).alias("amount"))
-        for name, amount in signed.items()
-    ]
-    # Unlike ``unpivot``, ``inline`` keeps the fact's partitioning, so the grouping needs no shuffle.
-    owed = fact.select(*POSTING, F.inline(F.array(*entries))).where(~F.col("amount").eqNullSafe(0))
-    lines = owed.groupBy(*POSTING, "charge").agg(
-        money.total("amount").alias("amount"), F.bool_or(F.isnull("amount")).alias("unpriced")
+    """The postings for a revenue fact, whether it has just been computed or was stored."""
+    signed = {name: name for name in charges.BILLED}
+    signed[charges.DISCOUNT_NAME] = f"-{charges.DISCOUNT_NAME}"
+    # Unlike ``unpivot``, ``stack`` keeps the fact's partitioning, so the grouping needs no shuffle.
+    entries = fact.selectExpr(*POSTING, f"{stacked(signed)} AS (charge, amount)")
+    lines = summarize(
+        entries.where("amount IS DISTINCT FROM 0"),
+        [*POSTING, "charge"],
+        amount=money.total(f"CAST(amount AS {money.TOTAL})"),
+        unpriced="bool_or(amount IS NULL)",
     )
-    return lines.where((F.col("amount") != 0) | F.col("unpriced"))
+    return lines.where("amount <> 0 OR unpriced")
 
 
 def monthly_statements(ledger: DataFrame) -> DataFrame:
-    """Per seller and dispatch month. Amounts are rounded to cents once, after they are summed."""
-
-    def cents(amount: str) -> Column:
-        return F.round(money.total(amount), 2).alias(amount)
-
-    is_discount = F.col("charge") == charges.DISCOUNT
-    month = times.month_of_date_key("dispatch_date_key").alias("statement_month")
-    parcels = ledger.groupBy("seller_id", month, "tracking_id").agg(
-        F.sum(F.when(~is_discount, F.col("amount"))).alias("charges"),
-        F.sum(F.when(is_discount, -F.col("amount"))).alias("discount"),
-        F.bool_or("unpriced").alias("unpriced"),
+    """Per seller and dispatch month. Amounts are cut to the nearest cent once, after summing."""
+    is_discount = is_in("charge", charges.DISCOUNT_NAME)
+    parcels = summarize(
+        derive(ledger, statement_month=times.month_of_date_key("dispatch_date_key")),
+        ["seller_id", "statement_month", "tracking_id"],
+        charges=f"sum(amount) FILTER (WHERE NOT {is_discount})",
+        discount=f"sum(-amount) FILTER (WHERE {is_discount})",
+        unpriced="bool_or(unpriced)",
     )
-    statements = parcels.groupBy("seller_id", "statement_month").agg(
-        F.count("*").alias("parcels"),
-        F.count_if("unpriced").alias("unpriced_parcels"),
-        cents("charges"),
-        cents("discount"),
+    statements = summarize(
+        parcels,
+        ["seller_id", "statement_month"],
+        parcels="count(*)",
+        unpriced_parcels="count_if(unpriced)",
+        charges=f"round({money.total('charges')}, 2)",
+        discount=f"round({money.total('discount')}, 2)",
     )
-    to_date = Window.partitionBy("seller_id").orderBy("statement_month")
-    return statements.withColumn("amount_due", F.col("charges") - F.col("discount")).withColumn(
-        "due_to_date", F.sum("amount_due").over(to_date)
+    return derive(
+        statements,
+        amount_due="charges - discount",
+        due_to_date="sum(charges - discount) OVER (PARTITION BY seller_id ORDER BY statement_month)",
     )

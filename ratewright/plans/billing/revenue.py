@@ -1,19 +1,22 @@
 """Pricing all shipments and storing the revenue fact."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ratewright.functions import times
 from ratewright.operators import fact
-from ratewright.operators.volumes import daily_volumes
-from ratewright.sources.storage import finished_folders, output_folder, read_table, write_table
+from ratewright.operators.frames import derive
+from ratewright.operators.volumes import busy_days
+from ratewright.sources.storage import finished_folders, output_folder, write_table
 from ratewright.sources.tables import Source, Tables
 
 FACT_TABLE = "revenue_fact"
 MONTHLY_FACT_TABLE = "revenue_fact_by_month"
 
 
-def shipment_revenue(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def shipment_revenue(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Price every billable shipment and replace the table ``revenue_fact`` with the result."""
     revenue = fact.revenue_fact(Tables.open(spark, source))
     return write_table(revenue, f"{output_folder(spark, output_dir)}/{FACT_TABLE}")
@@ -29,7 +32,7 @@ def fact_write(
     """
     if not spark.catalog.tableExists(table):
         path = f"{output_folder(spark, output_dir)}/{FACT_TABLE}"
-        spark.catalog.createTable(table, path, "parquet", fact.schema())
+        spark.catalog.createTable(table, path, "parquet", StructType.fromDDL(fact.SCHEMA))
     fact.revenue_fact(Tables.open(spark, source)).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
@@ -51,15 +54,15 @@ def revenue_month_backfill(
     path = f"{folder}/{MONTHLY_FACT_TABLE}"
     if MONTHLY_FACT_TABLE not in finished_folders(spark, folder):
         dispatch_month = times.month_of_date_key("dispatch_date_key")
-        by_month = fact.revenue_fact(tables).withColumn("dispatch_month", dispatch_month)
+        by_month = derive(fact.revenue_fact(tables), dispatch_month=dispatch_month)
         write_table(by_month, path, partition_by=["dispatch_month"])
 
-    in_month = tables.shipment.where(F.coalesce(times.month_key("dispatch_ts"), F.lit(0)) == month)
+    in_month = tables.where(f"coalesce({times.month_key('dispatch_ts')}, 0) = {month:d}")
     repriced = fact.revenue_fact(
-        tables.using(shipment=in_month, rate_card=tables.read(rate_card)),
+        in_month.using(rate_card=tables.read(rate_card)),
         # A day's pickups can be dispatched in different months, so volumes count all shipments.
-        volumes=daily_volumes(tables.shipment),
+        volumes=busy_days(tables.shipment),
     )
     # Unlike a dynamic partition overwrite, this also empties a month that has no rows any more.
     write_table(repriced, f"{path}/dispatch_month={month:d}")
-    return read_table(spark, path, fact.schema().add("dispatch_month", "integer"))
+    return spark.read.schema(f"{fact.SCHEMA}, dispatch_month int").parquet(path)

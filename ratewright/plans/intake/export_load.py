@@ -1,9 +1,9 @@
 """Loading text dumps of shipments."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ratewright.operators.frames import derive
 from ratewright.sources import schemas
 from ratewright.sources.dumps import parse_lines
 from ratewright.sources.storage import output_folder, read_table, stage
@@ -27,12 +27,12 @@ def shipment_export_load(
     folder = output_folder(spark, output_dir)
     lines = Tables.open(spark, source).shipment_export
     unseen = lines.join(_outcomes(spark, folder).select("line_id"), "line_id", "anti")
-    is_bad = F.col("problem").isNotNull()
     # Parsed once for both tables. Only bad lines need their text.
-    parsed = stage(parse_lines(unseen).withColumn("line", F.when(is_bad, F.col("line"))))
-    good, bad = parsed.where(~is_bad), parsed.where(is_bad)
-    good.select(LOADED.names).write.parquet(f"{folder}/{LOADED_TABLE}", mode="append")
-    bad.select(QUARANTINED.names).write.parquet(f"{folder}/{QUARANTINE_TABLE}", mode="append")
+    parsed = stage(derive(parse_lines(unseen), line="IF(problem IS NULL, NULL, line)"))
+    good = parsed.where("problem IS NULL").selectExpr(*LOADED.names)
+    bad = parsed.where("problem IS NOT NULL").selectExpr(*QUARANTINED.names)
+    good.write.parquet(f"{folder}/{LOADED_TABLE}", mode="append")
+    bad.write.parquet(f"{folder}/{QUARANTINE_TABLE}", mode="append")
     return _outcomes(spark, folder)
 
 

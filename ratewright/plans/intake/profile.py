@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.functions.sql import quoted
+from ratewright.operators.frames import derive, summarize
 from ratewright.sources.tables import Source, Tables
 
 # 2^14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# The partitions' sketches are merged in this many groups first, so no task merges them all.
+# The partitions' sketches are merged in this many groups first, so no task merges them all. Spark
+# sorts the rows of a task that meets 128 groups, which is why each partition stays in one.
 MERGE_GROUPS = 256
 
 
@@ -18,19 +21,24 @@ def approx_source_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Profile any table in one scan, shuffling only a HyperLogLog sketch per column and partition."""
+    """Profile any table in one scan, shuffling one HyperLogLog sketch per column and partition."""
     # Values are hashed, since the sketch takes only a few types and overlooks empty strings.
-    summaries = [
-        f"struct('{name}' AS column_name, count(*) AS total_rows, count(`{name}`) AS filled_rows, "
-        f"hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {SKETCH_BITS}) AS sketch)"
+    hashes = rows.selectExpr(
+        *(f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS `{name}`" for name in rows.columns)
+    )
+    summaries = ", ".join(
+        f"struct({quoted(name)} AS column_name, count(*) AS total_rows, "
+        f"count(`{name}`) AS filled_rows, hll_sketch_agg(`{name}`, {SKETCH_BITS}) AS sketch)"
         for name in rows.columns
-    ]
-    grouped = rows.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
-    partial = grouped.agg(F.array(*map(F.expr, summaries)).alias("all")).select(F.inline("all"))
-    profile = partial.groupBy("column_name").agg(
-        F.sum("total_rows").alias("total_rows"),
-        F.sum(F.col("total_rows") - F.col("filled_rows")).alias("null_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
+    grouped = derive(hashes, _group=f"spark_partition_id() % {MERGE_GROUPS}")
+    partial = summarize(grouped, ["_group"], summaries=f"array({summaries})")
+    profile = summarize(
+        partial.selectExpr("inline(summaries)"),
+        ["column_name"],
+        total_rows="sum(total_rows)",
+        null_rows="sum(total_rows - filled_rows)",
+        approx_distinct="hll_sketch_estimate(hll_union_agg(sketch))",
     )
     names = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
     return names.join(profile, "column_name", "left").fillna(0)

@@ -1,9 +1,10 @@
 """Rules that a shipment row must pass before it is billed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import scope, service
+from ratewright.functions.sql import quoted
+from ratewright.operators.frames import summarize
 from ratewright.operators.joins import join_dimension, join_lookup
 from ratewright.operators.sizing import measured
 from ratewright.sources.storage import output_folder, write_table
@@ -13,6 +14,19 @@ CLEAN_TABLE = "clean_shipments"
 QUARANTINE_TABLE = "quarantined_shipments"
 REPORT_TABLE = "rows_per_rule"
 
+# Each rule's name, with the condition under which a row breaks it.
+RULES = {
+    "bad_id": f"{scope.HAS_PARCEL_ID} IS NOT TRUE",
+    "repeated_id": "rows_with_id > 1",
+    "no_carrier": "carrier IS NULL",
+    "no_seller": "seller_id IS NULL",
+    "bad_value": "shipment_value IS NULL OR shipment_value < 0",
+    "unknown_pin": "source_pin_listed IS NULL OR dest_pin_listed IS NULL",
+    "no_start": f"{service.START_TS} IS NULL",
+    "no_end": f"{service.END_TS} IS NULL",
+    "time_order": "delivered_ts < dispatch_ts",
+}
+
 
 def shipment_validation(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -27,41 +41,24 @@ def shipment_validation(
     tables.verify("geo")
     folder = output_folder(spark, output_dir)
     judged = with_reasons(tables.shipment, tables.geo)
-    passes = F.col("reasons") == ""
-    write_table(judged.where(passes).drop("reasons"), f"{folder}/{CLEAN_TABLE}")
-    quarantined = write_table(judged.where(~passes), f"{folder}/{QUARANTINE_TABLE}")
+    write_table(judged.where("reasons = ''").drop("reasons"), f"{folder}/{CLEAN_TABLE}")
+    quarantined = write_table(judged.where("reasons <> ''"), f"{folder}/{QUARANTINE_TABLE}")
     write_table(rows_per_rule(quarantined), f"{folder}/{REPORT_TABLE}")
     return quarantined.select("tracking_id", "seller_id", "created_ts", "reasons")
 
 
-def _rules() -> dict[str, Column]:
-    """Each rule's name, with the condition under which a row breaks it."""
-    return {
-        "bad_id": F.isnull("tracking_id") | ~scope.is_parcel_id(),
-        "repeated_id": F.isnotnull("rows_with_id"),
-        "no_carrier": F.isnull("carrier"),
-        "no_seller": F.isnull("seller_id"),
-        "bad_value": F.isnull("shipment_value") | (F.col("shipment_value") < 0),
-        "unknown_pin": F.isnull("source_pin_known") | F.isnull("dest_pin_known"),
-        "no_start": service.start_ts().isNull(),
-        "no_end": service.end_ts().isNull(),
-        "time_order": F.col("delivered_ts") < F.col("dispatch_ts"),
-    }
-
-
 def with_reasons(shipments: DataFrame, geo: DataFrame) -> DataFrame:
     """Add ``reasons``: the broken rules joined by commas, and empty for a row that passes."""
-    ids = shipments.where(scope.is_parcel_id()).groupBy("tracking_id")
-    repeated = ids.agg(F.count("*").alias("rows_with_id")).where(F.col("rows_with_id") > 1)
-    rows = join_lookup(shipments, measured(repeated), ["tracking_id"])
-    pins = geo.select("pin").distinct().withColumn("known", F.lit(True))
+    # Only ids are shuffled to find the repeats; the wide rows stay put if these can be broadcast.
+    ids = summarize(shipments.where(scope.HAS_PARCEL_ID), ["tracking_id"], rows_with_id="count(*)")
+    rows = join_lookup(shipments, measured(ids.where("rows_with_id > 1")), ["tracking_id"])
+    pins = geo.selectExpr("pin", "true").distinct()
     for end in ("source_pin", "dest_pin"):
-        rows = join_dimension(rows, pins.toDF(end, f"{end}_known"), [end])
-    reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in _rules().items()))
-    return rows.select(*shipments.columns, reasons.alias("reasons"))
+        rows = join_dimension(rows, pins.toDF(end, f"{end}_listed"), [end])
+    broken = ", ".join(f"IF({breaks}, {quoted(name)}, NULL)" for name, breaks in RULES.items())
+    return rows.selectExpr(*shipments.columns, f"concat_ws(',', {broken}) AS reasons")
 
 
 def rows_per_rule(quarantined: DataFrame) -> DataFrame:
-    broken = F.split("reasons", ",")
-    counts = [F.count_if(F.array_contains(broken, name)).alias(name) for name in _rules()]
-    return quarantined.agg(*counts).unpivot([], None, "rule", "failing_rows")
+    counts = {name: f"count_if(find_in_set({quoted(name)}, reasons) > 0)" for name in RULES}
+    return summarize(quarantined, [], **counts).unpivot([], None, "rule", "failing_rows")

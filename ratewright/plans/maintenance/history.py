@@ -1,11 +1,10 @@
 """Each parcel's status over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.operators.changes import PRECEDENCE, is_deletion, one_change_per_moment
-from ratewright.operators.ordering import along_groups
-from ratewright.operators.sizing import hot_keys
+from ratewright.operators.changes import DELETION, STATUS_COLUMNS, one_change_per_moment
+from ratewright.operators.frames import derive, summarize
+from ratewright.operators.ordering import along_groups, over
 from ratewright.sources.storage import output_folder, write_table
 from ratewright.sources.tables import Source, Tables
 
@@ -23,35 +22,38 @@ def status_history(spark: SparkSession, source: Source, output_dir: str | None =
 
 
 def status_periods(changes: DataFrame) -> DataFrame:
-    moments = one_change_per_moment(changes.select("tracking_id", *PRECEDENCE, "op", "status"))
-    spans = moments.select(
-        "tracking_id",
-        F.struct(is_deletion().alias("deleted"), "status").alias("state"),
-        F.col("change_ts").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-        F.lit(1).alias("changes"),
+    periods = along_groups(
+        changes.select(*STATUS_COLUMNS), ["tracking_id"], ["valid_from"], _open_spans, _join_spans
+    )
+    return periods.where("NOT deleted").select(
+        "tracking_id", "valid_from", "valid_to", "status", "changes"
     )
-    split = bool(hot_keys(changes, ["tracking_id"]))
-    periods = along_groups(spans, ["tracking_id"], ["valid_from"], _join_spans, split)
-    return periods.where(~F.col("state.deleted")).select(
-        "tracking_id", "valid_from", "valid_to", "state.status", "changes"
+
+
+def _open_spans(changes: DataFrame) -> DataFrame:
+    return one_change_per_moment(changes).selectExpr(
+        "tracking_id",
+        f"{DELETION} AS deleted",
+        "status",
+        "change_ts AS valid_from",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
+        "1 AS changes",
     )
 
 
 def _join_spans(spans: DataFrame, partition: list[str]) -> DataFrame:
-    """End each open span where the next one begins, and make one of them if their state is equal."""
-    in_order = Window.partitionBy(partition).orderBy("valid_from")
-    open_state = F.when(F.isnull("valid_to"), F.col("state"))
-    continues = F.lag(open_state).over(in_order).eqNullSafe(F.col("state"))
-    marked = spans.withColumns(
-        {
-            "begins": (~continues).cast("int"),
-            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
-        }
+    """End each open span where the next begins, and make one of the two if their state is equal."""
+    in_order = over(partition, ["valid_from"])
+    state = "struct(deleted, status)"
+    marked = derive(
+        spans,
+        continues=f"lag(IF(valid_to IS NULL, {state}, NULL)) {in_order} <=> {state}",
+        valid_to=f"coalesce(valid_to, lead(valid_from) {in_order})",
     )
-    periods = marked.withColumn("period", F.sum("begins").over(in_order))
-    return periods.groupBy(*partition, "period", "state").agg(
-        F.min("valid_from").alias("valid_from"),
-        F.max_by("valid_to", "valid_from").alias("valid_to"),
-        F.sum("changes").alias("changes"),
+    return summarize(
+        derive(marked, period=f"count_if(NOT continues) {in_order}"),
+        [*partition, "period", "deleted", "status"],
+        valid_from="min(valid_from)",
+        valid_to="max_by(valid_to, valid_from)",
+        changes="sum(changes)",
     )

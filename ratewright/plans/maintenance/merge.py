@@ -1,16 +1,16 @@
 """A stored shipment table that follows the change log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewright.operators.changes import PRECEDENCE, latest_changes, live_parcels, newer_than
+from ratewright.operators.changes import latest_changes, live_parcels, newer_than
+from ratewright.operators.frames import derive
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.schemas import PARCEL, SHIPMENT_CHANGE
 from ratewright.sources.storage import output_folder
 from ratewright.sources.tables import Source, Tables
 
-ORIGIN_OF_STATE = ["op", *PRECEDENCE]
+ORIGIN_OF_STATE = ["op", "change_ts", "change_id"]
 
 
 def shipment_states(spark: SparkSession, folder: str) -> KeyedTable:
@@ -23,7 +23,7 @@ def shipment_states(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def as_first_states(shipments: DataFrame) -> DataFrame:
-    return shipments.withColumns({name: F.lit(None) for name in ORIGIN_OF_STATE})
+    return derive(shipments, **dict.fromkeys(ORIGIN_OF_STATE, "NULL"))
 
 
 def shipment_merge(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.operators import fact, impact
 from ratewright.operators.changes import apply_changes, latest_changes, live_parcels, newer_than
+from ratewright.operators.frames import derive
 from ratewright.operators.joins import join_lookup
-from ratewright.operators.volumes import SELLER_DAY, daily_volumes
+from ratewright.operators.sizing import measured
+from ratewright.operators.volumes import SELLER_DAY, above_lowest_tier, daily_volumes
 from ratewright.plans.maintenance.merge import as_first_states, shipment_states
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.storage import output_folder, stage
 from ratewright.sources.tables import Source, Tables
 
+VOLUMES = "seller_id bigint, origin_date date, volume_before bigint, daily_volume bigint"
+
 
 def revenue_incremental_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -22,7 +26,7 @@ def revenue_incremental_refresh(
     """
     tables = Tables.open(spark, source)
     revenue = StoredRevenue(spark, f"{output_folder(spark, output_dir)}/refreshed_revenue")
-    if revenue.version() is None:
+    if not revenue.is_built():
         revenue.build(tables)
     revenue.apply(tables.shipment_change, tables)
     return revenue.read()
@@ -38,44 +42,44 @@ class StoredRevenue:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.shipments = shipment_states(spark, folder)
-        self.volumes = KeyedTable(
-            spark,
-            f"{folder}/seller_daily_volume",
-            "seller_id bigint, origin_date date, daily_volume bigint",
-            key=SELLER_DAY,
-        )
-        self.fact = KeyedTable(spark, f"{folder}/revenue_fact", fact.schema(), key=["tracking_id"])
+        self.volumes = KeyedTable(spark, f"{folder}/seller_daily_volume", VOLUMES, SELLER_DAY)
+        self.fact = KeyedTable(spark, f"{folder}/revenue_fact", fact.SCHEMA, ["tracking_id"])
         self.applied = KeyedTable(
-            spark, f"{folder}/applied_changes", "change_id bigint", key=["change_id"]
+            spark, f"{folder}/applied_changes", "change_id bigint", ["change_id"]
         )
 
-    def version(self) -> int | None:
-        return self.applied.latest_version()
+    def is_built(self) -> bool:
+        return self.fact.latest_version() is not None
+
+    def next_version(self) -> int:
+        return (self.applied.latest_version() or 0) + 1
 
     def read(self) -> DataFrame:
-        return self.fact.read(before=self.version() + 1)
+        return self.fact.read(before=self.next_version())
 
     def build(self, tables: Tables) -> None:
+        """Price all shipments as version 0."""
         self.shipments.write_snapshot(0, as_first_states(tables.shipment))
-        self.volumes.write_snapshot(0, daily_volumes(tables.shipment))
-        self.fact.write_snapshot(0, fact.revenue_fact(tables, self.volumes.read()))
-        self.applied.write_snapshot(0, self.applied.read())
+        volumes = derive(daily_volumes(tables.shipment), volume_before="0")
+        volumes = self.volumes.write_snapshot(0, volumes)
+        self.fact.write_snapshot(0, fact.revenue_fact(tables, above_lowest_tier(volumes)))
 
     def apply(self, changes: DataFrame, lookups: Tables) -> None:
-        """Apply one batch of changes, pricing with the weights, geography and card of ``lookups``."""
-        version = self.version() + 1
+        """Apply a batch of changes, priced with the weights, geography and card of ``lookups``."""
+        version = self.next_version()
         pending = join_lookup(changes, self.applied.read(), ["change_id"], "anti")
         if pending.isEmpty():
             return
         states = self.shipments.read(before=version)
         shipments = live_parcels(states)
-        news = stage(newer_than(latest_changes(pending), states))
-        moved = stage(impact.moved_volumes(shipments, self.volumes.read(before=version), news))
-        affected = stage(impact.affected_parcels(shipments, news, moved))
-        self.shipments.update(version, news)
-        self.volumes.update(version, moved)
+        news = self.shipments.update(version, newer_than(latest_changes(pending), states))
+        moved = impact.moved_volumes(shipments, self.volumes.read(before=version), news)
+        moved = self.volumes.update(version, moved)
 
-        narrowed = impact.only_parcels(lookups.using(shipment=shipments), affected)
-        merged = narrowed.using(shipment=stage(apply_changes(narrowed.shipment, news)))
-        self.fact.update(version, fact.revenue_fact(merged, self.volumes.read()), cleared=affected)
+        affected = stage(impact.affected_parcels(shipments, news, moved))
+        to_price = measured(apply_changes(impact.rows_of_parcels(shipments, affected), news))
+        repriced = fact.revenue_fact(
+            lookups.using(shipment=to_price), above_lowest_tier(self.volumes.read())
+        )
+        self.fact.update(version, repriced, cleared=affected)
         self.applied.update(version, pending.select("change_id").distinct())

@@ -1,65 +1,66 @@
 """What the change log does to revenue that has already been billed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.functions import charges, money
+from ratewright.functions.sql import first_label
 from ratewright.operators import impact
 from ratewright.operators.changes import apply_changes, latest_changes
+from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.rating import counted_lines
 from ratewright.operators.sizing import measured
-from ratewright.operators.volumes import SELLER_DAY, busy_days, daily_volumes, with_daily_volume
+from ratewright.operators.volumes import (
+    SELLER_DAY,
+    above_lowest_tier,
+    daily_volumes,
+    with_daily_volume,
+)
 from ratewright.sources.schemas import PARCEL
 from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
 
+AMOUNTS = {"freight": charges.FREIGHT, "first_mile": charges.FIRST_MILE.amount}
+
+KIND = first_label(
+    {
+        "added": "freight_before IS NULL",
+        "removed": "freight_after IS NULL",
+        "changed": "freight_before <> freight_after OR first_mile_before <> first_mile_after",
+    }
+)
+
 
 def revenue_restatement(spark: SparkSession, source: Source) -> DataFrame:
     """The parcels whose freight or pickup charge the change log alters, for credit and debit notes.
 
     ``in_change_log`` is false for a parcel that did not change itself, but whose seller's volume
-    on the day did. Only parcels that the changes can affect are priced.
+    on the day did. Only parcels that the changes can affect are priced, both sides in one pass.
     """
     tables = Tables.open(spark, source)
+    shipments = tables.shipment.selectExpr(*PARCEL.names)
     latest = stage(latest_changes(tables.shipment_change))
-    lines = counted_lines(_before_and_after(tables, latest)).withColumns(
-        {"freight": charges.freight(), "first_mile": charges.first_mile_revenue()}
+    volumes = measured(daily_volumes(shipments))
+    moved = stage(impact.moved_volumes(shipments, volumes, latest))
+    new_volumes = volumes.join(moved, SELLER_DAY, "anti").unionByName(moved.drop("volume_before"))
+    affected = stage(impact.affected_parcels(shipments, latest, moved))
+
+    before = measured(impact.rows_of_parcels(shipments, affected))
+    sides = _side("before", before, volumes).unionByName(
+        _side("after", apply_changes(before, latest), new_volumes)
+    )
+    lines = derive(
+        counted_lines(tables.using(shipment=measured(sides))),
+        **{name: money.for_all_copies(f"coalesce({sql}, 0)") for name, sql in AMOUNTS.items()},
     )
     sums = {
-        f"{amount}_{side}": F.sum(
-            F.when(F.col("side") == side, money.for_all_copies(F.coalesce(amount, F.lit(0))))
-        )
-        for amount in ("freight", "first_mile")
+        f"{amount}_{side}": f"sum({amount}) FILTER (WHERE side = '{side}')"
+        for amount in AMOUNTS
         for side in ("before", "after")
     }
-    parcels = lines.groupBy("tracking_id").agg(*(total.alias(name) for name, total in sums.items()))
-    differs = (F.col("freight_before") != F.col("freight_after")) | (
-        F.col("first_mile_before") != F.col("first_mile_after")
-    )
-    kind = (
-        F.when(F.isnull("freight_before"), "added")
-        .when(F.isnull("freight_after"), "removed")
-        .when(differs, "changed")
-    )
-    restated = parcels.select("tracking_id", kind.alias("kind"), *sums).dropna(subset=["kind"])
-    logged = latest.select("tracking_id", F.lit(True).alias("in_change_log"))
-    marked = restated.join(logged, "tracking_id", "left").fillna({"in_change_log": False})
-    return money.with_doubles(marked, *sums)
+    parcels = derive(summarize(lines, ["tracking_id"], **sums), kind=KIND)
+    restated = parcels.where("kind IS NOT NULL").join(affected, "tracking_id")
+    return as_doubles(restated, *sums).select("tracking_id", "kind", *sums, "in_change_log")
 
 
-def _before_and_after(tables: Tables, latest: DataFrame) -> Tables:
-    """The affected parcels' rows on either ``side`` of the changes, each with that side's volume."""
-    volumes = measured(daily_volumes(tables.shipment))
-    moved = stage(impact.moved_volumes(tables.shipment, volumes, latest))
-    new_volumes = volumes.join(moved, SELLER_DAY, "anti").unionByName(moved.drop("volume_before"))
-    affected = stage(impact.affected_parcels(tables.shipment, latest, moved))
-    narrowed = impact.only_parcels(tables, affected)
-
-    shipments = measured(narrowed.shipment.select(PARCEL.names))
-    before = with_daily_volume(shipments, busy_days(volumes))
-    after = with_daily_volume(apply_changes(shipments, latest), busy_days(new_volumes))
-    return narrowed.using(
-        shipment=before.withColumn("side", F.lit("before")).unionByName(
-            after.withColumn("side", F.lit("after"))
-        )
-    )
+def _side(name: str, shipments: DataFrame, volumes: DataFrame) -> DataFrame:
+    return derive(with_daily_volume(shipments, above_lowest_tier(volumes)), side=f"'{name}'")

@@ -1,11 +1,11 @@
 """What a shipment's price depends on. Repeated rows in any table come out repeated."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.functions import service, weights
 from ratewright.operators import enrichment
-from ratewright.operators.fact import milestone_keys
+from ratewright.operators.fact import MILESTONE_KEYS
+from ratewright.operators.frames import derive
 from ratewright.operators.rating import rated_lines
 from ratewright.operators.volumes import daily_volumes
 from ratewright.sources.tables import Source, Tables
@@ -26,36 +26,36 @@ def shipment_scope(spark: SparkSession, source: Source) -> DataFrame:
 
 def estimated_weight(spark: SparkSession, source: Source) -> DataFrame:
     """Every scanner reading with the weight estimate that pricing takes from it."""
-    return Tables.open(spark, source).weight_estimate.select(
+    return Tables.open(spark, source).weight_estimate.selectExpr(
         "tracking_id",
         "dead_weight_g",
         "volumetric_weight_g",
-        weights.estimated_weight_g().alias("estimated_weight_g"),
+        f"{weights.ESTIMATED_G} AS estimated_weight_g",
     )
 
 
 def billable_weight(spark: SparkSession, source: Source) -> DataFrame:
     """The billed weight and weight bucket of each billable shipment, once per scanner reading."""
-    return enrichment.weighed_shipments(Tables.open(spark, source)).select(
+    return enrichment.weighed_shipments(Tables.open(spark, source)).selectExpr(
         "tracking_id",
         "estimated_weight_g",
         "billable_weight_g",
-        weights.kilograms(F.col("billable_weight_g")).alias("billable_weight_kg"),
+        f"{weights.BILLABLE_KG} AS billable_weight_kg",
         "bucket_min_g",
-        weights.bucket_label(F.col("bucket_min_g")).alias("weight_bucket_label"),
+        f"{weights.BUCKET_LABEL} AS weight_bucket_label",
     )
 
 
 def sla_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each billable shipment's delivery days, its speed label and the month whose rates apply."""
     shipments = enrichment.billable(Tables.open(spark, source).shipment)
-    return shipments.withColumn("sla", service.delivery_days()).select(
+    return derive(shipments, sla=service.DELIVERY_DAYS).selectExpr(
         "tracking_id",
-        service.start_ts().alias("start_ts"),
-        service.end_ts().alias("end_ts"),
+        f"{service.START_TS} AS start_ts",
+        f"{service.END_TS} AS end_ts",
         "sla",
-        service.sla_bucket().alias("sla_bucket"),
-        service.rate_month().alias("rate_month"),
+        f"{service.SLA_BUCKET} AS sla_bucket",
+        f"{service.RATE_MONTH} AS rate_month",
     )
 
 
@@ -63,7 +63,7 @@ def air_flag(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each billable shipment flew; null where the own network has no routing for it."""
     tables = Tables.open(spark, source)
     routed = enrichment.with_parcel_lookups(
-        enrichment.billable(tables.shipment), enrichment.air_flags(tables.air_hops)
+        enrichment.billable(tables.shipment), [enrichment.air_flags(tables.air_hops)]
     )
     return routed.select("tracking_id", "carrier", "air_flag")
 
@@ -92,9 +92,9 @@ def service_zone(spark: SparkSession, source: Source) -> DataFrame:
 
 def reporting_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The date keys, time keys and value band under which each billable shipment is reported."""
-    keys = milestone_keys() | {"value_band": service.value_band()}
     shipments = enrichment.billable(Tables.open(spark, source).shipment)
-    return shipments.withColumns(keys).select("tracking_id", *keys)
+    keyed = derive(shipments, **MILESTONE_KEYS, value_band=service.VALUE_BAND)
+    return keyed.select("tracking_id", *MILESTONE_KEYS, "value_band")
 
 
 def rate_match(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 Every query has one row per shipment and rate line; ``zone_code`` and ``sla_min`` name the line.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges
 from ratewright.operators.rating import rated_lines
@@ -13,12 +13,12 @@ from ratewright.sources.tables import Source, Tables
 LINE = ["tracking_id", "zone_code", "sla_min"]
 
 
-def _amount(name: str) -> Column:
-    return charges.BY_NAME[name]().cast("double").alias(name)
+def _amount(name: str) -> str:
+    return f"DOUBLE({charges.AMOUNTS[name]}) AS {name}"
 
 
 def _line_charges(spark: SparkSession, source: Source, *names: str) -> DataFrame:
-    return rated_lines(Tables.open(spark, source)).select(*LINE, *map(_amount, names))
+    return rated_lines(Tables.open(spark, source)).selectExpr(*LINE, *map(_amount, names))
 
 
 def forward_charges(spark: SparkSession, source: Source) -> DataFrame:
@@ -56,9 +56,9 @@ def combined_charges(spark: SparkSession, source: Source) -> DataFrame:
 def first_mile_charges(spark: SparkSession, source: Source) -> DataFrame:
     """The pickup at the seller, priced and labelled by the seller's volume on that day."""
     tables = Tables.open(spark, source)
-    return rated_lines(tables, daily_volumes(tables.shipment)).select(
+    return rated_lines(tables, daily_volumes(tables.shipment)).selectExpr(
         *LINE,
         "daily_volume",
         _amount("first_mile_revenue"),
-        charges.first_mile_tier().alias("first_mile_tier"),
+        f"{charges.FIRST_MILE_TIER} AS first_mile_tier",
     )

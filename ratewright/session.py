@@ -1,26 +1,18 @@
-"""A Spark session tuned for the jobs. They also run on any other session."""
+"""A Spark session for unattended runs. The jobs also run on any other session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has set a value.
-TUNING = {
-    # Hash joins spare the sort of the wide shipment rows, when every lookup partition is small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.parquet.compression.codec": "zstd",
-    # No stream forgets a key, since no row is ever too late, so state has to live on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression costs a dozen calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader, streams and cached plans share their generated code with the session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and resources come from ``spark-submit`` or ``conf``."""
-    spark = SparkSession.builder.appName(name).config(map=dict(conf or {})).getOrCreate()
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(conf or {})}).getOrCreate()

@@ -16,9 +16,9 @@ class Setting(NamedTuple):
 
 
 # Largest stored size at which the geography or a rate card is broadcast.
-BROADCAST_BYTES = Setting("spark.ratewright.broadcastBytes", 8 * MIB)
+DIMENSION_BYTES = Setting("spark.ratewright.dimensionBytes", 8 * MIB)
 
-# Inputs up to this stored size fit into one task, so they are not searched for hot keys.
+# Stored size that fits into one task. Inputs up to this size are not searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.ratewright.smallInputBytes", 16 * MIB)
 
 # Number of rows from which one key is spread over several tasks.

@@ -4,14 +4,14 @@ Spark's casts and its CSV reader forgive padding, exponents, surplus decimals an
 time. A dump must not, so each field has to have its type's exact shape before it is cast.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
+from ratewright.functions.sql import all_of, first_label, quoted
+from ratewright.operators.frames import derive
 from ratewright.sources import schemas
 
-NULL_FIELD = "\\N"
-WRONG_FIELD_COUNT = "field_count"
+NULL_FIELD = quoted("\\N")
 
 SHAPES = {
     schemas.INT: r"-?[0-9]+",
@@ -21,11 +21,12 @@ SHAPES = {
 }
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
+def _typed(text: str, data_type: DataType) -> str:
     """The field's value; null if it stands for null or is not valid."""
     if data_type not in SHAPES:
-        return F.nullif(text, F.lit(NULL_FIELD))
-    return F.when(text.rlike(rf"\A{SHAPES[data_type]}\z"), text.try_cast(data_type))
+        return f"IF({text} = {NULL_FIELD}, NULL, {text})"
+    whole_field = quoted(rf"\A{SHAPES[data_type]}\z")
+    return f"IF({text} RLIKE {whole_field}, TRY_CAST({text} AS {data_type.simpleString()}), NULL)"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -33,14 +34,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The problem is ``field_count``, or else the name of the first column whose field is invalid.
     """
-    texts = {field: F.get("fields", index) for index, field in enumerate(schemas.PARCEL)}
-    parsed = lines.withColumn("fields", F.split("line", "\t")).withColumns(
-        {field.name: _typed(text, field.dataType) for field, text in texts.items()}
-    )
-    problems = [F.when(~F.array_size("fields").eqNullSafe(len(texts)), WRONG_FIELD_COUNT)]
-    problems += [
-        F.when(F.isnull(field.name) & (text != NULL_FIELD), field.name)
+    texts = {field: f"get(fields, {index})" for index, field in enumerate(schemas.PARCEL)}
+    values = {field.name: _typed(text, field.dataType) for field, text in texts.items()}
+    problems = {"field_count": f"array_size(fields) IS DISTINCT FROM {len(texts)}"} | {
+        field.name: all_of(f"{field.name} IS NULL", f"{text} <> {NULL_FIELD}")
         for field, text in texts.items()
         if field.dataType in SHAPES
-    ]
-    return parsed.withColumn("problem", F.coalesce(*problems)).drop("fields")
+    }
+    parsed = derive(derive(lines, fields=r"split(line, '\t')"), **values)
+    return derive(parsed, problem=first_label(problems)).drop("fields")

@@ -10,35 +10,31 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ratewright import settings
+from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
-from ratewright.sources.storage import empty_table, finished_folders
+from ratewright.sources.storage import empty_table, finished_folders, write_table
 
 UPDATE = "update"
 SNAPSHOT = "snapshot"
 
-VERSION = "table_version"
-
-# True on a row that only says that its key's earlier rows are gone.
-CLEARS = "clears_key"
+# Stored with every row. ``clears_key`` marks one that only says that its key's rows are gone.
+BOOKKEEPING = [StructField("table_version", LongType()), StructField("clears_key", BooleanType())]
 
 
 class Part(NamedTuple):
     version: int
     kind: str
 
-    @property
-    def folder(self) -> str:
-        return f"{self.version:010d}-{self.kind}"
-
 
 class KeyedTable:
-    """The table at ``path``. A key may have any number of rows, and null is a key like any other."""
+    """The table at ``path``. A key may have any number of rows; updates never have null keys."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -47,38 +43,52 @@ class KeyedTable:
     def latest_version(self) -> int | None:
         return max((part.version for part in self._parts()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before version ``before`` was written."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before version ``before`` was written.
+
+        ``among`` holds values of some key columns. Only rows that have these enter a shuffle.
+        """
         parts = self._live_parts(before)
         if not parts:
             return empty_table(self.spark, self.schema)
-        rows = self._load(parts)
+        rows = self._load(parts, among)
         if len(parts) > 1:
-            key = F.struct(*self.key).alias("_key")
-            newest = self._load(parts[1:]).groupBy(key).agg(F.max(VERSION).alias("_newest"))
-            rows = join_lookup(rows.select("*", key), newest, ["_key"])
-            rows = rows.where(F.col(VERSION) == F.coalesce("_newest", VERSION))
-        return rows.where(~F.col(CLEARS)).select(self.schema.names)
-
-    def write_snapshot(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table as of ``version``."""
-        self._save(Part(version, SNAPSHOT), self._as_stored(rows))
-
-    def update(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Put ``rows`` in the place of all rows with their keys or with those in ``cleared``."""
+            newest = summarize(self._load(parts[1:], among), self.key, newest="max(table_version)")
+            rows = join_lookup(rows, newest, self.key)
+            rows = rows.where("table_version = coalesce(newest, table_version)")
+        return self._content(rows)
+
+    def write_snapshot(self, version: int, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table as of ``version``, and return them as stored."""
+        return self._save(Part(version, SNAPSHOT), self._marked(rows, self.schema.names, "false"))
+
+    def update(
+        self,
+        version: int,
+        rows: DataFrame,
+        cleared: DataFrame | None = None,
+        is_deletion: str = "false",
+    ) -> DataFrame:
+        """Put ``rows`` in the place of all rows with their keys or with those in ``cleared``.
+
+        Rows that meet ``is_deletion`` only clear their key. Returns the others as stored.
+        """
+        marked = self._marked(rows, self.schema.names, is_deletion)
+        if cleared is not None:
+            markers = self._marked(cleared, self.key, "true")
+            marked = marked.unionByName(markers, allowMissingColumns=True)
         earlier = self._live_parts(before=version)
         if len(earlier) > settings.UPDATES_PER_SNAPSHOT.of(self.spark):
             self.write_snapshot(earlier[-1].version, self.read(before=version))
-        stored = self._as_stored(rows)
-        if cleared is not None:
-            markers = cleared.select(*self.key, F.lit(True).alias(CLEARS))
-            stored = stored.unionByName(markers, allowMissingColumns=True)
-        self._save(Part(version, UPDATE), stored)
+        return self._save(Part(version, UPDATE), marked)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a snapshot has taken the place of. They are left for housekeeping."""
-        live = self._live_parts()
-        return [f"{self.path}/{part.folder}" for part in self._parts() if part not in live]
+        """Folders that neither a reader nor a rerun needs. They are left for housekeeping."""
+        needed = self._live_parts() + self._live_parts(before=self.latest_version())
+        return [self._folder(part) for part in self._parts() if part not in needed]
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/{part.version:010d}-{part.kind}"
 
     def _parts(self) -> list[Part]:
         names = (name.split("-") for name in finished_folders(self.spark, self.path))
@@ -92,16 +102,18 @@ class KeyedTable:
             return parts
         return [base, *(part for part in parts if part.version > base.version)]
 
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema]
-        return rows.selectExpr(*columns, "false").toDF(*self.schema.names, CLEARS)
+    def _marked(self, rows: DataFrame, names: Sequence[str], clears_key: str) -> DataFrame:
+        typed = (f"CAST({name} AS {self.schema[name].dataType.simpleString()})" for name in names)
+        return rows.selectExpr(*typed, f"{clears_key} AS clears_key")
+
+    def _save(self, part: Part, marked: DataFrame) -> DataFrame:
+        write_table(derive(marked, table_version=f"{part.version}L"), self._folder(part))
+        return self._content(self._load([part]))
 
-    def _save(self, part: Part, stored: DataFrame) -> None:
-        writer = stored.withColumn(VERSION, F.lit(part.version).cast("long")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{part.folder}", mode="overwrite")
+    def _load(self, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType(self.schema.fields + BOOKKEEPING))
+        rows = reader.parquet(*map(self._folder, parts))
+        return rows if among is None else join_lookup(rows, among.distinct(), among.columns, "semi")
 
-    def _load(self, parts: Sequence[Part]) -> DataFrame:
-        extra = [StructField(CLEARS, BooleanType()), StructField(VERSION, LongType())]
-        reader = self.spark.read.schema(StructType(self.schema.fields + extra))
-        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
+    def _content(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT clears_key").selectExpr(*self.schema.names)

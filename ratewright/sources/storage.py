@@ -2,13 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _hadoop(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -40,14 +49,28 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared checkpoint folder. It goes when the application ends."""
+    """Make a new folder in the shared checkpoint folder.
+
+    It goes when the enclosing ``short_lived_scratch`` block ends, or else with the application.
+    """
     path = f"{_shared_root(spark)}/ratewright-{uuid.uuid4().hex}"
     file_system, located = _hadoop(spark, path)
     file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, located, True)
+    else:
+        file_system.deleteOnExit(located)
     return path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in this block at its end, so a stream does not pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder in which a job keeps its tables: the one asked for, or new scratch space."""
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
@@ -55,7 +78,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it fall away."""
-    return spark.createDataFrame([], schema).limit(0)
+    columns = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -67,10 +91,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**WRITE_OPTIONS).parquet(path, "overwrite", list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.select(rows.columns) if partition_by else stored
+    return stored.selectExpr(*rows.columns) if partition_by else stored
 
 
 def stage(rows: DataFrame) -> DataFrame:

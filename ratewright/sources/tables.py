@@ -8,51 +8,71 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright import settings
 from ratewright.sources.schemas import DECLARED, require_declared
 
+# Spark skips stream files that are a week older than the newest, but here no row is too late.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Tables:
     """Gives each source table as an attribute, such as ``tables.shipment``.
 
-    A table is taken from ``given`` if it is named there, and otherwise read from
-    ``<folder>/<table>.parquet``, which may be one file or a folder of files.
+    A table is taken from ``given`` if it is named there, else from the catalog ``database`` if
+    there is one, else from ``<folder>/<table>.parquet``, which may be a file or a folder of files.
     """
 
     spark: SparkSession
     folder: str | None = None
+    database: str | None = None
     given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Tables:
         return source if isinstance(source, Tables) else cls(spark, str(source).rstrip("/"))
 
-    @classmethod
-    def in_catalog(cls, spark: SparkSession, database: str) -> Tables:
-        """The source tables that exist in a catalog database."""
-        names = [name for name in DECLARED if spark.catalog.tableExists(f"{database}.{name}")]
-        return cls(spark, given={name: spark.table(f"{database}.{name}") for name in names})
-
     def using(self, **frames: DataFrame) -> Tables:
         """The same tables with some swapped, as in ``using(rate_card=draft)``."""
         return replace(self, given={**self.given, **frames})
 
-    def path(self, table: str) -> str:
-        if self.folder is None:
-            raise LookupError(f"table {table} was not given, and there is no source folder")
-        return f"{self.folder}/{table}.parquet"
+    def where(self, condition: str) -> Tables:
+        """The same tables with only the shipments that meet a SQL condition."""
+        return self.using(shipment=self.shipment.where(condition))
 
     def read(self, table: str) -> DataFrame:
         if table in self.given:
             return self.given[table]
-        return self.spark.read.schema(DECLARED[table]).parquet(self.path(table))
+        if self.database:
+            return self.spark.table(f"{self.database}.{table}").to(DECLARED[table])
+        return self.spark.read.schema(DECLARED[table]).parquet(self._path(table))
+
+    def stream(self, table: str) -> DataFrame:
+        """The table's rows as they arrive. A given DataFrame has to be a stream already."""
+        if table in self.given:
+            return self.given[table]
+        reader = self.spark.readStream.options(
+            maxBytesPerTrigger=settings.STREAM_BATCH_BYTES.of(self.spark), maxFileAge=ANY_FILE_AGE
+        )
+        if self.database:
+            return reader.table(f"{self.database}.{table}").to(DECLARED[table])
+        # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
+        return reader.schema(DECLARED[table]).parquet(self._path("{" + table + "}"))
 
     def verify(self, table: str) -> None:
         """Refuse a table whose stored columns or types differ from the declared ones."""
         if table in self.given:
-            require_declared(table, self.given[table].schema)
+            stored = self.given[table]
+        elif self.database:
+            stored = self.spark.table(f"{self.database}.{table}")
         else:
-            require_declared(table, self.spark.read.parquet(self.path(table), mergeSchema=True).schema)
+            stored = self.spark.read.parquet(self._path(table), mergeSchema=True)
+        require_declared(table, stored.schema)
+
+    def _path(self, table: str) -> str:
+        if self.folder is None:
+            raise LookupError(f"table {table} was not given, and there is no folder or database")
+        return f"{self.folder}/{table}.parquet"
 
     def __getattr__(self, table: str) -> DataFrame:
         if table not in DECLARED:
