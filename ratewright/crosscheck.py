@@ -20,5 +20,10 @@ def is_stated(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    text = Template(_files()[name].read_text(encoding="utf-8"))
-    return text.substitute({part: f"(\n{statement(part)})" for part in text.get_identifiers()})
+    return expanded(_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(sql: str) -> str:
+    """The text with each ``$name`` replaced by that statement."""
+    text = Template(sql)
+    return text.substitute({name: f"(\n{statement(name)})" for name in text.get_identifiers()})

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from ratewright.functions import times
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.sizing import measured
-from ratewright.operators.volumes import daily_volumes
+from ratewright.operators.volumes import daily_volumes, dated_pickups
 from ratewright.sources.tables import Source, Tables
 
 # Weeks back in which a seller must have shipped, and from which the weekday pattern is learnt.
@@ -23,7 +23,7 @@ def seller_volume_forecast(
     A seller's weekly level is the middle one of its last three weeks, which a single sale or bulk
     order does not move. It is spread over the weekdays by the pattern of all sellers together.
     """
-    volumes = daily_volumes(Tables.open(spark, source).shipment)
+    volumes = daily_volumes(dated_pickups(Tables.open(spark, source).shipment))
     dated = derive(volumes, day=f"datediff(origin_date, {times.date_literal(as_of)})")
     dated = measured(dated.where(f"day > {-7 * PATTERN_WEEKS} AND day <= {days:d}"))
     history = derive(dated.where("day <= 0"), weeks_ago="-day DIV 7")
@@ -32,7 +32,7 @@ def seller_volume_forecast(
     levels = summarize(
         history.where(f"weeks_ago < {ACTIVE_WEEKS}"),
         ["seller_id"],
-        weekly="sort_array(array(" + last_weeks + "))[1]",
+        weekly=f"sort_array(array({last_weeks}))[1]",
     )
     ahead = derive(
         levels.withColumn("shares", _weekday_shares(history)), day=f"explode(sequence(1, {days:d}))"

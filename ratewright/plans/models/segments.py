@@ -58,11 +58,14 @@ def _standardised(sellers: DataFrame) -> DataFrame:
 
 
 def _centres(sellers: DataFrame, count: int) -> list[list[float]]:
-    if sellers.isEmpty():
-        return [[0.0] * len(FEATURES)]
-    assembler = VectorAssembler(inputCols=[f"z_{name}" for name in FEATURES], outputCol="features")
-    with cached(assembler.transform(sellers).select("features")) as points:
-        models = [KMeans(k=count, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(STARTS)]
+    scores = [f"z_{name}" for name in FEATURES]
+    first_few = sellers.select(scores).take(count + 1)
+    if len(first_few) <= count:
+        return sorted(map(list, set(first_few))) or [[0.0] * len(scores)]
+    vectors = VectorAssembler(inputCols=scores, outputCol="features").transform(sellers)
+    k_means = KMeans(k=count, maxIter=50, tol=0.01)
+    with cached(vectors.select("features")) as points:
+        models = [k_means.setSeed(seed).fit(points) for seed in range(STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

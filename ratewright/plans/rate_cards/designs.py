@@ -1,7 +1,7 @@
 """Simple shapes for a rate card, and the prices at which each keeps the revenue.
 
-All of this works on the traffic summed per zone, weight bucket, delivery day and rate. The tariff
-limits that table to some ten thousand rows, however many shipments there are.
+All of this works on ``cells``: the ``uses`` and ``revenue`` of each rate per zone, weight bucket
+and delivery day. The tariff limits that table to some ten thousand rows for any amount of traffic.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,10 @@ from ratewright import tariff
 
 BUCKETS = range(0, tariff.OVERSIZED_ABOVE_G + 1, tariff.BUCKET_G)
 
+# Stands as the rate of the charges that are not on the card. They are paid again on every line that
+# is reached, so their ``uses`` are what one line costs and their price is the number of lines.
+FEES = "fees"
+
 
 @dataclass(frozen=True)
 class Design:
@@ -26,18 +30,28 @@ class Design:
         return len(self.slab_starts) * len(self.band_starts)
 
     def prices(self, cells: pd.DataFrame) -> pd.DataFrame:
-        """The cells with their slab and band, and the ``price`` that keeps the revenue of these."""
-        placed = cells.assign(
-            slab_min_g=_step_below(cells["bucket_min_g"], self.slab_starts),
-            sla_min=_step_below(cells["days"], self.band_starts),
+        """The cells with their slab, their band and a ``price`` that keeps each zone's revenue.
+
+        A rate is the average that its traffic pays now, raised to make up for the fees that the
+        zone loses by having fewer lines.
+        """
+        slab = np.searchsorted(self.slab_starts, cells["bucket_min_g"], side="right") - 1
+        band = np.searchsorted(self.band_starts, cells["days"], side="right") - 1
+        is_fees = cells["rate"] == FEES
+        lines = cells.groupby(["zone_code", "rate", slab, band])
+        average = lines["revenue"].transform("sum") / lines["uses"].transform("sum")
+
+        def per_zone(amounts: pd.Series) -> pd.Series:
+            return amounts.groupby(cells["zone_code"]).transform("sum")
+
+        lost_fees = per_zone(is_fees * (cells["revenue"] - cells["uses"] * (band + 1)))
+        card_revenue = per_zone(~is_fees * cells["revenue"]).round(2)
+        uplift = 1 + (lost_fees / card_revenue).where(card_revenue > 0, 0)
+        return cells.assign(
+            slab_min_g=np.take(self.slab_starts, slab),
+            sla_min=np.take(self.band_starts, band),
+            price=(average * uplift).round(2).mask(is_fees, band + 1),
         )
-        lines = placed.groupby(["zone_code", "slab_min_g", "sla_min", "rate"])
-        price = lines["revenue"].transform("sum") / lines["uses"].transform("sum")
-        return placed.assign(price=price.round(2))
-
-
-def _step_below(values: pd.Series, steps: tuple[int, ...]) -> np.ndarray:
-    return np.array(steps)[np.searchsorted(steps, values, side="right") - 1]
 
 
 def best_slab_starts(cells: pd.DataFrame, most_slabs: int) -> dict[int, tuple[int, ...]]:
@@ -46,11 +60,8 @@ def best_slab_starts(cells: pd.DataFrame, most_slabs: int) -> dict[int, tuple[in
     This is the dynamic programme for optimal one-dimensional partitions. The squared change is
     least where the sum of revenue squared over uses, across all lines of the card, is greatest.
     """
-    per_bucket = cells.groupby(["zone_code", "rate", "bucket_min_g"])[["uses", "revenue"]].sum()
-    uses, revenue = (
-        np.pad(per_bucket[name].unstack().reindex(columns=BUCKETS).fillna(0), [(0, 0), (1, 0)]).cumsum(1)
-        for name in ("uses", "revenue")
-    )
+    rates = cells[cells["rate"] != FEES]
+    uses, revenue = _running_sums(rates, "uses"), _running_sums(rates, "revenue")
 
     def fit(first: int, end: int) -> float:
         counts, sums = uses[:, end] - uses[:, first], revenue[:, end] - revenue[:, first]
@@ -58,7 +69,7 @@ def best_slab_starts(cells: pd.DataFrame, most_slabs: int) -> dict[int, tuple[in
 
     ends = range(1, len(BUCKETS) + 1)
     fits = {(first, end): fit(first, end) for end in ends for first in range(end)}
-    # The best cuts of the buckets below each end, and their fit.
+    # For the buckets below each end, the fit of their best cuts, and these cuts.
     best = {end: (fits[0, end], (0,)) for end in ends}
     starts = {1: (0,)}
     for slabs in range(2, most_slabs + 1):
@@ -71,3 +82,10 @@ def best_slab_starts(cells: pd.DataFrame, most_slabs: int) -> dict[int, tuple[in
         }
         starts[slabs] = best[len(BUCKETS)][1]
     return starts
+
+
+def _running_sums(cells: pd.DataFrame, column: str) -> np.ndarray:
+    """One row per zone and rate, whose n-th entry sums the column over the first n buckets."""
+    sums = cells.groupby(["zone_code", "rate", "bucket_min_g"])[column].sum()
+    per_bucket = sums.unstack().reindex(columns=BUCKETS).fillna(0)
+    return np.pad(per_bucket, [(0, 0), (1, 0)]).cumsum(axis=1)

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright import tariff
-from ratewright.functions import charges, money, scope, service
-from ratewright.functions.sql import ALWAYS, all_of, first_label, is_in, known, stacked
+from ratewright.functions import money
+from ratewright.functions.sql import is_in
 from ratewright.operators.frames import derive, summarize
-from ratewright.operators.rating import FIRST_LINE, numbered_lines
 from ratewright.operators.sizing import measured
-from ratewright.operators.volumes import busy_days
 from ratewright.plans.rate_cards.designs import BUCKETS, Design, best_slab_starts
+from ratewright.plans.rate_cards.usage import CELL, IS_BANDED, usage_per_cell, usage_per_seller
 from ratewright.sources.schemas import RATE_CARD
 from ratewright.sources.storage import output_folder, stage, write_table
 from ratewright.sources.tables import Source, Tables
@@ -27,23 +26,6 @@ BILLS_TABLE = "proposed_bills"
 # The numbers of weight slabs that are tried, each with these first days of the bands.
 SLAB_COUNTS = (2, 3, 4, 6, 8, 10, 12, 16)
 BAND_STARTS = ((0,), (0, 4), (0, 6))
-LAST_BAND_START = max(map(max, BAND_STARTS))
-
-CARD_CHARGES = [charge for charge in charges.BILLED.values() if charge.price in RATE_CARD.names]
-
-# For each rate, whether it is paid only in the band that holds the delivery days. The others would
-# be paid again in a second band, so a design puts their whole price into the first.
-IS_BANDED = {
-    rate: charge.gate == charges.IN_BAND
-    for charge in CARD_CHARGES
-    for rate in (charge.price, *charge.special)
-}
-
-CELL = ["zone_code", "bucket_min_g", "days", "rate"]
-IN_WEIGHT_RANGE = f"bucket_min_g IN {tuple(BUCKETS)}"
-
-# The current prices count as this many uses, so that they stand wherever there was no traffic.
-LIST_PRICE_USES = "1e-9"
 
 
 def rate_card_redesign(
@@ -51,17 +33,17 @@ def rate_card_redesign(
 ) -> DataFrame:
     """The lines of a card with few weight slabs and bands, which holds for every month.
 
-    Every design is priced so that each of its lines earns what its traffic earns now. They are
-    compared by ``mean_bill_change``: the sellers' gains and losses together, as a share of their
-    bills. The one with the fewest lines within ``slack`` of the best is chosen.
+    Every design is priced so that each zone earns what it earns now. Designs are compared by
+    ``mean_bill_change``: the sellers' gains and losses together, as a share of their bills. The one
+    with the fewest lines within ``slack`` of the best is chosen. The shipments are priced only once.
 
     Stores all designs' figures in ``rate_card_trials``, each seller's outcome in ``proposed_bills``
     and the card in the usual layout, ready for pricing, in ``proposed_rate_card``.
     """
     tables = Tables.open(spark, source)
     folder = output_folder(spark, output_dir)
-    usage = stage(_rate_usage(tables))
-    cells = _cells(usage, tables.rate_card)
+    usage = stage(usage_per_seller(tables))
+    cells = usage_per_cell(usage, tables.rate_card)
     slab_starts = best_slab_starts(cells, max(SLAB_COUNTS))
     designs = [Design(slab_starts[n], bands) for n, bands in product(SLAB_COUNTS, BAND_STARTS)]
 
@@ -78,72 +60,26 @@ def rate_card_redesign(
     return derive(lines, mean_bill_change=f"{changes[chosen]}D")
 
 
-def _rate_usage(tables: Tables) -> DataFrame:
-    """Per seller and cell, how often a rate is due (``uses``) and the ``revenue`` it brings now."""
-    lines = numbered_lines(tables.where(scope.OWN_NETWORK), busy_days(tables.shipment))
-    fits_a_band = f"sla <= {tariff.OPEN_BAND_DAYS}"
-    entries = {
-        charge.price: ", ".join(
-            [
-                first_label(charge.special, charge.price),
-                all_of(charge.due, ALWAYS if charge.gate == ALWAYS else fits_a_band),
-                f"least(sla, {LAST_BAND_START})" if IS_BANDED[charge.price] else "0",
-                f"DOUBLE({charge.amount})",
-            ]
-        )
-        for charge in CARD_CHARGES
-    }
-    owed = lines.where(all_of(IN_WEIGHT_RANGE, known("rate_month"))).selectExpr(
-        "seller_id",
-        "service_zone AS zone_code",
-        "bucket_min_g",
-        "line_number",
-        "copies",
-        f"{stacked(entries)} AS (charge, rate, is_due, days, amount)",
-    )
-    return summarize(
-        owed.where("is_due"),
-        ["seller_id", *CELL],
-        uses=f"sum(IF({FIRST_LINE}, copies, 0))",
-        revenue="coalesce(sum(amount * copies), 0)",
-    )
-
-
-def _cells(usage: DataFrame, rate_card: DataFrame) -> pd.DataFrame:
-    """The usage of all sellers together: at most 8 zones, 31 buckets, 7 days and 11 rates."""
-    days = {rate: f"{rate}, {LAST_BAND_START if banded else 0}" for rate, banded in IS_BANDED.items()}
-    listed = rate_card.where(all_of(IN_WEIGHT_RANGE, is_in("zone_code", *service.ZONES))).selectExpr(
-        "zone_code", "bucket_min_g", f"{stacked(days)} AS (rate, price, last_day)"
-    )
-    listed = derive(listed.where(known("price")), days="explode(sequence(0, last_day))")
-    both = usage.select(*CELL, "uses", "revenue").union(
-        listed.selectExpr(*CELL, LIST_PRICE_USES, f"price * {LIST_PRICE_USES}")
-    )
-    return summarize(both, CELL, uses="sum(uses)", revenue="sum(revenue)").toArrow().to_pandas()
-
-
 def _seller_bills(usage: DataFrame, cells: pd.DataFrame, designs: list[Design]) -> DataFrame:
-    """What each seller pays in card rates now, and an array of the ``bills`` under the designs."""
+    """What each seller pays now, and an array of its ``bills`` under the designs."""
     prices = {f"price_{n}": design.prices(cells)["price"] for n, design in enumerate(designs)}
+    # One row per cell, so the tariff bounds this broadcast.
     price_table = usage.sparkSession.createDataFrame(pa.table(cells[CELL].assign(**prices)))
     return summarize(
         usage.join(F.broadcast(price_table), CELL),
         ["seller_id"],
         current_bill="sum(revenue)",
-        bills=f"array({', '.join(f'sum(uses * {price})' for price in prices)})",
+        bills=_array(f"sum(uses * {price})" for price in prices),
     )
 
 
 def _trials(bills: DataFrame, designs: list[Design]) -> DataFrame:
-    def of_design(values: Iterable[tuple[int, ...]]) -> str:
-        return f"array({', '.join(_array(numbers) for numbers in values)})[design]"
-
     change = "abs(bill - current_bill)"
     return summarize(
         bills.selectExpr("current_bill", "posexplode(bills) AS (design, bill)"),
         ["design"],
-        slab_starts=of_design(design.slab_starts for design in designs),
-        band_starts=of_design(design.band_starts for design in designs),
+        slab_starts=_array(_array(design.slab_starts) for design in designs) + "[design]",
+        band_starts=_array(_array(design.band_starts) for design in designs) + "[design]",
         revenue_change=money.ratio("sum(bill - current_bill)", "sum(current_bill)"),
         mean_bill_change=money.ratio(f"sum({change})", "sum(abs(current_bill))"),
         sellers_within_5_percent=f"count_if({change} <= 0.05 * abs(current_bill)) / count(*)",
@@ -151,29 +87,28 @@ def _trials(bills: DataFrame, designs: list[Design]) -> DataFrame:
 
 
 def _card_lines(spark: SparkSession, design: Design, cells: pd.DataFrame) -> DataFrame:
-    def next_after(start: str, starts: tuple[int, ...], end: int) -> str:
-        return f"array_min(filter({_array((*starts, end))}, later -> later > {start}))"
-
-    rates = {
-        rate: f"max(price) FILTER (WHERE {is_in('rate', rate)})"
-        for rate in RATE_CARD.names
-        if rate in IS_BANDED
-    }
-    return summarize(
+    def up_to_next(start: str, *limits: int) -> str:
+        return f"array_min(filter({_array(limits)}, later -> later > {start})) - 1"
+
+    def price_of(rate: str) -> str:
+        price = f"max(price) FILTER (WHERE {is_in('rate', rate)})"
+        return price if IS_BANDED[rate] else f"IF(sla_min = 0, {price}, 0)"
+
+    lines = summarize(
         spark.createDataFrame(pa.table(design.prices(cells))),
         ["zone_code", "slab_min_g", "sla_min"],
-        slab_max_g=f"{next_after('slab_min_g', design.slab_starts, BUCKETS[-1] + BUCKETS.step)} - 1",
-        sla_max=f"{next_after('sla_min', design.band_starts, tariff.OPEN_BAND_DAYS + 1)} - 1",
-        **{rate: f"IF({IS_BANDED[rate]} OR sla_min = 0, {price}, 0)" for rate, price in rates.items()},
+        **{rate: price_of(rate) for rate in IS_BANDED},
         current_revenue="round(sum(revenue), 2)",
         proposed_revenue="round(sum(uses * price), 2)",
-    ).selectExpr(
+    )
+    beyond_last_slab = BUCKETS[-1] + BUCKETS.step
+    return lines.selectExpr(
         "zone_code",
         "INT(slab_min_g)",
-        "slab_max_g",
+        f"{up_to_next('slab_min_g', *design.slab_starts, beyond_last_slab)} AS slab_max_g",
         "INT(sla_min)",
-        "sla_max",
-        *rates,
+        f"{up_to_next('sla_min', *design.band_starts, tariff.OPEN_BAND_DAYS + 1)} AS sla_max",
+        *IS_BANDED,
         "current_revenue",
         "proposed_revenue",
     )
@@ -186,5 +121,5 @@ def _as_rate_card(lines: DataFrame) -> DataFrame:
     return derive(monthly, bucket_min_g=buckets).to(RATE_CARD)
 
 
-def _array(numbers: Iterable[int]) -> str:
-    return f"array({', '.join(map(str, numbers))})"
+def _array(elements: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, elements))})"

@@ -77,8 +77,8 @@ class KeyedTable:
         if cleared is not None:
             markers = self._marked(cleared, self.key, "true")
             marked = marked.unionByName(markers, allowMissingColumns=True)
-        earlier = self._live_parts(before=version)
-        if len(earlier) > settings.UPDATES_PER_SNAPSHOT.of(self.spark):
+        earlier = [part for part in self._live_parts(before=version) if part.kind == UPDATE]
+        if earlier and len(earlier) >= settings.UPDATES_PER_SNAPSHOT.of(self.spark):
             self.write_snapshot(earlier[-1].version, self.read(before=version))
         return self._save(Part(version, UPDATE), marked)
 

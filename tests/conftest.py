@@ -47,6 +47,11 @@ def sample_dir(samples) -> Path:
     return samples / "sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> Path:
+    return samples / "sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables())

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratewright import crosscheck
@@ -95,7 +96,7 @@ def duck(folder: Path, sql: str) -> pa.Table:
             path = folder / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-        return connection.sql(sql).to_arrow_table()
+        return connection.sql(crosscheck.expanded(sql)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -145,3 +146,21 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands in for the death of an application."""
+
+
+@contextmanager
+def stopping_before_write(part_of_path: str):
+    """Raise ``Stop`` in the place of any write to a path that contains the given text."""
+    write = DataFrameWriter.parquet
+
+    def interrupted(writer, path, *arguments, **options):
+        if part_of_path in path:
+            raise Stop(path)
+        write(writer, path, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", interrupted):
+        yield
