@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions import charges, money, scope, weights
-from ratewright.functions.sql import clamped
+from ratewright.functions import charges, money, scope, service, weights
+from ratewright.functions.sql import clamped, quoted
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.places import tidy_names, with_both_ends
@@ -16,63 +16,48 @@ from ratewright.sources.tables import Source, Tables
 PARTS = {"carriage": charges.CARRIAGE, "fees": charges.FEES}
 
 # One bit for each charge that a parcel owes, which tells what kind of service it got.
-SERVICE = " + ".join(
+SERVICE_BITS = " + ".join(
     f"IF({charge.due}, {2**bit}, 0)" for bit, charge in enumerate(charges.BILLED.values())
 )
+ZONE_NUMBER = f"array_position(array({', '.join(map(quoted, service.ZONES))}), service_zone)"
 
 # The peer groups whose effects are taken out in turn. Each has the most that one parcel can pull
 # its group's effect by, in natural logarithms, so that errors do not pass for the norm.
 PEER_GROUPS = {
-    "service": 10,
+    "service_bits": 10,
+    "is_own, zone_number": 2,
     f"is_own, {weights.BUCKET_MIN_G}": 2.5,
-    "service, floor(log2(shipment_value))": 2,
-    "is_own, source_city = dest_city, source_zone = dest_zone, dest_state": 1,
-    "is_own, source_city, dest_city": 0.5,
-    "is_own, seller_id": 0.5,
+    "service_bits, floor(log2(shipment_value))": 2,
+    "is_own, source_city, dest_city": 0.3,
+    "is_own, seller_id": 0.3,
 }
 
 # Added to each group's size, so that a parcel with few peers cannot explain itself away.
-DAMPING = 2
+DAMPING = 1
 
 # Deviations count as at least this usual, in natural logarithms, even where all bills are alike.
-MIN_USUAL_DEVIATION = 0.1
+MIN_USUAL_DEVIATION = 0.15
 
 
-def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 4.0) -> DataFrame:
-    """A score for every parcel of how unusual its bill is for its service, weight, value, lane and seller.
+def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 5.0) -> DataFrame:
+    """How unusual each parcel's bill is for its service, zone, weight, value, lane and seller.
 
-    The expected amounts are learnt from the other bills and not from the rate card, so mistakes in
-    the card show up along with wrong zone labels, repeated lookups and missing prices. ``score`` is
-    the deviation of the ``suspect`` part of the bill, as a multiple of the service's usual one.
+    The expected amounts are learnt from the other bills and not from the rate card, so mistyped
+    rates show up along with repeated lookups. ``score`` is the deviation of the ``suspect`` part of
+    the bill, as a multiple of what is usual for the service. A part that was not billed at all is
+    not scored: ``rate_coverage_gaps`` explains those, and they would crowd out everything else.
     """
-    rows = derive(
-        stage(_parcel_bills(Tables.open(spark, source))),
-        **{f"{part}_deviation": f"log1p(greatest({part}, 0))" for part in PARTS},
-    )
+    rows = stage(_parcel_bills(Tables.open(spark, source)))
+    rows = derive(rows, **_per_part("deviation", "log1p(greatest({part}, 0))"))
     for peers, pull in PEER_GROUPS.items():
-        effects = {
-            f"{part}_effect": f"sum({clamped(f'{part}_deviation', -pull, pull)}) / (count(*) + {DAMPING})"
-            for part in PARTS
-        }
-        rows = derive(
-            _with_peer_figures(rows, peers, **effects),
-            **{f"{part}_deviation": f"{part}_deviation - {part}_effect" for part in PARTS},
-        ).drop(*effects)
-
-    usual = {
-        f"{part}_usual": f"greatest(avg(least(abs({part}_deviation), 1)), {MIN_USUAL_DEVIATION})"
-        for part in PARTS
-    }
-    scores = (
-        f"struct(abs({part}_deviation) / {part}_usual AS score, '{part}' AS suspect)"
-        for part in PARTS
-    )
-    scored = derive(
-        _with_peer_figures(rows, "service", **usual), worst=f"greatest({', '.join(scores)})"
-    )
-    expected = {
-        part: f"greatest((greatest({part}, 0) + 1) / exp({part}_deviation) - 1, 0)" for part in PARTS
-    }
+        rows = _with_peer_mean(rows, peers, clamped("{part}_deviation", -pull, pull))
+        rows = derive(rows, **_per_part("deviation", "{part}_deviation - {part}_mean"))
+    rows = _with_peer_mean(rows, "service_bits", "abs({part}_deviation)")
+
+    expected = "greatest((greatest({part}, 0) + 1) / exp({part}_deviation) - 1, 0)"
+    usual = f"greatest({{part}}_mean, {MIN_USUAL_DEVIATION})"
+    score = "IF({part} = 0, 0, abs({part}_deviation)) / " + usual
+    scored = derive(rows, **_per_part("expected", expected), **_per_part("score", score))
     return scored.selectExpr(
         "tracking_id",
         "seller_id",
@@ -81,20 +66,25 @@ def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 4.
         "billable_weight_g",
         "shipment_value",
         *(f"{part} AS billed_{part}" for part in PARTS),
-        *(f"{amount} AS expected_{part}" for part, amount in expected.items()),
-        "worst.suspect",
-        "worst.score",
-        f"worst.score >= {threshold} AS is_anomaly",
+        *(f"{part}_expected AS expected_{part}" for part in PARTS),
+        "IF(fees_score > carriage_score, 'fees', 'carriage') AS suspect",
+        "greatest(carriage_score, fees_score) AS score",
+        f"greatest(carriage_score, fees_score) >= {threshold} AS is_anomaly",
     )
 
 
+def _per_part(suffix: str, template: str) -> dict[str, str]:
+    return {f"{part}_{suffix}": template.format(part=part) for part in PARTS}
+
+
 def _parcel_bills(tables: Tables) -> DataFrame:
     """One row per parcel. Where its rows disagree about a trait, the greatest value stands."""
     traits = ("seller_id", "source_pin_key", "dest_pin_key", "billable_weight_g", "shipment_value")
     parcels = summarize(
         counted_lines(tables, busy_days(tables.shipment)),
         ["tracking_id"],
-        service=f"max({SERVICE})",
+        service_bits=f"max({SERVICE_BITS})",
+        zone_number=f"max({ZONE_NUMBER})",
         is_own=f"bool_or({scope.OWN_NETWORK})",
         **{trait: f"max({trait})" for trait in traits},
         **{part: money.parcel_sum(amount) for part, amount in PARTS.items()},
@@ -102,7 +92,9 @@ def _parcel_bills(tables: Tables) -> DataFrame:
     return with_both_ends(parcels, tidy_names(tables.geo), key="pin_key")
 
 
-def _with_peer_figures(rows: DataFrame, peers: str, **figures: str) -> DataFrame:
-    """Add aggregates over each row's peer group, which may hold any share of the rows."""
-    keyed = derive(rows, peers=f"struct({peers})")
-    return join_lookup(keyed, stage(summarize(keyed, ["peers"], **figures)), ["peers"])
+def _with_peer_mean(rows: DataFrame, peers: str, value: str) -> DataFrame:
+    """Add each part's damped mean of ``value`` over those peers that are billed for that part."""
+    billed = "{part} > 0"
+    means = _per_part("mean", f"sum(IF({billed}, {value}, 0)) / (count_if({billed}) + {DAMPING})")
+    keyed = derive(rows.drop(*means), peers=f"struct({peers})")
+    return join_lookup(keyed, stage(summarize(keyed, ["peers"], **means)), ["peers"])

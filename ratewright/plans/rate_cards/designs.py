@@ -1,7 +1,7 @@
 """Simple shapes for a rate card, and the prices at which each keeps the revenue.
 
-All of this works on ``cells``: the ``uses`` and ``revenue`` of each rate per zone, weight bucket
-and delivery day. The tariff limits that table to some ten thousand rows for any amount of traffic.
+All of this works on ``cells``: the ``uses``, ``revenue`` and ``list_price`` of each rate per zone,
+weight bucket and delivery day. The tariff limits these to some ten thousand, whatever the traffic.
 """
 
 from dataclasses import dataclass
@@ -32,25 +32,30 @@ class Design:
     def prices(self, cells: pd.DataFrame) -> pd.DataFrame:
         """The cells with their slab, their band and a ``price`` that keeps each zone's revenue.
 
-        A rate is the average that its traffic pays now, raised to make up for the fees that the
-        zone loses by having fewer lines.
+        A rate is the average that its traffic pays now, plus a share of the fees that its slab
+        loses by having fewer lines. Where nothing is paid now, it is the average list price.
         """
         slab = np.searchsorted(self.slab_starts, cells["bucket_min_g"], side="right") - 1
         band = np.searchsorted(self.band_starts, cells["days"], side="right") - 1
-        is_fees = cells["rate"] == FEES
-        lines = cells.groupby(["zone_code", "rate", slab, band])
-        average = lines["revenue"].transform("sum") / lines["uses"].transform("sum")
+        uses, revenue, on_card = cells["uses"], cells["revenue"], cells["rate"] != FEES
 
-        def per_zone(amounts: pd.Series) -> pd.Series:
-            return amounts.groupby(cells["zone_code"]).transform("sum")
-
-        lost_fees = per_zone(is_fees * (cells["revenue"] - cells["uses"] * (band + 1)))
-        card_revenue = per_zone(~is_fees * cells["revenue"]).round(2)
-        uplift = 1 + (lost_fees / card_revenue).where(card_revenue > 0, 0)
+        def quotient(part: pd.Series, whole: pd.Series, *groups: object) -> pd.Series:
+            part, whole = (
+                amounts.groupby([cells["zone_code"], *groups]).transform("sum")
+                for amounts in (part, whole)
+            )
+            return (part / whole).where((part > 0) & (whole > 0))
+
+        line = (cells["rate"], slab, band)
+        listed = quotient(cells["list_price"], cells["list_price"].notna(), *line)
+        to_earn = revenue - ~on_card * uses * (band + 1)
+        paid = quotient(revenue, uses, *line) * quotient(to_earn, on_card * revenue, slab)
+        price = paid.fillna(listed)
+        price *= quotient(to_earn, on_card * uses * price).fillna(1)
         return cells.assign(
             slab_min_g=np.take(self.slab_starts, slab),
             sla_min=np.take(self.band_starts, band),
-            price=(average * uplift).round(2).mask(is_fees, band + 1),
+            price=price.round(2).where(on_card, band + 1),
         )
 
 

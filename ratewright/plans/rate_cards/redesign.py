@@ -38,7 +38,8 @@ def rate_card_redesign(
     with the fewest lines within ``slack`` of the best is chosen. The shipments are priced only once.
 
     Stores all designs' figures in ``rate_card_trials``, each seller's outcome in ``proposed_bills``
-    and the card in the usual layout, ready for pricing, in ``proposed_rate_card``.
+    and the card in the usual layout, ready for pricing, in ``proposed_rate_card``. That one keeps
+    the gaps of the current card, because closing them would be a price rise of its own.
     """
     tables = Tables.open(spark, source)
     folder = output_folder(spark, output_dir)
@@ -56,7 +57,7 @@ def rate_card_redesign(
     outcomes = bills.selectExpr("seller_id", "current_bill", f"bills[{chosen}] AS proposed_bill")
     write_table(outcomes, f"{folder}/{BILLS_TABLE}")
     lines = _card_lines(spark, designs[chosen], cells)
-    write_table(_as_rate_card(lines), f"{folder}/{CARD_TABLE}")
+    write_table(_as_rate_card(lines, tables.rate_card), f"{folder}/{CARD_TABLE}")
     return derive(lines, mean_bill_change=f"{changes[chosen]}D")
 
 
@@ -114,11 +115,12 @@ def _card_lines(spark: SparkSession, design: Design, cells: pd.DataFrame) -> Dat
     )
 
 
-def _as_rate_card(lines: DataFrame) -> DataFrame:
-    """The lines repeated for each month and each weight bucket of their slab."""
+def _as_rate_card(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """The lines repeated for each month and weight bucket that the current card covers."""
     monthly = derive(lines, rate_month="explode(sequence(1, 12))")
     buckets = f"explode(sequence(slab_min_g, slab_max_g, {tariff.BUCKET_G}))"
-    return derive(monthly, bucket_min_g=buckets).to(RATE_CARD)
+    card = derive(monthly, bucket_min_g=buckets).to(RATE_CARD)
+    return card.join(current, ["zone_code", "rate_month", "bucket_min_g"], "semi")
 
 
 def _array(elements: Iterable[object]) -> str:

@@ -8,6 +8,7 @@ from ratewright.functions import charges, service
 from ratewright.functions.charges import Charge
 from ratewright.functions.sql import ALWAYS, all_of, first_label, is_in, known, quoted, stacked
 from ratewright.operators.frames import derive, summarize
+from ratewright.operators.ordering import over
 from ratewright.operators.rating import FIRST_LINE, numbered_lines
 from ratewright.operators.volumes import busy_days
 from ratewright.plans.rate_cards.designs import BUCKETS, FEES
@@ -28,23 +29,20 @@ IS_BANDED = {
     if rate in RATE_CARD.names
 }
 
-# The current prices count as this many uses, so that they stand wherever there was no traffic.
-LIST_PRICE_USES = "1e-9"
-
 IN_WEIGHT_RANGE = f"bucket_min_g IN {tuple(BUCKETS)}"
 
 
 def usage_per_seller(tables: Tables) -> DataFrame:
     """Per seller and cell, how often a rate is due (``uses``) and the ``revenue`` it brings now.
 
-    Shipments without a month or with a negative weight are left out, since no design prices them.
+    Shipments without a rate line or with a negative weight are left out, as no design prices them.
     """
     entries = {name: _entry(charge) for name, charge in charges.BILLED.items()}
     entries[charges.DISCOUNT_NAME] = _entry(charges.REPLACEMENT_DISCOUNT, sign=-1)
     lines = numbered_lines(tables, busy_days(tables.shipment))
-    owed = lines.where(all_of(IN_WEIGHT_RANGE, known("rate_month"))).selectExpr(
+    owed = lines.where(all_of(IN_WEIGHT_RANGE, known("zone_code"))).selectExpr(
         "seller_id",
-        "service_zone AS zone_code",
+        "zone_code",
         "bucket_min_g",
         "line_number",
         "copies",
@@ -72,14 +70,24 @@ def _entry(charge: Charge, sign: int = 1) -> str:
 
 def usage_per_cell(usage: DataFrame, rate_card: DataFrame) -> pd.DataFrame:
     """The usage of all sellers together: at most 8 zones, 31 buckets, 7 days and 12 rates."""
+    used = summarize(usage, CELL, uses="sum(uses)", revenue="sum(revenue)")
+    cells = used.join(_list_prices(rate_card), CELL, "full").fillna(0, ["uses", "revenue"])
+    return cells.toArrow().to_pandas()
+
+
+def _list_prices(rate_card: DataFrame) -> DataFrame:
+    """Each rate's average on the card. A bucket without it takes it from the next lighter one."""
     rates = {rate: f"{rate}, {MAX_DAYS if banded else 0}" for rate, banded in IS_BANDED.items()}
     listed = (
         rate_card.where(all_of(IN_WEIGHT_RANGE, is_in("zone_code", *service.ZONES)))
         .selectExpr("zone_code", "bucket_min_g", f"{stacked(rates)} AS (rate, price, last_day)")
         .where(known("price"))
     )
-    listed = derive(listed, days="explode(sequence(0, last_day))")
-    both = usage.select(*CELL, "uses", "revenue").union(
-        listed.selectExpr(*CELL, LIST_PRICE_USES, f"price * {LIST_PRICE_USES}")
+    averages = summarize(
+        listed, ["zone_code", "rate", "last_day", "bucket_min_g"], list_price="DOUBLE(avg(price))"
     )
-    return summarize(both, CELL, uses="sum(uses)", revenue="sum(revenue)").toArrow().to_pandas()
+    by_weight = over(["zone_code", "rate"], ["bucket_min_g"])
+    averages = derive(averages, up_to_g=f"lead(bucket_min_g - 1, 1, {BUCKETS[-1]}) {by_weight}")
+    buckets = f"explode(sequence(bucket_min_g, up_to_g, {BUCKETS.step}))"
+    spread = derive(derive(averages, bucket_min_g=buckets), days="explode(sequence(0, last_day))")
+    return spread.select(*CELL, "list_price")

@@ -154,7 +154,7 @@ def test_a_mistyped_rate_stands_out(spark, sample_dir):
     flagged = set(rows_of(scores.where("is_anomaly"), "tracking_id"))
     overbilled = set(rows_of(duck(sample_dir, victims)))
     assert len(overbilled & flagged) > 0.9 * len(overbilled) > 10
-    assert len(flagged) < 0.07 * scores.count()
+    assert len(flagged) < 0.03 * scores.count()
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])

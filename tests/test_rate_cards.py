@@ -27,6 +27,7 @@ def test_the_proposed_card_bills_what_the_search_foresaw(spark, sample_dir, tmp_
     billed = rate_card_repricing(spark, tables.using(rate_card_next=card)).toArrow().to_pandas()
 
     assert lines.count() < tables.rate_card.count() / 20
+    assert lines.where("(forward_rate > 0) IS NOT TRUE").isEmpty()
     assert abs(billed.delta.sum()) < 0.0001 * billed.current_total.sum()
     assert billed.delta.abs().sum() < 0.03 * billed.current_total.sum()
     foreseen_changes = rows_of(foreseen.selectExpr("proposed_bill - current_bill"))
@@ -55,11 +56,12 @@ def test_no_other_cuts_change_prices_less(slabs):
         for grams in chance.sample(BUCKETS, 20)
     )
     cells["uses"] = [chance.randrange(1, 500) for _ in cells.index]
-    cells["revenue"] = cells.uses * [30 + grams * chance.uniform(0.02, 0.03) for grams in cells.bucket_min_g]
+    cells["list_price"] = [30 + grams * chance.uniform(0.02, 0.03) for grams in cells.bucket_min_g]
+    cells["revenue"] = cells.uses * cells.list_price
 
     def squared_change(starts: tuple[int, ...]) -> float:
         priced = Design(starts, (0,)).prices(cells)
-        return (priced.uses * (priced.price - priced.revenue / priced.uses) ** 2).sum()
+        return (priced.uses * (priced.price - priced.list_price) ** 2).sum()
 
     least = min(squared_change((0, *cuts)) for cuts in combinations(BUCKETS[1:], slabs - 1))
     assert squared_change(best_slab_starts(cells, slabs)[slabs]) == pytest.approx(least)
