@@ -31,6 +31,11 @@ def parcel_sum(amount: str) -> str:
     return f"(sum(rint(DOUBLE({amount}) * 1e{DECIMALS}) * copies) / 1e{DECIMALS})"
 
 
+def exact(amount: str) -> str:
+    """The decimal that the double from a ``parcel_sum`` stands for, to be summed further."""
+    return f"CAST({amount} AS {TOTAL})"
+
+
 def ratio(part: str, whole: str) -> str:
     """A quotient in floating point, null where the divisor is 0."""
     return f"try_divide(DOUBLE({part}), DOUBLE({whole}))"

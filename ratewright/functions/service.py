@@ -2,7 +2,6 @@
 
 from ratewright import tariff
 from ratewright.functions.sql import ALWAYS, all_of, first_label, is_in
-from ratewright.functions.times import date_of, midnights
 
 # Dispatch, or the latest earlier milestone for a parcel that has not been dispatched.
 START_TS = "coalesce(dispatch_ts, received_ts, created_ts)"
@@ -11,24 +10,26 @@ START_TS = "coalesce(dispatch_ts, received_ts, created_ts)"
 END_TS = "coalesce(delivered_ts, promise_ts)"
 
 # The column ``sla``: calendar days on the way, with a flat figure where the end comes first.
-_DAYS_ON_THE_WAY = midnights(START_TS, END_TS)
-DELIVERY_DAYS = f"IF({_DAYS_ON_THE_WAY} < 0, {tariff.OUT_OF_ORDER_DAYS}, {_DAYS_ON_THE_WAY})"
+DELIVERY_DAYS = (
+    f"IF(end_date < start_date, {tariff.OUT_OF_ORDER_DAYS}, datediff(end_date, start_date))"
+)
 
 # The month whose rates apply. Rate cards know no year.
-RATE_MONTH = f"month({date_of(START_TS)})"
+RATE_MONTH = "month(start_date)"
 
 # A shipment whose delivery days are unknown counts as slow.
 FAST = f"(sla <= {tariff.FAST_DAYS})"
 SLA_BUCKET = first_label({tariff.FAST_LABEL: FAST}, tariff.SLOW_LABEL)
 
-_LINKS_METROS = all_of(
-    is_in("source_city", *tariff.METRO_CITIES),
-    is_in("dest_city", *tariff.METRO_CITIES),
-    "source_city <> dest_city",
-)
-_PRICED_BY_SPEED = all_of(
-    is_in("zone_flag", "ROI"), is_in("dest_zone", *tariff.SPEED_PRICED_REGIONS)
-)
+# What the zones need to know of a place. It is worked out once per pin, and not per shipment.
+PLACE_TRAITS = {
+    "metro": f"IF({is_in('city', *tariff.METRO_CITIES)}, city, NULL)",
+    "is_remote": is_in("state", *tariff.REMOTE_STATES),
+    "is_speed_priced": is_in("zone", *tariff.SPEED_PRICED_REGIONS),
+}
+
+_LINKS_METROS = "source_metro <> dest_metro"
+_PRICED_BY_SPEED = all_of("dest_is_speed_priced", is_in("zone_flag", "ROI"))
 
 # The price zones, of which the first applies: labels for short distances, then the geography.
 ZONES = {
@@ -36,7 +37,7 @@ ZONES = {
     "ZONAL": is_in("fin_zone", "Missing", "INTRAZONE"),
     "METRO_EXPRESS": all_of(FAST, _LINKS_METROS),
     "METRO_NONEXPRESS": _LINKS_METROS,
-    "JK_NE": is_in("dest_state", *tariff.REMOTE_STATES),
+    "JK_NE": "dest_is_remote",
     "ROI_EXPRESS": all_of(FAST, _PRICED_BY_SPEED),
     "ROI_STANDARD": _PRICED_BY_SPEED,
     "ROI_BLENDED": ALWAYS,

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions import scope, service, weights
+from ratewright.functions import scope, service, times, weights
 from ratewright.functions.sql import all_of
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_dimension, join_lookup, join_many_to_many, salted_join
@@ -83,15 +83,24 @@ def weighed_shipments(tables: Tables, count_copies: bool = False) -> DataFrame:
 
 def with_places(shipments: DataFrame, geo: DataFrame) -> DataFrame:
     """Look up both ends. A return pickup is priced like the delivery it reverses, so they swap."""
-    rows = shipments
+    rows, places = shipments, derive(geo, **service.PLACE_TRAITS)
     for role, other in (("source", "dest"), ("dest", "source")):
-        names = (f"{name} AS {role}_{name}" for name in ("pin_key", "city", "state", "zone"))
+        names = (f"{name} AS {role}_{name}" for name in places.columns if name != "pin")
         rows = derive(rows, pin=f"IF({scope.RETURN_PICKUP}, {other}_pin, {role}_pin)")
-        rows = join_dimension(rows, geo.selectExpr("pin", *names), ["pin"])
+        rows = join_dimension(rows, places.selectExpr("pin", *names), ["pin"])
     return rows.drop("pin")
 
 
+def with_timing(shipments: DataFrame) -> DataFrame:
+    """Add the dates of start and end, the delivery days (``sla``) and the month of the rates."""
+    dated = derive(
+        shipments,
+        start_date=times.date_of(service.START_TS),
+        end_date=times.date_of(service.END_TS),
+    )
+    return derive(dated, sla=service.DELIVERY_DAYS, rate_month=service.RATE_MONTH)
+
+
 def with_service(shipments: DataFrame, geo: DataFrame) -> DataFrame:
-    """Add places, delivery days (``sla``), the month of the rates and the price zone."""
-    timed = derive(shipments, sla=service.DELIVERY_DAYS, rate_month=service.RATE_MONTH)
-    return derive(with_places(timed, geo), service_zone=service.SERVICE_ZONE)
+    """Add the timing, the places and the price zone."""
+    return derive(with_places(with_timing(shipments), geo), service_zone=service.SERVICE_ZONE)

@@ -76,7 +76,7 @@ def _hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
     """A hash join spares the sort of both sides. It cannot spill, so partitions must be small."""
     if fits_broadcast(lookup):
         return F.broadcast(lookup)
-    room = settings.SMALL_INPUT_BYTES.of(lookup.sparkSession) * shuffle_partitions(lookup)
+    room = settings.HASH_JOIN_BYTES.of(lookup.sparkSession) * shuffle_partitions(lookup)
     return lookup.hint("shuffle_hash") if input_bytes(lookup) <= room else lookup
 
 

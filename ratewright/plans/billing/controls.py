@@ -47,7 +47,7 @@ def stage_totals(tables: Tables, stored_fact: DataFrame) -> DataFrame:
         enriched=f"IF({FIRST_LINE}, copies, 0)",
         rated="copies",
     )
-    stored = _totals(stored_fact, f"CAST(forward_rto_priority_revenue AS {money.TOTAL})", fact="1")
+    stored = _totals(stored_fact, money.exact("forward_rto_priority_revenue"), fact="1")
     return before_pricing.union(during_pricing).union(stored)
 
 

@@ -57,7 +57,7 @@ def ledger_lines(fact: DataFrame) -> DataFrame:
     lines = summarize(
         entries.where("amount IS DISTINCT FROM 0"),
         [*POSTING, "charge"],
-        amount=money.total(f"CAST(amount AS {money.TOTAL})"),
+        amount=money.total(money.exact("amount")),
         unpriced="bool_or(amount IS NULL)",
     )
     return lines.where("amount <> 0 OR unpriced")

@@ -49,13 +49,13 @@ def billable_weight(spark: SparkSession, source: Source) -> DataFrame:
 def sla_days(spark: SparkSession, source: Source) -> DataFrame:
     """Each billable shipment's delivery days, its speed label and the month whose rates apply."""
     shipments = enrichment.billable(Tables.open(spark, source).shipment)
-    return derive(shipments, sla=service.DELIVERY_DAYS).selectExpr(
+    return enrichment.with_timing(shipments).selectExpr(
         "tracking_id",
         f"{service.START_TS} AS start_ts",
         f"{service.END_TS} AS end_ts",
         "sla",
         f"{service.SLA_BUCKET} AS sla_bucket",
-        f"{service.RATE_MONTH} AS rate_month",
+        "rate_month",
     )
 
 

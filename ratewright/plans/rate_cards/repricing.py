@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges, money
-from ratewright.operators.frames import derive, summarize
+from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.joins import join_dimension
 from ratewright.operators.rating import RATE_CELL, by_rate_cell, enriched_rows
 from ratewright.operators.volumes import busy_days
@@ -25,26 +25,20 @@ def rate_card_repricing(spark: SparkSession, source: Source) -> DataFrame:
         by_rate_cell(cards),
         [*RATE_CELL, "is_next"],
     )
-    parcel = ["tracking_id", "seller_id"]
-    bills = summarize(
-        lines,
-        [*parcel, "is_next"],
-        carriage=money.total_of_copies(charges.CARRIAGE),
-        fees=money.total_of_copies(charges.FEES),
-    )
     parcels = summarize(
-        bills,
-        parcel,
-        current_bill="max(carriage + fees) FILTER (WHERE NOT is_next)",
-        next_bill="max(carriage + fees) FILTER (WHERE is_next)",
+        derive(lines, bill=f"DOUBLE({charges.CARRIAGE}) + DOUBLE({charges.FEES})"),
+        ["tracking_id", "seller_id"],
+        current_bill=money.parcel_sum("IF(is_next, 0, bill)"),
+        next_bill=money.parcel_sum("IF(is_next, bill, 0)"),
     )
-    return summarize(
+    sellers = summarize(
         parcels,
         ["seller_id"],
         parcels="count(*)",
         dearer="count_if(next_bill > current_bill)",
         cheaper="count_if(next_bill < current_bill)",
-        current_total="DOUBLE(sum(current_bill))",
-        next_total="DOUBLE(sum(next_bill))",
-        delta=f"DOUBLE({money.total('next_bill')} - {money.total('current_bill')})",
+        current_total=money.total(money.exact("current_bill")),
+        next_total=money.total(money.exact("next_bill")),
     )
+    compared = derive(sellers, delta="next_total - current_total")
+    return as_doubles(compared, "current_total", "next_total", "delta")

@@ -37,9 +37,13 @@ def usage_per_seller(tables: Tables) -> DataFrame:
 
     Shipments without a rate line or with a negative weight are left out, as no design prices them.
     """
-    entries = {name: _entry(charge) for name, charge in charges.BILLED.items()}
-    entries[charges.DISCOUNT_NAME] = _entry(charges.REPLACEMENT_DISCOUNT, sign=-1)
-    lines = numbered_lines(tables, busy_days(tables.shipment))
+    signed = {name: (1, charge) for name, charge in charges.BILLED.items()}
+    signed[charges.DISCOUNT_NAME] = (-1, charges.REPLACEMENT_DISCOUNT)
+    entries = {name: f"{_use(charge, sign)}, {sign} * {name}" for name, (sign, charge) in signed.items()}
+    lines = derive(
+        numbered_lines(tables, busy_days(tables.shipment)),
+        **{name: f"DOUBLE({charges.AMOUNTS[name]})" for name in signed},
+    )
     owed = lines.where(all_of(IN_WEIGHT_RANGE, known("zone_code"))).selectExpr(
         "seller_id",
         "zone_code",
@@ -56,7 +60,8 @@ def usage_per_seller(tables: Tables) -> DataFrame:
     )
 
 
-def _entry(charge: Charge, sign: int = 1) -> str:
+def _use(charge: Charge, sign: int) -> str:
+    """Whether a shipment owes the charge, at which rate and days, and what one use counts for."""
     is_gated = charge.gate != ALWAYS
     is_due = all_of(charge.due, f"sla <= {tariff.OPEN_BAND_DAYS}" if is_gated else ALWAYS)
     days = f"least(sla, {MAX_DAYS})" if is_gated else MAX_DAYS
@@ -65,7 +70,7 @@ def _entry(charge: Charge, sign: int = 1) -> str:
         days = days if IS_BANDED[charge.price] else 0
     else:
         rate, one_use = quoted(FEES), f"{sign} * DOUBLE({charge.applicable_price})"
-    return f"{is_due}, {rate}, {days}, {one_use}, {sign} * DOUBLE({charge.amount})"
+    return f"{is_due}, {rate}, {days}, {one_use}"
 
 
 def usage_per_cell(usage: DataFrame, rate_card: DataFrame) -> pd.DataFrame:

@@ -32,7 +32,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     parcel_cells = summarize(
         lines,
         ["tracking_id", *DIMENSIONS],
-        **{name: money.total_of_copies(amount) for name, amount in AMOUNTS.items()},
+        **{name: money.parcel_sum(amount) for name, amount in AMOUNTS.items()},
     )
     # Nearly all parcels lie in a single cell, and their counts simply add up. Only the others keep
     # their id, so the cube multiplies the cells by 16 and not the parcels.
@@ -41,7 +41,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         derive(parcel_cells, shared_id=f"IF({in_several}, tracking_id, NULL)"),
         [*DIMENSIONS, "shared_id"],
         sole_parcels="count_if(shared_id IS NULL)",
-        **{name: money.total(name) for name in AMOUNTS},
+        **{name: money.total(money.exact(name)) for name in AMOUNTS},
     )
     cube = cells.cube(*DIMENSIONS).agg(
         F.expr("INT(grouping_id()) AS rolled_up"),

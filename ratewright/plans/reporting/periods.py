@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions import charges, money, scope, service, times
+from ratewright.functions import charges, money, scope, times
 from ratewright.functions.sql import known
 from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.rating import counted_lines
@@ -82,23 +82,22 @@ def revenue_accrual(spark: SparkSession, source: Source) -> DataFrame:
     that a stand-in date decades ahead makes hundreds of rows once, and not thousands per parcel.
     """
     lines = counted_lines(Tables.open(spark, source).where(scope.OWN_NETWORK))
-    earning = derive(lines, first_day=times.date_of(service.START_TS), freight=charges.FREIGHT)
     trips = summarize(
-        earning.where("freight <> 0"),
-        ["service_zone", "first_day", "sla"],
+        derive(lines, freight=charges.FREIGHT).where("freight <> 0"),
+        ["service_zone", "start_date", "sla"],
         freight=money.total_of_copies("freight"),
     )
-    later_months = f"{times.month_number('first_day + sla')} - {times.month_number('first_day')}"
+    later_months = f"{times.month_number('start_date + sla')} - {times.month_number('start_date')}"
     months = derive(
         trips.selectExpr("*", f"explode(sequence(0, {later_months})) AS months_on"),
-        month_start="add_months(trunc(first_day, 'month'), months_on)",
+        month_start="add_months(trunc(start_date, 'month'), months_on)",
     )
     shares = derive(
         months,
-        booked_month=times.month_key("first_day"),
+        booked_month=times.month_key("start_date"),
         earned_month=times.month_key("month_start"),
-        earned_from="greatest(first_day, month_start)",
-        earned_to="least(first_day + sla, last_day(month_start))",
+        earned_from="greatest(start_date, month_start)",
+        earned_to="least(start_date + sla, last_day(month_start))",
     )
     return summarize(
         shares,

@@ -18,8 +18,11 @@ class Setting(NamedTuple):
 # Largest stored size at which the geography or a rate card is broadcast.
 DIMENSION_BYTES = Setting("spark.ratewright.dimensionBytes", 8 * MIB)
 
-# Stored size that fits into one task. Inputs up to this size are not searched for hot keys.
-SMALL_INPUT_BYTES = Setting("spark.ratewright.smallInputBytes", 16 * MIB)
+# Inputs up to this stored size fit into one task, so they are not searched for hot keys.
+SMALL_INPUT_BYTES = Setting("spark.ratewright.smallInputBytes", 8 * MIB)
+
+# Largest stored size per shuffle partition at which a lookup is joined by hashing and not sorting.
+HASH_JOIN_BYTES = Setting("spark.ratewright.hashJoinBytes", 16 * MIB)
 
 # Number of rows from which one key is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.ratewright.hotKeyRows", 50_000)
