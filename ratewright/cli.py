@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from ratewright.jobs import JOBS
 from ratewright.session import build_session
-from ratewright.sources.storage import write_table
 from ratewright.sources.tables import Tables
 
 PREVIEW_ROWS = 20
@@ -22,7 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     tables = Tables(spark, folder=options.pop("source_dir"), database=options.pop("database"))
     result = JOBS[name](spark, tables, **options)
     if result_dir:
-        write_table(result, f"{result_dir}/{name}")
+        result.write.parquet(result_dir)
     else:
         result.show(PREVIEW_ROWS)
 
@@ -36,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--source-dir", help="folder that holds <table>.parquet")
         source.add_argument("--database", help="catalog database that holds the tables")
-        command.add_argument("--result-dir", help="store the result in this folder, not show it")
+        command.add_argument("--result-dir", help="new folder for the result, else it is shown")
         _add_parameters(command, job)
     return parser
 

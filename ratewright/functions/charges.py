@@ -50,13 +50,10 @@ def _in_own_network(*conditions: str) -> str:
 
 _BEYOND_PICKUP = f"NOT {is_in('status', *tariff.PICKUP_ONLY_STATUSES)}"
 _BROUGHT_IN = _in_own_network(scope.OUTBOUND, f"status <> {quoted(tariff.NOT_RECEIVED)}")
+HAS_OUTBOUND_LEG = _in_own_network(scope.OUTBOUND, _BEYOND_PICKUP)
 
 # The outbound leg at normal speed, whether the parcel arrived or came back.
-FORWARD = Charge(
-    "forward_rate",
-    due=_in_own_network(scope.OUTBOUND, scope.NORMAL_SPEED, _BEYOND_PICKUP),
-    gate=IN_BAND,
-)
+FORWARD = Charge("forward_rate", due=all_of(scope.NORMAL_SPEED, HAS_OUTBOUND_LEG), gate=IN_BAND)
 
 # The part of it that comes from plain deliveries.
 DELIVERY = replace(FORWARD, due=all_of(scope.FORWARD, FORWARD.due))

@@ -26,7 +26,7 @@ def parcel_sum(amount: str) -> str:
     """Aggregate over the lines of one parcel and their copies: a double, null if all are null.
 
     It adds whole numbers of the smallest unit, which is many times faster than adding decimals.
-    Up to 900 million that is exact; beyond, it is as precise as the double it is published in.
+    Up to 200 million that is exact; beyond, it is as precise as the double it is published in.
     """
     return f"(sum(rint(DOUBLE({amount}) * 1e{DECIMALS}) * copies) / 1e{DECIMALS})"
 

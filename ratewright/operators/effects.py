@@ -25,34 +25,27 @@ def additive_effects(
     sweep then moves only the effects of ``few``.
     """
     pairs = stage(summarize(rows, [many, few], size="count(*)", total=f"sum({measure})"))
-    mean, levels = pairs.selectExpr("sum(total) / sum(size)", f"count(DISTINCT {few})").first()
-    mean = f"DOUBLE('{mean or 0}')"
-    pairs = derive(pairs, excess=f"total - size * {mean}")
-    of_level = f"OVER (PARTITION BY {many})"
+    overall = summarize(pairs, [], mean="sum(total) / sum(size)", levels=f"count(DISTINCT {few})")
+    mean, levels = overall.fillna(0).first()
+    pairs = derive(pairs, excess=f"total - size * {mean}D")
 
-    def with_effects(effects: DataFrame) -> DataFrame:
+    def fitted_against(other_effect: str, window: str = "") -> str:
+        return f"sum(excess - size * {other_effect}) {window} / (sum(size) {window} + {damping})"
+
+    def pairs_with(effects: DataFrame) -> DataFrame:
+        effects = effects.selectExpr(few, "effect AS few_effect")
         if levels <= BROADCAST_LEVELS:
             return pairs.repartition(many).join(F.broadcast(effects), few, "left")
         return join_lookup(pairs, stage(effects), [few])
 
-    current = derive(pairs.repartition(many), few_effect="0")
-    for _ in range(sweeps):
-        fitted = derive(
-            current,
-            effect=f"sum(excess - size * few_effect) {of_level} / (sum(size) {of_level} + {damping})",
-        )
-        of_few = summarize(
-            fitted,
-            [few],
-            size="sum(size)",
-            effect=f"sum(excess - size * effect) / (sum(size) + {damping})",
-        )
-        current = with_effects(of_few.selectExpr(few, "effect AS few_effect"))
-    of_many = summarize(fitted, [many], size="sum(size)", effect="max(effect)")
-
     def reported(effects: DataFrame, factor: str) -> DataFrame:
-        return effects.selectExpr(
-            f"{quoted(factor)} AS factor", f"{factor} AS level", "size", f"{mean} + effect AS adjusted"
-        )
+        named = derive(effects, factor=quoted(factor), level=factor, adjusted=f"{mean}D + effect")
+        return named.select("factor", "level", "size", "adjusted")
 
+    of_few = None
+    for _ in range(sweeps):
+        known = pairs_with(of_few) if of_few else derive(pairs.repartition(many), few_effect="0")
+        fitted = derive(known, effect=fitted_against("few_effect", f"OVER (PARTITION BY {many})"))
+        of_few = summarize(fitted, [few], size="sum(size)", effect=fitted_against("effect"))
+    of_many = summarize(fitted, [many], size="sum(size)", effect="max(effect)")
     return reported(of_many, many).union(reported(of_few, few))

@@ -53,8 +53,9 @@ def with_parcel_lookups(
         summarize(lookup, lookup.columns, **{count: "count(*)"})
         for lookup, count in zip(lookups, counts)
     ]
-    if not hot:
-        # This one shuffle serves the joins and any later grouping by parcel.
+    if not hot and all(map(fits_broadcast, counted)):
+        # No join brings a parcel's rows together then. Doing it before the rate lines multiply them
+        # is cheaper than leaving it to a later grouping, and lets more tasks share the pricing.
         rows = rows.repartition(*PARCEL_KEY)
     joined = salted_join(rows, counted, PARCEL_KEY, "left", hot)
     copies = " * ".join(f"coalesce({count}, 1)" for count in counts)

@@ -55,7 +55,7 @@ MILESTONE_KEYS = {
     for part, key_of in (("date", times.date_key), ("time", times.time_key))
 }
 
-# Keys that follow from the weight or the value. They are added after the grouping, to keep it narrow.
+# Keys that follow from the weight or the value. Adding them after the grouping keeps it narrow.
 LABELS = {
     "billable_weight_kg": weights.BILLABLE_KG,
     "weight_bucket_label": weights.BUCKET_LABEL,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ratewright.operators.frames import summarize
 from ratewright.operators.joins import join_lookup
-from ratewright.operators.sizing import fits_broadcast
+from ratewright.operators.sizing import fits_broadcast, shuffle_partitions
 from ratewright.sources.storage import stage
 
 
@@ -52,6 +52,8 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     paths = edges.selectExpr("origin", "target", "cost", "1 AS legs")
     legs, heads = 1, paths
     while not heads.isEmpty():
+        # The join multiplies its input, so it needs more tasks than reading that input does.
+        heads = heads.repartition(shuffle_partitions(heads), "origin")
         heads = heads.toDF("origin", "via", "head_cost", "head_legs")
         longer = join_lookup(heads, paths.withColumnRenamed("origin", "via"), ["via"], "inner")
         longer = longer.where("origin <> target").selectExpr(

@@ -42,7 +42,7 @@ def salted_join(
 ) -> DataFrame:
     """Join each of ``lookups`` on the same key, shuffling ``rows`` once for all of them."""
     if hot:
-        rows = _dealt(rows, is_among(on, hot))
+        rows = dealt(rows, is_among(on, hot))
         lookups = [_copied(lookup, is_among(on, hot), F.lit(0)) for lookup in lookups]
         on = [*on, SALT]
     for lookup in lookups:
@@ -63,8 +63,8 @@ def join_many_to_many(
         return salted_join(rows, others, [key], how, hot)
     for other, its_keys in zip(others, crowded):
         on_left, on_right = is_among([key], hot), is_among([key], its_keys - hot)
-        left = _copied(_dealt(rows, on_left), on_right, F.col(SALT))
-        right = _copied(_dealt(other, on_right), on_left, F.col(SALT))
+        left = _copied(dealt(rows, on_left), on_right, F.col(SALT))
+        right = _copied(dealt(other, on_right), on_left, F.col(SALT))
         joined = left.join(right.withColumn("_found", F.lit(True)), [key, SALT], how)
         # A copied row has partners under some salt, so its copies that found none must not stay.
         rows = joined.where(F.col("_found") | ~on_right).drop(SALT, "_found")
@@ -80,7 +80,7 @@ def _hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash") if input_bytes(lookup) <= room else lookup
 
 
-def _dealt(rows: DataFrame, deal: Column) -> DataFrame:
+def dealt(rows: DataFrame, deal: Column) -> DataFrame:
     """Salt the rows that meet ``deal`` with the partition they are in, and the others with 0.
 
     Unlike a random salt this is the same when a lost task is run again, and unlike a hash of the

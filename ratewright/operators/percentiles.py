@@ -43,4 +43,5 @@ def exact_percentiles(
         values, reached=f"below + sum(repeats) OVER (PARTITION BY group_key, bin ORDER BY {value})"
     )
     picks = {name: f"min(IF(reached >= {at}, {value}, NULL))" for name, at in positions.items()}
-    return summarize(values, ["group_key", "size"], **picks).select("group_key.*", "size", *percents)
+    groups = summarize(values, ["group_key", "size"], **picks)
+    return groups.select("group_key.*", "size", *percents)

@@ -22,5 +22,6 @@ def with_both_ends(rows: DataFrame, geo: DataFrame, key: str = "pin") -> DataFra
     places = one_place_per(geo, key)
     for end in ("source", "dest"):
         names = [f"{end}_{name}" for name in NAMES]
-        rows = join_dimension(rows.drop(*names), places.toDF(f"{end}_{key}", *names), [f"{end}_{key}"])
+        end_key = f"{end}_{key}"
+        rows = join_dimension(rows.drop(*names), places.toDF(end_key, *names), [end_key])
     return rows

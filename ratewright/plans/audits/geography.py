@@ -21,7 +21,7 @@ EXPECTED_ZONE = first_label(
 
 
 def unmapped_pins(spark: SparkSession, source: Source) -> DataFrame:
-    """Delivery pins that the geography lacks, with their usual hub and the city it mostly serves."""
+    """Delivery pins that the geography lacks, with their usual hub and that hub's usual city."""
     tables = Tables.open(spark, source)
     deliveries = billable(tables.shipment).where(known("dest_pin"))
     traffic = summarize(

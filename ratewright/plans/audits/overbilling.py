@@ -89,8 +89,8 @@ def first_mile_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = Tables.open(spark, source)
     own = billable(tables.shipment).where(scope.OWN_NETWORK).selectExpr(*PARCEL.names)
-    judged = derive(with_daily_volume(own, busy_days(tables.shipment)), conflict=PICKUP_CONFLICT)
-    lines = counted_lines(tables.using(shipment=measured(judged.where(known("conflict")))))
+    checked = derive(with_daily_volume(own, busy_days(tables.shipment)), conflict=PICKUP_CONFLICT)
+    lines = counted_lines(tables.using(shipment=measured(checked.where(known("conflict")))))
     return summarize(
         lines.where(charges.HAS_FIRST_MILE),
         [*SELLER_DAY, "conflict"],

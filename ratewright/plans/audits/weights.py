@@ -24,7 +24,7 @@ def weight_rule_leakage(spark: SparkSession, source: Source) -> DataFrame:
     """Per seller, the weight that the flat weights for unweighed and oversized parcels leave out.
 
     An oversized parcel is taken to weigh its estimate, and an unweighed one the lower median of the
-    seller's ordinary estimates. That is read from a count per gram, of at most 15,000 rows a seller.
+    seller's ordinary estimates. That is read from a count per gram: at most 15,000 rows a seller.
     """
     tables = Tables.open(spark, source).where(known("seller_id"))
     rows = derive(weighed_shipments(tables, count_copies=True), weight_rule=WEIGHT_RULE)
@@ -80,7 +80,7 @@ def seller_weight_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_weight_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each seller's median, 90th and 99th percentile of measured weight, from mergeable sketches."""
+    """Each seller's median, 90th and 99th percentile of measured weight, from a sketch."""
     weighed = weighed_shipments(Tables.open(spark, source)).where("estimated_weight_g > 0")
     levels = ", ".join(map(str, QUANTILES.values()))
     sellers = summarize(

@@ -6,6 +6,7 @@ from ratewright.functions import charges, money, times
 from ratewright.functions.sql import is_in, stacked
 from ratewright.operators.fact import revenue_fact
 from ratewright.operators.frames import as_doubles, derive, summarize
+from ratewright.operators.ordering import over
 from ratewright.sources.storage import output_folder, write_table
 from ratewright.sources.tables import Source, Tables
 
@@ -84,5 +85,5 @@ def monthly_statements(ledger: DataFrame) -> DataFrame:
     return derive(
         statements,
         amount_due="charges - discount",
-        due_to_date="sum(charges - discount) OVER (PARTITION BY seller_id ORDER BY statement_month)",
+        due_to_date=f"sum(charges - discount) {over(['seller_id'], ['statement_month'])}",
     )

@@ -40,9 +40,9 @@ def shipment_validation(
     tables.verify("shipment")
     tables.verify("geo")
     folder = output_folder(spark, output_dir)
-    judged = with_reasons(tables.shipment, tables.geo)
-    write_table(judged.where("reasons = ''").drop("reasons"), f"{folder}/{CLEAN_TABLE}")
-    quarantined = write_table(judged.where("reasons <> ''"), f"{folder}/{QUARANTINE_TABLE}")
+    checked = with_reasons(tables.shipment, tables.geo)
+    write_table(checked.where("reasons = ''").drop("reasons"), f"{folder}/{CLEAN_TABLE}")
+    quarantined = write_table(checked.where("reasons <> ''"), f"{folder}/{QUARANTINE_TABLE}")
     write_table(rows_per_rule(quarantined), f"{folder}/{REPORT_TABLE}")
     return quarantined.select("tracking_id", "seller_id", "created_ts", "reasons")
 

@@ -11,8 +11,7 @@ later AS (
     GROUP BY ALL
 )
 SELECT tracking_id,
-    CASE WHEN a.freight IS NULL THEN 'added' WHEN b.freight IS NULL THEN 'removed' ELSE 'changed' END
-        AS kind,
+    if(a.freight IS NULL, 'added', if(b.freight IS NULL, 'removed', 'changed')) AS kind,
     a.freight::DOUBLE AS freight_before, b.freight::DOUBLE AS freight_after,
     a.first_mile::DOUBLE AS first_mile_before, b.first_mile::DOUBLE AS first_mile_after,
     tracking_id IN (SELECT c.tracking_id FROM shipment_change AS c) AS in_change_log

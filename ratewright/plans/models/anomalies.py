@@ -12,7 +12,7 @@ from ratewright.operators.volumes import busy_days
 from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
 
-# The parts of a bill are judged apart: one follows weight and distance, the other mostly value.
+# The parts of a bill are scored apart: one follows weight and distance, the other mostly value.
 PARTS = {"carriage": charges.CARRIAGE, "fees": charges.FEES}
 
 # One bit for each charge that a parcel owes, which tells what kind of service it got.

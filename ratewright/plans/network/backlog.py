@@ -37,8 +37,9 @@ def hub_backlog(
     sum per hub over the days of the period gives the levels.
     """
     start, days = times.date_literal(first_day), (last_day - first_day).days + 1
+    shipments = billable(Tables.open(spark, source).shipment)
     dispatched = derive(
-        billable(Tables.open(spark, source).shipment).where(known("delivery_hub_id", "dispatch_ts")),
+        shipments.where(known("delivery_hub_id", "dispatch_ts")),
         dispatch_day=times.midnights(start, "dispatch_ts"),
         end_day=times.midnights(start, "coalesce(delivered_ts, rto_created_ts)"),
     )

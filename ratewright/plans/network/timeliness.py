@@ -28,7 +28,9 @@ def promise_performance(
 
     Promises from ``cutoff`` on are not due yet and are left out.
     """
-    is_due = all_of(scope.FORWARD, known("dispatch_ts"), f"promise_ts < {times.midnight_of(cutoff)}")
+    is_due = all_of(
+        scope.FORWARD, known("dispatch_ts"), f"promise_ts < {times.midnight_of(cutoff)}"
+    )
     promises = derive(
         billable(Tables.open(spark, source).shipment).where(is_due),
         service=first_label({"NDD": scope.NEXT_DAY, "SDD": scope.SAME_DAY}, otherwise="OTHER"),

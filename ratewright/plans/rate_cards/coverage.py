@@ -29,9 +29,9 @@ def rate_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.open(spark, source).where(scope.OWN_NETWORK)
     case = ["tracking_id", *RATE_CELL, "sla"]
     cases = summarize(enriched_rows(tables, count_copies=True), case, copies="sum(copies)")
-    judged = summarize(with_rate_lines(cases, tables.rate_card), [*case, "copies"], reason=GAP)
+    checked = summarize(with_rate_lines(cases, tables.rate_card), [*case, "copies"], reason=GAP)
     return summarize(
-        judged.where(known("reason")),
+        checked.where(known("reason")),
         [*RATE_CELL, "reason"],
         affected_rows="sum(copies)",
         parcels="count(DISTINCT tracking_id)",

@@ -7,7 +7,8 @@ WITH entries AS (
     FROM (WITH rate_card AS (SELECT * FROM rate_card_next) SELECT * FROM $ledger_lines)
 ),
 bills AS (
-    SELECT seller_id, tracking_id, sum(current_amount) AS current_bill, sum(next_amount) AS next_bill
+    SELECT seller_id, tracking_id,
+        sum(current_amount) AS current_bill, sum(next_amount) AS next_bill
     FROM entries
     GROUP BY ALL
 )

@@ -1,4 +1,6 @@
-WITH numbered AS (SELECT *, row_number() OVER () AS row_id FROM $enriched_rows WHERE carrier = 'FSD'),
+WITH numbered AS (
+    SELECT *, row_number() OVER () AS row_id FROM $enriched_rows WHERE carrier = 'FSD'
+),
 matches AS (
     SELECT row_id, tracking_id, service_zone, e.rate_month, e.bucket_min_g, sla,
         count(zone_code) AS lines,

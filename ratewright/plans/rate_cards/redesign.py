@@ -35,7 +35,7 @@ def rate_card_redesign(
 
     Every design is priced so that each zone earns what it earns now. Designs are compared by
     ``mean_bill_change``: the sellers' gains and losses together, as a share of their bills. The one
-    with the fewest lines within ``slack`` of the best is chosen. The shipments are priced only once.
+    with the fewest lines within ``slack`` of the best is chosen. Shipments are priced only once.
 
     Stores all designs' figures in ``rate_card_trials``, each seller's outcome in ``proposed_bills``
     and the card in the usual layout, ready for pricing, in ``proposed_rate_card``. That one keeps

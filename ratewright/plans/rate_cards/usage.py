@@ -39,7 +39,9 @@ def usage_per_seller(tables: Tables) -> DataFrame:
     """
     signed = {name: (1, charge) for name, charge in charges.BILLED.items()}
     signed[charges.DISCOUNT_NAME] = (-1, charges.REPLACEMENT_DISCOUNT)
-    entries = {name: f"{_use(charge, sign)}, {sign} * {name}" for name, (sign, charge) in signed.items()}
+    entries = {
+        name: f"{_use(charge, sign)}, {sign} * {name}" for name, (sign, charge) in signed.items()
+    }
     lines = derive(
         numbered_lines(tables, busy_days(tables.shipment)),
         **{name: f"DOUBLE({charges.AMOUNTS[name]})" for name in signed},

@@ -31,7 +31,7 @@ def first_mile_tier_spells(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def seller_cohorts(spark: SparkSession, source: Source) -> DataFrame:
-    """Sellers by the week of their first booking: how many ship in each later week, and how much."""
+    """Sellers by the week of their first booking: how many ship in later weeks, and how much."""
     shipments = billable(Tables.open(spark, source).shipment)
     bookings = shipments.where(known("seller_id", "created_ts"))
     cohorts = summarize(bookings, ["seller_id"], cohort_week=times.week_start("min(created_ts)"))

@@ -4,15 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.ui.enabled": "false",
-    # Recording the Python line of every column expression costs a dozen calls to the JVM each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With one class loader, streams and cached plans share their generated code with the session.
-    "spark.sql.artifact.isolation.enabled": "false",
-}
-
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master and resources come from ``spark-submit`` or ``conf``."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(conf or {})}).getOrCreate()
+    options = {"spark.ui.enabled": "false", **(conf or {})}
+    return SparkSession.builder.appName(name).config(map=options).getOrCreate()

@@ -65,7 +65,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made in this block at its end, so a stream does not pile them up."""
+    """Remove the scratch folders made in this block at its end, so that streams leave no pile."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield

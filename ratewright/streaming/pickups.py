@@ -11,6 +11,8 @@ from ratewright.operators.volumes import SELLER_DAY, daily_volumes, dated_pickup
 from ratewright.sources.tables import Source, Tables
 from ratewright.streaming.runner import StreamFolder
 
+TIER_STARTS = (tariff.MIDDLE_TIER_FROM, tariff.TOP_TIER_FROM)
+
 ALERT = "seller_id bigint, origin_date date, tier string, reached_ts timestamp_ntz"
 ARRIVAL = "seller_id bigint, origin_date date, origin_ts timestamp_ntz, daily_volume int"
 LOAD = (
@@ -34,7 +36,7 @@ def stream_tier_alerts(
 ) -> DataFrame:
     """The moment at which a seller's pickups of the day reach the middle and the top tier.
 
-    A late row can only move that moment forward, so the earliest 300 arrivals of each day are all
+    A late row can only make that moment earlier, so the earliest 300 arrivals of each day are all
     that has to be kept. Spark cuts each task's rows down to these before the shuffle.
     """
     folder = StreamFolder(spark, output_dir, "tier_alerts")
@@ -48,7 +50,7 @@ def stream_tier_alerts(
             daily_volume=f"row_number() {over(SELLER_DAY, ['origin_ts'])}",
         )
         kept = earliest.update(batch, counted.where(f"daily_volume <= {tariff.TOP_TIER_FROM}"))
-        reaching = kept.where(f"daily_volume IN ({tariff.MIDDLE_TIER_FROM}, {tariff.TOP_TIER_FROM})")
+        reaching = kept.where(f"daily_volume IN {TIER_STARTS}")
         alerts.update(batch, derive(reaching, tier=service.VOLUME_TIER, reached_ts="origin_ts"))
 
     pickups = dated_pickups(Tables.open(spark, source).stream("shipment"))
@@ -67,7 +69,7 @@ def stream_pickup_sessions(
     loads = folder.table("loads", LOAD, ["seller_id", "first_ts"])
 
     def store(arrivals: DataFrame, batch: int) -> None:
-        # Arrivals in one clock hour are always in one load, so a seller brings 24 spans a day at most.
+        # Arrivals in one clock hour are in one load, so a seller brings at most 24 spans a day.
         hourly = _spanning(derive(arrivals, hour=times.hour_start("first_ts")), "hour")
         held = loads.read(before=batch, among=arrivals.select("seller_id"))
         spans = _with_load_number(hourly.unionByName(derive(held, is_new="false")))

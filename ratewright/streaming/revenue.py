@@ -1,7 +1,6 @@
 """Prices and takings, kept current as shipments and their changes arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.functions import charges, money, scope
 from ratewright.functions.sql import all_of, known
@@ -92,11 +91,12 @@ def stream_hub_collections(
     deliveries = Tables.open(spark, source).stream("shipment").where(collected_at_door)
     key = ["delivery_hub_id", "window_start"]
     windows = summarize(
-        deliveries.withColumn("window_start", F.window("delivered_ts", "24 hours", "6 hours").start),
+        derive(deliveries, window_start="window(delivered_ts, '24 hours', '6 hours').start"),
         key,
         deliveries="count(*)",
         collected=money.total("amount_collected"),
         card_collected=money.total(f"IF({scope.PAID_BY_CARD}, amount_collected, 0)"),
     )
-    stored = StreamFolder(spark, output_dir, "hub_collections").keep_current("windows", windows, key)
+    folder = StreamFolder(spark, output_dir, "hub_collections")
+    stored = folder.keep_current("windows", windows, key)
     return as_doubles(stored, "collected", "card_collected")

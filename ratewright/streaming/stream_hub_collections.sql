@@ -4,7 +4,8 @@ WITH windowed AS (
             AS window_start
     FROM shipment
     WHERE carrier = 'FSD' AND payment_type = 'COD'
-        AND delivery_hub_id IS NOT NULL AND delivered_ts IS NOT NULL AND amount_collected IS NOT NULL
+        AND delivery_hub_id IS NOT NULL AND delivered_ts IS NOT NULL
+        AND amount_collected IS NOT NULL
 )
 SELECT delivery_hub_id, window_start, count(*) AS deliveries,
     sum(amount_collected)::DOUBLE AS collected,

@@ -1,6 +1,6 @@
 WITH arrivals AS (
     SELECT seller_id, origin_ts, shipment_value,
-        origin_ts > lag(origin_ts) OVER (PARTITION BY seller_id ORDER BY origin_ts) + INTERVAL 1 HOUR
+        origin_ts > lag(origin_ts) OVER (PARTITION BY seller_id ORDER BY origin_ts) + to_hours(1)
             AS after_gap
     FROM shipment
     WHERE seller_type = 'Non-FA' AND carrier = 'FSD'

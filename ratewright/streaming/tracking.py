@@ -1,6 +1,6 @@
 """The state of parcels, followed through the change log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ratewright.functions import times
 from ratewright.functions.sql import all_of, is_in
@@ -109,27 +109,34 @@ def stream_stalled_parcels(
 
     def store(arrived: DataFrame, batch: int) -> None:
         log.append(batch, arrived)
-        known = log.read()
-        clock = known.selectExpr("max(change_ts)").scalar()
-        last_clock = known.where(f"batch < {batch}").selectExpr("max(change_ts)").scalar()
-        runs_out = all_of(MOVING, f"change_ts + {MAX_SILENCE} BETWEEN last_clock AND clock")
-        due = known.withColumns({"clock": clock, "last_clock": last_clock})
-        parcels = measured(due.where(f"batch = {batch} OR {runs_out}").select(*PARCEL_KEY).distinct())
-
-        followed = along_groups(
-            rows_of_parcels(known, parcels).drop("batch"),
-            PARCEL_KEY,
-            ["change_ts"],
-            untie=one_change_per_moment,
-            step=neighbour("next", ["change_ts"], 1),
-        )
-        silence = "coalesce(next.change_ts, clock) - change_ts"
-        stalls = followed.withColumn("clock", clock).where(all_of(MOVING, f"{silence} > {MAX_SILENCE}"))
-        alerts.update(
-            batch,
-            derive(stalls, silent_since="change_ts", resumed_ts="next.change_ts"),
-            cleared=alerts.read(before=batch, among=parcels),
-        )
+        history = log.read()
+        parcels = measured(_parcels_to_check(history, batch))
+        stalls = _stalls(rows_of_parcels(history, parcels).drop("batch"), _clock(history))
+        alerts.update(batch, stalls, cleared=alerts.read(before=batch, among=parcels))
 
     folder.run(changes, store)
     return alerts.read()
+
+
+def _clock(changes: DataFrame) -> Column:
+    return changes.selectExpr("max(change_ts)").scalar()
+
+
+def _parcels_to_check(history: DataFrame, batch: int) -> DataFrame:
+    clocks = {"clock": _clock(history), "last_clock": _clock(history.where(f"batch < {batch}"))}
+    runs_out = all_of(MOVING, f"change_ts + {MAX_SILENCE} BETWEEN last_clock AND clock")
+    due = history.withColumns(clocks).where(f"batch = {batch} OR {runs_out}")
+    return due.select(*PARCEL_KEY).distinct()
+
+
+def _stalls(changes: DataFrame, clock: Column) -> DataFrame:
+    followed = along_groups(
+        changes,
+        PARCEL_KEY,
+        ["change_ts"],
+        untie=one_change_per_moment,
+        step=neighbour("next", ["change_ts"], 1),
+    )
+    silences = derive(followed.where(MOVING), silent_since="change_ts", resumed_ts="next.change_ts")
+    too_long = f"coalesce(resumed_ts, clock) - silent_since > {MAX_SILENCE}"
+    return silences.withColumn("clock", clock).where(too_long)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import scope
-from ratewright.functions.sql import all_of, known
+from ratewright.functions.sql import known
 from ratewright.operators.enrichment import PARCEL_KEY, billable
 from ratewright.operators.frames import derive
+from ratewright.operators.impact import rows_of_parcels
 from ratewright.operators.joins import join_lookup, join_many_to_many
 from ratewright.operators.sizing import hot_keys, measured
 from ratewright.sources.tables import Source, Tables
@@ -34,17 +35,22 @@ def stream_weight_match(
     """
     tables = Tables.open(spark, source)
     arrivals = billable(tables.stream("shipment")).where(known("origin_ts"))
-    readings = tables.stream("weight_estimate").where(all_of(scope.HAS_PARCEL_ID, known("measured_ts")))
-    events = arrivals.select("tracking_id", "origin_ts").unionByName(readings, allowMissingColumns=True)
+    readings = tables.stream("weight_estimate").where(known("measured_ts"))
+    events = arrivals.select("tracking_id", "origin_ts").unionByName(
+        readings.where(scope.HAS_PARCEL_ID), allowMissingColumns=True
+    )
     folder = StreamFolder(spark, output_dir, "weight_match")
     log = folder.log("events", events.schema)
     matches = folder.table("matches", MATCH, [*ARRIVAL, "reading_batch"])
 
     def store(arrived: DataFrame, batch: int) -> None:
         new = derive(log.append(batch, arrived), batch=f"{batch}L")
-        earlier = log.read().where(f"batch < {batch}")
-        old = measured(join_lookup(earlier, new.select(*PARCEL_KEY).distinct(), PARCEL_KEY, "semi"))
-        pairs = measured(_pairs(new, new.unionByName(old)).union(_pairs(old, new)))
+        pairs = _pairs(new, new)
+        if batch > 0:
+            earlier = log.read().where(f"batch < {batch}")
+            old = measured(rows_of_parcels(earlier, new.select(*PARCEL_KEY).distinct()))
+            pairs = pairs.union(_pairs(new, old)).union(_pairs(old, new))
+        pairs = measured(pairs)
         paired = pairs.select(*ARRIVAL).distinct()
         unweighed = derive(
             join_lookup(_arrivals(new), paired, ARRIVAL, "anti"),
@@ -62,7 +68,8 @@ def stream_weight_match(
 
 
 def _arrivals(events: DataFrame) -> DataFrame:
-    return events.where(known("origin_ts")).select("tracking_id", "origin_ts", "batch").toDF(*ARRIVAL)
+    arrivals = events.where(known("origin_ts"))
+    return arrivals.withColumnRenamed("batch", "arrival_batch").select(*ARRIVAL)
 
 
 def _pairs(arrival_events: DataFrame, reading_events: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ STEPS = [
 
 AMOUNTS = [
     Decimal(text)
-    for text in "-20.5 0 0.0001 499.995 5000 5000.0001 10000 15000.01 19999.9999 20000 20001".split()
+    for text in ["-20.5", "0", "0.0001", "499.995", "5000", "5000.0001", "10000", "15000.01"]
+    + ["19999.9999", "20000", "20001"]
 ]
 GRAMS = [-700, 0, 1, 400, 499, 500, 1250, 15000, 15001, 999999, 2**31 - 1]
 
@@ -187,11 +188,12 @@ def _rate_card(chance: random.Random) -> list[dict]:
 
 
 def _changes(chance: random.Random) -> list[dict]:
-    states = [_shipment(chance, tracking_id=chance.choice(PARCELS[:90] + ODD_IDS)) for _ in range(300)]
+    changed = PARCELS[:90] + ODD_IDS
+    states = [_shipment(chance, tracking_id=chance.choice(changed)) for _ in range(300)]
     states += [_shipment(chance, tracking_id="BUSY-PARCEL", status=f"s{n % 2}") for n in range(200)]
     changes = [(chance.choice(["upsert"] * 5 + ["delete"]), state) for state in states]
     # These move days of 70, 71, 299 and 301 pickups across a threshold.
-    changes += [("upsert", _pickup(chance, "DAY2-001", 1)), ("upsert", _pickup(chance, "NEW-01", 3))]
+    changes += [("upsert", _pickup(chance, *moved)) for moved in (("DAY2-001", 1), ("NEW-01", 3))]
     changes += [("delete", {"tracking_id": "DAY5-001"})]
     rows = []
     for change_id, (op, state) in zip(chance.sample(range(10_000), len(changes)), changes):

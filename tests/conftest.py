@@ -66,3 +66,12 @@ def empty_dir(tmp_path_factory) -> Path:
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows, mode: str = "simple") -> str:
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explained

@@ -10,8 +10,9 @@ from tests.support import rows_of
 
 def test_a_job_takes_its_parameters_as_options(spark, awkward_dir, tmp_path):
     days = ["--first-day", "2024-01-01", "--last-day", "2024-01-02"]
-    main(["hub_backlog", "--source-dir", str(awkward_dir), "--result-dir", str(tmp_path), *days])
-    stored = spark.read.parquet(str(tmp_path / "hub_backlog"))
+    result_dir = str(tmp_path / "backlog")
+    main(["hub_backlog", "--source-dir", str(awkward_dir), "--result-dir", result_dir, *days])
+    stored = spark.read.parquet(result_dir)
     assert set(rows_of(stored, "backlog_date")) == {(date(2024, 1, 1),), (date(2024, 1, 2),)}
 
 

@@ -1,17 +1,22 @@
 """Every job that SQL can state gives the same rows as its DuckDB statement."""
 
+import re
+
 import pytest
 
 from ratewright import crosscheck, settings
 from ratewright.jobs import JOBS
+from ratewright.sources.schemas import SHIPMENT
 from tests.support import assert_as_stated, session_settings
 
 STATED = [name for name in JOBS if crosscheck.is_stated(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_as_stated(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_sample_tables_without_python_or_all_pairs(spark, sample_dir, plan_of, name):
+    result = JOBS[name](spark, sample_dir)
+    assert not re.search("Python|Cartesian|NestedLoop", plan_of(result))
+    assert_as_stated(result, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,6 +26,11 @@ def test_on_awkward_tables_handled_like_large_ones(spark, awkward_dir, as_if_lar
         assert_as_stated(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_stated(JOBS[name](spark, empty_dir), name, empty_dir)
+    result = JOBS[name](spark, empty_dir)
+    if name in STATED:
+        assert_as_stated(result, name, empty_dir)
+    else:
+        assert result.count() == (len(SHIPMENT) if name == "approx_source_profile" else 0)

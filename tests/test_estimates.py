@@ -72,7 +72,8 @@ def assert_heavy_lanes(spark, source, share: float) -> None:
     exact, slack = Counter(rows_of(lanes)), share * len(lanes) / 2
     found = {(a, b): rows for a, b, rows in rows_of(approx_heavy_lanes(spark, source, share))}
     assert {lane for lane, rows in exact.items() if rows >= 2 * slack} <= set(found)
-    assert all(max(slack, exact[lane] - slack) <= rows <= exact[lane] for lane, rows in found.items())
+    for lane, rows in found.items():
+        assert max(slack, exact[lane] - slack) <= rows <= exact[lane]
 
 
 def test_heavy_lanes(spark, source):

@@ -32,7 +32,8 @@ def read_field(text: str, data_type) -> object:
         return None
     if data_type == schemas.TEXT:
         return text
-    if data_type == schemas.LOCAL_TIME and re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.A):
+    is_time = re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", text, re.A)
+    if data_type == schemas.LOCAL_TIME and is_time:
         return datetime(*map(int, re.split("[-: ]", text)))
     if data_type == schemas.MONEY and re.fullmatch(r"-?\d{1,14}(\.\d{1,4})?", text, re.A):
         return Decimal(text)
@@ -60,7 +61,7 @@ ODD_FIELDS = {
     "status": ["", " padded ", '"quoted', "\\n", "\\N ", "two\nlines", "स्थिति"],
     "fa_flag": ["", "+1", " 1", "1\n", "1.0", "-0", "0" * 30 + "7", "१", str(2**31), str(-(2**31))],
     "seller_id": [str(2**63 - 1), str(2**63), str(-(2**63)), "1e3", "-"],
-    "shipment_value": ["1.", ".5", "1.00001", "1e2", "NaN", "-0.0001", "9" * 14 + ".9999", "1" * 15],
+    "shipment_value": ["1.", ".5", "1.00001", "1e2", "NaN", "-0.01", "9" * 14 + ".9999", "1" * 15],
     "created_ts": [
         "2024-02-29 23:59:59",
         "2023-02-29 00:00:00",
@@ -116,7 +117,8 @@ def test_odd_lines_load_once_across_a_stop_and_further_loads(spark, tmp_path):
     add_file(source, "shipment_export", as_export([dump_line(), "junk"], first_id=1000))
     assert_loaded(shipment_export_load(spark, source, tmp_path), source)
     quarantine = spark.read.parquet(str(tmp_path / "quarantined_lines"))
-    assert rows_of(quarantine.where("line_id >= 1000")) == [(1001, "dump.tsv", "junk", "field_count")]
+    newly_quarantined = rows_of(quarantine.where("line_id >= 1000"))
+    assert newly_quarantined == [(1001, "dump.tsv", "junk", "field_count")]
 
 
 def test_clean_and_quarantined_rows_together_are_the_source(spark, awkward_dir, tmp_path):

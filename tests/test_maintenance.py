@@ -32,7 +32,7 @@ def day_on_the_threshold(tmp_path):
     """Seller 1 has 70 pickups on a day and gets one more; seller 2 has nothing to do with that."""
     return write_tables(
         tmp_path / "source",
-        shipment=[shipment(f"FMP{n:04d}") for n in range(70)] + [shipment("FMP-OTHER", seller_id=2)],
+        shipment=[shipment(f"FMP{n:04d}", seller_id=1 if n < 70 else 2) for n in range(71)],
         shipment_change=[change(7, datetime(2024, 3, 1), "FMP-NEW")],
         rate_card=[rate_line()],
     )
@@ -48,7 +48,7 @@ def test_a_refresh_writes_only_the_affected_parcels(spark, day_on_the_threshold,
     assert rows_of(spark.read.parquet(str(folder / "applied_changes" / "*")), "change_id") == [(7,)]
 
 
-def test_a_refresh_that_keeps_stopping_ends_with_the_same_table(spark, day_on_the_threshold, tmp_path):
+def test_a_refresh_that_keeps_stopping_still_ends_right(spark, day_on_the_threshold, tmp_path):
     for unwritten in ("revenue_fact/0000000000", "revenue_fact/0000000001", "applied_changes"):
         with stopping_before_write(unwritten), pytest.raises(Stop):
             revenue_incremental_refresh(spark, day_on_the_threshold, tmp_path)

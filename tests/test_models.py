@@ -10,7 +10,7 @@ import pytest
 from ratewright import Tables
 from ratewright.operators.frames import derive
 from ratewright.plans import models
-from tests.support import duck, rows_of, shipment, write_tables
+from tests.support import assert_same_rows, duck, rows_of, shipment, write_tables
 
 SCORED = "created_ts >= '2024-02-01'"
 
@@ -47,7 +47,9 @@ def test_return_risk_ranks_and_is_calibrated(spark, sample_dir):
         (models.rto_risk_model, "shipment_type", "'approved_rto'"),
     ],
 )
-def test_outcomes_of_scored_rows_stay_out_of_the_model(spark, awkward_dir, job, outcome, other_value):
+def test_outcomes_of_scored_rows_stay_out_of_the_model(
+    spark, awkward_dir, job, outcome, other_value
+):
     tables = Tables.open(spark, awkward_dir).where(
         "status = 'delivered' AND shipment_type IN ('forward', 'approved_rto')"
     )
@@ -73,17 +75,20 @@ def test_outcomes_of_scored_rows_stay_out_of_the_model(spark, awkward_dir, job,
         (
             models.rto_risk_model,
             f"""{SCORED} AND
-                (shipment_type ILIKE '%rto%' OR shipment_type = 'forward' AND status = 'delivered')""",
+                (shipment_type ILIKE '%rto%'
+                OR shipment_type = 'forward' AND status = 'delivered')""",
             1,
         ),
     ],
 )
 @pytest.mark.parametrize("with_history", [True, False])
-def test_every_awkward_row_gets_a_prediction(spark, awkward_dir, job, is_scored, highest, with_history):
+def test_every_awkward_row_gets_a_prediction(
+    spark, awkward_dir, job, is_scored, highest, with_history
+):
     kept = "true" if with_history else SCORED
     scored = rows_of(job(spark, Tables.open(spark, awkward_dir).where(kept)))
     expected = duck(awkward_dir, f"FROM $billable_shipments WHERE ({is_scored}) AND {kept}")
-    assert Counter(row[:2] for row in scored) == Counter(rows_of(expected, "tracking_id", "created_ts"))
+    assert_same_rows((row[:2] for row in scored), rows_of(expected, "tracking_id", "created_ts"))
     assert all(0 <= prediction < highest for *_, prediction in scored)
 
 
@@ -105,7 +110,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large_sample_dir):
 def test_the_forecast_knows_nothing_of_the_days_it_covers(spark, awkward_dir):
     tables = Tables.open(spark, awkward_dir)
     full, cut_off = (
-        rows_of(models.seller_volume_forecast(spark, source), "seller_id", "forecast_date", "forecast")
+        rows_of(models.seller_volume_forecast(spark, source).drop("actual"))
         for source in (tables, tables.where("origin_ts < '2024-02-16'"))
     )
     assert sorted(full) == sorted(cut_off)

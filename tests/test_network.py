@@ -48,7 +48,8 @@ def test_long_relays_beat_slow_lanes_and_ties_take_fewer_legs(spark, tmp_path):
     start = datetime(2024, 1, 1)
     lanes = {(pin, pin + 1): 10 for pin in range(11)} | {(0, 11): 111, (0, 2): 20, (11, 0): 0.5}
     trips = [
-        shipment(source_pin=a, dest_pin=b, dispatch_ts=start, delivered_ts=start + timedelta(0, time))
+        shipment(source_pin=a, dest_pin=b, dispatch_ts=start)
+        | {"delivered_ts": start + timedelta(seconds=time)}
         for (a, b), time in lanes.items()
     ]
     geo = [{"pin": pin, "pin_key": pin, "city": f"C{pin}"} for pin in range(12)]

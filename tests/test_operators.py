@@ -25,7 +25,8 @@ def largest_task_share(rows: DataFrame) -> float:
 
 @pytest.fixture
 def skewed(spark):
-    return numbers(spark, 2000, "CASE WHEN id % 10 = 0 THEN id WHEN id % 10 > 2 THEN 6 END AS k", "id")
+    key = "CASE WHEN id % 10 = 0 THEN id WHEN id % 10 > 2 THEN 6 END"
+    return numbers(spark, 2000, f"{key} AS k", "id")
 
 
 @pytest.fixture
@@ -55,17 +56,17 @@ def test_a_key_that_is_hot_in_the_lookup_is_spread_too(spark, skewed, how):
         assert_same_rows(rows_of(joined), rows_of(rows.join(crowded, "k", how)))
 
 
-def test_a_dimension_beyond_its_size_limit_is_shuffled(spark, skewed, lookup, capsys):
+def test_a_dimension_beyond_its_size_limit_is_shuffled(spark, skewed, lookup, plan_of):
     with session_settings(spark, {settings.DIMENSION_BYTES.key: "0"}):
         joined = join_dimension(skewed, lookup, ["k"])
-    joined.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    assert "Broadcast" not in plan_of(joined)
     assert_same_rows(rows_of(joined), rows_of(join_dimension(skewed, lookup, ["k"])))
 
 
 @pytest.mark.parametrize("offset", [-1, 1])
 def test_neighbours_are_found_across_the_slices_of_a_hot_group(skewed, offset):
-    found = along_groups(skewed, ["k"], ["id"], lambda rows: rows, neighbour("near", ["id"], offset))
+    step = neighbour("near", ["id"], offset)
+    found = along_groups(skewed, ["k"], ["id"], untie=lambda rows: rows, step=step)
     plain = skewed.selectExpr("id", f"lead(id, {offset}) OVER (PARTITION BY k ORDER BY id)")
     assert_same_rows(rows_of(found.selectExpr("id", "near.id AS near")), rows_of(plain))
 

@@ -22,7 +22,8 @@ def test_the_proposed_card_bills_what_the_search_foresaw(spark, sample_dir, tmp_
     lines = rate_card_redesign(spark, sample_dir, tmp_path)
     tables = Tables.open(spark, sample_dir)
     card, foreseen = (
-        spark.read.parquet(str(tmp_path / table)) for table in ("proposed_rate_card", "proposed_bills")
+        spark.read.parquet(str(tmp_path / table))
+        for table in ("proposed_rate_card", "proposed_bills")
     )
     billed = rate_card_repricing(spark, tables.using(rate_card_next=card)).toArrow().to_pandas()
 
