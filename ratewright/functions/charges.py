@@ -169,3 +169,4 @@ def priced_sum(*charges: Charge) -> str:
 CARRIAGE = priced_sum(FORWARD, PRIORITY, RETURN_TO_ORIGIN, RETURN_PICKUP, HANDOVER)
 _GROSS_FEES = priced_sum(FIRST_MILE, RETURN_PROCESSING, CASH_COLLECTION, CARD_COLLECTION, RISK)
 FEES = f"({_GROSS_FEES} - {REPLACEMENT_DISCOUNT.amount})"
+BILL = f"({CARRIAGE} + {FEES})"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from ratewright.functions import scope, service, times, weights
 from ratewright.functions.sql import all_of
 from ratewright.operators.frames import derive, summarize
-from ratewright.operators.joins import join_dimension, join_lookup, join_many_to_many, salted_join
-from ratewright.operators.sizing import fits_broadcast, hot_keys
+from ratewright.operators.joins import join_dimension, join_many_to_many, narrowed, salted_join
+from ratewright.operators.sizing import fits_broadcast, hot_keys, is_among
 from ratewright.sources.tables import Tables
 
 PARCEL_KEY = ["tracking_id"]
@@ -44,16 +44,22 @@ def with_parcel_lookups(
     """
     ids = (rows if shipments is None else shipments).select(*PARCEL_KEY)
     hot = hot_keys(ids, PARCEL_KEY)
-    if fits_broadcast(ids):
-        lookups = [_narrowed(lookup, ids) for lookup in lookups]
-    if not count_copies:
-        return join_many_to_many(rows, lookups, "tracking_id", "left", hot)
+    lookups = [narrowed(lookup, ids) for lookup in lookups]
+    if count_copies:
+        return _join_counted(rows, lookups, hot)
+    return join_many_to_many(rows, lookups, "tracking_id", "left", hot)
+
+
+def _join_counted(rows: DataFrame, lookups: Sequence[DataFrame], hot: frozenset[str]) -> DataFrame:
     counts = [f"_copies_{number}" for number in range(len(lookups))]
-    counted = [
-        summarize(lookup, lookup.columns, **{count: "count(*)"})
-        for lookup, count in zip(lookups, counts)
-    ]
-    if not hot and all(map(fits_broadcast, counted)):
+    counted = [_counted(lookup, count) for lookup, count in zip(lookups, counts)]
+    if hot and any(hot & hot_keys(lookup, PARCEL_KEY) for lookup in lookups):
+        # Each copy of such a shipment would meet each of the id's many different readings.
+        is_hot = is_among(PARCEL_KEY, hot)
+        collapsed = _counted(rows.where(is_hot), "_own_copies")
+        rows = rows.where(~is_hot).unionByName(collapsed, allowMissingColumns=True)
+        counts.append("_own_copies")
+    elif not hot and all(map(fits_broadcast, counted)):
         # No join brings a parcel's rows together then. Doing it before the rate lines multiply them
         # is cheaper than leaving it to a later grouping, and lets more tasks share the pricing.
         rows = rows.repartition(*PARCEL_KEY)
@@ -62,11 +68,8 @@ def with_parcel_lookups(
     return derive(joined, copies=copies).drop(*counts)
 
 
-def _narrowed(lookup: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keep a large lookup out of the shuffle when only a few parcels are priced."""
-    if fits_broadcast(lookup):
-        return lookup
-    return join_lookup(lookup, ids.distinct(), PARCEL_KEY, "semi")
+def _counted(rows: DataFrame, count: str) -> DataFrame:
+    return summarize(rows, rows.columns, **{count: "count(*)"})
 
 
 def with_billable_weight(weighed: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from ratewright.operators.frames import summarize
-from ratewright.operators.joins import join_lookup
-from ratewright.operators.sizing import fits_broadcast, shuffle_partitions
+from ratewright.operators.joins import join_lookup, narrowed
+from ratewright.operators.sizing import shuffle_partitions
 from ratewright.sources.storage import stage
 
 
@@ -32,8 +32,7 @@ def climb_to_roots(links: DataFrame) -> DataFrame:
 
 def _jump(climbing: DataFrame, nodes: DataFrame) -> DataFrame:
     onward = nodes.selectExpr("node AS ancestor", "struct(ancestor, depth, at_root) AS onward")
-    if fits_broadcast(climbing) and not fits_broadcast(onward):
-        onward = join_lookup(onward, climbing.select("ancestor").distinct(), ["ancestor"], "semi")
+    onward = narrowed(onward, climbing.select("ancestor"))
     return join_lookup(climbing, onward, ["ancestor"]).selectExpr(
         "node",
         "coalesce(onward.ancestor, ancestor) AS ancestor",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewright import settings
 from ratewright.operators.sizing import (
+    estimated_bytes,
     fits_broadcast,
     hot_keys,
     input_bytes,
@@ -20,6 +21,9 @@ from ratewright.operators.sizing import (
 
 SALT = "_salt"
 
+# Filtering a lookup by the keys that are sought pays off if it is this many times their size.
+NARROWING_GAIN = 4
+
 
 def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join a table that does not grow with the shipments, such as the geography."""
@@ -37,16 +41,29 @@ def join_lookup(
     return salted_join(rows, [lookup], on, how, hot_keys(rows, on))
 
 
+def narrowed(lookup: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep a large lookup out of a left join's shuffle when only a few ``keys`` will be sought."""
+    if fits_broadcast(lookup) or not fits_broadcast(keys):
+        return lookup
+    if estimated_bytes(lookup) < NARROWING_GAIN * estimated_bytes(keys):
+        return lookup
+    return lookup.join(F.broadcast(keys.distinct()), keys.columns, "semi")
+
+
 def salted_join(
     rows: DataFrame, lookups: Sequence[DataFrame], on: Sequence[str], how: str, hot: frozenset[str]
 ) -> DataFrame:
     """Join each of ``lookups`` on the same key, shuffling ``rows`` once for all of them."""
     if hot:
         rows = dealt(rows, is_among(on, hot))
-        lookups = [_copied(lookup, is_among(on, hot), F.lit(0)) for lookup in lookups]
-        on = [*on, SALT]
     for lookup in lookups:
-        rows = rows.join(_hashed_if_it_fits(lookup), list(on), how)
+        if fits_broadcast(lookup):
+            rows = rows.join(F.broadcast(lookup), list(on), how)
+        elif hot:
+            copied = _copied(lookup, is_among(on, hot), F.lit(0))
+            rows = rows.join(_hashed_if_it_fits(copied), [*on, SALT], how)
+        else:
+            rows = rows.join(_hashed_if_it_fits(lookup), list(on), how)
     return rows.drop(SALT) if hot else rows
 
 
@@ -74,8 +91,6 @@ def join_many_to_many(
 
 def _hashed_if_it_fits(lookup: DataFrame) -> DataFrame:
     """A hash join spares the sort of both sides. It cannot spill, so partitions must be small."""
-    if fits_broadcast(lookup):
-        return F.broadcast(lookup)
     room = settings.HASH_JOIN_BYTES.of(lookup.sparkSession) * shuffle_partitions(lookup)
     return lookup.hint("shuffle_hash") if input_bytes(lookup) <= room else lookup
 

@@ -25,9 +25,17 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The stored size of the input, less what the optimizer knows ``rows`` to leave out."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(estimate, input_bytes(rows))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all that ``rows`` reads is within the session's broadcast threshold."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether rows that select from or sum up their input are within the broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    # The first test spares small inputs a run of the optimizer.
+    return input_bytes(rows) <= threshold or estimated_bytes(rows) <= threshold
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

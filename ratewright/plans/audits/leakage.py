@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright import tariff
 from ratewright.functions import charges, money, scope, times
-from ratewright.functions.sql import all_of, any_of, first_label, first_value, quoted
+from ratewright.functions.sql import all_of, any_of, first_label, quoted
 from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.joins import join_dimension
 from ratewright.operators.rating import (
@@ -71,19 +71,18 @@ def misspelt_code_cost(spark: SparkSession, source: Source) -> DataFrame:
     zone. ``misspelt`` names the columns. The sellers' daily volumes are taken as they are.
     """
     tables = Tables.open(spark, source)
-    mended = {
-        column: first_value(
-            {quoted(code): f"upper(trim({column})) = {quoted(code.upper())}" for code in codes},
-            otherwise=column,
-        )
-        for column, codes in SPELLINGS.items()
-    }
+    mended = {column: _respelt(column, codes) for column, codes in SPELLINGS.items()}
     names = (f"IF({right} <> {column}, '{column}', NULL)" for column, right in mended.items())
     shipments = derive(tables.shipment, misspelt=f"concat_ws(',', {', '.join(names)})")
     faulty = measured(shipments.where("misspelt <> ''").selectExpr(*PARCEL.names, "misspelt"))
     both = tables.using(shipment=_twice(faulty, **mended))
     lines = counted_lines(both, busy_days(tables.shipment))
-    return _compared(derive(lines, amount=f"{charges.CARRIAGE} + {charges.FEES}"), ["misspelt"])
+    return _compared(derive(lines, amount=charges.BILL), ["misspelt"])
+
+
+def _respelt(column: str, codes: Sequence[str]) -> str:
+    by_capitals = ", ".join(f"{quoted(code.upper())}, {quoted(code)}" for code in codes)
+    return f"coalesce(try_element_at(map({by_capitals}), upper(trim({column}))), {column})"
 
 
 def late_delivery_cost(spark: SparkSession, source: Source) -> DataFrame:

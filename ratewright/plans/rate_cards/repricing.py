@@ -26,10 +26,10 @@ def rate_card_repricing(spark: SparkSession, source: Source) -> DataFrame:
         [*RATE_CELL, "is_next"],
     )
     parcels = summarize(
-        derive(lines, bill=f"DOUBLE({charges.CARRIAGE}) + DOUBLE({charges.FEES})"),
+        derive(lines, bill=money.for_all_copies(charges.BILL)),
         ["tracking_id", "seller_id"],
-        current_bill=money.parcel_sum("IF(is_next, 0, bill)"),
-        next_bill=money.parcel_sum("IF(is_next, bill, 0)"),
+        current_bill=money.total("IF(is_next, NULL, bill)"),
+        next_bill=money.total("IF(is_next, bill, NULL)"),
     )
     sellers = summarize(
         parcels,
@@ -37,8 +37,8 @@ def rate_card_repricing(spark: SparkSession, source: Source) -> DataFrame:
         parcels="count(*)",
         dearer="count_if(next_bill > current_bill)",
         cheaper="count_if(next_bill < current_bill)",
-        current_total=money.total(money.exact("current_bill")),
-        next_total=money.total(money.exact("next_bill")),
+        current_total=money.total("current_bill"),
+        next_total=money.total("next_bill"),
     )
     compared = derive(sellers, delta="next_total - current_total")
     return as_doubles(compared, "current_total", "next_total", "delta")

@@ -41,6 +41,19 @@ def test_the_fact_replaces_all_earlier_rows(spark, source, tmp_path):
     assert rows_of(stored, "tracking_id") == [("FMP-LATER",)]
 
 
+def test_an_id_that_floods_every_table_is_counted_and_not_spelt_out(spark, tmp_path, as_if_large):
+    parcel, flood = {"tracking_id": "FMP-FLOOD"}, 30_000
+    source = write_tables(
+        tmp_path,
+        shipment=[shipment(**parcel)] * flood + [shipment("FMP-SINGLE", seller_id=2)],
+        weight_estimate=[{**parcel, "volumetric_weight_g": 500 + n % 500} for n in range(flood)],
+        air_hops=[{**parcel, "carrier": "FSD"}] * flood,
+        rate_card=[rate_line()],
+    )
+    revenue = rows_of(billing.shipment_revenue(spark, source), "tracking_id", "forward_revenue")
+    assert sorted(revenue) == [("FMP-FLOOD", 40 * flood**3 / 500)] * 500 + [("FMP-SINGLE", 40)]
+
+
 def test_a_catalog_table_is_filled_by_position(spark, source):
     columns = ", ".join(f"c{index} {kind}" for index, kind in enumerate(fact.COLUMNS.values()))
     spark.sql(f"CREATE TABLE renamed_fact ({columns}) USING parquet")

@@ -11,6 +11,26 @@ from tests.support import assert_as_stated, session_settings
 
 STATED = [name for name in JOBS if crosscheck.is_stated(name)]
 
+# Between them these take every path that exists only for large inputs, so they always run.
+ALWAYS_AS_IF_LARGE = {
+    "shipment_revenue",
+    "revenue_ledger",
+    "revenue_restatement",
+    "first_mile_charges",
+    "revenue_cube",
+    "seller_concentration",
+    "double_bookings",
+    "status_history",
+    "transit_percentiles",
+    "return_chains",
+    "stream_stalled_parcels",
+    "stream_weight_match",
+}
+AS_IF_LARGE = [
+    pytest.param(name, marks=() if name in ALWAYS_AS_IF_LARGE else pytest.mark.exhaustive)
+    for name in STATED
+]
+
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables_without_python_or_all_pairs(spark, sample_dir, plan_of, name):
@@ -19,7 +39,7 @@ def test_on_sample_tables_without_python_or_all_pairs(spark, sample_dir, plan_of
     assert_as_stated(result, name, sample_dir)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", AS_IF_LARGE)
 def test_on_awkward_tables_handled_like_large_ones(spark, awkward_dir, as_if_large, name):
     one_file_per_batch = {settings.STREAM_BATCH_BYTES.key: "1"}
     with session_settings(spark, one_file_per_batch):

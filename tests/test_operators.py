@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright import settings
-from ratewright.operators.joins import join_dimension, join_lookup, join_many_to_many
+from ratewright.operators.joins import join_dimension, join_lookup, join_many_to_many, narrowed
 from ratewright.operators.ordering import along_groups, neighbour, with_running_total
 from ratewright.operators.percentiles import exact_percentiles
 from ratewright.operators.sizing import hot_keys
@@ -63,6 +63,13 @@ def test_a_dimension_beyond_its_size_limit_is_shuffled(spark, skewed, lookup, pl
     assert_same_rows(rows_of(joined), rows_of(join_dimension(skewed, lookup, ["k"])))
 
 
+def test_a_large_lookup_is_narrowed_only_by_few_keys(spark):
+    lookup = numbers(spark, 10_000, "id AS k")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert narrowed(lookup, numbers(spark, 10, "id DIV 2 AS k")).count() == 5
+        assert narrowed(lookup, numbers(spark, 5000, "id AS k")) is lookup
+
+
 @pytest.mark.parametrize("offset", [-1, 1])
 def test_neighbours_are_found_across_the_slices_of_a_hot_group(skewed, offset):
     step = neighbour("near", ["id"], offset)

@@ -1,6 +1,7 @@
 """Comparing and redesigning rate cards."""
 
 import random
+from decimal import Decimal
 from itertools import combinations
 
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from ratewright import Tables
 from ratewright.plans.rate_cards import rate_card_redesign, rate_card_repricing
 from ratewright.plans.rate_cards.designs import BUCKETS, Design, best_slab_starts
-from tests.support import rows_of
+from tests.support import rate_line, rows_of, shipment, write_tables
 
 
 def test_equal_cards_change_no_bill(spark, awkward_dir):
@@ -18,6 +19,16 @@ def test_equal_cards_change_no_bill(spark, awkward_dir):
     assert set(rows_of(sellers, "dearer", "cheaper", "delta")) == {(0, 0, 0)}
 
 
+def test_a_small_change_is_exact_beside_the_greatest_value_there_is(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        shipment=[shipment(shipment_value=Decimal("99999999999999.9999"))] * 3,
+        rate_card=[rate_line()],
+        rate_card_next=[rate_line(forward_rate=Decimal("40.0001"))],
+    )
+    assert rows_of(rate_card_repricing(spark, source), "dearer", "delta") == [(1, 0.0003)]
+
+
 def test_the_proposed_card_bills_what_the_search_foresaw(spark, sample_dir, tmp_path):
     lines = rate_card_redesign(spark, sample_dir, tmp_path)
     tables = Tables.open(spark, sample_dir)
