@@ -9,3 +9,7 @@ def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSess
     """Get or create a session. Master and resources come from ``spark-submit`` or ``conf``."""
     options = {"spark.ui.enabled": "false", **(conf or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

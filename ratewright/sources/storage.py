@@ -9,6 +9,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ratewright.session import runs_locally
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 WRITE_OPTIONS = {
@@ -42,7 +44,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ratewright-"))
     return context.getCheckpointDir()

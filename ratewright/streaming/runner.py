@@ -8,17 +8,23 @@ No job uses a watermark, because billing has to count a row however late it come
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ratewright import settings
+from ratewright.session import runs_locally
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.storage import output_folder, read_table, short_lived_scratch, write_table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No stream forgets a key, so its state cannot be held in memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class BatchLog:
@@ -57,7 +63,7 @@ class StreamFolder:
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
         tidy_store = short_lived_scratch()(store)
         writer = stream.writeStream.outputMode("update").foreachBatch(tidy_store).trigger(**trigger)
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             query = writer.start(checkpointLocation=f"{self.path}/progress")
         try:
             query.awaitTermination()
@@ -74,12 +80,15 @@ class StreamFolder:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """No stream forgets a key, so state goes to RocksDB unless the session names another store."""
-    chosen = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, chosen or ROCKSDB)
-    try:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for state that the session leaves open, while a stream copies them."""
+    defaults = dict(STATE_ON_DISK)
+    if runs_locally(spark):
+        # Every partition has a store of its own, and Spark cannot merge the small ones.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with ExitStack() as undo:
+        for key, value in defaults.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                undo.callback(spark.conf.unset, key)
         yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(STATE_STORE)

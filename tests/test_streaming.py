@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratewright import settings, streaming
-from ratewright.streaming.runner import STATE_STORE, StreamFolder
+from ratewright.streaming.runner import STATE_ON_DISK, StreamFolder
 from tests.awkward import awkward_tables
 from tests.support import (
     Stop,
@@ -126,4 +126,9 @@ def test_a_file_that_looks_years_old_still_counts(spark, tmp_path):
 
     days = streaming.stream_seller_daily_volume(spark, source, tmp_path)
     assert rows_of(days, "daily_volume") == [(2,)]
-    assert spark.conf.get(STATE_STORE, None) is None
+
+
+def test_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, feed, tmp_path):
+    feed(streaming.stream_seller_daily_volume, "shipment", [shipment()])
+    assert list((tmp_path / "seller_daily_volume" / "progress" / "state").rglob("*.changelog"))
+    assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
