@@ -25,8 +25,8 @@ def bucket_sources(
     """Copy the pricing sources into a catalog database, bucketed by tracking id.
 
     Jobs that read that database join shipments, weights and routings and sum per parcel without
-    shuffling any of them, which pays off from the second job on. There is one bucket per shuffle
-    partition. Returns the rows of each table and bucket, which shows how even the buckets are.
+    shuffling any of them. That is worth the copy where many jobs read one load and the network is
+    the limit. There is one bucket per shuffle partition. Returns the rows of each table and bucket.
     """
     tables = Tables.open(spark, source)
     folder = f"{output_folder(spark, output_dir)}/bucketed_sources"
