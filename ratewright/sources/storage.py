@@ -32,6 +32,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, located = _hadoop(spark, str(path))
+    return file_system.makeQualified(located).toString()
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, or accept an empty one, and return its qualified path."""
+    file_system, located = _hadoop(spark, str(path))
+    if file_system.exists(located) and len(file_system.listStatus(located)):
+        raise FileExistsError(f"{path} is not empty")
+    file_system.mkdirs(located)
+    return qualified(spark, path)
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path`` whose write ran to its end."""
     file_system, markers = _hadoop(spark, f"{path}/*/_SUCCESS")
