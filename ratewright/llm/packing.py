@@ -23,6 +23,8 @@ from ratewright.operators.frames import derive, summarize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+TOLERATED_SLACKS = (0, 1, 2, 4, 8, 16, 32)
+
 
 class Pattern(NamedTuple):
     """``sequences`` many sequences, each of which holds ``pieces[length]`` pieces of a length."""
@@ -95,19 +97,31 @@ def assemble(packed: DataFrame) -> DataFrame:
 def plan(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up ``histogram``, which gives the number of pieces of each length.
 
-    Taking the fullest combination each time can leave long pieces without partners. So a second
-    plan opens each sequence with the longest piece left, and the one with fewer sequences wins.
+    Taking the very fullest combination each time can spend the short pieces too soon and leave long
+    ones without partners. Unless that plan is provably the best, others are tried that open each
+    sequence with the longest piece left and count it as full within some slack. The fewest win.
     """
-    plans = [list(_patterns(histogram, capacity, opened)) for opened in (False, True)]
-    return min(plans, key=lambda patterns: sum(pattern.sequences for pattern in patterns))
+    least, best = -(-sum(length * count for length, count in histogram.items()) // capacity), None
+    for opened, slack in [(False, 0), *((True, slack) for slack in TOLERATED_SLACKS)]:
+        patterns = list(_patterns(histogram, capacity, opened, slack))
+        best = min(best or patterns, patterns, key=sequences_in)
+        if sequences_in(best) == least:
+            break
+    return best
+
+
+def sequences_in(patterns: Sequence[Pattern]) -> int:
+    return sum(pattern.sequences for pattern in patterns)
 
 
-def _patterns(histogram: Mapping[int, int], capacity: int, opened: bool) -> Iterator[Pattern]:
+def _patterns(
+    histogram: Mapping[int, int], capacity: int, opened: bool, slack: int
+) -> Iterator[Pattern]:
     """The fullest combination stays the fullest while it lasts, so it is removed that often."""
     stock, lengths = dict(histogram), sorted(histogram)
     while lengths:
         opener = lengths[-1] if opened else 0
-        pieces = _fullest(stock, lengths, opener, capacity - opener)
+        pieces = _fullest(stock, lengths, opener, capacity - opener, slack)
         sequences = min(stock[length] // count for length, count in pieces.items())
         for length, count in pieces.items():
             stock[length] -= count * sequences
@@ -116,11 +130,13 @@ def _patterns(histogram: Mapping[int, int], capacity: int, opened: bool) -> Iter
         yield Pattern(pieces, sequences)
 
 
-def _fullest(stock: Mapping[int, int], lengths: Sequence[int], opener: int, room: int) -> Counter:
+def _fullest(
+    stock: Mapping[int, int], lengths: Sequence[int], opener: int, room: int, slack: int
+) -> Counter:
     """The ``opener``, unless it is 0, and the pieces that leave the least of ``room`` empty.
 
     Bit n of ``reachable`` says that some of the pieces seen so far add up to n. Long pieces are
-    tried first, which saves the short ones for gaps that nothing else fills.
+    tried first, and shorter ones only while more than ``slack`` would stay empty.
     """
     reachable, fitting, steps = 1, (2 << room) - 1, []
     for length in reversed(lengths[: bisect_right(lengths, room)]):
@@ -130,7 +146,7 @@ def _fullest(stock: Mapping[int, int], lengths: Sequence[int], opener: int, room
             steps.append((length, lot, reachable))
             reachable |= (reachable << length * lot) & fitting
             left, lot = left - lot, 2 * lot
-        if reachable >> room:
+        if reachable.bit_length() > room - slack:
             break
     total, chosen = reachable.bit_length() - 1, Counter([opener] if opener else [])
     for length, lot, without in reversed(steps):
