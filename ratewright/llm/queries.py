@@ -9,7 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.llm import mixing, packing, quality, token_store, warc
+from ratewright.llm import (
+    language,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    repeats,
+    simhash,
+    token_store,
+    toxicity,
+    warc,
+)
 from ratewright.llm.tokenizing import Vocabulary
 from ratewright.sources.storage import output_folder
 
@@ -17,6 +28,15 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
 
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+TOXIC_FROM = 0.3
+
+# The documents whose labels the two classifiers never see, so that they can be measured on them.
+LANGUAGE_HELD_OUT = "(crc32(BINARY(STRING(doc_id))) % 3 = 1)"
+TOXICITY_HELD_OUT = "(crc32(BINARY(STRING(doc_id))) % 4 = 2)"
+
 RECIPE = mixing.Recipe(weights=(5, 2, 1), budget=1.5, most_repeats=2)
 
 
@@ -37,6 +57,10 @@ def placed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return packing.pack(summed, SEQUENCE_TOKENS)
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    return toxicity.fit(docs, read(spark, folder, "labels").where(f"NOT {TOXICITY_HELD_OUT}"))
+
+
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return placed_pieces(read(spark, folder, "documents"), tokenizer_dir)
@@ -55,6 +79,29 @@ def stored_tokens(
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's main language, and into how many spans of one language it falls."""
+    docs = read(spark, folder, "documents")
+    model = language.fit(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return language.identify(docs, model).selectExpr(
+        "doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "size(spans) AS n_spans"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest neighbours, among all embeddings, of those with every twentieth id."""
+    vectors = read(spark, folder, "embeddings")
+    queries = vectors.where(f"vec_id % {QUERY_EVERY} = 0")
+    return neighbours.search(neighbours.build_index(vectors), queries, NEIGHBOURS)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the first document of its group of near copies."""
+    return simhash.near_duplicates(read(spark, folder, "documents")).selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether it is kept or why not."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -62,6 +109,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
+def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses as repeats of earlier text, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "BIGINT(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether that is enough to reject it."""
+    docs = read(spark, folder, "documents")
+    return toxicity.score(docs, toxicity_model(spark, docs, folder)).selectExpr(
+        "doc_id",
+        f"{TOXICITY_HELD_OUT} AS held_out",
+        "score",
+        f"INT(score >= {TOXIC_FROM}D) AS predicted",
+    )
+
+
 def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages to archives, and report each one's record as it is read back from there."""
     archives = f"{output_folder(spark, output_dir)}/archives"
