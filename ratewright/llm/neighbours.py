@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,10 +100,9 @@ def recall(index: PermutationIndex, queries: DataFrame, count: int) -> float | N
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows, filled up with zeros. Components beyond ``width`` would only meet zeros."""
-    embeddings = pa.chunked_array([embeddings]).combine_chunks()
-    lengths = embeddings.value_lengths().to_numpy()
+    lengths = np.asarray(pc.list_value_length(embeddings))
     matrix = np.zeros((len(lengths), lengths.max(initial=width or 1)))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = embeddings.flatten().to_numpy()
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(embeddings)
     return matrix[:, :width]
 
 
