@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright import settings
+from ratewright.functions.sql import is_in
 from ratewright.sources.storage import stage
 
-# Any key beyond this many of the heaviest holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A key is hot only if it fills this share of an average shuffle partition, so there can never be
+# more than a few hot keys per partition.
+HOT_PARTITION_SHARE = 0.25
 
 # How often a key that is just hot is expected to occur in the sample.
 SAMPLE_HITS = 100
@@ -47,8 +49,8 @@ def measured(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else stage(summary)
 
 
-def _key_text(key: Sequence[str]) -> Column:
-    return F.concat_ws("\t", *(F.expr(f"STRING({name})") for name in key))
+def _key_text(key: Sequence[str]) -> str:
+    return rf"concat_ws('\t', {', '.join(f'STRING({name})' for name in key)})"
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> frozenset[str]:
@@ -61,10 +63,12 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> frozenset[str]:
         return frozenset()
     hot_from = settings.HOT_KEY_ROWS.of(rows.sparkSession)
     fraction = min(1.0, SAMPLE_HITS / hot_from)
-    hits = rows.select(*key).sample(fraction, seed=0).groupBy(_key_text(key).alias("key")).count()
-    heaviest = hits.where(f"count >= {hot_from * fraction}").orderBy(F.desc("count"), "key")
-    return frozenset(row.key for row in heaviest.take(MAX_HOT_KEYS))
+    sample = rows.select(*key).sample(fraction, seed=0)
+    hits = sample.selectExpr(f"{_key_text(key)} AS key").groupBy("key").count()
+    per_partition = hits.selectExpr("sum(count)").scalar() / shuffle_partitions(rows)
+    least = F.greatest(F.lit(hot_from * fraction), HOT_PARTITION_SHARE * per_partition)
+    return frozenset(row.key for row in hits.where(F.col("count") >= least).collect())
 
 
 def is_among(key: Sequence[str], hot: Collection[str]) -> Column:
-    return _key_text(key).isin(*sorted(hot)) if hot else F.lit(False)
+    return F.expr(is_in(_key_text(key), *sorted(hot)) if hot else "false")

@@ -88,3 +88,11 @@ def test_percentiles_do_not_depend_on_the_bins(spark, bin_width):
     rows = numbers(spark, 201, "IF(id = 200, 'one', NULL) AS k", "id DIV 2 - 20 AS n")
     found = exact_percentiles(rows, ["k"], "n", {"p1": 1, "p50": 50, "p100": 100}, bin_width)
     assert_same_rows(rows_of(found), [(None, 200, -20, 29, 79), ("one", 1, 80, 80, 80)])
+
+
+def test_any_number_of_keys_can_be_hot_if_there_are_partitions_for_them(spark):
+    rows = numbers(spark, 1500 * 50, "id % 1500 AS k")
+    assert hot_keys(rows, ["k"]) == set()
+    many = {"spark.sql.shuffle.partitions": "400", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, many):
+        assert len(hot_keys(rows, ["k"])) == 1500
