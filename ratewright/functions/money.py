@@ -31,6 +31,11 @@ def parcel_sum(amount: str) -> str:
     return f"(sum(rint(DOUBLE({amount}) * 1e{DECIMALS}) * copies) / 1e{DECIMALS})"
 
 
+def exact_parcel_sum(amount: str) -> str:
+    """The same sum as a decimal, for amounts that may be of any size."""
+    return f"CAST(sum({for_all_copies(amount)}) AS {TOTAL})"
+
+
 def exact(amount: str) -> str:
     """The decimal that the double from a ``parcel_sum`` stands for, to be summed further."""
     return f"CAST({amount} AS {TOTAL})"

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ratewright.functions import scope, service, times, weights
-from ratewright.functions.sql import all_of
-from ratewright.operators.frames import derive, summarize
+from ratewright.functions.sql import all_of, is_in
+from ratewright.operators.frames import Step, derive, summarize, unchanged
 from ratewright.operators.joins import join_dimension, join_many_to_many, narrowed, salted_join
-from ratewright.operators.sizing import fits_broadcast, hot_keys, is_among
+from ratewright.operators.sizing import fits_broadcast, hot_keys
 from ratewright.sources.tables import Tables
 
 PARCEL_KEY = ["tracking_id"]
@@ -31,41 +31,69 @@ def air_flags(air_hops: DataFrame) -> DataFrame:
 
 
 def with_parcel_lookups(
-    rows: DataFrame,
-    lookups: Sequence[DataFrame],
-    count_copies: bool = False,
-    shipments: DataFrame | None = None,
+    shipments: DataFrame, lookups: Sequence[DataFrame], prepare: Step = unchanged
 ) -> DataFrame:
     """Left-join lookups by tracking id. A parcel that a lookup repeats comes out repeatedly.
 
-    With ``count_copies``, equal lookup rows are counted before the join, and each result row
-    stands for ``copies`` equal ones. Sums then never have to spell out the product of the repeats.
-    ``shipments`` are those that ``rows`` was made from, where the ids are cheaper to read.
+    ``prepare`` is applied to the shipments before they are shuffled by that id.
     """
-    ids = (rows if shipments is None else shipments).select(*PARCEL_KEY)
+    ids = shipments.select(*PARCEL_KEY)
+    lookups = [narrowed(lookup, ids) for lookup in lookups]
     hot = hot_keys(ids, PARCEL_KEY)
+    return join_many_to_many(prepare(shipments), lookups, "tracking_id", "left", hot)
+
+
+def with_counted_lookups(
+    shipments: DataFrame,
+    lookups: Sequence[DataFrame],
+    prepare: Step = unchanged,
+    finish: Step = unchanged,
+) -> DataFrame:
+    """The same join in the form for summing: each result row stands for ``copies`` equal ones.
+
+    Equal lookup rows are counted before the join, so sums never spell out the product of repeats.
+    Ids that are hot in any of the tables are salted in a branch of their own. For all others, each
+    table is shuffled once, and ``finish`` finds each parcel's rows together. It is applied to both
+    branches, so it may group the rows in any way that keeps parcels apart.
+    """
+    ids = shipments.select(*PARCEL_KEY)
     lookups = [narrowed(lookup, ids) for lookup in lookups]
-    if count_copies:
-        return _join_counted(rows, lookups, hot)
-    return join_many_to_many(rows, lookups, "tracking_id", "left", hot)
+    hot = hot_keys(ids, PARCEL_KEY)
+    flooded = frozenset().union(*(hot_keys(lookup, PARCEL_KEY) for lookup in lookups))
+    if not hot and not flooded:
+        return finish(_join_ordinary(prepare(shipments), lookups))
 
+    def branch(condition: str) -> tuple[DataFrame, list[DataFrame]]:
+        return prepare(shipments.where(condition)), [lookup.where(condition) for lookup in lookups]
 
-def _join_counted(rows: DataFrame, lookups: Sequence[DataFrame], hot: frozenset[str]) -> DataFrame:
-    counts = [f"_copies_{number}" for number in range(len(lookups))]
-    counted = [_counted(lookup, count) for lookup, count in zip(lookups, counts)]
-    if hot and any(hot & hot_keys(lookup, PARCEL_KEY) for lookup in lookups):
-        # Each copy of such a shipment would meet each of the id's many different readings.
-        is_hot = is_among(PARCEL_KEY, hot)
-        collapsed = _counted(rows.where(is_hot), "_own_copies")
-        rows = rows.where(~is_hot).unionByName(collapsed, allowMissingColumns=True)
-        counts.append("_own_copies")
-    elif not hot and all(map(fits_broadcast, counted)):
+    is_hot = is_in("tracking_id", *sorted(hot | flooded))
+    ordinary = finish(_join_ordinary(*branch(f"NOT {is_hot}")))
+    return ordinary.unionByName(finish(_join_hot(*branch(is_hot), hot, bool(hot & flooded))))
+
+
+def _join_ordinary(rows: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    small = list(map(fits_broadcast, lookups))
+    if all(small):
         # No join brings a parcel's rows together then. Doing it before the rate lines multiply them
         # is cheaper than leaving it to a later grouping, and lets more tasks share the pricing.
         rows = rows.repartition(*PARCEL_KEY)
-    joined = salted_join(rows, counted, PARCEL_KEY, "left", hot)
-    copies = " * ".join(f"coalesce({count}, 1)" for count in counts)
-    return derive(joined, copies=copies).drop(*counts)
+    placed = [each if fits else each.repartition(*PARCEL_KEY) for each, fits in zip(lookups, small)]
+    return _join_counted(derive(rows, copies="1L"), placed, frozenset())
+
+
+def _join_hot(
+    rows: DataFrame, lookups: Sequence[DataFrame], hot: frozenset[str], is_hot_in_both: bool
+) -> DataFrame:
+    """Copies of a shipment are counted too if each would meet many different readings."""
+    rows = _counted(rows, "copies") if is_hot_in_both else derive(rows, copies="1L")
+    return _join_counted(rows, lookups, hot)
+
+
+def _join_counted(rows: DataFrame, lookups: Sequence[DataFrame], hot: frozenset[str]) -> DataFrame:
+    counts = [f"_copies_{number}" for number in range(len(lookups))]
+    counted = [_counted(lookup, count) for lookup, count in zip(lookups, counts)]
+    copies = " * ".join(["copies", *(f"coalesce({count}, 1)" for count in counts)])
+    return derive(salted_join(rows, counted, PARCEL_KEY, "left", hot), copies=copies).drop(*counts)
 
 
 def _counted(rows: DataFrame, count: str) -> DataFrame:
@@ -79,10 +107,9 @@ def with_billable_weight(weighed: DataFrame) -> DataFrame:
 
 def weighed_shipments(tables: Tables, count_copies: bool = False) -> DataFrame:
     """Each billable shipment with its billed weight, once per scanner reading."""
+    join = with_counted_lookups if count_copies else with_parcel_lookups
     readings = weight_readings(tables.weight_estimate)
-    return with_billable_weight(
-        with_parcel_lookups(billable(tables.shipment), [readings], count_copies)
-    )
+    return with_billable_weight(join(billable(tables.shipment), [readings]))
 
 
 def with_places(shipments: DataFrame, geo: DataFrame) -> DataFrame:

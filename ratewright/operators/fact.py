@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ratewright.functions import charges, money, service, times, weights
-from ratewright.operators.frames import derive, summarize
+from ratewright.operators.frames import Step, as_doubles, derive, summarize, unchanged
 from ratewright.operators.rating import counted_lines
 from ratewright.operators.volumes import busy_days
 from ratewright.sources.tables import Tables
@@ -63,20 +63,39 @@ LABELS = {
 }
 GRAIN = [name for name in COLUMNS if name not in charges.AMOUNTS | LABELS] + ["billable_weight_g"]
 
+# The value of goods can have more digits than a double holds, so shares of it are summed as decimals.
+SHARES_OF_VALUE = ("pos_revenue", "risk_surcharge")
+SUMS = {
+    name: (money.exact_parcel_sum if name in SHARES_OF_VALUE else money.parcel_sum)(amount)
+    for name, amount in charges.AMOUNTS.items()
+}
+
 
 def revenue_fact(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
     """The fact as it is published. An amount is null if none of its lines could be priced.
 
     Pass ``volumes`` when ``tables.shipment`` is only a part of the shipments that they count.
     """
+    return as_published(exact_fact(tables, volumes))
+
+
+def as_published(exact: DataFrame) -> DataFrame:
+    return as_doubles(exact, *SHARES_OF_VALUE)
+
+
+def exact_fact(
+    tables: Tables, volumes: DataFrame | None = None, per_parcel: Step = unchanged
+) -> DataFrame:
+    """The fact with ``SHARES_OF_VALUE`` still decimal, after a step that keeps parcels apart."""
+
+    def summed(lines: DataFrame) -> DataFrame:
+        keyed = derive(lines, sla_bucket=service.SLA_BUCKET, first_mile_tier=charges.FIRST_MILE_TIER)
+        sums = derive(summarize(keyed, GRAIN, **SUMS), bucket_min_g=weights.BUCKET_MIN_G)
+        return per_parcel(derive(sums, **LABELS).selectExpr(*COLUMNS))
+
     shipments = tables.shipment
-    lines = counted_lines(
+    return counted_lines(
         tables.using(shipment=derive(shipments, **MILESTONE_KEYS)),
         busy_days(shipments) if volumes is None else volumes,
+        summed,
     )
-    sums = summarize(
-        derive(lines, sla_bucket=service.SLA_BUCKET, first_mile_tier=charges.FIRST_MILE_TIER),
-        GRAIN,
-        **{name: money.parcel_sum(amount) for name, amount in charges.AMOUNTS.items()},
-    )
-    return derive(derive(sums, bucket_min_g=weights.BUCKET_MIN_G), **LABELS).selectExpr(*COLUMNS)

@@ -1,11 +1,17 @@
 """Shorthands for applying named SQL expressions to a DataFrame."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns."""
@@ -17,6 +23,11 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataF
     return rows.groupBy(*by).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def summarizing(by: Sequence[str], /, **aggregates: str) -> Step:
+    """``summarize`` as a step, to be applied later."""
+    return lambda rows: summarize(rows, by, **aggregates)
+
+
 def as_doubles(rows: DataFrame, *amounts: str) -> DataFrame:
     """Hand out the named exact amounts as doubles."""
     return derive(rows, **{name: f"DOUBLE({name})" for name in amounts})

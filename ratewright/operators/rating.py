@@ -7,9 +7,9 @@ are broadcast, so a later grouping by parcel finds its rows in place and needs n
 from pyspark.sql import DataFrame
 
 from ratewright.operators import enrichment
-from ratewright.operators.frames import derive
+from ratewright.operators.frames import Step, derive, unchanged
 from ratewright.operators.joins import join_dimension
-from ratewright.operators.volumes import with_daily_volume
+from ratewright.operators.volumes import adding_daily_volume
 from ratewright.sources.tables import Tables
 
 # What selects a shipment's rate lines. The delivery-day band does not: it only gates the charges.
@@ -20,21 +20,33 @@ FIRST_LINE = "(coalesce(line_number, 1) = 1)"
 
 
 def enriched_rows(
-    tables: Tables, volumes: DataFrame | None = None, count_copies: bool = False
+    tables: Tables,
+    volumes: DataFrame | None = None,
+    count_copies: bool = False,
+    per_parcel: Step = unchanged,
 ) -> DataFrame:
     """Each billable shipment, once per combination of its readings, routings and places.
 
-    ``volumes`` adds ``daily_volume``, which only the first-mile charge and tier need.
+    ``volumes`` adds ``daily_volume``, which only the first-mile charge and tier need. ``per_parcel``
+    is applied to the result, and must treat each tracking id on its own. A grouping there needs no
+    shuffle, but for the rows of hot ids.
     """
     shipments = enrichment.billable(tables.shipment)
-    rows = shipments if volumes is None else with_daily_volume(shipments, volumes)
-    weighed = enrichment.with_parcel_lookups(
-        enrichment.with_service(rows, tables.geo),
-        [enrichment.weight_readings(tables.weight_estimate), enrichment.air_flags(tables.air_hops)],
-        count_copies,
-        shipments,
-    )
-    return enrichment.with_billable_weight(weighed)
+    add_volume = unchanged if volumes is None else adding_daily_volume(shipments, volumes)
+    lookups = [
+        enrichment.weight_readings(tables.weight_estimate),
+        enrichment.air_flags(tables.air_hops),
+    ]
+
+    def prepare(rows: DataFrame) -> DataFrame:
+        return enrichment.with_service(add_volume(rows), tables.geo)
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return per_parcel(enrichment.with_billable_weight(rows))
+
+    if count_copies:
+        return enrichment.with_counted_lookups(shipments, lookups, prepare, finish)
+    return finish(enrichment.with_parcel_lookups(shipments, lookups, prepare))
 
 
 def by_rate_cell(rate_card: DataFrame) -> DataFrame:
@@ -51,13 +63,21 @@ def rated_lines(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
     return with_rate_lines(enriched_rows(tables, volumes), tables.rate_card)
 
 
-def counted_lines(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
+def counted_lines(
+    tables: Tables, volumes: DataFrame | None = None, per_parcel: Step = unchanged
+) -> DataFrame:
     """The rated lines in the form for summing: each stands for ``copies`` equal ones."""
-    return with_rate_lines(enriched_rows(tables, volumes, count_copies=True), tables.rate_card)
 
+    def rate(enriched: DataFrame) -> DataFrame:
+        return per_parcel(with_rate_lines(enriched, tables.rate_card))
 
-def numbered_lines(tables: Tables, volumes: DataFrame | None = None) -> DataFrame:
+    return enriched_rows(tables, volumes, count_copies=True, per_parcel=rate)
+
+
+def numbered_lines(
+    tables: Tables, volumes: DataFrame | None = None, per_parcel: Step = unchanged
+) -> DataFrame:
     """Counted lines from which the enriched rows can be counted too, with ``FIRST_LINE``."""
     in_cell = "PARTITION BY zone_code, rate_month, bucket_min_g ORDER BY sla_min"
     numbered = derive(tables.rate_card, line_number=f"row_number() OVER ({in_cell})")
-    return counted_lines(tables.using(rate_card=numbered), volumes)
+    return counted_lines(tables.using(rate_card=numbered), volumes, per_parcel)

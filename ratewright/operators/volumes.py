@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from ratewright import tariff
 from ratewright.functions import scope, times
 from ratewright.functions.sql import known
-from ratewright.operators.frames import derive, summarize
+from ratewright.operators.frames import Step, derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.sizing import measured
+from ratewright.sources.schemas import STORED_VOLUME
 
 SELLER_DAY = ["seller_id", "origin_date"]
 
@@ -47,5 +48,12 @@ def price_step(volume: str) -> str:
 
 
 def with_daily_volume(shipments: DataFrame, volumes: DataFrame) -> DataFrame:
+    return adding_daily_volume(shipments, volumes)(shipments)
+
+
+def adding_daily_volume(shipments: DataFrame, volumes: DataFrame) -> Step:
+    """The step that gives any of ``shipments`` their volume. Those that store it need no join."""
+    if STORED_VOLUME.name in shipments.columns:
+        return lambda rows: derive(with_origin_date(rows), daily_volume=STORED_VOLUME.name)
     lookup = measured(volumes.select(*SELLER_DAY, "daily_volume"))
-    return join_lookup(with_origin_date(shipments), lookup, SELLER_DAY)
+    return lambda rows: join_lookup(with_origin_date(rows), lookup, SELLER_DAY)

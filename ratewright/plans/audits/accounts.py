@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions import charges, money, scope, times
 from ratewright.functions.sql import all_of, known
 from ratewright.operators.enrichment import PARCEL_KEY, billable
-from ratewright.operators.frames import as_doubles, derive, summarize
+from ratewright.operators.frames import as_doubles, derive, summarize, summarizing
 from ratewright.operators.ordering import over, with_running_total
 from ratewright.operators.rating import counted_lines
 from ratewright.sources.tables import Source, Tables
@@ -44,8 +44,10 @@ def revenue_audit_sample(spark: SparkSession, source: Source, points: int = 500)
     The parcels' freight is laid end to end in order of their ids, and evenly spaced ``points`` are
     marked on it. ``hits`` counts the points that fall on a parcel.
     """
-    lines = counted_lines(Tables.open(spark, source).where(scope.OWN_NETWORK))
-    parcels = summarize(lines, PARCEL_KEY, freight=money.total_of_copies(charges.FREIGHT))
+    parcels = counted_lines(
+        Tables.open(spark, source).where(scope.OWN_NETWORK),
+        per_parcel=summarizing(PARCEL_KEY, freight=money.total_of_copies(charges.FREIGHT)),
+    )
     laid_out = with_running_total(parcels.where("freight > 0"), PARCEL_KEY, "freight")
 
     def points_up_to(amount: str) -> str:

@@ -6,7 +6,7 @@ from ratewright import tariff
 from ratewright.functions import charges, money, scope, times
 from ratewright.functions.sql import all_of, first_label, known
 from ratewright.operators.enrichment import billable
-from ratewright.operators.frames import derive, summarize
+from ratewright.operators.frames import derive, summarize, summarizing
 from ratewright.operators.ordering import along_groups, neighbour
 from ratewright.operators.rating import FIRST_LINE, counted_lines, numbered_lines
 from ratewright.operators.sizing import measured
@@ -39,14 +39,14 @@ def repeat_billing(spark: SparkSession, source: Source) -> DataFrame:
     The three row counts show the cause: repeated shipments, repeated lookups or several bands.
     """
     tables = Tables.open(spark, source)
-    parcels = summarize(
-        derive(numbered_lines(tables), once_only=ONCE_ONLY),
+    per_parcel = summarizing(
         ["tracking_id"],
         enriched_rows=f"sum(copies) FILTER (WHERE {FIRST_LINE})",
         rated_rows="sum(copies)",
-        billed=money.total_of_copies("once_only"),
-        billed_once="max(once_only)",
+        billed=money.total_of_copies(ONCE_ONLY),
+        billed_once=f"max({ONCE_ONLY})",
     )
+    parcels = numbered_lines(tables, per_parcel=per_parcel)
     stored = summarize(billable(tables.shipment), ["tracking_id"], shipment_rows="count(*)")
     overbilled = parcels.where("billed > billed_once").join(stored, "tracking_id")
     return overbilled.selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges, money, times
 from ratewright.functions.sql import is_in, stacked
-from ratewright.operators.fact import revenue_fact
+from ratewright.operators.fact import SHARES_OF_VALUE, exact_fact
 from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.ordering import over
 from ratewright.sources.storage import output_folder, write_table
@@ -16,6 +16,12 @@ STATEMENTS_TABLE = "seller_statements"
 
 POSTING = ["tracking_id", "seller_id", "dispatch_date_key"]
 
+# The columns of the fact that are posted, each with the amount that it adds to the bill.
+SIGNED_CHARGES = {
+    **{name: name for name in charges.BILLED},
+    charges.DISCOUNT_NAME: f"-{charges.DISCOUNT_NAME}",
+}
+
 
 def revenue_ledger(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Replace the table ``revenue_ledger``: one line per parcel and charge, ready for posting.
@@ -46,19 +52,22 @@ def seller_statements(
 
 
 def _write_ledger(tables: Tables, folder: str) -> DataFrame:
-    return write_table(ledger_lines(revenue_fact(tables)), f"{folder}/{LEDGER_TABLE}")
+    return write_table(exact_fact(tables, per_parcel=ledger_lines), f"{folder}/{LEDGER_TABLE}")
 
 
 def ledger_lines(fact: DataFrame) -> DataFrame:
-    """The postings for a revenue fact, whether it has just been computed or was stored."""
-    signed = {name: name for name in charges.BILLED}
-    signed[charges.DISCOUNT_NAME] = f"-{charges.DISCOUNT_NAME}"
+    """The postings for a revenue fact. From an ``exact_fact`` they are exact at any value."""
+    # Most amounts are 0, and a double becomes a decimal only after those have been left out.
+    both = {
+        name: f"DOUBLE({amount}), {money.exact(amount) if name in SHARES_OF_VALUE else 'NULL'}"
+        for name, amount in SIGNED_CHARGES.items()
+    }
     # Unlike ``unpivot``, ``stack`` keeps the fact's partitioning, so the grouping needs no shuffle.
-    entries = fact.selectExpr(*POSTING, f"{stacked(signed)} AS (charge, amount)")
+    entries = fact.selectExpr(*POSTING, f"{stacked(both)} AS (charge, amount, in_full)")
     lines = summarize(
         entries.where("amount IS DISTINCT FROM 0"),
         [*POSTING, "charge"],
-        amount=money.total(money.exact("amount")),
+        amount=money.total(f"coalesce(in_full, {money.exact('amount')})"),
         unpriced="bool_or(amount IS NULL)",
     )
     return lines.where("amount <> 0 OR unpriced")

@@ -9,6 +9,8 @@ from ratewright.operators.enrichment import PARCEL_KEY
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import SALT, dealt
 from ratewright.operators.sizing import hot_keys, is_among, shuffle_partitions
+from ratewright.operators.volumes import busy_days, with_daily_volume
+from ratewright.sources.schemas import SHIPMENT, STORED_VOLUME
 from ratewright.sources.storage import output_folder
 from ratewright.sources.tables import Source, Tables
 
@@ -25,10 +27,16 @@ def bucket_sources(
     """Copy the pricing sources into a catalog database, bucketed by tracking id.
 
     Jobs that read that database join shipments, weights and routings and sum per parcel without
-    shuffling any of them. That is worth the copy where many jobs read one load and the network is
-    the limit. There is one bucket per shuffle partition. Returns the rows of each table and bucket.
+    shuffling any of them, but for the rows of hot ids. The shipments are stored with their seller's
+    daily volume, which would otherwise need a shuffle of its own. That is worth the copy where many
+    jobs read one load and the network is the limit. There is one bucket per shuffle partition.
+    Returns the rows of each table and bucket.
     """
     tables = Tables.open(spark, source)
+    counted = with_daily_volume(tables.shipment, busy_days(tables.shipment))
+    tables = tables.using(
+        shipment=counted.selectExpr(*SHIPMENT.names, f"daily_volume AS {STORED_VOLUME.name}")
+    )
     folder = f"{output_folder(spark, output_dir)}/bucketed_sources"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target_database} LOCATION {quoted(folder)}")
     for name in (*BY_PARCEL, *DIMENSIONS):
@@ -46,10 +54,13 @@ def _with_bucket(rows: DataFrame) -> DataFrame:
 
 
 def _bucketed(rows: DataFrame) -> DataFrameWriter:
-    """One task and file per bucket, except that hot ids such as the placeholder get several."""
+    """One task and file per bucket, except that hot ids such as the placeholder get several.
+
+    Files are sorted, so a scan for the ordinary ids of a bucket skips the pages of its hot ones.
+    """
     salted = dealt(_with_bucket(rows), is_among(PARCEL_KEY, hot_keys(rows, PARCEL_KEY)))
     grouped = salted.repartition("bucket", SALT).drop("bucket", SALT)
-    return grouped.write.bucketBy(shuffle_partitions(rows), "tracking_id")
+    return grouped.write.bucketBy(shuffle_partitions(rows), "tracking_id").sortBy("tracking_id")
 
 
 def _bucket_sizes(name: str, rows: DataFrame) -> DataFrame:

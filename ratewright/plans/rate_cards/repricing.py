@@ -19,18 +19,22 @@ def rate_card_repricing(spark: SparkSession, source: Source) -> DataFrame:
     cards = derive(tables.rate_card, is_next="false").unionByName(
         derive(tables.rate_card_next, is_next="true")
     )
-    enriched = enriched_rows(tables, busy_days(tables.shipment), count_copies=True)
-    lines = join_dimension(
-        enriched.selectExpr("*", "explode(array(false, true)) AS is_next"),
-        by_rate_cell(cards),
-        [*RATE_CELL, "is_next"],
-    )
-    parcels = summarize(
-        derive(lines, bill=money.for_all_copies(charges.BILL)),
-        ["tracking_id", "seller_id"],
-        current_bill=money.total("IF(is_next, NULL, bill)"),
-        next_bill=money.total("IF(is_next, bill, NULL)"),
-    )
+
+    def both_bills(enriched: DataFrame) -> DataFrame:
+        lines = join_dimension(
+            enriched.selectExpr("*", "explode(array(false, true)) AS is_next"),
+            by_rate_cell(cards),
+            [*RATE_CELL, "is_next"],
+        )
+        return summarize(
+            derive(lines, bill=money.for_all_copies(charges.BILL)),
+            ["tracking_id", "seller_id"],
+            current_bill=money.total("IF(is_next, NULL, bill)"),
+            next_bill=money.total("IF(is_next, bill, NULL)"),
+        )
+
+    volumes = busy_days(tables.shipment)
+    parcels = enriched_rows(tables, volumes, count_copies=True, per_parcel=both_bills)
     sellers = summarize(
         parcels,
         ["seller_id"],

@@ -24,21 +24,9 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     subtotal from the real null zone of shipments without a rate line.
     """
     tables = Tables.open(spark, source)
-    lines = derive(
-        counted_lines(tables, busy_days(tables.shipment)),
-        value_band=service.VALUE_BAND,
-        sla_bucket=service.SLA_BUCKET,
-    )
-    parcel_cells = summarize(
-        lines,
-        ["tracking_id", *DIMENSIONS],
-        **{name: money.parcel_sum(amount) for name, amount in AMOUNTS.items()},
-    )
-    # Nearly all parcels lie in a single cell, and their counts simply add up. Only the others keep
-    # their id, so the cube multiplies the cells by 16 and not the parcels.
-    in_several = "count(*) OVER (PARTITION BY xxhash64(tracking_id), tracking_id) > 1"
+    parcel_cells = counted_lines(tables, busy_days(tables.shipment), _cells_of_parcels)
     cells = summarize(
-        derive(parcel_cells, shared_id=f"IF({in_several}, tracking_id, NULL)"),
+        parcel_cells,
         [*DIMENSIONS, "shared_id"],
         sole_parcels="count_if(shared_id IS NULL)",
         **{name: money.total(money.exact(name)) for name in AMOUNTS},
@@ -57,3 +45,17 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         "parcels",
         *AMOUNTS,
     )
+
+
+def _cells_of_parcels(lines: DataFrame) -> DataFrame:
+    """Nearly all parcels lie in a single cell, and their counts simply add up.
+
+    Only the others get a ``shared_id``, so the cube multiplies the cells by 16 and not the parcels.
+    """
+    cells = summarize(
+        derive(lines, value_band=service.VALUE_BAND, sla_bucket=service.SLA_BUCKET),
+        ["tracking_id", *DIMENSIONS],
+        **{name: money.parcel_sum(amount) for name, amount in AMOUNTS.items()},
+    )
+    in_several = "count(*) OVER (PARTITION BY xxhash64(tracking_id), tracking_id) > 1"
+    return derive(cells, shared_id=f"IF({in_several}, tracking_id, NULL)")

@@ -81,12 +81,21 @@ SHIPMENT = StructType(
     )
 )
 
+# A bucketed copy of the shipments also holds the seller's volume, on days above the lowest tier.
+STORED_VOLUME = StructField("busy_day_volume", BIGINT)
+
 WEIGHT_ESTIMATE = StructType(
     _fields(tracking_id=TEXT, dead_weight_g=INT, volumetric_weight_g=INT, measured_ts=LOCAL_TIME)
 )
 
 AIR_HOPS = StructType(_fields(tracking_id=TEXT, air_hops=INT, carrier=TEXT))
 
+# Readings and routings that came after their tables were taken. A row may be delivered again.
+WEIGHT_ESTIMATE_LATE = StructType(
+    _fields(reading_id=BIGINT, arrived_ts=LOCAL_TIME) + WEIGHT_ESTIMATE.fields
+)
+AIR_HOPS_LATE = StructType(_fields(routing_id=BIGINT, arrived_ts=LOCAL_TIME) + AIR_HOPS.fields)
+
 GEO = StructType(_fields(pin=BIGINT, pin_key=BIGINT, city=TEXT, state=TEXT, zone=TEXT))
 
 RATE_CARD = StructType(
@@ -120,6 +129,8 @@ DECLARED = {
     "shipment": SHIPMENT,
     "weight_estimate": WEIGHT_ESTIMATE,
     "air_hops": AIR_HOPS,
+    "weight_estimate_late": WEIGHT_ESTIMATE_LATE,
+    "air_hops_late": AIR_HOPS_LATE,
     "geo": GEO,
     "rate_card": RATE_CARD,
     "rate_card_next": RATE_CARD,
@@ -132,6 +143,7 @@ def require_declared(table: str, found: StructType) -> None:
     """Raise ``SchemaMismatch``, naming every difference, unless ``found`` is as declared."""
     declared = {field.name: field.dataType.simpleString() for field in DECLARED[table]}
     actual = {field.name: field.dataType.simpleString() for field in found}
+    actual.pop(STORED_VOLUME.name, None)
     differences = [
         f"{name} is {actual.get(name, 'absent')} but should be {declared.get(name, 'absent')}"
         for name in declared | actual

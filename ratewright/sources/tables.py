@@ -7,9 +7,10 @@ from dataclasses import dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ratewright import settings
-from ratewright.sources.schemas import DECLARED, require_declared
+from ratewright.sources.schemas import DECLARED, STORED_VOLUME, require_declared
 
 # Spark skips stream files that are a week older than the newest, but here no row is too late.
 ANY_FILE_AGE = "36500d"
@@ -44,7 +45,9 @@ class Tables:
         if table in self.given:
             return self.given[table]
         if self.database:
-            return self.spark.table(f"{self.database}.{table}").to(DECLARED[table])
+            stored = self.spark.table(f"{self.database}.{table}")
+            extra = [STORED_VOLUME] if STORED_VOLUME.name in stored.columns else []
+            return stored.to(StructType([*DECLARED[table], *extra]))
         return self.spark.read.schema(DECLARED[table]).parquet(self._path(table))
 
     def stream(self, table: str) -> DataFrame:

@@ -105,7 +105,15 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         chance.shuffle(rows)
-    return tables
+    return tables | {
+        "weight_estimate_late": _delivered_late("reading_id", _readings(chance, shipments)[::4]),
+        "air_hops_late": _delivered_late("routing_id", _routings(chance)[::3]),
+    }
+
+
+def _delivered_late(id_name: str, rows: list[dict]) -> list[dict]:
+    late = [{id_name: n, "arrived_ts": datetime(2024, 3, 5), **row} for n, row in enumerate(rows)]
+    return late + late[::7] + late[:1] * 100
 
 
 def _with_gaps(chance: random.Random, row: dict) -> dict:

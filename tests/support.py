@@ -1,7 +1,7 @@
 """Building source tables for tests, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
@@ -11,7 +11,8 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratewright import crosscheck
@@ -164,3 +165,33 @@ def stopping_before_write(part_of_path: str):
 
     with mock.patch.object(DataFrameWriter, "parquet", interrupted):
         yield
+
+
+@contextmanager
+def recording_writes() -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that is written, since their plans hold most of a job's work."""
+    written, writer = [], ClassicDataFrame.write.fget
+
+    def recorded(rows: DataFrame) -> DataFrameWriter:
+        written.append(rows)
+        return writer(rows)
+
+    with mock.patch.object(ClassicDataFrame, "write", property(recorded)):
+        yield written
+
+
+@contextmanager
+def recording_reads() -> Iterator[set[Path]]:
+    """Collect the Parquet files below every path that a job opens."""
+    opened, read = set(), DataFrameReader.parquet
+
+    def recorded(reader, *paths, **options):
+        opened.update(file for path in paths for file in stored_files(Path(path)))
+        return read(reader, *paths, **options)
+
+    with mock.patch.object(DataFrameReader, "parquet", recorded):
+        yield opened
+
+
+def stored_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("part-*.snappy.parquet"))

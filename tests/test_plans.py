@@ -1,10 +1,15 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from itertools import takewhile
+
+import pytest
 
 from ratewright import Tables, settings
-from ratewright.operators.fact import revenue_fact
-from ratewright.plans import intake, pricing, reporting
+from ratewright.operators.fact import exact_fact, revenue_fact
+from ratewright.operators.frames import derive, unchanged
+from ratewright.plans import intake, pricing
+from ratewright.plans.billing.ledger import ledger_lines
 from tests.support import assert_as_stated, duck, rows_of, session_settings
 
 # Like a large input without hot keys.
@@ -16,19 +21,41 @@ def shuffle_keys(plan: str) -> list[str]:
     return sorted(re.sub(r"#\d+L?", "", key) for key in keys)
 
 
+def with_a_hot_id(tables: Tables) -> Tables:
+    """Made up: a third of the sample shipments share one billable id."""
+    hot = "IF(pmod(hash(tracking_id), 3) = 0, 'NOT_ASSIGNED', tracking_id)"
+    return tables.using(shipment=derive(tables.shipment, tracking_id=hot))
+
+
+def ordinary_branch(plan: str) -> str:
+    """The first of the two children of the plan's union."""
+    lines = plan[plan.index("Union") :].splitlines()[1:]
+    return "\n".join(takewhile(lambda line: line.lstrip().startswith(":"), lines))
+
+
 def test_the_fact_is_summed_where_the_joins_left_its_rows(spark, sample_dir, plan_of):
     with session_settings(spark, NOTHING_FITS):
         plan = plan_of(revenue_fact(Tables.open(spark, sample_dir)))
     assert "Exchange" not in plan[: plan.index("Join")]
     assert plan.count("BroadcastHashJoin") == 3
-    assert shuffle_keys(plan).count("tracking_id") == 3
+    assert [key for key in shuffle_keys(plan) if "tracking_id" in key] == ["tracking_id"] * 3
 
 
-def test_bucketed_sources_are_never_shuffled_by_parcel(spark, sample_dir, tmp_path, plan_of):
-    intake.bucket_sources(spark, sample_dir, tmp_path, "even_buckets")
-    with session_settings(spark, NOTHING_FITS):
-        plan = plan_of(reporting.daily_revenue_trend(spark, Tables(spark, database="even_buckets")))
-    assert not [key for key in shuffle_keys(plan) if "tracking_id" in key]
+@pytest.mark.parametrize("per_parcel", [unchanged, ledger_lines])
+def test_a_hot_id_costs_the_others_no_shuffle(spark, sample_dir, as_if_large, plan_of, per_parcel):
+    plan = plan_of(exact_fact(with_a_hot_id(Tables.open(spark, sample_dir)), None, per_parcel))
+    ordinary = ordinary_branch(plan)
+    assert "Exchange" not in plan[: plan.index("Join")]
+    assert [key for key in shuffle_keys(ordinary) if "tracking_id" in key] == ["tracking_id"] * 3
+    assert "tracking_id, _salt" in shuffle_keys(plan)
+
+
+def test_bucketed_sources_are_priced_without_a_shuffle(
+    spark, sample_dir, tmp_path, as_if_large, plan_of
+):
+    intake.bucket_sources(spark, with_a_hot_id(Tables.open(spark, sample_dir)), tmp_path, "buckets")
+    ordinary = ordinary_branch(plan_of(revenue_fact(Tables(spark, database="buckets"))))
+    assert ordinary.count("Bucketed: true") == 3 and shuffle_keys(ordinary) == []
 
 
 def test_bucketing_keeps_every_row_of_hot_ids(spark, awkward_dir, tmp_path, as_if_large):
