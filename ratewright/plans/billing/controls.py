@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from ratewright.functions import charges, money, scope
 from ratewright.functions.sql import quoted
-from ratewright.operators.frames import summarize
+from ratewright.operators.fact import revenue_fact
+from ratewright.operators.frames import Step, summarize, summarizing
 from ratewright.operators.rating import FIRST_LINE, numbered_lines
-from ratewright.plans.billing.revenue import shipment_revenue
-from ratewright.sources.storage import output_folder, write_table
+from ratewright.plans.billing.revenue import FACT_TABLE
+from ratewright.sources.storage import output_folder, short_lived_scratch, stage, write_table
 from ratewright.sources.tables import Source, Tables
 
 TOTALS_TABLE = "revenue_control_totals"
@@ -23,45 +24,53 @@ class ControlFailure(RuntimeError):
 def revenue_control_totals(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the revenue fact and reconcile it with each stage of pricing; fail if they disagree.
+    """Reconcile the revenue fact with each stage of pricing, and publish it only if they agree.
 
-    Rows, parcels and freight per stage are stored beside the fact, also when the run fails. The
-    row counts show at which stage repeated lookups and rate bands multiply the shipments.
+    The fact is first written to scratch space and checked there, so a failed control leaves the
+    earlier fact in place. Rows, parcels and freight per stage are stored beside it in either case.
+    The row counts show at which stage repeated lookups and rate bands multiply the shipments.
     """
     tables = Tables.open(spark, source)
     folder = output_folder(spark, output_dir)
-    stored_fact = shipment_revenue(spark, tables, folder)
-    totals = write_table(stage_totals(tables, stored_fact), f"{folder}/{TOTALS_TABLE}")
-    broken = broken_controls({row.stage: row for row in totals.collect()})
-    if broken:
-        raise ControlFailure("; ".join(broken))
+    with short_lived_scratch():
+        candidate = stage(revenue_fact(tables))
+        totals = write_table(stage_totals(tables, candidate), f"{folder}/{TOTALS_TABLE}")
+        if broken := broken_controls({row.stage: row for row in totals.collect()}):
+            raise ControlFailure("; ".join(broken))
+        write_table(candidate, f"{folder}/{FACT_TABLE}")
     return totals
 
 
 def stage_totals(tables: Tables, stored_fact: DataFrame) -> DataFrame:
     """One row per stage. The source, the rated lines and the fact are each read on their own."""
-    before_pricing = _totals(tables.shipment, source="1", in_scope=f"IF({scope.BILLABLE}, 1, 0)")
-    during_pricing = _totals(
-        numbered_lines(tables),
-        money.for_all_copies(charges.FREIGHT),
+    before_pricing = _per_parcel(source="1", in_scope=f"IF({scope.BILLABLE}, 1, 0)")
+    during_pricing = _per_parcel(
         enriched=f"IF({FIRST_LINE}, copies, 0)",
         rated="copies",
+        freight=money.for_all_copies(charges.FREIGHT),
     )
-    stored = _totals(stored_fact, money.exact("forward_rto_priority_revenue"), fact="1")
-    return before_pricing.union(during_pricing).union(stored)
+    stored = _per_parcel(fact="1", freight=money.exact("forward_rto_priority_revenue"))
+    return (
+        _totals(before_pricing(tables.shipment))
+        .union(_totals(numbered_lines(tables, per_parcel=during_pricing)))
+        .union(_totals(stored(stored_fact)))
+    )
+
+
+def _per_parcel(**amounts: str) -> Step:
+    """Sums for how many rows of each stage a row stands, and the ``freight`` of the last stage."""
+    return summarizing(["tracking_id"], **{name: f"sum({sql})" for name, sql in amounts.items()})
 
 
-def _totals(rows: DataFrame, freight: str | None = None, **stages: str) -> DataFrame:
-    """``stages`` says for how many rows of each stage a row stands. Freight goes to the last."""
-    sums = {stage: f"sum({stands_for})" for stage, stands_for in stages.items()}
-    parcels = summarize(rows, ["tracking_id"], **sums, freight=f"sum({freight or 0})")
+def _totals(parcels: DataFrame) -> DataFrame:
+    stages = [name for name in parcels.columns if name not in ("tracking_id", "freight")]
     totals = dict.fromkeys(stages, "NULL")
-    if freight:
-        totals[list(stages)[-1]] = money.total("freight")
+    if "freight" in parcels.columns:
+        totals[stages[-1]] = money.total("freight")
     per_stage = ", ".join(
-        f"struct({quoted(stage)} AS stage, coalesce(sum({stage}), 0) AS row_count, "
-        f"count(IF({stage} > 0, tracking_id, NULL)) AS distinct_ids, DOUBLE({total}) AS freight)"
-        for stage, total in totals.items()
+        f"struct({quoted(name)} AS stage, coalesce(sum({name}), 0) AS row_count, "
+        f"count(IF({name} > 0, tracking_id, NULL)) AS distinct_ids, DOUBLE({total}) AS freight)"
+        for name, total in totals.items()
     )
     return summarize(parcels, [], stages=f"array({per_stage})").selectExpr("inline(stages)")
 
@@ -69,7 +78,7 @@ def _totals(rows: DataFrame, freight: str | None = None, **stages: str) -> DataF
 def broken_controls(totals: Mapping[str, Row]) -> list[str]:
     """What is wrong with the totals by stage, in words; nothing if they reconcile."""
     in_scope, enriched, rated, fact = (
-        totals[stage] for stage in ("in_scope", "enriched", "rated", "fact")
+        totals[name] for name in ("in_scope", "enriched", "rated", "fact")
     )
     broken = [
         f"{later.stage} has {later.distinct_ids} parcels, but {in_scope.distinct_ids} are billable"

@@ -7,7 +7,7 @@ from ratewright.functions import times
 from ratewright.operators import fact
 from ratewright.operators.frames import derive
 from ratewright.operators.volumes import busy_days
-from ratewright.sources.storage import finished_folders, output_folder, write_table
+from ratewright.sources.storage import finished_folders, output_folder, qualified, write_table
 from ratewright.sources.tables import Source, Tables
 
 FACT_TABLE = "revenue_fact"
@@ -28,15 +28,24 @@ def fact_write(
     """Price every billable shipment and replace the rows of a catalog table with the result.
 
     The columns are matched by position, so an existing table may have its own names for them. If
-    there is no such table yet, it is created with its files in ``output_dir``.
+    there is no such table yet, it is created with its files in ``output_dir``. An ``output_dir``
+    that is not where an existing table lies is refused.
     """
     if not spark.catalog.tableExists(table):
         path = f"{output_folder(spark, output_dir)}/{FACT_TABLE}"
         spark.catalog.createTable(table, path, "parquet", StructType.fromDDL(fact.SCHEMA))
+    elif output_dir:
+        _require_location(spark, table, f"{output_folder(spark, output_dir)}/{FACT_TABLE}")
     fact.revenue_fact(Tables.open(spark, source)).write.insertInto(table, overwrite=True)
     return spark.table(table)
 
 
+def _require_location(spark: SparkSession, table: str, path: str) -> None:
+    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if qualified(spark, details["Location"]) != qualified(spark, path):
+        raise ValueError(f"the table {table} lies at {details['Location']}, not at {path}")
+
+
 def revenue_month_backfill(
     spark: SparkSession,
     source: Source,
