@@ -10,8 +10,7 @@ from ratewright.operators.sizing import measured
 from ratewright.sources.storage import output_folder, write_table
 from ratewright.sources.tables import Source, Tables
 
-CLEAN_TABLE = "clean_shipments"
-QUARANTINE_TABLE = "quarantined_shipments"
+CHECKED_TABLE = "checked_shipments"
 REPORT_TABLE = "rows_per_rule"
 
 # Each rule's name, with the condition under which a row breaks it.
@@ -31,8 +30,9 @@ RULES = {
 def shipment_validation(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Split the shipments into ``clean_shipments`` and ``quarantined_shipments``.
+    """Split the shipments into clean and quarantined ones, in one pass.
 
+    They go to the folders ``outcome=clean`` and ``outcome=quarantined`` of ``checked_shipments``.
     Quarantined rows are stored whole, with the names of all rules they break, and are returned in
     short. ``rows_per_rule`` counts them. A source that is not of the declared schema is refused.
     """
@@ -40,9 +40,10 @@ def shipment_validation(
     tables.verify("shipment")
     tables.verify("geo")
     folder = output_folder(spark, output_dir)
-    checked = with_reasons(tables.shipment, tables.geo)
-    write_table(checked.where("reasons = ''").drop("reasons"), f"{folder}/{CLEAN_TABLE}")
-    quarantined = write_table(checked.where("reasons <> ''"), f"{folder}/{QUARANTINE_TABLE}")
+    outcome = "IF(reasons = '', 'clean', 'quarantined')"
+    checked = derive(with_reasons(tables.shipment, tables.geo), outcome=outcome)
+    stored = write_table(checked, f"{folder}/{CHECKED_TABLE}", partition_by=["outcome"])
+    quarantined = stored.where("outcome = 'quarantined'")
     write_table(rows_per_rule(quarantined), f"{folder}/{REPORT_TABLE}")
     return quarantined.select("tracking_id", "seller_id", "created_ts", "reasons")
 

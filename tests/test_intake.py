@@ -125,10 +125,14 @@ def test_clean_and_quarantined_rows_together_are_the_source(spark, awkward_dir,
     shipment_validation(spark, awkward_dir, tmp_path)
     clean, quarantined, report = (
         spark.read.parquet(str(tmp_path / table))
-        for table in ("clean_shipments", "quarantined_shipments", "rows_per_rule")
+        for table in (
+            "checked_shipments/outcome=clean",
+            "checked_shipments/outcome=quarantined",
+            "rows_per_rule",
+        )
     )
 
-    both = clean.union(quarantined.drop("reasons"))
+    both = clean.union(quarantined).drop("reasons")
     assert_same_rows(rows_of(both), rows_of(duck(awkward_dir, "SELECT * FROM shipment")))
     reasons = [name for (text,) in rows_of(quarantined, "reasons") for name in text.split(",")]
     assert all(reasons.count(rule) == failing for rule, failing in rows_of(report))
