@@ -11,23 +11,32 @@ from ratewright.operators.sizing import measured
 
 
 def exact_percentiles(
-    rows: DataFrame, key: Sequence[str], value: str, percents: Mapping[str, int], bin_width: int
+    rows: DataFrame,
+    key: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    bin_width: int,
+    copies: str = "1",
 ) -> DataFrame:
     """Per group, its ``size`` and the named percentiles of the whole numbers in ``value``.
 
     The p-th percentile is the value at position ceil(size * p / 100), without interpolation. A
     first pass counts the values in bins, which tells in which bin each percentile lies. A second
     pass counts the single values of only those bins. Both reduce their rows before the shuffle,
-    and no task sees more of a group than its list of bins or ``bin_width`` different values.
+    and no task sees more of a group than its list of bins or ``bin_width`` different values. A row
+    counts as so many ``copies``.
     """
     # As a struct, a key with nulls in it still finds its partner in the join.
     binned = rows.where(known(value)).selectExpr(
-        f"struct({', '.join(key)}) AS group_key", f"floor({value} / {bin_width}) AS bin", value
+        f"struct({', '.join(key)}) AS group_key",
+        f"floor({value} / {bin_width}) AS bin",
+        value,
+        f"{copies} AS copies",
     )
     positions = {name: f"(size * {percent} + 99) DIV 100" for name, percent in percents.items()}
 
     bins = derive(
-        summarize(binned, ["group_key", "bin"], in_bin="count(*)"),
+        summarize(binned, ["group_key", "bin"], in_bin="sum(copies)"),
         size="sum(in_bin) OVER (PARTITION BY group_key)",
         below="sum(in_bin) OVER (PARTITION BY group_key ORDER BY bin) - in_bin",
     )
@@ -37,7 +46,7 @@ def exact_percentiles(
     values = summarize(
         join_lookup(binned, wanted, ["group_key", "bin"], "inner"),
         ["group_key", "bin", "size", "below", value],
-        repeats="count(*)",
+        repeats="sum(copies)",
     )
     values = derive(
         values, reached=f"below + sum(repeats) OVER (PARTITION BY group_key, bin ORDER BY {value})"

@@ -7,6 +7,8 @@ from ratewright.functions.sql import all_of, first_label, known
 from ratewright.operators.enrichment import PARCEL_KEY, billable, weighed_shipments
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
+from ratewright.operators.percentiles import exact_percentiles
+from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
 
 WEIGHT_RULE = first_label({"default": weights.UNWEIGHED, "capped": weights.OVERSIZED})
@@ -15,9 +17,8 @@ WEIGHT_RULE = first_label({"default": weights.UNWEIGHED, "capped": weights.OVERS
 HONEST_PERCENT = 80
 MIN_PARCELS_TO_FLAG = 10
 
-QUANTILES = {"p50_g": 0.5, "p90_g": 0.9, "p99_g": 0.99}
-# A quantile's position is off by at most one in this many readings.
-QUANTILE_ACCURACY = 2000
+PERCENTILES = {"p50_g": 50, "p90_g": 90, "p99_g": 99}
+GRAMS_PER_BIN = 10_000
 
 
 def weight_rule_leakage(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,14 +81,17 @@ def seller_weight_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_weight_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each seller's median, 90th and 99th percentile of measured weight, from a sketch."""
-    weighed = weighed_shipments(Tables.open(spark, source)).where("estimated_weight_g > 0")
-    levels = ", ".join(map(str, QUANTILES.values()))
-    sellers = summarize(
-        weighed,
-        ["seller_id"],
-        readings="count(*)",
-        quantiles=f"percentile_approx(estimated_weight_g, array({levels}), {QUANTILE_ACCURACY})",
+    """Each seller's median, 90th and 99th percentile of measured weight.
+
+    They are read from a count per gram, so repeated shipments and readings are never paired up.
+    """
+    weighed = weighed_shipments(Tables.open(spark, source), count_copies=True)
+    tally = summarize(
+        weighed.where("estimated_weight_g > 0"),
+        ["seller_id", "estimated_weight_g"],
+        readings="sum(copies)",
+    )
+    sellers = exact_percentiles(
+        stage(tally), ["seller_id"], "estimated_weight_g", PERCENTILES, GRAMS_PER_BIN, "readings"
     )
-    columns = (f"quantiles[{index}] AS {name}" for index, name in enumerate(QUANTILES))
-    return sellers.selectExpr("seller_id", "readings", *columns)
+    return sellers.withColumnRenamed("size", "readings")
