@@ -11,6 +11,9 @@ SECONDS_PER_DAY = 86400
 
 MAX_PLAUSIBLE_DAYS = 60
 
+# What the source systems write where they do not know a date.
+STAND_IN_DATES = (date(1970, 1, 1), date(2099, 12, 31))
+
 
 def date_literal(day: date) -> str:
     return f"DATE '{day.isoformat()}'"
@@ -24,6 +27,10 @@ def date_of(moment: str) -> str:
     return f"CAST({moment} AS DATE)"
 
 
+def is_stand_in(moment: str) -> str:
+    return f"({date_of(moment)} IN ({', '.join(map(date_literal, STAND_IN_DATES))}))"
+
+
 def month_key(moment: str) -> str:
     """The number yyyyMM."""
     return f"(year({date_of(moment)}) * 100 + month({date_of(moment)}))"
@@ -49,6 +56,10 @@ def month_of_date_key(key: str) -> str:
     return f"CAST(coalesce({key} DIV 100, 0) AS INT)"
 
 
+def date_of_key(key: str) -> str:
+    return f"make_date(INT({key} DIV 10000), INT({key} DIV 100 % 100), {key} % 100)"
+
+
 def week_start(moment: str) -> str:
     """The Monday on or before the date."""
     return f"trunc({date_of(moment)}, 'week')"

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright import tariff
 from ratewright.functions import charges, money, scope, times
-from ratewright.functions.sql import all_of, any_of, first_label, quoted
-from ratewright.operators.frames import as_doubles, derive, summarize
+from ratewright.functions.sql import all_of, any_of, first_label, is_in, quoted
+from ratewright.operators.enrichment import PARCEL_KEY
+from ratewright.operators.frames import Step, derive, summarize, summarizing
 from ratewright.operators.joins import join_dimension
-from ratewright.operators.rating import (
-    RATE_CELL,
-    by_rate_cell,
-    counted_lines,
-    enriched_rows,
-    with_rate_lines,
-)
+from ratewright.operators.rating import RATE_CELL, by_rate_cell, counted_lines
 from ratewright.operators.sizing import measured
 from ratewright.operators.volumes import busy_days
 from ratewright.sources.schemas import PARCEL
@@ -26,6 +21,8 @@ SPELLINGS = {
     "carrier": (tariff.OWN_NETWORK, tariff.THIRD_PARTY),
     "seller_type": tariff.INSURED_SELLERS,
     "shipment_type": (tariff.FORWARD, *tariff.INBOUND_TYPES),
+    "reverse_type": ("replacement",),
+    "status": (*tariff.PICKUP_ONLY_STATUSES, tariff.NOT_RECEIVED),
     "priority": ("Normal", "NDD", "NDD_PLUS", "SDD", "SDD_EVENING"),
     "payment_type": ("COD",),
     "payment_mode": ("COD", "POS"),
@@ -33,51 +30,72 @@ SPELLINGS = {
     "zone_flag": ("ROI",),
 }
 
+# The rates at which an outbound leg can be due.
+LEG_RATES = ("forward_rate", "ndd_charge", "ndd_charge_air", "sdd_charge")
+_HAS_PRIORITY = any_of(scope.NEXT_DAY, scope.SAME_DAY)
+_DUE_RATE = f"IF({_HAS_PRIORITY}, {charges.PRIORITY.applicable_price}, forward_rate)"
+
+# Aggregate over the rate lines of a leg: why it has no price, or null if it has one.
+UNBILLED_CAUSE = first_label(
+    {
+        "economy": is_in("priority", tariff.ECONOMY),
+        "unknown_priority": f"NOT {any_of(scope.NORMAL_SPEED, _HAS_PRIORITY)}",
+        "no_sla": "sla IS NULL",
+        "no_line": "count(zone_code) = 0",
+        "no_band": f"count_if({charges.IN_BAND}) = 0",
+        "null_rate": f"count({_DUE_RATE}) FILTER (WHERE {charges.IN_BAND}) = 0",
+    }
+)
+
 
 def unbilled_legs(spark: SparkSession, source: Source) -> DataFrame:
     """Outbound legs that the own network drove but has no price for, by zone and cause.
 
-    Each is valued at the card's average forward rate for its zone and weight bucket, if any month
-    has one; ``valued_legs`` counts those.
+    A parcel has one leg, however often it was stored, weighed or routed. The leg is unbilled if
+    none of those rows finds a price, and is then told by the heaviest of them. It is valued at the
+    card's average of the rate that is due, in its zone and weight bucket; ``valued_legs`` counts
+    the legs for which some month has that rate. A priority without a rate is valued like a normal one.
     """
     tables = Tables.open(spark, source).where(charges.HAS_OUTBOUND_LEG)
-    kind = [*RATE_CELL, "sla", "priority", "air_flag"]
-    legs = summarize(enriched_rows(tables, count_copies=True), kind, legs="sum(copies)")
-    rate = f"IF({scope.NORMAL_SPEED}, forward_rate, {charges.PRIORITY.applicable_price})"
-    cause = {
-        "unknown_priority": f"NOT {any_of(scope.NORMAL_SPEED, scope.NEXT_DAY, scope.SAME_DAY)}",
-        "no_line": "count(zone_code) = 0",
-        "no_band": f"count_if({charges.IN_BAND}) = 0",
-        "null_rate": f"count({rate}) FILTER (WHERE {charges.IN_BAND}) = 0",
-    }
-    lines = with_rate_lines(legs, tables.rate_card)
-    checked = summarize(lines, [*kind, "legs"], cause=first_label(cause))
-
     slab = ["service_zone", "bucket_min_g"]
-    usual = summarize(by_rate_cell(tables.rate_card), slab, usual_rate="avg(DOUBLE(forward_rate))")
+    averages = {rate: f"avg(DOUBLE({rate}))" for rate in LEG_RATES}
+    usual = summarize(by_rate_cell(tables.rate_card), slab, **averages)
+
+    def unbilled(lines: DataFrame) -> DataFrame:
+        variant = ["tracking_id", *RATE_CELL, "sla", "priority", "air_flag"]
+        variants = join_dimension(summarize(lines, variant, cause=UNBILLED_CAUSE), usual, slab)
+        heaviest = f"max(struct(bucket_min_g, service_zone, cause, {_DUE_RATE} AS usual_rate))"
+        parcels = summarize(variants, PARCEL_KEY, leg=heaviest, is_billed="any(cause IS NULL)")
+        return parcels.where("NOT is_billed").select("leg.*")
+
     return summarize(
-        join_dimension(checked.where("cause IS NOT NULL"), usual, slab),
+        counted_lines(tables, per_parcel=unbilled),
         ["service_zone", "cause"],
-        legs="sum(legs)",
-        valued_legs="sum(IF(usual_rate IS NULL, 0, legs))",
-        estimated_revenue="coalesce(sum(legs * usual_rate), 0)",
+        legs="count(*)",
+        valued_legs="count(usual_rate)",
+        estimated_revenue="coalesce(sum(usual_rate), 0)",
     )
 
 
 def misspelt_code_cost(spark: SparkSession, source: Source) -> DataFrame:
     """What parcels with a code in the wrong case or with padding are billed, and would be without.
 
-    Pricing compares codes exactly, so such a parcel silently misses charges or lands in another
-    zone. ``misspelt`` names the columns. The sellers' daily volumes are taken as they are.
+    Pricing compares codes exactly, so such a parcel silently misses charges or a discount, or lands
+    in another zone. ``misspelt`` names the columns. ``lost`` sums the parcels that pay too little
+    and ``gained`` those that pay too much. The sellers' daily volumes are taken as they are.
     """
     tables = Tables.open(spark, source)
     mended = {column: _respelt(column, codes) for column, codes in SPELLINGS.items()}
+    mended["reverse_type"] = f"IF({scope.REPLACED}, reverse_type, {mended['reverse_type']})"
     names = (f"IF({right} <> {column}, '{column}', NULL)" for column, right in mended.items())
     shipments = derive(tables.shipment, misspelt=f"concat_ws(',', {', '.join(names)})")
     faulty = measured(shipments.where("misspelt <> ''").selectExpr(*PARCEL.names, "misspelt"))
-    both = tables.using(shipment=_twice(faulty, **mended))
-    lines = counted_lines(both, busy_days(tables.shipment))
-    return _compared(derive(lines, amount=charges.BILL), ["misspelt"])
+    parcels = counted_lines(
+        tables.using(shipment=_twice(faulty, **mended)),
+        busy_days(tables.shipment),
+        _both_amounts(["misspelt"], charges.BILL),
+    )
+    return _compared(parcels, ["misspelt"], parcels="count(*)")
 
 
 def _respelt(column: str, codes: Sequence[str]) -> str:
@@ -88,13 +106,24 @@ def _respelt(column: str, codes: Sequence[str]) -> str:
 def late_delivery_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Per hub and month, the freight that late parcels lose by falling into slower bands and zones.
 
-    They are priced as delivered and again as if delivered on the promised day.
+    They are priced as delivered and again as if delivered on the promised day. ``lost`` sums those
+    that pay less for being late and ``gained`` those that pay more. A parcel that only looks late
+    because of a stand-in date is counted in ``stand_in_parcels`` and adds to no amount.
     """
     is_late = f"{times.midnights('promise_ts', 'delivered_ts')} > 0"
     tables = Tables.open(spark, source).where(all_of(scope.OWN_NETWORK, is_late))
-    late = derive(tables.shipment, promise_month=times.month_key("promise_ts"))
-    lines = counted_lines(tables.using(shipment=_twice(late, delivered_ts="promise_ts")))
-    return _compared(derive(lines, amount=charges.FREIGHT), ["delivery_hub_id", "promise_month"])
+    late = derive(
+        tables.shipment,
+        promise_month=times.month_key("promise_ts"),
+        has_stand_in=any_of(*map(times.is_stand_in, ("promise_ts", "delivered_ts"))),
+    )
+    group = ["delivery_hub_id", "promise_month"]
+    parcels = counted_lines(
+        tables.using(shipment=_twice(late, delivered_ts="promise_ts")),
+        per_parcel=_both_amounts([*group, "has_stand_in"], f"IF(has_stand_in, 0, {charges.FREIGHT})"),
+    )
+    counts = {"parcels": "count_if(NOT has_stand_in)", "stand_in_parcels": "count_if(has_stand_in)"}
+    return _compared(parcels, group, **counts)
 
 
 def _twice(shipments: DataFrame, **mended: str) -> DataFrame:
@@ -103,12 +132,20 @@ def _twice(shipments: DataFrame, **mended: str) -> DataFrame:
     return derive(both, **{name: f"IF(is_mended, {sql}, {name})" for name, sql in mended.items()})
 
 
-def _compared(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = summarize(
-        lines,
-        by,
-        parcels="count(DISTINCT tracking_id)",
-        billed=money.total_of_copies("IF(is_mended, NULL, amount)"),
-        attainable=money.total_of_copies("IF(is_mended, amount, NULL)"),
+def _both_amounts(by: Sequence[str], amount: str) -> Step:
+    return summarizing(
+        [*PARCEL_KEY, *by],
+        as_is=money.total_of_copies(f"IF(is_mended, NULL, {amount})"),
+        mended=money.total_of_copies(f"IF(is_mended, {amount}, NULL)"),
     )
-    return as_doubles(derive(totals, lost="attainable - billed"), "billed", "attainable", "lost")
+
+
+def _compared(both_amounts: DataFrame, by: Sequence[str], **counts: str) -> DataFrame:
+    amounts = {
+        "billed": "as_is",
+        "attainable": "mended",
+        "lost": "greatest(mended - as_is, 0)",
+        "gained": "greatest(as_is - mended, 0)",
+    }
+    totals = {name: f"DOUBLE({money.total(amount)})" for name, amount in amounts.items()}
+    return summarize(both_amounts, by, **counts, **totals)

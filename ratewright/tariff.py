@@ -23,6 +23,9 @@ INBOUND_TYPES = ("rvp", "merchant_return")
 PICKUP_ONLY_STATUSES = ("pickup_leg_complete", "pickup_leg_completed")
 NOT_RECEIVED = "not_received"
 
+# The priority below the normal one, for which the card has no rate.
+ECONOMY = "Economy"
+
 # Weights in grams: the defaults for unweighed parcels, the rule for oversized ones, the bucket.
 MARKETPLACE_ID_PREFIX = "FMP"
 MARKETPLACE_DEFAULT_G = 850

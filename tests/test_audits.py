@@ -1,11 +1,14 @@
-"""The cost of misspelt codes, with results worked out by hand."""
+"""Revenue leaks, with results worked out by hand."""
 
-from ratewright.plans.audits import misspelt_code_cost
+from datetime import datetime
+
+from ratewright.plans.audits import late_delivery_cost, misspelt_code_cost, unbilled_legs
 from tests.support import assert_same_rows, rate_line, rows_of, shipment, write_tables
 
 
 def test_each_misspelling_is_priced_as_it_is_and_as_it_was_meant(spark, tmp_path):
-    # Spelt right, each parcel pays 40 for the leg, 6 for the pickup and 1 for the risk.
+    # Spelt right, each parcel pays 40 for the leg, 6 for the pickup and 1 for the risk. A return
+    # pickup pays 35, 10 for its handling and 1 for the risk, less 10 if it is a replacement.
     source = write_tables(
         tmp_path,
         shipment=[
@@ -15,14 +18,65 @@ def test_each_misspelling_is_priced_as_it_is_and_as_it_was_meant(spark, tmp_path
             shipment("FMP-CARRIER", carrier="fsd"),
             *[shipment("FMP-TWICE", priority="NORMAL")] * 2,
             shipment("FMP-ZONE", fin_zone="intracity ", payment_type=" cod"),
+            shipment("FMP-STATUS", status="PICKUP_LEG_COMPLETE"),
+            shipment("FMP-PADDED", shipment_type="rvp", reverse_type="replacement "),
+            shipment("FMP-ANY-CASE", shipment_type="rvp", reverse_type="REPLACEMENT"),
         ],
         rate_card=[rate_line()],
     )
     assert_same_rows(
         rows_of(misspelt_code_cost(spark, source)),
         [
-            ("carrier", 1, 0.0, 47.0, 47.0),
-            ("priority", 1, 14.0, 94.0, 80.0),
-            ("payment_type,fin_zone", 1, 1.0, 67.0, 66.0),
+            ("carrier", 1, 0.0, 47.0, 47.0, 0.0),
+            ("priority", 1, 14.0, 94.0, 80.0, 0.0),
+            ("payment_type,fin_zone", 1, 1.0, 67.0, 66.0, 0.0),
+            ("status", 1, 47.0, 7.0, 0.0, 40.0),
+            ("reverse_type", 1, 46.0, 36.0, 0.0, 10.0),
+        ],
+    )
+
+
+def test_each_unbilled_leg_counts_once_at_the_rate_that_is_due(spark, tmp_path):
+    in_june = {"dispatch_ts": datetime(2024, 6, 1), "delivered_ts": datetime(2024, 6, 1)}
+    source = write_tables(
+        tmp_path,
+        shipment=[
+            shipment("FMP-BILLED"),
+            *[shipment("FMP-SAME-DAY", priority="SDD", **in_june)] * 2,
+            shipment("FMP-NO-END", delivered_ts=None),
+            shipment("FMP-SLOW", delivered_ts=datetime(2024, 1, 30)),
+            shipment("FMP-ECONOMY", priority="Economy"),
+            shipment("FMP-ODD", priority="sdd"),
+            shipment("FMP-NEXT-DAY", priority="NDD"),
+        ],
+        weight_estimate=[
+            *({"tracking_id": "FMP-SAME-DAY", "volumetric_weight_g": g} for g in (600, 700, 700)),
+            *({"tracking_id": "FMP-BILLED", "volumetric_weight_g": g} for g in (600, 9000)),
+        ],
+        rate_card=[rate_line(sla_max=9, ndd_charge=None)],
+    )
+    assert sorted(rows_of(unbilled_legs(spark, source).drop("service_zone"))) == [
+        ("economy", 1, 1, 40),
+        ("no_band", 1, 1, 40),
+        ("no_line", 1, 1, 100),
+        ("no_sla", 1, 1, 40),
+        ("null_rate", 1, 0, 0),
+        ("unknown_priority", 1, 1, 40),
+    ]
+
+
+def test_late_parcels_lose_or_gain_and_stand_in_dates_do_neither(spark, tmp_path):
+    def delivered(on: datetime) -> dict:
+        return shipment(f"FMP-{on}", promise_ts=datetime(2024, 1, 12), delivered_ts=on)
+
+    days = [datetime(2024, 1, day, 23) for day in (12, 15, 25)] + [datetime(2099, 12, 31)]
+    source = write_tables(
+        tmp_path,
+        shipment=list(map(delivered, days)),
+        rate_card=[
+            rate_line(sla_max=3),
+            rate_line(sla_min=4, sla_max=9, forward_rate=25),
+            rate_line(sla_min=10, forward_rate=42),
         ],
     )
+    assert rows_of(late_delivery_cost(spark, source)) == [(None, 202401, 2, 1, 67, 80, 15, 2)]
