@@ -165,8 +165,11 @@ def priced_sum(*charges: Charge) -> str:
     return "(" + " + ".join(f"coalesce({charge.amount}, 0)" for charge in charges) + ")"
 
 
-# What one line adds to the seller's bill: the moving of the parcel, and everything else.
-CARRIAGE = priced_sum(FORWARD, PRIORITY, RETURN_TO_ORIGIN, RETURN_PICKUP, HANDOVER)
-_GROSS_FEES = priced_sum(FIRST_MILE, RETURN_PROCESSING, CASH_COLLECTION, CARD_COLLECTION, RISK)
-FEES = f"({_GROSS_FEES} - {REPLACEMENT_DISCOUNT.amount})"
-BILL = f"({CARRIAGE} + {FEES})"
+# What one line adds to the seller's bill: the way out, the way back, and everything else.
+CARRIAGE_CHARGES = (FORWARD, PRIORITY, HANDOVER)
+RETURN_CHARGES = (RETURN_TO_ORIGIN, RETURN_PICKUP)
+FEE_CHARGES = (FIRST_MILE, RETURN_PROCESSING, CASH_COLLECTION, CARD_COLLECTION, RISK)
+CARRIAGE = priced_sum(*CARRIAGE_CHARGES)
+RETURNS = priced_sum(*RETURN_CHARGES)
+FEES = f"({priced_sum(*FEE_CHARGES)} - {REPLACEMENT_DISCOUNT.amount})"
+BILL = f"({CARRIAGE} + {RETURNS} + {FEES})"

@@ -1,66 +1,110 @@
 """Linear models that are trained, saved and scored with Spark ML."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from ratewright.operators.frames import cached, derive
+from ratewright.functions.sql import clamped
+from ratewright.operators.frames import cached, derive, summarize
+from ratewright.operators.joins import join_lookup
+from ratewright.sources.storage import write_table
 
-# The number of coefficients follows the number of training rows, between these powers of two.
-MIN_HASH_BITS, MAX_HASH_BITS = 12, 18
-MAX_PASSES = 25
+CATEGORY_SLOTS = 1 << 16
+
+# Training ends once a pass improves the loss by less than this share. Passes are not limited.
+TOLERANCE = 1e-6
+ANY_PASSES = 2**31 - 1
+
+EFFECTS = "level string, effect double"
 
 
 @dataclass(frozen=True)
-class HashedModel:
-    """Predicts the SQL expression ``label`` from named ``numbers`` and ``categories``.
+class LinearModel:
+    """Predicts the SQL expression ``label`` from named expressions of three kinds.
 
-    Categories are hashed into a fixed number of coefficients. So no list of sellers or pins has to
-    be collected or joined, and a value that is missing or was never seen adds next to nothing.
-    ``shrinkage`` pulls each coefficient towards 0, the more the fewer rows there are behind it.
+    * ``numbers`` each have a coefficient of their own. A missing one counts as 0.
+    * ``categories`` have a few values, however many rows there are, and share a fixed set of slots.
+    * ``entities``, such as sellers, grow with the rows. Each gets the mean of what the rest of the
+      model leaves unexplained in its rows. These effects are a table, which is saved with the model
+      and joined back.
+
+    So the layout is the same at every size. ``shrinkage`` pulls every coefficient and effect towards
+    0, the more the fewer rows there are behind it, and a value that was never seen adds nothing.
     """
 
     label: str
     numbers: Mapping[str, str]
     categories: Mapping[str, str]
     shrinkage: float
+    entities: Mapping[str, str] = field(default_factory=dict)
     is_probability: bool = False
 
     def train(self, rows: DataFrame, path: str) -> None:
         """Fit the model to ``rows`` and save it at ``path``."""
         columns = {"label": f"DOUBLE({self.label})", **self._features()}
+        # One Newton step, which for a squared loss is the whole way.
+        curvature = "prediction * (1 - prediction)" if self.is_probability else "1D"
+        step = f"sum(label - prediction) / (sum({curvature}) + {self.shrinkage})"
         with cached(derive(rows, **columns).select(*columns)) as examples:
-            self._learner(examples).fit(examples).write().overwrite().save(path)
+            model = self._learner(examples).fit(examples)
+            model.write().overwrite().save(f"{path}/coefficients")
+            fitted = _with_margin(model, examples)
+            for name in self.entities:
+                errors = derive(fitted, level=f"x_{name}", prediction=self._prediction())
+                effects = summarize(errors.where("level IS NOT NULL"), ["level"], effect=step)
+                fitted = _plus_effect(fitted, name, write_table(effects, f"{path}/{name}_effects"))
 
     def score(self, rows: DataFrame, path: str) -> DataFrame:
         """Add the ``prediction`` of the model saved at ``path``."""
-        scored = PipelineModel.load(path).transform(derive(rows, **self._features()))
-        if "probability" in scored.columns:
-            scored = scored.withColumn("prediction", vector_to_array("probability")[1])
-        return scored
+        model = PipelineModel.load(f"{path}/coefficients")
+        scored = _with_margin(model, derive(rows, **self._features()))
+        for name in self.entities:
+            effects = rows.sparkSession.read.schema(EFFECTS).parquet(f"{path}/{name}_effects")
+            scored = _plus_effect(scored, name, effects)
+        return derive(scored, prediction=self._prediction())
+
+    def _prediction(self) -> str:
+        return "1 / (1 + exp(-margin))" if self.is_probability else "margin"
 
     def _features(self) -> dict[str, str]:
-        numbers = {f"x_{name}": f"DOUBLE({sql})" for name, sql in self.numbers.items()}
-        return numbers | {f"x_{name}": f"STRING({sql})" for name, sql in self.categories.items()}
+        numbers = {f"x_{name}": f"coalesce(DOUBLE({sql}), 0)" for name, sql in self.numbers.items()}
+        texts = {**self.categories, **self.entities}
+        return numbers | {f"x_{name}": f"STRING({sql})" for name, sql in texts.items()}
 
     def _learner(self, examples: DataFrame) -> Pipeline:
         size, mean, spread = examples.selectExpr("count(*)", "avg(label)", "std(label)").first()
         if not spread:
-            constant = f"SELECT *, DOUBLE({mean or 0}) AS prediction FROM __THIS__"
-            return Pipeline(stages=[SQLTransformer(statement=constant)])
-        bits = min(max(size.bit_length(), MIN_HASH_BITS), MAX_HASH_BITS)
-        hasher = FeatureHasher(
-            inputCols=list(self._features()), outputCol="features", numFeatures=2**bits
-        )
+            chance = clamped(f"{mean or 0}D", 1e-6, 1 - 1e-6)
+            margin = f"ln({chance} / (1 - {chance}))" if self.is_probability else f"{mean or 0}D"
+            constant = SQLTransformer(statement=f"SELECT *, {margin} AS prediction FROM __THIS__")
+            return Pipeline(stages=[constant])
+        categories = [f"x_{name}" for name in self.categories]
+        hasher = FeatureHasher(inputCols=categories, outputCol="slots", numFeatures=CATEGORY_SLOTS)
+        numbers = [f"x_{name}" for name in self.numbers]
+        assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
         if self.is_probability:
             learner = LogisticRegression(regParam=self.shrinkage / size)
         else:
             # Spark divides this penalty by the spread of the label.
             learner = LinearRegression(regParam=self.shrinkage * spread / size, solver="l-bfgs")
-        return Pipeline(stages=[hasher, learner.setStandardization(False).setMaxIter(MAX_PASSES)])
+        learner.setParams(standardization=False, tol=TOLERANCE, maxIter=ANY_PASSES)
+        return Pipeline(stages=[hasher, assembler, learner])
+
+
+def _with_margin(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the sum of the coefficients' terms: the prediction, or its log-odds."""
+    scored = model.transform(rows)
+    has_odds = "rawPrediction" in scored.columns
+    margin = vector_to_array("rawPrediction")[1] if has_odds else scored["prediction"]
+    return scored.select(*rows.columns, margin.alias("margin"))
+
+
+def _plus_effect(rows: DataFrame, entity: str, effects: DataFrame) -> DataFrame:
+    joined = join_lookup(rows, effects.withColumnRenamed("level", f"x_{entity}"), [f"x_{entity}"])
+    return derive(joined, margin="margin + coalesce(effect, 0)").drop("effect")

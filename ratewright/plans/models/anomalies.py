@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges, money, scope, service, weights
-from ratewright.functions.sql import clamped, quoted
-from ratewright.operators.frames import derive, summarize
+from ratewright.functions.charges import Charge
+from ratewright.functions.sql import all_of, any_of, clamped, first_label, known, quoted
+from ratewright.operators.frames import derive, summarize, summarizing
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.places import tidy_names, with_both_ends
 from ratewright.operators.rating import counted_lines
@@ -12,8 +13,13 @@ from ratewright.operators.volumes import busy_days
 from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
 
-# The parts of a bill are scored apart: one follows weight and distance, the other mostly value.
-PARTS = {"carriage": charges.CARRIAGE, "fees": charges.FEES}
+# The parts of a bill are scored apart: two follow weight and distance, the third mostly value.
+PARTS = {"carriage": charges.CARRIAGE, "returns": charges.RETURNS, "fees": charges.FEES}
+CHARGES_OF = {
+    "carriage": charges.CARRIAGE_CHARGES,
+    "returns": charges.RETURN_CHARGES,
+    "fees": charges.FEE_CHARGES,
+}
 
 # One bit for each charge that a parcel owes, which tells what kind of service it got.
 SERVICE_BITS = " + ".join(
@@ -44,8 +50,9 @@ def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 5.
 
     The expected amounts are learnt from the other bills and not from the rate card, so mistyped
     rates show up along with repeated lookups. ``score`` is the deviation of the ``suspect`` part of
-    the bill, as a multiple of what is usual for the service. A part that was not billed at all is
-    not scored: ``rate_coverage_gaps`` explains those, and they would crowd out everything else.
+    the bill, as a multiple of what is usual for the service. Every part that is due is scored,
+    also one billed at 0. Where a part is too low because a charge has no price, ``explained_by`` says
+    why. Fixed rules find those, so only a high score without such a reason ``is_anomaly``.
     """
     rows = stage(_parcel_bills(Tables.open(spark, source)))
     rows = derive(rows, **_per_part("deviation", "log1p(greatest({part}, 0))"))
@@ -56,8 +63,19 @@ def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 5.
 
     expected = "greatest((greatest({part}, 0) + 1) / exp({part}_deviation) - 1, 0)"
     usual = f"greatest({{part}}_mean, {MIN_USUAL_DEVIATION})"
-    score = "IF({part} = 0, 0, abs({part}_deviation)) / " + usual
-    scored = derive(rows, **_per_part("expected", expected), **_per_part("score", score))
+    score = "IF({part}_is_due, abs({part}_deviation), 0) / " + usual
+    scored = derive(
+        rows,
+        **_per_part("expected", expected),
+        **_per_part("score", score),
+        **_per_part("gap", "IF({part}_deviation < 0 OR {part} = 0, {part}_gap, NULL)"),
+    )
+    findings = (
+        f"struct({part}_score >= {threshold} AND {part}_gap IS NULL AS is_anomaly, "
+        f"{part}_score AS score, '{part}' AS suspect, {part}_gap AS explained_by)"
+        for part in PARTS
+    )
+    scored = derive(scored, worst=f"greatest({', '.join(findings)})")
     return scored.selectExpr(
         "tracking_id",
         "seller_id",
@@ -67,9 +85,7 @@ def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 5.
         "shipment_value",
         *(f"{part} AS billed_{part}" for part in PARTS),
         *(f"{part}_expected AS expected_{part}" for part in PARTS),
-        "IF(fees_score > carriage_score, 'fees', 'carriage') AS suspect",
-        "greatest(carriage_score, fees_score) AS score",
-        f"greatest(carriage_score, fees_score) >= {threshold} AS is_anomaly",
+        *(f"worst.{name} AS {name}" for name in ("suspect", "score", "explained_by", "is_anomaly")),
     )
 
 
@@ -80,18 +96,44 @@ def _per_part(suffix: str, template: str) -> dict[str, str]:
 def _parcel_bills(tables: Tables) -> DataFrame:
     """One row per parcel. Where its rows disagree about a trait, the greatest value stands."""
     traits = ("seller_id", "source_pin_key", "dest_pin_key", "billable_weight_g", "shipment_value")
-    parcels = summarize(
-        counted_lines(tables, busy_days(tables.shipment)),
+    per_parcel = summarizing(
         ["tracking_id"],
         service_bits=f"max({SERVICE_BITS})",
         zone_number=f"max({ZONE_NUMBER})",
         is_own=f"bool_or({scope.OWN_NETWORK})",
         **{trait: f"max({trait})" for trait in traits},
         **{part: money.parcel_sum(amount) for part, amount in PARTS.items()},
+        **{f"{part}_is_due": _is_due(*owed) for part, owed in CHARGES_OF.items()},
+        **{f"{part}_gap": _gap(*owed) for part, owed in CHARGES_OF.items()},
     )
+    parcels = counted_lines(tables, busy_days(tables.shipment), per_parcel)
     return with_both_ends(parcels, tidy_names(tables.geo), key="pin_key")
 
 
+def _on_some_line(condition: str) -> str:
+    return f"any(({condition}) IS TRUE)"
+
+
+def _is_due(*owed: Charge) -> str:
+    return any_of(*(_on_some_line(charge.due) for charge in owed))
+
+
+def _gap(*owed: Charge) -> str:
+    """Aggregate: why one of the charges is due and yet has no price on any line, or else null."""
+
+    def missed(charge: Charge, *needs: str) -> str:
+        met = _on_some_line(all_of(charge.due, charge.gate, *needs))
+        return all_of(_is_due(charge), f"NOT {met}")
+
+    unpriced = any_of(*(missed(charge, known(charge.applicable_price)) for charge in owed))
+    reasons = {
+        "no_sla": "count(sla) = 0",
+        "no_line": "count(zone_code) = 0",
+        "no_band": any_of(*map(missed, owed)),
+    }
+    return f"IF({unpriced}, {first_label(reasons, 'null_price')}, NULL)"
+
+
 def _with_peer_mean(rows: DataFrame, peers: str, value: str) -> DataFrame:
     """Add each part's damped mean of ``value`` over those peers that are billed for that part."""
     billed = "{part} > 0"

@@ -13,7 +13,7 @@ from ratewright.functions.sql import all_of, clamped, first_value, known
 from ratewright.operators.enrichment import PARCEL_KEY, billable, weight_readings
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
-from ratewright.operators.learning import HashedModel
+from ratewright.operators.learning import LinearModel
 from ratewright.operators.places import tidy_names, with_both_ends
 from ratewright.sources.storage import output_folder
 from ratewright.sources.tables import Source, Tables
@@ -28,12 +28,14 @@ LOG_GUESS = f"coalesce({', '.join(f'ln({grams})' for grams in _WEIGHTS_BY_TRUST)
 
 # Learns the correction to the guess. Its limit keeps faulty scans from dragging the fit.
 MAX_LOG_CORRECTION = 1.5
-WEIGHT_MODEL = HashedModel(
+WEIGHT_MODEL = LinearModel(
     label=clamped("ln(measured_g) - log_guess", -MAX_LOG_CORRECTION, MAX_LOG_CORRECTION),
     numbers={"guess": "log_guess"} | {name: f"ln({name}) - log_guess" for name in BOOKED_WEIGHTS},
     categories={
         "weights_known": f"array({', '.join(f'{name} > 0' for name in BOOKED_WEIGHTS)})",
         "weight_type": "booked_weight_type",
+    },
+    entities={
         "seller": "seller_id",
         "seller_without_size": "IF(booked_volumetric_g IS NULL, seller_id, NULL)",
     },
@@ -41,7 +43,7 @@ WEIGHT_MODEL = HashedModel(
 )
 
 # Works on logarithms, so that it predicts the typical time and not one swollen by stragglers.
-TRANSIT_MODEL = HashedModel(
+TRANSIT_MODEL = LinearModel(
     label="log1p(actual_days)",
     numbers={"days_left": f"log1p({times.plausible_days('dispatch_ts', 'promise_ts')})"},
     categories={
@@ -59,18 +61,17 @@ TRANSIT_MODEL = HashedModel(
     shrinkage=5,
 )
 
-RETURN_MODEL = HashedModel(
+RETURN_MODEL = LinearModel(
     label="returned",
     numbers={"value": "ln(shipment_value / 1000)", "weight": "ln(booked_billable_g / 1000)"},
     categories={
         "payment": "upper(trim(payment_type))",
-        "seller": "seller_id",
         "speed": "left(priority, 3)",
         "distance": "zone_flag",
         "dest_state": "dest_state",
         "dest_city": "dest_city",
-        "dest_pin": "dest_pin",
     },
+    entities={"seller": "seller_id", "dest_pin": "dest_pin"},
     shrinkage=15,
     is_probability=True,
 )

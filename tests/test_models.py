@@ -62,6 +62,19 @@ def test_outcomes_of_scored_rows_stay_out_of_the_model(
     assert after == pytest.approx(before, rel=1e-5)
 
 
+def test_weights_of_scored_parcels_stay_out_of_the_model(spark, awkward_dir):
+    tables = Tables.open(spark, awkward_dir)
+    trained = tables.shipment.where(f"NOT {SCORED}").selectExpr("tracking_id", "1 AS scale").distinct()
+    readings = tables.weight_estimate.join(trained, "tracking_id", "left")
+    altered = derive(readings, dead_weight_g="IF(scale IS NULL, 77777, dead_weight_g)").drop("scale")
+    before, after = (
+        sorted(row[-1] for row in rows_of(models.missing_weight_model(spark, source)))
+        for source in (tables, tables.using(weight_estimate=altered))
+    )
+    assert len(set(before)) > 10
+    assert after == pytest.approx(before, rel=1e-5)
+
+
 @pytest.mark.parametrize(
     "job, is_scored, highest",
     [
@@ -149,10 +162,11 @@ def test_too_few_or_equal_sellers_share_one_segment(spark, tmp_path, sellers):
     assert rows_of(segments, "segment") == [(0,)] * sellers
 
 
-def test_a_mistyped_rate_stands_out(spark, sample_dir):
+@pytest.mark.parametrize("factor", [10, 0])
+def test_a_mistyped_rate_stands_out(spark, sample_dir, factor):
     tables = Tables.open(spark, sample_dir)
     in_cell = "zone_code = 'ROI_BLENDED' AND rate_month = 1 AND bucket_min_g = 2000"
-    mistyped = derive(tables.rate_card, forward_rate=f"forward_rate * IF({in_cell}, 10, 1)")
+    mistyped = derive(tables.rate_card, forward_rate=f"forward_rate * IF({in_cell}, {factor}, 1)")
     victims = f"SELECT tracking_id FROM $rated_lines WHERE {in_cell} AND forward_revenue > 0"
 
     scores = models.billing_anomalies(spark, tables.using(rate_card=mistyped))
@@ -160,6 +174,8 @@ def test_a_mistyped_rate_stands_out(spark, sample_dir):
     overbilled = set(rows_of(duck(sample_dir, victims)))
     assert len(overbilled & flagged) > 0.9 * len(overbilled) > 10
     assert len(flagged) < 0.03 * scores.count()
+    explained = scores.where("billed_carriage = 0 AND score >= 5 AND NOT is_anomaly")
+    assert {"no_line", "no_sla", "null_price"} <= {why for (why,) in rows_of(explained, "explained_by")}
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
@@ -170,7 +186,8 @@ def test_every_parcel_gets_one_score_for_its_whole_bill(spark, request, as_if_la
         FROM (SELECT DISTINCT tracking_id FROM $billable_shipments)
         LEFT JOIN $ledger_lines USING (tracking_id) GROUP BY ALL
     """
-    scores = derive(models.billing_anomalies(spark, source), bill="billed_carriage + billed_fees")
+    bill = "billed_carriage + billed_returns + billed_fees"
+    scores = derive(models.billing_anomalies(spark, source), bill=bill)
     rows = rows_of(scores, "tracking_id", "bill", "score")
     expected = dict(rows_of(duck(source, bills)))
     assert len(rows) == len(expected)
