@@ -1,7 +1,7 @@
 """The search for a simpler rate card."""
 
 from collections.abc import Iterable
-from itertools import product
+from itertools import combinations, product
 
 import pandas as pd
 import pyarrow as pa
@@ -14,7 +14,14 @@ from ratewright.functions.sql import is_in
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.sizing import measured
 from ratewright.plans.rate_cards.designs import BUCKETS, Design, best_slab_starts
-from ratewright.plans.rate_cards.usage import CELL, IS_BANDED, usage_per_cell, usage_per_seller
+from ratewright.plans.rate_cards.usage import (
+    CELL,
+    IS_BANDED,
+    UNCHANGED,
+    band_starts,
+    usage_per_cell,
+    usage_per_seller,
+)
 from ratewright.sources.schemas import RATE_CARD
 from ratewright.sources.storage import output_folder, stage, write_table
 from ratewright.sources.tables import Source, Tables
@@ -23,16 +30,20 @@ CARD_TABLE = "proposed_rate_card"
 TRIALS_TABLE = "rate_card_trials"
 BILLS_TABLE = "proposed_bills"
 
-# The numbers of weight slabs that are tried, each with these first days of the bands.
+# The numbers of weight slabs that are tried.
 SLAB_COUNTS = (2, 3, 4, 6, 8, 10, 12, 16)
-BAND_STARTS = ((0,), (0, 4), (0, 6))
 
 
 def rate_card_redesign(
-    spark: SparkSession, source: Source, output_dir: str | None = None, slack: float = 0.01
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    slack: float = 0.01,
+    most_bands: int = 2,
 ) -> DataFrame:
     """The lines of a card with few weight slabs and bands, which holds for every month.
 
+    A design has up to ``most_bands`` bands, which may begin on any day that one begins on now.
     Every design is priced so that each zone earns what it earns now. Designs are compared by
     ``mean_bill_change``: the sellers' gains and losses together, as a share of their bills. The one
     with the fewest lines within ``slack`` of the best is chosen. Shipments are priced only once.
@@ -43,10 +54,12 @@ def rate_card_redesign(
     """
     tables = Tables.open(spark, source)
     folder = output_folder(spark, output_dir)
-    usage = stage(usage_per_seller(tables))
-    cells = usage_per_cell(usage, tables.rate_card)
+    starts = band_starts(tables.rate_card)
+    usage = stage(usage_per_seller(tables, starts))
+    cells = usage_per_cell(usage, tables.rate_card, starts)
     slab_starts = best_slab_starts(cells, max(SLAB_COUNTS))
-    designs = [Design(slab_starts[n], bands) for n, bands in product(SLAB_COUNTS, BAND_STARTS)]
+    layouts = [(0, *later) for n in range(most_bands) for later in combinations(starts[1:], n)]
+    designs = [Design(slab_starts[n], bands) for n, bands in product(SLAB_COUNTS, layouts)]
 
     bills = measured(_seller_bills(usage, cells, designs))
     trials = write_table(_trials(bills, designs), f"{folder}/{TRIALS_TABLE}").collect()
@@ -66,11 +79,12 @@ def _seller_bills(usage: DataFrame, cells: pd.DataFrame, designs: list[Design])
     prices = {f"price_{n}": design.prices(cells)["price"] for n, design in enumerate(designs)}
     # One row per cell, so the tariff bounds this broadcast.
     price_table = usage.sparkSession.createDataFrame(pa.table(cells[CELL].assign(**prices)))
+    stays = is_in("rate", UNCHANGED)
     return summarize(
-        usage.join(F.broadcast(price_table), CELL),
+        usage.join(F.broadcast(price_table), CELL, "left"),
         ["seller_id"],
         current_bill="sum(revenue)",
-        bills=_array(f"sum(uses * {price})" for price in prices),
+        bills=_array(f"sum(IF({stays}, revenue, uses * {price}))" for price in prices),
     )
 
 
@@ -116,11 +130,15 @@ def _card_lines(spark: SparkSession, design: Design, cells: pd.DataFrame) -> Dat
 
 
 def _as_rate_card(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """The lines repeated for each month and weight bucket that the current card covers."""
+    """The lines repeated for each month and weight bucket that the current card covers.
+
+    Lines for negative weights, which only faulty readings meet, stay as they are.
+    """
     monthly = derive(lines, rate_month="explode(sequence(1, 12))")
     buckets = f"explode(sequence(slab_min_g, slab_max_g, {tariff.BUCKET_G}))"
     card = derive(monthly, bucket_min_g=buckets).to(RATE_CARD)
-    return card.join(current, ["zone_code", "rate_month", "bucket_min_g"], "semi")
+    covered = card.join(current, ["zone_code", "rate_month", "bucket_min_g"], "semi")
+    return covered.unionByName(current.where("bucket_min_g < 0"))
 
 
 def _array(elements: Iterable[object]) -> str:

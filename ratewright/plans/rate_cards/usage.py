@@ -1,12 +1,23 @@
 """How often each rate is due and what it brings, summed finely enough to try out other cards."""
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame
 
 from ratewright import tariff
 from ratewright.functions import charges, service
 from ratewright.functions.charges import Charge
-from ratewright.functions.sql import ALWAYS, all_of, first_label, is_in, known, quoted, stacked
+from ratewright.functions.sql import (
+    ALWAYS,
+    all_of,
+    first_label,
+    first_value,
+    is_in,
+    known,
+    quoted,
+    stacked,
+)
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.ordering import over
 from ratewright.operators.rating import FIRST_LINE, numbered_lines
@@ -17,8 +28,9 @@ from ratewright.sources.tables import Tables
 
 CELL = ["zone_code", "bucket_min_g", "days", "rate"]
 
-# Delivery days from this number on are not told apart, so no band can start later.
-MAX_DAYS = 6
+# Stands as the rate of what shipments without a rate line or with a negative weight pay. No design
+# touches them, so that amount is on a seller's bill both now and under every design.
+UNCHANGED = "unchanged"
 
 # For each rate, whether it is paid only in the band that holds the delivery days. The others would
 # be paid again in a second band, so a design puts their whole price into the first.
@@ -32,21 +44,29 @@ IS_BANDED = {
 IN_WEIGHT_RANGE = f"bucket_min_g IN {tuple(BUCKETS)}"
 
 
-def usage_per_seller(tables: Tables) -> DataFrame:
+def band_starts(rate_card: DataFrame) -> list[int]:
+    """The delivery days at which any band of the card begins, from 0 up."""
+    starts = rate_card.where(f"sla_min BETWEEN 1 AND {tariff.OPEN_BAND_DAYS}").select("sla_min")
+    return [0, *sorted(row.sla_min for row in starts.distinct().collect())]
+
+
+def usage_per_seller(tables: Tables, starts: Sequence[int]) -> DataFrame:
     """Per seller and cell, how often a rate is due (``uses``) and the ``revenue`` it brings now.
 
-    Shipments without a rate line or with a negative weight are left out, as no design prices them.
+    The revenue adds up to the seller's whole bill. ``days`` is the last of the band ``starts`` that
+    the delivery days have reached.
     """
     signed = {name: (1, charge) for name, charge in charges.BILLED.items()}
     signed[charges.DISCOUNT_NAME] = (-1, charges.REPLACEMENT_DISCOUNT)
     entries = {
-        name: f"{_use(charge, sign)}, {sign} * {name}" for name, (sign, charge) in signed.items()
+        name: f"{_use(charge, sign, starts)}, {sign} * {name}"
+        for name, (sign, charge) in signed.items()
     }
     lines = derive(
         numbered_lines(tables, busy_days(tables.shipment)),
         **{name: f"DOUBLE({charges.AMOUNTS[name]})" for name in signed},
     )
-    owed = lines.where(all_of(IN_WEIGHT_RANGE, known("zone_code"))).selectExpr(
+    owed = lines.selectExpr(
         "seller_id",
         "zone_code",
         "bucket_min_g",
@@ -54,19 +74,26 @@ def usage_per_seller(tables: Tables) -> DataFrame:
         "copies",
         f"{stacked(entries)} AS (charge, is_due, rate, days, one_use, amount)",
     )
-    return summarize(
+    is_redesigned = all_of(IN_WEIGHT_RANGE, known("zone_code"))
+    owed = derive(
         owed.where("is_due"),
+        rate=f"IF({is_redesigned}, rate, {quoted(UNCHANGED)})",
+        bucket_min_g=f"IF({is_redesigned}, bucket_min_g, NULL)",
+    )
+    return summarize(
+        owed,
         ["seller_id", *CELL],
         uses=f"coalesce(sum(one_use * copies) FILTER (WHERE {FIRST_LINE}), 0)",
         revenue="coalesce(sum(amount * copies), 0)",
     )
 
 
-def _use(charge: Charge, sign: int) -> str:
+def _use(charge: Charge, sign: int, starts: Sequence[int]) -> str:
     """Whether a shipment owes the charge, at which rate and days, and what one use counts for."""
     is_gated = charge.gate != ALWAYS
     is_due = all_of(charge.due, f"sla <= {tariff.OPEN_BAND_DAYS}" if is_gated else ALWAYS)
-    days = f"least(sla, {MAX_DAYS})" if is_gated else MAX_DAYS
+    reached = first_value({str(start): f"sla >= {start}" for start in reversed(starts)})
+    days = reached if is_gated else starts[-1]
     if charge.price in IS_BANDED:
         rate, one_use = first_label(charge.special, charge.price), "1D"
         days = days if IS_BANDED[charge.price] else 0
@@ -75,16 +102,17 @@ def _use(charge: Charge, sign: int) -> str:
     return f"{is_due}, {rate}, {days}, {one_use}"
 
 
-def usage_per_cell(usage: DataFrame, rate_card: DataFrame) -> pd.DataFrame:
-    """The usage of all sellers together: at most 8 zones, 31 buckets, 7 days and 12 rates."""
-    used = summarize(usage, CELL, uses="sum(uses)", revenue="sum(revenue)")
-    cells = used.join(_list_prices(rate_card), CELL, "full").fillna(0, ["uses", "revenue"])
+def usage_per_cell(usage: DataFrame, rate_card: DataFrame, starts: Sequence[int]) -> pd.DataFrame:
+    """The usage of all sellers together: 8 zones, 31 buckets and 12 rates for each band start."""
+    redesigned = usage.where(f"rate <> {quoted(UNCHANGED)}")
+    used = summarize(redesigned, CELL, uses="sum(uses)", revenue="sum(revenue)")
+    cells = used.join(_list_prices(rate_card, starts), CELL, "full").fillna(0, ["uses", "revenue"])
     return cells.toArrow().to_pandas()
 
 
-def _list_prices(rate_card: DataFrame) -> DataFrame:
+def _list_prices(rate_card: DataFrame, starts: Sequence[int]) -> DataFrame:
     """Each rate's average on the card. A bucket without it takes it from the next lighter one."""
-    rates = {rate: f"{rate}, {MAX_DAYS if banded else 0}" for rate, banded in IS_BANDED.items()}
+    rates = {rate: f"{rate}, {starts[-1] if banded else 0}" for rate, banded in IS_BANDED.items()}
     listed = (
         rate_card.where(all_of(IN_WEIGHT_RANGE, is_in("zone_code", *service.ZONES)))
         .selectExpr("zone_code", "bucket_min_g", f"{stacked(rates)} AS (rate, price, last_day)")
@@ -96,5 +124,6 @@ def _list_prices(rate_card: DataFrame) -> DataFrame:
     by_weight = over(["zone_code", "rate"], ["bucket_min_g"])
     averages = derive(averages, up_to_g=f"lead(bucket_min_g - 1, 1, {BUCKETS[-1]}) {by_weight}")
     buckets = f"explode(sequence(bucket_min_g, up_to_g, {BUCKETS.step}))"
-    spread = derive(derive(averages, bucket_min_g=buckets), days="explode(sequence(0, last_day))")
-    return spread.select(*CELL, "list_price")
+    days = f"explode(array({', '.join(map(str, starts))}))"
+    spread = derive(derive(averages, bucket_min_g=buckets), days=days)
+    return spread.where("days <= last_day").select(*CELL, "list_price")
