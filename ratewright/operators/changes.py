@@ -6,7 +6,7 @@ on the order or the number of deliveries.
 
 from pyspark.sql import DataFrame
 
-from ratewright.operators.frames import summarize
+from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.sources.schemas import PARCEL
 
@@ -17,10 +17,10 @@ DELETION = "(op <=> 'delete')"
 STATUS_COLUMNS = ["tracking_id", "change_ts", "change_id", "op", "status"]
 
 
-def _newest_per(changes: DataFrame, key: list[str]) -> DataFrame:
+def _newest_per(changes: DataFrame, key: list[str], **further: str) -> DataFrame:
     rest = ", ".join(name for name in changes.columns if name not in key)
-    newest = summarize(changes, key, newest=f"max_by(struct({rest}), {PRECEDENCE})")
-    return newest.select(*key, "newest.*")
+    newest = summarize(changes, key, newest=f"max_by(struct({rest}), {PRECEDENCE})", **further)
+    return newest.select(*key, "newest.*", *further)
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
@@ -28,6 +28,17 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return _newest_per(changes, ["tracking_id"])
 
 
+def latest_states(stream: DataFrame) -> DataFrame:
+    """``latest_changes`` of a stream, with ``first_day``, a date of the parcel that never changes.
+
+    That is the day of its earliest change in the first batch that had one, so stored rows can be
+    filed by it. In a stream, ``now()`` is the recorded time of the batch.
+    """
+    first_day = "DATE(min(struct(batch_ts, change_ts)).change_ts)"
+    timed = derive(stream, batch_ts="now()")
+    return _newest_per(timed, ["tracking_id"], first_day=first_day).drop("batch_ts")
+
+
 def one_change_per_moment(changes: DataFrame) -> DataFrame:
     """Of a parcel's changes that share a time, the one that prevails."""
     return _newest_per(changes, ["tracking_id", "change_ts"])

@@ -29,9 +29,13 @@ def moved_volumes(shipments: DataFrame, volumes: DataFrame, latest: DataFrame) -
     )
 
 
+def crossing_a_threshold(moved: DataFrame) -> DataFrame:
+    return moved.where(f"{price_step('volume_before')} <> {price_step('daily_volume')}")
+
+
 def affected_parcels(shipments: DataFrame, latest: DataFrame, moved: DataFrame) -> DataFrame:
     """The parcels to price again, given the ``moved_volumes``, and if each is ``in_change_log``."""
-    crossed = moved.where(f"{price_step('volume_before')} <> {price_step('daily_volume')}")
+    crossed = crossing_a_threshold(moved)
     bystanders = join_lookup(with_origin_date(billable(shipments)), crossed, SELLER_DAY, "semi")
     causes = latest.selectExpr("tracking_id", "true AS changed").union(
         bystanders.selectExpr("tracking_id", "false")

@@ -7,7 +7,7 @@ from ratewright.operators.changes import latest_changes, live_parcels, newer_tha
 from ratewright.operators.frames import derive
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.schemas import PARCEL, SHIPMENT_CHANGE
-from ratewright.sources.storage import output_folder
+from ratewright.sources.storage import output_folder, short_lived_scratch, stage
 from ratewright.sources.tables import Source, Tables
 
 ORIGIN_OF_STATE = ["op", "change_ts", "change_id"]
@@ -19,7 +19,8 @@ def shipment_states(spark: SparkSession, folder: str) -> KeyedTable:
     Deleted parcels stay as markers, so that an older change which arrives later cannot revive them.
     """
     schema = StructType(PARCEL.fields + [SHIPMENT_CHANGE[name] for name in ORIGIN_OF_STATE])
-    return KeyedTable(spark, f"{folder}/shipment_state", schema, key=["tracking_id"])
+    path = f"{folder}/shipment_state"
+    return KeyedTable(spark, path, schema, key=["tracking_id"], sorted_by=["origin_ts"])
 
 
 def as_first_states(shipments: DataFrame) -> DataFrame:
@@ -29,13 +30,21 @@ def as_first_states(shipments: DataFrame) -> DataFrame:
 def shipment_merge(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the change log into a stored copy of the shipments, and return the merged table.
 
-    The first run makes the copy. Every run writes only the parcels whose latest change is newer
-    than the stored one, so it can be repeated, and the log may be handed over in any portions.
+    The first run makes the copy. Every run reads only the sections of the changed parcels and writes
+    only those whose latest change is newer than the stored one. So it can be repeated at no cost,
+    and the log may be handed over in any portions.
     """
     tables = Tables.open(spark, source)
     states = shipment_states(spark, output_folder(spark, output_dir))
+    changes = tables.shipment_change
     if states.latest_version() is None:
         states.write_snapshot(0, as_first_states(tables.shipment))
-    news = newer_than(latest_changes(tables.shipment_change), states.read())
-    states.update(states.latest_version() + 1, news)
+    version, news = states.next_version(), latest_changes(changes)
+    with short_lived_scratch():
+        # Any change is newer than the first copy.
+        if version > 1:
+            held = states.read(among=changes.select("tracking_id"))
+            changes = news = stage(newer_than(news, held))
+        if not changes.isEmpty():
+            states.update(version, news)
     return live_parcels(states.read())

@@ -2,15 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.functions import times
 from ratewright.operators import fact, impact
-from ratewright.operators.changes import apply_changes, latest_changes, live_parcels, newer_than
+from ratewright.operators.changes import latest_changes, live_parcels, newer_than
+from ratewright.operators.enrichment import PARCEL_KEY
 from ratewright.operators.frames import derive
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.sizing import measured
-from ratewright.operators.volumes import SELLER_DAY, above_lowest_tier, daily_volumes
+from ratewright.operators.volumes import (
+    SELLER_DAY,
+    above_lowest_tier,
+    daily_volumes,
+    with_origin_date,
+)
 from ratewright.plans.maintenance.merge import as_first_states, shipment_states
 from ratewright.sources.keyed_table import KeyedTable
-from ratewright.sources.storage import output_folder, stage
+from ratewright.sources.storage import output_folder, short_lived_scratch, stage
 from ratewright.sources.tables import Source, Tables
 
 VOLUMES = "seller_id bigint, origin_date date, volume_before bigint, daily_volume bigint"
@@ -28,7 +35,8 @@ def revenue_incremental_refresh(
     revenue = StoredRevenue(spark, f"{output_folder(spark, output_dir)}/refreshed_revenue")
     if not revenue.is_built():
         revenue.build(tables)
-    revenue.apply(tables.shipment_change, tables)
+    with short_lived_scratch():
+        revenue.apply(tables.shipment_change, tables)
     return revenue.read()
 
 
@@ -43,7 +51,7 @@ class StoredRevenue:
     def __init__(self, spark: SparkSession, folder: str):
         self.shipments = shipment_states(spark, folder)
         self.volumes = KeyedTable(spark, f"{folder}/seller_daily_volume", VOLUMES, SELLER_DAY)
-        self.fact = KeyedTable(spark, f"{folder}/revenue_fact", fact.SCHEMA, ["tracking_id"])
+        self.fact = KeyedTable(spark, f"{folder}/revenue_fact", fact.SCHEMA, PARCEL_KEY)
         self.applied = KeyedTable(
             spark, f"{folder}/applied_changes", "change_id bigint", ["change_id"]
         )
@@ -51,11 +59,8 @@ class StoredRevenue:
     def is_built(self) -> bool:
         return self.fact.latest_version() is not None
 
-    def next_version(self) -> int:
-        return (self.applied.latest_version() or 0) + 1
-
     def read(self) -> DataFrame:
-        return self.fact.read(before=self.next_version())
+        return self.fact.read(before=self.applied.next_version())
 
     def build(self, tables: Tables) -> None:
         """Price all shipments as version 0."""
@@ -66,20 +71,38 @@ class StoredRevenue:
 
     def apply(self, changes: DataFrame, lookups: Tables) -> None:
         """Apply a batch of changes, priced with the weights, geography and card of ``lookups``."""
-        version = self.next_version()
-        pending = join_lookup(changes, self.applied.read(), ["change_id"], "anti")
+        version = self.applied.next_version()
+        applied = self.applied.read(among=changes.select("change_id"))
+        pending = measured(join_lookup(changes, applied, ["change_id"], "anti"))
         if pending.isEmpty():
             return
-        states = self.shipments.read(before=version)
-        shipments = live_parcels(states)
-        news = self.shipments.update(version, newer_than(latest_changes(pending), states))
-        moved = impact.moved_volumes(shipments, self.volumes.read(before=version), news)
-        moved = self.volumes.update(version, moved)
-
-        affected = stage(impact.affected_parcels(shipments, news, moved))
-        to_price = measured(apply_changes(impact.rows_of_parcels(shipments, affected), news))
-        repriced = fact.revenue_fact(
-            lookups.using(shipment=to_price), above_lowest_tier(self.volumes.read())
-        )
+        held = stage(self.shipments.read(before=version, among=pending.select(*PARCEL_KEY)))
+        news = self.shipments.update(version, newer_than(latest_changes(pending), held))
+
+        volumes = self.volumes.read(before=version, among=_days(held).union(_days(news)))
+        moved = self.volumes.update(version, impact.moved_volumes(live_parcels(held), volumes, news))
+        affected = stage(impact.affected_parcels(self._on_crossing_days(moved), news, moved))
+        bystanders = self.shipments.read(among=affected.where("NOT in_change_log").select(*PARCEL_KEY))
+        to_price = stage(live_parcels(bystanders).union(live_parcels(news)))
+
+        busy = above_lowest_tier(self.volumes.read(among=_days(to_price)))
+        repriced = fact.revenue_fact(lookups.using(shipment=to_price), busy)
         self.fact.update(version, repriced, cleared=affected)
         self.applied.update(version, pending.select("change_id").distinct())
+
+    def _on_crossing_days(self, moved: DataFrame) -> DataFrame:
+        """The shipments in the span of days on which a volume crossed a threshold.
+
+        Nothing is read if none did. Otherwise the order of the files lets the scan skip to the span.
+        """
+        crossed = impact.crossing_a_threshold(moved)
+        first, last = crossed.selectExpr("min(origin_date)", "max(origin_date)").first()
+        shipments = live_parcels(self.shipments.read())
+        if first is None:
+            return shipments.limit(0)
+        end = f"{times.midnight_of(last)} + INTERVAL 1 DAY"
+        return shipments.where(f"origin_ts >= {times.midnight_of(first)} AND origin_ts < {end}")
+
+
+def _days(shipments: DataFrame) -> DataFrame:
+    return with_origin_date(shipments).select(*SELLER_DAY)

@@ -27,9 +27,12 @@ HASH_JOIN_BYTES = Setting("spark.ratewright.hashJoinBytes", 16 * MIB)
 # Number of rows from which one key is spread over several tasks.
 HOT_KEY_ROWS = Setting("spark.ratewright.hotKeyRows", 50_000)
 
-# Number of updates after which a keyed table is written out whole again.
+# Number of updates to a section of a keyed table after which that section is written out whole.
 UPDATES_PER_SNAPSHOT = Setting("spark.ratewright.updatesPerSnapshot", 20)
 
+# Days per section of a keyed table that is filed by date. A table keeps the number it began with.
+SECTION_DAYS = Setting("spark.ratewright.sectionDays", 7)
+
 # Most source bytes that one batch of a stream takes; a batch always takes at least one file.
 STREAM_BATCH_BYTES = Setting("spark.ratewright.stream.batchBytes", 8192 * MIB)
 

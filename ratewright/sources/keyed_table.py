@@ -1,12 +1,16 @@
-"""A Parquet table that is updated key by key, without rewriting the rows that stay.
+"""A Parquet table that is updated key by key, at a cost that follows the keys that change.
 
 Each update is one more folder holding only the new rows, and a reader takes every key from the
 newest folder that mentions it. The caller numbers the updates, and an update that is run again
-takes its own place, so a job that stops half-way can simply be started again. Now and then the
-table is written out whole, which keeps reads short.
+takes its own place, so a job that stops half-way can simply be started again.
+
+All folders are partitioned into the same sections, by a date or by a hash of the key. A reader that
+wants some keys opens only their sections, and a section that has had many updates is written out
+whole on its own.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,52 +19,86 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from ratewright import settings
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
-from ratewright.sources.storage import empty_table, finished_folders, write_table
+from ratewright.sources.storage import (
+    WRITE_OPTIONS,
+    empty_table,
+    finished_folders,
+    matching,
+)
 
-UPDATE = "update"
-SNAPSHOT = "snapshot"
+# A snapshot takes the place of all earlier folders, and a compaction only in the sections it has.
+UPDATE, COMPACTION, SNAPSHOT = "update", "compaction", "snapshot"
 
 # Stored with every row. ``clears_key`` marks one that only says that its key's rows are gone.
 BOOKKEEPING = [StructField("table_version", LongType()), StructField("clears_key", BooleanType())]
 
+# A new table that is filed by hash gets a section per so many shuffle partitions, and at least so many.
+PARTITIONS_PER_SECTION = 8
+LEAST_SECTIONS = 8
+
 
 class Part(NamedTuple):
+    """One section of one folder. ``grain`` is the days per section, or the number of hash values."""
+
     version: int
     kind: str
+    grain: int
+    section: int
 
 
 class KeyedTable:
-    """The table at ``path``. A key may have any number of rows; updates never have null keys."""
+    """The table at ``path``. A key may have any number of rows; updates never have null keys.
+
+    Rows are filed by the date of the column ``dated_by``, which must be the same for all rows that a
+    key ever has, or else by a hash of the first key column. Without a key, updates only add rows.
+    Within its files a section is sorted by ``sorted_by``, so that filters on that skip most of it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        dated_by: str | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.dated_by = dated_by
+        self.sorted_by = list(sorted_by)
 
     def latest_version(self) -> int | None:
-        return max((part.version for part in self._parts()), default=None)
+        names = finished_folders(self.spark, self.path)
+        return int(names[-1].split("-")[0]) if names else None
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def next_version(self) -> int:
+        """The number for the next update of a table whose first state is version 0."""
+        return (self.latest_version() or 0) + 1
+
+    def read(
+        self, before: int | None = None, among: DataFrame | None = None, since: str | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before version ``before`` was written.
 
-        ``among`` holds values of some key columns. Only rows that have these enter a shuffle.
+        ``among`` holds values of some key columns, including the one by which rows are filed, and
+        ``since`` is a date in SQL. Either narrows the rows, and the sections that are opened.
         """
         parts = self._live_parts(before)
-        if not parts:
-            return empty_table(self.spark, self.schema)
-        rows = self._load(parts, among)
-        if len(parts) > 1:
-            newest = summarize(self._load(parts[1:], among), self.key, newest="max(table_version)")
-            rows = join_lookup(rows, newest, self.key)
-            rows = rows.where("table_version = coalesce(newest, table_version)")
-        return self._content(rows)
+        if parts and among is not None:
+            sections = among.selectExpr(self._section(parts[0].grain)).distinct().collect()
+            parts = _within(parts, (section for (section,) in sections))
+        if parts and since:
+            (first,) = self.spark.sql(f"SELECT {_period(since, parts[0].grain)}").first()
+            parts = [part for part in parts if part.section >= first]
+        rows = self._content(self._current(parts, among))
+        return rows.where(f"DATE({self.dated_by}) >= DATE({since})") if since else rows
 
     def write_snapshot(self, version: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table as of ``version``, and return them as stored."""
-        return self._save(Part(version, SNAPSHOT), self._marked(rows, self.schema.names, "false"))
+        return self._save(version, SNAPSHOT, self._marked(rows, self.schema.names, "false"))
 
     def update(
         self,
@@ -77,43 +115,112 @@ class KeyedTable:
         if cleared is not None:
             markers = self._marked(cleared, self.key, "true")
             marked = marked.unionByName(markers, allowMissingColumns=True)
-        earlier = [part for part in self._live_parts(before=version) if part.kind == UPDATE]
-        if earlier and len(earlier) >= settings.UPDATES_PER_SNAPSHOT.of(self.spark):
-            self.write_snapshot(earlier[-1].version, self.read(before=version))
-        return self._save(Part(version, UPDATE), marked)
+        self._compact(before=version)
+        return self._save(version, UPDATE, marked)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a reader nor a rerun needs. They are left for housekeeping."""
-        needed = self._live_parts() + self._live_parts(before=self.latest_version())
+        needed = {*self._live_parts(), *self._live_parts(before=self.latest_version())}
         return [self._folder(part) for part in self._parts() if part not in needed]
 
+    def _section(self, grain: int) -> str:
+        if self.dated_by:
+            return _period(self.dated_by, grain)
+        kind = self.schema[self.key[0]].dataType.simpleString()
+        return f"pmod(xxhash64(CAST({self.key[0]} AS {kind})), {grain})"
+
+    def _grain(self) -> int:
+        if parts := self._parts():
+            return parts[0].grain
+        if self.dated_by:
+            return settings.SECTION_DAYS.of(self.spark)
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(LEAST_SECTIONS, partitions // PARTITIONS_PER_SECTION)
+
     def _folder(self, part: Part) -> str:
-        return f"{self.path}/{part.version:010d}-{part.kind}"
+        return f"{self.path}/{part.version:010d}-{part.kind}/section_{part.grain}={part.section}"
 
     def _parts(self) -> list[Part]:
-        names = (name.split("-") for name in finished_folders(self.spark, self.path))
-        return [Part(int(version), kind) for version, kind in names]
+        finished, parts = set(finished_folders(self.spark, self.path)), []
+        for path in matching(self.spark, f"{self.path}/*/section_*"):
+            folder, partition = path.split("/")[-2:]
+            if folder in finished:
+                version, kind = folder.split("-")
+                grain, section = partition.removeprefix("section_").split("=")
+                parts.append(Part(int(version), kind, int(grain), int(section)))
+        return parts
 
     def _live_parts(self, before: int | None = None) -> list[Part]:
-        """The newest snapshot, if any, and the updates that follow it."""
-        parts = [part for part in self._parts() if before is None or part.version < before]
-        base = max((part for part in parts if part.kind == SNAPSHOT), default=None)
-        if base is None:
-            return parts
-        return [base, *(part for part in parts if part.version > base.version)]
+        """Of each section, the newest part that holds it whole, and the updates after that."""
+
+        def is_visible(version: int) -> bool:
+            return before is None or version < before
+
+        folders = (name.split("-") for name in finished_folders(self.spark, self.path))
+        snapshots = (int(version) for version, kind in folders if kind == SNAPSHOT)
+        last_snapshot = max(filter(is_visible, snapshots), default=-1)
+        parts = [part for part in self._parts() if is_visible(part.version)]
+        bases = defaultdict(lambda: last_snapshot)
+        for part in parts:
+            if part.kind == COMPACTION:
+                bases[part.section] = max(bases[part.section], part.version)
+        return [
+            part
+            for part in parts
+            if part.version > bases[part.section]
+            or (part.version == bases[part.section] and part.kind != UPDATE)
+        ]
+
+    def _compact(self, before: int) -> None:
+        """Write out the sections with many updates. Their markers stay, so that none vanishes."""
+        parts, updates = self._live_parts(before), defaultdict(int)
+        for part in parts:
+            updates[part.section] += part.kind == UPDATE
+        limit = max(1, settings.UPDATES_PER_SNAPSHOT.of(self.spark))
+        due = _within(parts, (section for section, count in updates.items() if count >= limit))
+        if due and not any(part[:2] == (before - 1, COMPACTION) for part in parts):
+            self._save(before - 1, COMPACTION, self._current(due))
 
     def _marked(self, rows: DataFrame, names: Sequence[str], clears_key: str) -> DataFrame:
         typed = (f"CAST({name} AS {self.schema[name].dataType.simpleString()})" for name in names)
         return rows.selectExpr(*typed, f"{clears_key} AS clears_key")
 
-    def _save(self, part: Part, marked: DataFrame) -> DataFrame:
-        write_table(derive(marked, table_version=f"{part.version}L"), self._folder(part))
-        return self._content(self._load([part]))
+    def _save(self, version: int, kind: str, marked: DataFrame) -> DataFrame:
+        grain = self._grain()
+        section = f"section_{grain}"
+        filed = derive(marked, table_version=f"{version}L", **{section: self._section(grain)})
+        # Rebalancing gives a small section one file, and spreads a large one over several tasks.
+        filed = filed.hint("rebalance", section).sortWithinPartitions(section, *self.sorted_by)
+        folder = f"{self.path}/{version:010d}-{kind}"
+        filed.write.options(**WRITE_OPTIONS).parquet(folder, "overwrite", section)
+        written = [part for part in self._parts() if part[:2] == (version, kind)]
+        return self._content(self._load(written))
+
+    def _current(self, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
+        rows = self._load(parts, among)
+        if not self.key or len({part.section for part in parts}) == len(parts):
+            return rows
+        updates = self._load([part for part in parts if part.kind == UPDATE], among)
+        newest = summarize(updates, self.key, newest="max(table_version)")
+        rows = join_lookup(rows, newest, self.key)
+        return rows.where("table_version = coalesce(newest, table_version)").drop("newest")
 
     def _load(self, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType(self.schema.fields + BOOKKEEPING))
-        rows = reader.parquet(*map(self._folder, parts))
+        schema = StructType(self.schema.fields + BOOKKEEPING)
+        if not parts:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, parts))
         return rows if among is None else join_lookup(rows, among.distinct(), among.columns, "semi")
 
     def _content(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT clears_key").selectExpr(*self.schema.names)
+
+
+def _period(moment: str, days: int) -> str:
+    """The number of the period of so many days that holds a date. A null date goes to the first."""
+    return f"coalesce(floor(unix_date(DATE({moment})) / {days}), 0)"
+
+
+def _within(parts: Iterable[Part], sections: Iterable[int]) -> list[Part]:
+    sections = set(sections)
+    return [part for part in parts if part.section in sections]

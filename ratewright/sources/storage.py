@@ -47,11 +47,20 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern. They are fetched from the JVM in one call."""
+    file_system, located = _hadoop(spark, pattern)
+    if not (found := file_system.globStatus(located)):
+        return []
+    jvm = spark._jvm
+    paths = spark.sparkContext._gateway.new_array(jvm.Object, len(found))
+    jvm.System.arraycopy(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
+    return jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths).split("\n")
+
+
 def finished_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path`` whose write ran to its end."""
-    file_system, markers = _hadoop(spark, f"{path}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+    return sorted(marker.split("/")[-2] for marker in matching(spark, f"{path}/*/_SUCCESS"))
 
 
 def _shared_root(spark: SparkSession) -> str:

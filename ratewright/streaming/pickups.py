@@ -1,5 +1,7 @@
 """The marketplace sellers' pickups, followed as they reach the origin facility."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright import tariff
@@ -8,6 +10,7 @@ from ratewright.functions.sql import all_of, known
 from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.ordering import over
 from ratewright.operators.volumes import SELLER_DAY, daily_volumes, dated_pickups
+from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
 from ratewright.streaming.runner import StreamFolder
 
@@ -17,9 +20,15 @@ ALERT = "seller_id bigint, origin_date date, tier string, reached_ts timestamp_n
 ARRIVAL = "seller_id bigint, origin_date date, origin_ts timestamp_ntz, daily_volume int"
 LOAD = (
     "seller_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, parcels bigint, "
-    f"goods_value {money.TOTAL}"
+    f"goods_value {money.TOTAL}, filed_on date"
 )
 
+# A load is filed on its first day, so an arrival can only touch those of the days around its own.
+# The rare loads that last longer than a day are all filed on one date, which every batch reads.
+_LONG_LOADS = times.date_literal(date.max)
+FILED_ON = f"IF(last_ts - first_ts > INTERVAL 1 DAY, {_LONG_LOADS}, DATE(first_ts))"
+WITHIN_REACH = f"array_append(sequence(day - 2, day + 1), {_LONG_LOADS})"
+
 
 def stream_seller_daily_volume(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -28,7 +37,7 @@ def stream_seller_daily_volume(
     pickups = dated_pickups(Tables.open(spark, source).stream("shipment"))
     days = derive(daily_volumes(pickups), tier=service.VOLUME_TIER)
     folder = StreamFolder(spark, output_dir, "seller_daily_volume")
-    return folder.keep_current("days", days, SELLER_DAY)
+    return folder.keep_current("days", days, SELLER_DAY, dated_by="origin_date")
 
 
 def stream_tier_alerts(
@@ -40,8 +49,8 @@ def stream_tier_alerts(
     that has to be kept. Spark cuts each task's rows down to these before the shuffle.
     """
     folder = StreamFolder(spark, output_dir, "tier_alerts")
-    earliest = folder.table("earliest_arrivals", ARRIVAL, SELLER_DAY)
-    alerts = folder.table("alerts", ALERT, [*SELLER_DAY, "tier"])
+    earliest = folder.table("earliest_arrivals", ARRIVAL, SELLER_DAY, dated_by="origin_date")
+    alerts = folder.table("alerts", ALERT, [*SELLER_DAY, "tier"], dated_by="origin_date")
 
     def store(arrivals: DataFrame, batch: int) -> None:
         held = earliest.read(before=batch, among=arrivals.select(*SELLER_DAY))
@@ -66,16 +75,18 @@ def stream_pickup_sessions(
     A late arrival can join two stored loads. Only the loads that a batch touches are written.
     """
     folder = StreamFolder(spark, output_dir, "pickup_sessions")
-    loads = folder.table("loads", LOAD, ["seller_id", "first_ts"])
+    loads = folder.table("loads", LOAD, ["seller_id", "first_ts", "filed_on"], dated_by="filed_on")
 
     def store(arrivals: DataFrame, batch: int) -> None:
         # Arrivals in one clock hour are in one load, so a seller brings at most 24 spans a day.
-        hourly = _spanning(derive(arrivals, hour=times.hour_start("first_ts")), "hour")
-        held = loads.read(before=batch, among=arrivals.select("seller_id"))
+        hourly = stage(_spanning(derive(arrivals, hour=times.hour_start("first_ts")), "hour"))
+        near = derive(derive(hourly, day="DATE(first_ts)"), filed_on=f"explode({WITHIN_REACH})")
+        held = loads.read(before=batch, among=near.select("seller_id", "filed_on")).drop("filed_on")
         spans = _with_load_number(hourly.unionByName(derive(held, is_new="false")))
         touched = derive(spans, touched="bool_or(is_new) OVER (PARTITION BY seller_id, load)")
         touched = touched.where("touched")
-        loads.update(batch, _spanning(touched, "load"), cleared=touched.where("NOT is_new"))
+        joined, replaced = _spanning(touched, "load"), touched.where("NOT is_new")
+        loads.update(batch, derive(joined, filed_on=FILED_ON), derive(replaced, filed_on=FILED_ON))
 
     shipments = Tables.open(spark, source).stream("shipment")
     arrivals = shipments.where(all_of(scope.SELLER_PICKUP, known("seller_id", "origin_ts")))
@@ -88,7 +99,7 @@ def stream_pickup_sessions(
         "true AS is_new",
     )
     folder.run(spans, store)
-    return as_doubles(loads.read(), "goods_value")
+    return as_doubles(loads.read().drop("filed_on"), "goods_value")
 
 
 def _spanning(spans: DataFrame, group: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges, money, scope
 from ratewright.functions.sql import all_of, known
-from ratewright.operators.changes import latest_changes, live_parcels
+from ratewright.operators.changes import DELETION, latest_states
 from ratewright.operators.enrichment import PARCEL_KEY, billable
-from ratewright.operators.frames import as_doubles, derive, summarize
+from ratewright.operators.frames import as_doubles, derive, summarize, summarizing
 from ratewright.operators.rating import counted_lines, rated_lines
 from ratewright.sources.schemas import PARCEL
 from ratewright.sources.storage import stage
@@ -49,34 +49,37 @@ def stream_zone_revenue(
     """
     tables = Tables.open(spark, source)
     folder = StreamFolder(spark, output_dir, "zone_revenue")
-    shares = folder.table("parcel_shares", f"tracking_id string, {ZONE_TOTALS}", PARCEL_KEY)
-    totals = folder.table("zone_totals", ZONE_TOTALS, ["zone_code"])
+    parcel = [*PARCEL_KEY, "first_day"]
+    share = f"tracking_id string, first_day date, {ZONE_TOTALS}"
+    shares = folder.table("parcel_shares", share, parcel, dated_by="first_day")
+    totals = folder.log("zone_totals", ZONE_TOTALS)
+    per_zone = summarizing(
+        [*parcel, "zone_code"],
+        parcels="1",
+        freight=money.total_of_copies(charges.FREIGHT),
+        vas=money.total_of_copies(charges.VALUE_ADDED),
+    )
 
     def store(latest: DataFrame, batch: int) -> None:
         states = stage(latest)
-        changed = states.select(*PARCEL_KEY)
-        priced = summarize(
-            counted_lines(tables.using(shipment=live_parcels(states))),
-            ["tracking_id", "zone_code"],
-            parcels="1",
-            freight=money.total_of_copies(charges.FREIGHT),
-            vas=money.total_of_copies(charges.VALUE_ADDED),
-        )
-        added = shares.update(batch, priced, cleared=changed).drop("tracking_id")
+        changed = states.select(*parcel)
+        live = states.where(f"NOT {DELETION}").select(*PARCEL.names, "first_day")
+        priced = counted_lines(tables.using(shipment=live), per_parcel=per_zone)
+        added = shares.update(batch, priced, cleared=changed).drop(*parcel)
         taken_back = shares.read(before=batch, among=changed).selectExpr(
             "zone_code", "-parcels", "-freight", "-vas"
         )
         zones = summarize(
-            totals.read(before=batch).union(added).union(taken_back),
+            totals.of(batch - 1).union(added).union(taken_back),
             ["zone_code"],
             parcels="sum(parcels)",
             freight="sum(freight)",
             vas="sum(vas)",
         )
-        totals.write_snapshot(batch, zones.where("parcels > 0"))
+        totals.append(batch, zones.where("parcels > 0"))
 
-    folder.run(latest_changes(tables.stream("shipment_change")), store)
-    return as_doubles(totals.read(), "freight", "vas")
+    folder.run(latest_states(tables.stream("shipment_change")), store)
+    return as_doubles(totals.latest(), "freight", "vas")
 
 
 def stream_hub_collections(
@@ -98,5 +101,5 @@ def stream_hub_collections(
         card_collected=money.total(f"IF({scope.PAID_BY_CARD}, amount_collected, 0)"),
     )
     folder = StreamFolder(spark, output_dir, "hub_collections")
-    stored = folder.keep_current("windows", windows, key)
+    stored = folder.keep_current("windows", windows, key, dated_by="window_start")
     return as_doubles(stored, "collected", "card_collected")

@@ -4,7 +4,8 @@ Spark records each batch's input before it runs, and repeats a batch that did no
 same number. Every job therefore stores a batch's results under that number, and reads its own
 tables as they were before it. A repeat then writes the same rows to the same place.
 
-No job uses a watermark, because billing has to count a row however late it comes.
+No job uses a watermark, because billing has to count a row however late it comes. Tables
+that a batch has to look into are filed by date instead, and it opens only the dates it can touch.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,7 +17,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ratewright import settings
 from ratewright.session import runs_locally
 from ratewright.sources.keyed_table import KeyedTable
-from ratewright.sources.storage import output_folder, read_table, short_lived_scratch, write_table
+from ratewright.sources.storage import (
+    finished_folders,
+    output_folder,
+    read_table,
+    short_lived_scratch,
+    write_table,
+)
 
 # No stream forgets a key, so its state cannot be held in memory.
 STATE_ON_DISK = {
@@ -39,6 +46,14 @@ class BatchLog:
         """Store the rows of a batch, and return them as stored."""
         return write_table(rows.to(self.schema), f"{self.path}/batch={batch}")
 
+    def of(self, batch: int) -> DataFrame:
+        """The rows of one batch; none if there is no such batch."""
+        return read_table(self.spark, f"{self.path}/batch={batch}", self.schema)
+
+    def latest(self) -> DataFrame:
+        batches = (int(name.split("=")[1]) for name in finished_folders(self.spark, self.path))
+        return self.of(max(batches, default=0))
+
     def read(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("batch", LongType())])
         return read_table(self.spark, self.path, schema)
@@ -51,8 +66,8 @@ class StreamFolder:
         self.spark = spark
         self.path = f"{output_folder(spark, output_dir)}/{name}"
 
-    def table(self, name: str, schema: StructType | str, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/{name}", schema, key)
+    def table(self, name: str, schema: StructType | str, key: list[str], dated_by: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.path}/{name}", schema, key, dated_by)
 
     def log(self, name: str, schema: StructType | str) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/{name}", schema)
@@ -71,10 +86,15 @@ class StreamFolder:
             query.stop()
 
     def keep_current(
-        self, name: str, aggregate: DataFrame, key: list[str], is_deletion: str = "false"
+        self,
+        name: str,
+        aggregate: DataFrame,
+        key: list[str],
+        dated_by: str,
+        is_deletion: str = "false",
     ) -> DataFrame:
         """Run a streaming aggregate, upsert its changed groups into a table, and return that."""
-        table = self.table(name, aggregate.schema, key)
+        table = self.table(name, aggregate.schema, key, dated_by)
         self.run(aggregate, lambda rows, batch: table.update(batch, rows, is_deletion=is_deletion))
         return table.read()
 

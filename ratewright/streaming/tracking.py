@@ -1,24 +1,26 @@
 """The state of parcels, followed through the change log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import times
 from ratewright.functions.sql import all_of, is_in
 from ratewright.operators.changes import (
     DELETION,
     STATUS_COLUMNS,
-    latest_changes,
+    latest_states,
     one_change_per_moment,
 )
 from ratewright.operators.enrichment import PARCEL_KEY
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.impact import rows_of_parcels
 from ratewright.operators.ordering import along_groups, neighbour
-from ratewright.operators.sizing import measured
 from ratewright.sources.schemas import PARCEL, SHIPMENT_CHANGE
 from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
-from ratewright.streaming.runner import StreamFolder
+from ratewright.streaming.runner import BatchLog, StreamFolder
 
 LATE = "(arrived_ts - change_ts > INTERVAL 24 HOUR)"
 HOURLY_COUNTS = (
@@ -29,7 +31,13 @@ MOVING = all_of(
     f"NOT {DELETION}", is_in("status", "in_transit", "out_for_delivery", "rto_in_transit")
 )
 MAX_SILENCE = "INTERVAL 48 HOUR"
-STALL = "tracking_id string, silent_since timestamp_ntz, status string, resumed_ts timestamp_ntz"
+STALL = (
+    "tracking_id string, silent_since timestamp_ntz, status string, resumed_ts timestamp_ntz, "
+    "ended_on date"
+)
+
+# An alert is filed on the day that its silence ended, and an open one on the last day there is.
+ENDED_ON = f"coalesce(DATE(resumed_ts), {times.date_literal(date.max)})"
 
 
 def stream_latest_state(
@@ -39,10 +47,11 @@ def stream_latest_state(
 
     The stream remembers deletions, so an older change that arrives later revives nothing.
     """
-    states = latest_changes(Tables.open(spark, source).stream("shipment_change").drop("arrived_ts"))
+    states = latest_states(Tables.open(spark, source).stream("shipment_change").drop("arrived_ts"))
     columns = ["tracking_id", "change_id", "change_ts", *PARCEL.names[1:]]
     folder = StreamFolder(spark, output_dir, "latest_state")
-    return folder.keep_current("parcels", states, PARCEL_KEY, DELETION).selectExpr(*columns)
+    stored = folder.keep_current("parcels", states, PARCEL_KEY, "first_day", is_deletion=DELETION)
+    return stored.selectExpr(*columns)
 
 
 def stream_status_counts(
@@ -54,7 +63,7 @@ def stream_status_counts(
     """
     folder = StreamFolder(spark, output_dir, "status_counts")
     late_changes = folder.log("late_changes", SHIPMENT_CHANGE)
-    counts = folder.table("hourly_counts", HOURLY_COUNTS, ["hour_start"])
+    counts = folder.table("hourly_counts", HOURLY_COUNTS, ["hour_start"], dated_by="hour_start")
 
     def store(unseen: DataFrame, batch: int) -> None:
         changes = stage(unseen)
@@ -100,36 +109,60 @@ def stream_stalled_parcels(
     """Alerts for moving parcels that showed no change for two days, and when they resumed.
 
     The clock is the newest change seen so far. A batch looks again at the parcels it has changes
-    for, which may withdraw an alert, and at those whose two days it lets run out.
+    for, which may withdraw an alert, and at those whose two days it lets run out. It reads the log
+    only back to a horizon, two days before its own oldest change or the last clock. A silence that
+    began before that and still matters is already an alert, which stands in for its change.
     """
     changes = Tables.open(spark, source).stream("shipment_change").select(*STATUS_COLUMNS)
     folder = StreamFolder(spark, output_dir, "stalled_parcels")
-    log = folder.log("changes", changes.schema)
-    alerts = folder.table("alerts", STALL, PARCEL_KEY)
+    log = folder.table("changes", changes.schema, key=[], dated_by="change_ts")
+    alert = ["tracking_id", "silent_since", "ended_on"]
+    alerts = folder.table("alerts", STALL, alert, dated_by="ended_on")
+    clocks = folder.log("clock", ", ".join(f"{name} timestamp_ntz" for name in Times._fields))
 
     def store(arrived: DataFrame, batch: int) -> None:
-        log.append(batch, arrived)
-        history = log.read()
-        parcels = measured(_parcels_to_check(history, batch))
-        stalls = _stalls(rows_of_parcels(history, parcels).drop("batch"), _clock(history))
-        alerts.update(batch, stalls, cleared=alerts.read(before=batch, among=parcels))
+        new = log.update(batch, arrived)
+        if not (at := _advance(clocks, batch, new)):
+            return
+        recent = log.read(since=at.horizon).where(f"change_ts >= {at.horizon}")
+        runs_out = f"change_ts + {MAX_SILENCE} BETWEEN {at.last_clock} AND {at.clock}"
+        due = new.union(recent.where(all_of(MOVING, runs_out)))
+        parcels = stage(due.select(*PARCEL_KEY).distinct())
+        held = rows_of_parcels(alerts.read(before=batch, since=at.horizon), parcels)
+        held = held.where(f"resumed_ts IS NULL OR resumed_ts >= {at.horizon}")
+        began_before = held.where(f"silent_since < {at.horizon}").selectExpr(
+            "tracking_id", "silent_since AS change_ts", "0L AS change_id", "'upsert' AS op", "status"
+        )
+        known = rows_of_parcels(recent, parcels).unionByName(began_before)
+        alerts.update(batch, _stalls(known, at.clock), cleared=held)
 
     folder.run(changes, store)
-    return alerts.read()
+    return alerts.read().drop("ended_on")
+
 
+class Times(NamedTuple):
+    """The times that steer a batch, as SQL literals."""
 
-def _clock(changes: DataFrame) -> Column:
-    return changes.selectExpr("max(change_ts)").scalar()
+    clock: str
+    last_clock: str
+    horizon: str
 
 
-def _parcels_to_check(history: DataFrame, batch: int) -> DataFrame:
-    clocks = {"clock": _clock(history), "last_clock": _clock(history.where(f"batch < {batch}"))}
-    runs_out = all_of(MOVING, f"change_ts + {MAX_SILENCE} BETWEEN last_clock AND clock")
-    due = history.withColumns(clocks).where(f"batch = {batch} OR {runs_out}")
-    return due.select(*PARCEL_KEY).distinct()
+def _advance(clocks: BatchLog, batch: int, new: DataFrame) -> Times | None:
+    """Store the times of a batch as one row. There are none as long as no change has come."""
+    earlier = clocks.of(batch - 1).selectExpr("clock AS moment", "clock AS last_clock")
+    advanced = summarize(
+        earlier.union(new.selectExpr("change_ts", "NULL")),
+        [],
+        clock="max(moment)",
+        last_clock="coalesce(max(last_clock), max(moment))",
+        horizon=f"min(moment) - {MAX_SILENCE}",
+    )
+    texts = clocks.append(batch, advanced).selectExpr(*map("STRING({})".format, Times._fields)).first()
+    return Times(*(f"TIMESTAMP_NTZ '{text}'" for text in texts)) if all(texts) else None
 
 
-def _stalls(changes: DataFrame, clock: Column) -> DataFrame:
+def _stalls(changes: DataFrame, clock: str) -> DataFrame:
     followed = along_groups(
         changes,
         PARCEL_KEY,
@@ -138,5 +171,5 @@ def _stalls(changes: DataFrame, clock: Column) -> DataFrame:
         step=neighbour("next", ["change_ts"], 1),
     )
     silences = derive(followed.where(MOVING), silent_since="change_ts", resumed_ts="next.change_ts")
-    too_long = f"coalesce(resumed_ts, clock) - silent_since > {MAX_SILENCE}"
-    return silences.withColumn("clock", clock).where(too_long)
+    too_long = f"coalesce(resumed_ts, {clock}) - silent_since > {MAX_SILENCE}"
+    return derive(silences.where(too_long), ended_on=ENDED_ON)

@@ -2,18 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions import scope
+from ratewright.functions import scope, times
 from ratewright.functions.sql import known
 from ratewright.operators.enrichment import PARCEL_KEY, billable
 from ratewright.operators.frames import derive
-from ratewright.operators.impact import rows_of_parcels
 from ratewright.operators.joins import join_lookup, join_many_to_many
 from ratewright.operators.sizing import hot_keys, measured
+from ratewright.sources.storage import stage
 from ratewright.sources.tables import Source, Tables
 from ratewright.streaming.runner import StreamFolder
 
 NEAR_ARRIVAL = "measured_ts - origin_ts BETWEEN INTERVAL -1 HOUR AND INTERVAL 48 HOUR"
 
+# Time is cut into slots as long as that range, so an arrival has to look into at most two.
+SLOT_SECONDS = 49 * times.SECONDS_PER_HOUR
+
+# The days on which the partners of an arrival or of a reading can lie.
+PARTNER_DAYS = "IF(origin_ts IS NULL, sequence(day - 2, day + 1), sequence(day - 1, day + 2))"
+
+EVENT = (
+    "tracking_id string, origin_ts timestamp_ntz, measured_ts timestamp_ntz, dead_weight_g int, "
+    "volumetric_weight_g int, day date, batch bigint"
+)
 MATCH = (
     "tracking_id string, origin_ts timestamp_ntz, matched boolean, measured_ts timestamp_ntz, "
     "dead_weight_g int, volumetric_weight_g int, arrival_batch bigint, reading_batch bigint"
@@ -40,16 +50,17 @@ def stream_weight_match(
         readings.where(scope.HAS_PARCEL_ID), allowMissingColumns=True
     )
     folder = StreamFolder(spark, output_dir, "weight_match")
-    log = folder.log("events", events.schema)
-    matches = folder.table("matches", MATCH, [*ARRIVAL, "reading_batch"])
+    log = folder.table("events", EVENT, key=[], dated_by="day")
+    matches = folder.table("matches", MATCH, [*ARRIVAL, "reading_batch"], dated_by="origin_ts")
 
     def store(arrived: DataFrame, batch: int) -> None:
-        new = derive(log.append(batch, arrived), batch=f"{batch}L")
+        day = times.date_of("coalesce(origin_ts, measured_ts)")
+        new = log.update(batch, derive(arrived, day=day, batch=f"{batch}L"))
         pairs = _pairs(new, new)
         if batch > 0:
-            earlier = log.read().where(f"batch < {batch}")
-            old = measured(rows_of_parcels(earlier, new.select(*PARCEL_KEY).distinct()))
-            pairs = pairs.union(_pairs(new, old)).union(_pairs(old, new))
+            sought = new.selectExpr(*PARCEL_KEY, f"explode({PARTNER_DAYS}) AS day")
+            old = stage(log.read(before=batch, among=sought))
+            pairs = pairs.unionByName(_pairs(new, old)).unionByName(_pairs(old, new))
         pairs = measured(pairs)
         paired = pairs.select(*ARRIVAL).distinct()
         unweighed = derive(
@@ -73,8 +84,19 @@ def _arrivals(events: DataFrame) -> DataFrame:
 
 
 def _pairs(arrival_events: DataFrame, reading_events: DataFrame) -> DataFrame:
-    arrivals = _arrivals(arrival_events)
-    readings = reading_events.where(known("measured_ts")).drop("origin_ts")
-    hot = hot_keys(arrivals, PARCEL_KEY)
-    pairs = join_many_to_many(arrivals, [readings], "tracking_id", "inner", hot).where(NEAR_ARRIVAL)
-    return derive(pairs.withColumnRenamed("batch", "reading_batch"), matched="true")
+    first, last = _slot("origin_ts - INTERVAL 1 HOUR"), _slot("origin_ts + INTERVAL 48 HOUR")
+    arrivals = derive(_arrivals(arrival_events), slot=f"explode(sequence({first}, {last}))")
+    readings = derive(reading_events.where(known("measured_ts")), slot=_slot("measured_ts"))
+    arrivals, readings = (
+        derive(side, meeting="concat(slot, ' ', tracking_id)").drop("slot")
+        for side in (arrivals, readings)
+    )
+    readings = readings.drop("tracking_id", "origin_ts", "day")
+    hot = hot_keys(arrivals, ["meeting"])
+    pairs = join_many_to_many(arrivals, [readings], "meeting", "inner", hot).where(NEAR_ARRIVAL)
+    return derive(pairs.drop("meeting").withColumnRenamed("batch", "reading_batch"), matched="true")
+
+
+def _slot(moment: str) -> str:
+    seconds = times.elapsed_seconds("TIMESTAMP_NTZ '2000-01-01'", f"({moment})")
+    return f"{seconds} DIV {SLOT_SECONDS}"

@@ -1,5 +1,6 @@
 """Keyed tables, scratch space, and sources in a catalog."""
 
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
@@ -46,15 +47,35 @@ def test_an_unfinished_update_is_invisible_and_can_be_run_again(table, rows, tmp
     assert rows_of(table.read()) == [(1, "b")]
 
 
-def test_snapshots_keep_reads_short(spark, table, rows):
+def test_only_a_section_with_many_updates_is_written_anew(spark, table, rows):
+    table.write_snapshot(0, spark.range(100).selectExpr("id AS k", "'old' AS v"))
     with session_settings(spark, {settings.UPDATES_PER_SNAPSHOT.key: "2"}):
-        for version in range(7):
-            table.update(version, rows(f"({version % 4}, 'v{version}')"))
-
-    assert sorted(rows_of(table.read())) == [(0, "v4"), (1, "v5"), (2, "v6"), (3, "v3")]
-    read = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert len(read) <= 3 and "0000000000-update" in superseded and not read & superseded
+        for version in range(1, 7):
+            table.update(version, rows(f"(7, 'v{version}')"))
+
+    assert sorted(rows_of(table.read())) == [(k, "v6" if k == 7 else "old") for k in range(100)]
+    read = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    kinds = Counter(folder.parent.name.split("-")[1] for folder in read)
+    assert kinds == {"snapshot": 7, "compaction": 1, "update": 2}
+    superseded = set(map(Path, table.superseded_folders()))
+    assert len(superseded) == 6 and not read & superseded
+
+
+def test_a_section_that_was_emptied_stays_empty(spark, table, rows):
+    table.write_snapshot(0, rows("(1, 'a')"))
+    with session_settings(spark, {settings.UPDATES_PER_SNAPSHOT.key: "1"}):
+        for version in (1, 2):
+            table.update(version, rows("(1, '')"), is_deletion="true")
+    assert rows_of(table.read(before=2)) == rows_of(table.read()) == []
+
+
+def test_a_table_keeps_its_sections_when_the_setting_changes(spark, tmp_path):
+    days = KeyedTable(spark, str(tmp_path), "day date, n int", ["day"], dated_by="day")
+    days.update(0, spark.range(20).selectExpr("DATE '2024-01-01' + INT(id) AS day", "0 AS n"))
+    with session_settings(spark, {settings.SECTION_DAYS.key: "1"}):
+        last = days.update(1, spark.sql("SELECT DATE '2024-01-20' AS day, 1 AS n"))
+        assert rows_of(days.read(among=last.select("day")), "n") == [(1,)]
+        assert sorted(rows_of(days.read(since="DATE '2024-01-19'"), "n")) == [(0,), (1,)]
 
 
 def test_short_lived_scratch_takes_only_its_own_folders_along(spark):

@@ -16,9 +16,11 @@ from tests.support import (
     assert_as_stated,
     change,
     rate_line,
+    recording_reads,
     rows_of,
     session_settings,
     shipment,
+    stored_files,
     write_tables,
 )
 
@@ -132,3 +134,75 @@ def test_state_goes_to_disk_and_the_session_is_left_as_it_was(spark, feed, tmp_p
     feed(streaming.stream_seller_daily_volume, "shipment", [shipment()])
     assert list((tmp_path / "seller_daily_volume" / "progress" / "state").rglob("*.changelog"))
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streaming.stream_pickup_sessions,
+        streaming.stream_stalled_parcels,
+        streaming.stream_tier_alerts,
+        streaming.stream_weight_match,
+        streaming.stream_zone_revenue,
+    ],
+)
+def test_a_batch_does_not_read_unrelated_history(spark, tmp_path, job):
+    def deliver(parcels: dict[str, datetime]) -> None:
+        add_file(source, "shipment", [shipment(name, origin_ts=at) for name, at in parcels.items()])
+        changes = [change(int(at.timestamp()), at, name) for name, at in parcels.items()]
+        add_file(source, "shipment_change", changes)
+
+    source = write_tables(tmp_path / "source", rate_card=[rate_line()])
+    deliver({f"FMP-WEEK-{ago}": NOON - timedelta(weeks=ago) for ago in range(20)})
+    job(spark, source, tmp_path / "out")
+    history, run = stored_files(tmp_path / "out"), StreamFolder.run
+
+    def watched(folder, stream, store):
+        with recording_reads() as opened:
+            run(folder, stream, store)
+        assert len(history) >= 20 and 0 < len(opened & history) <= 3
+
+    deliver({"FMP-WEEK-0": hours(0.5)})
+    with mock.patch.object(StreamFolder, "run", watched):
+        assert_as_stated(job(spark, source, tmp_path / "out"), job.__name__, source)
+
+
+def test_a_load_that_lasts_for_weeks_is_still_found(feed):
+    def loads_after(*counts):
+        arrivals = [shipment(origin_ts=hours(count)) for count in counts]
+        return feed(streaming.stream_pickup_sessions, "shipment", arrivals, "first_ts", "parcels")
+
+    assert loads_after(*range(500)) == [(hours(0), 500)]
+    assert loads_after(500) == [(hours(0), 501)]
+
+
+def test_an_alert_that_is_older_than_the_horizon_is_closed_and_corrected(feed):
+    def ends_after(*changes):
+        return feed(streaming.stream_stalled_parcels, "shipment_change", changes, "resumed_ts")
+
+    moving = change(1, hours(0), status="in_transit")
+    assert ends_after(moving, change(2, hours(900), "FMP-OTHER")) == [(None,)]
+    assert ends_after(change(3, hours(901))) == [(hours(901),)]
+    assert ends_after(change(4, hours(400))) == [(hours(400),)]
+
+
+def test_a_late_arrival_moves_the_moment_at_which_the_tier_was_reached(feed):
+    def alerts_after(*counts):
+        arrivals = [shipment(origin_ts=hours(count)) for count in counts]
+        return feed(streaming.stream_tier_alerts, "shipment", arrivals, "tier", "reached_ts")
+
+    assert alerts_after(*[0] * 69, 1, 2, 13) == [("BW_70_300", hours(2))]
+    assert alerts_after(-1, *[3] * 228) == [("BW_70_300", hours(1)), ("GTE_300", hours(3))]
+
+
+def test_a_collection_lies_in_four_windows(feed):
+    paid = {"payment_type": "COD", "delivery_hub_id": 1}
+    deliveries = [
+        shipment(delivered_ts=hours(-0.1), amount_collected=5, **paid),
+        shipment(delivered_ts=hours(0), amount_collected=20, payment_mode="POS", **paid),
+    ]
+    assert feed(streaming.stream_hub_collections, "shipment", deliveries) == [
+        (1, hours(-24), 1, 5, 0),
+        *((1, hours(start), 2, 25, 20) for start in (-18, -12, -6)),
+        (1, hours(0), 1, 20, 20),
+    ]
