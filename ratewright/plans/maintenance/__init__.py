@@ -1,8 +1,15 @@
-"""Keeping shipments and revenue up to date from the change log."""
+"""Keeping shipments and revenue up to date from the change log and from late lookups."""
 
 from ratewright.plans.maintenance.history import status_history
+from ratewright.plans.maintenance.lookups import lookup_refresh
 from ratewright.plans.maintenance.merge import shipment_merge
 from ratewright.plans.maintenance.refresh import revenue_incremental_refresh
 from ratewright.plans.maintenance.restatement import revenue_restatement
 
-__all__ = ["revenue_incremental_refresh", "revenue_restatement", "shipment_merge", "status_history"]
+__all__ = [
+    "lookup_refresh",
+    "revenue_incremental_refresh",
+    "revenue_restatement",
+    "shipment_merge",
+    "status_history",
+]

@@ -1,14 +1,25 @@
 """What the billing jobs store, and how they behave when run again."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from ratewright.operators import fact
-from ratewright.plans import billing
-from ratewright.plans.billing import controls
-from tests.support import assert_same_rows, rate_line, rows_of, shipment, write_tables
+from ratewright.plans import audits, billing
+from ratewright.plans.billing import close, controls
+from ratewright.plans.billing.ledger import ledger_lines
+from ratewright.sources.schemas import PARCEL
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    change,
+    rate_line,
+    rows_of,
+    shipment,
+    stored_files,
+    write_tables,
+)
 
 
 def dispatched_in(year: int, month: int, **changed) -> dict:
@@ -52,6 +63,7 @@ def test_an_id_that_floods_every_table_is_counted_and_not_spelt_out(spark, tmp_p
     )
     revenue = rows_of(billing.shipment_revenue(spark, source), "tracking_id", "forward_revenue")
     assert sorted(revenue) == [("FMP-FLOOD", 40 * flood**3 / 500)] * 500 + [("FMP-SINGLE", 40)]
+    assert rows_of(audits.approx_weight_quantiles(spark, source)) == [(1, flood**2, 749, 949, 994)]
 
 
 def test_a_catalog_table_is_filled_by_position(spark, source):
@@ -95,10 +107,73 @@ def test_statements_lie_in_folders_by_month_and_are_never_doubled(spark, source,
 
 
 def test_a_fact_that_lost_a_parcel_fails_the_controls(spark, source, tmp_path, monkeypatch):
-    def lossy(*arguments):
-        return billing.shipment_revenue(*arguments).where("tracking_id <> 'FMP202402'")
+    def lossy(tables):
+        return fact.revenue_fact(tables).where("tracking_id <> 'FMP202402'")
 
-    monkeypatch.setattr(controls, "shipment_revenue", lossy)
+    billing.revenue_control_totals(spark, source, tmp_path / "out")
+    published = stored_files(tmp_path / "out" / "revenue_fact")
+    monkeypatch.setattr(controls, "revenue_fact", lossy)
     with pytest.raises(controls.ControlFailure, match="3 parcels, but 4 .* freight of 160.0"):
         billing.revenue_control_totals(spark, source, tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out" / "revenue_control_totals")).count() == 5
+    assert published and stored_files(tmp_path / "out" / "revenue_fact") == published
+
+
+def test_a_folder_that_is_not_that_of_the_table_is_refused(spark, source, tmp_path):
+    for _ in range(2):
+        billing.fact_write(spark, source, tmp_path / "first out", table="placed_fact")
+    with pytest.raises(ValueError, match="lies at .*first out"):
+        billing.fact_write(spark, source, tmp_path / "second", table="placed_fact")
+
+
+def test_the_ledger_is_exact_at_the_greatest_values_there_are(spark, tmp_path):
+    values = [Decimal("99999999999999.9999"), Decimal("-99999999999999.9990")]
+    source = write_tables(tmp_path, shipment=[shipment(shipment_value=value) for value in values])
+    ledger = billing.revenue_ledger(spark, source)
+    assert rows_of(ledger, "charge", "amount") == [("risk_surcharge", 0.0000009)]
+
+
+def test_a_debt_is_carried_until_collections_pay_it_off(spark, tmp_path):
+    def on_day(day: int, collected: str, **changed) -> dict:
+        moments = dict.fromkeys(["dispatch_ts", "delivered_ts"], datetime(2024, 1, day))
+        paid = {"payment_type": "COD", "amount_collected": Decimal(collected), "carrier": "3PL"}
+        return shipment(f"FMP-DAY-{day}", **moments | paid | changed)
+
+    # Each row is charged the handover fee of 10, and a repeated row is collected only once.
+    rows = [on_day(1, "4", dispatch_ts=None), *[on_day(14, "1")] * 2, on_day(22, "99.995")]
+    source = write_tables(tmp_path / "source", shipment=[*rows, on_day(23, "7", seller_id=None)])
+    for _ in range(2):
+        settled = billing.seller_settlement(spark, source, tmp_path)
+    assert rows_of(settled.orderBy("week_start")) == [
+        (1, None, 0, 10, 0, 10),
+        (1, date(2024, 1, 1), 4, 0, 0, 6),
+        (1, date(2024, 1, 8), 1, 20, 0, 25),
+        (1, date(2024, 1, 22), 100, 10, 65, 0),
+    ]
+    set_aside = spark.read.parquet(str(tmp_path / "unsettled_without_seller"))
+    assert rows_of(set_aside, "tracking_id", "collected", "charges") == [("FMP-DAY-23", 7, 10)]
+
+
+def test_a_close_holds_faulty_parcels_and_is_published_whole(spark, tmp_path, monkeypatch):
+    dumped = "\t".join(str(shipment("FMP-DUMPED").get(name, "\\N")) for name in PARCEL.names)
+    source = write_tables(
+        tmp_path / "source",
+        shipment=[shipment("FMP-GOOD"), shipment("FMP-FAULTY", dest_pin=9)],
+        shipment_export=[{"line_id": n, "line": line} for n, line in enumerate([dumped, "junk"])],
+        geo=[{"pin": pin, "pin_key": pin} for pin in (1, 2)],
+        rate_card=[rate_line()],
+    )
+    assert rows_of(billing.billing_close(spark, source, tmp_path)) == [(1, 202401, 2, 0, 94, 1, 47)]
+    first = close.current_close(spark, tmp_path)
+    assert spark.read.parquet(f"{first}/quarantined_lines").first().problem == "field_count"
+    assert spark.read.parquet(f"{first}/quarantined_shipments").first().reasons == "unknown_pin"
+
+    add_file(source, "shipment_change", [change(1, datetime(2024, 3, 1), "FMP-FAULTY")] * 2)
+    with monkeypatch.context() as patched, pytest.raises(controls.ControlFailure, match="risk"):
+        patched.setattr(close, "ledger_lines", lambda rows: ledger_lines(rows).where("amount > 1"))
+        billing.billing_close(spark, source, tmp_path)
+    assert close.current_close(spark, tmp_path) == first
+
+    assert rows_of(billing.billing_close(spark, source, tmp_path)) == [(1, 202401, 3, 0, 141, 0, 0)]
+    statements = spark.read.parquet(f"{close.current_close(spark, tmp_path)}/seller_statements")
+    assert rows_of(statements, "amount_due") == [(141,)]

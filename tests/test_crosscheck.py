@@ -7,7 +7,7 @@ import pytest
 from ratewright import crosscheck, settings
 from ratewright.jobs import JOBS
 from ratewright.sources.schemas import SHIPMENT
-from tests.support import assert_as_stated, session_settings
+from tests.support import assert_as_stated, recording_writes, session_settings
 
 STATED = [name for name in JOBS if crosscheck.is_stated(name)]
 
@@ -15,6 +15,8 @@ STATED = [name for name in JOBS if crosscheck.is_stated(name)]
 ALWAYS_AS_IF_LARGE = {
     "shipment_revenue",
     "revenue_ledger",
+    "billing_close",
+    "revenue_incremental_refresh",
     "revenue_restatement",
     "first_mile_charges",
     "revenue_cube",
@@ -34,8 +36,10 @@ AS_IF_LARGE = [
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables_without_python_or_all_pairs(spark, sample_dir, plan_of, name):
-    result = JOBS[name](spark, sample_dir)
-    assert not re.search("Python|Cartesian|NestedLoop", plan_of(result))
+    with recording_writes() as written:
+        result = JOBS[name](spark, sample_dir)
+    for rows in (*written, result):
+        assert not re.search("Python|Cartesian|NestedLoop", plan_of(rows))
     assert_as_stated(result, name, sample_dir)
 
 

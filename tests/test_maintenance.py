@@ -1,19 +1,24 @@
 """Stored shipments and revenue follow the change log, however it is cut up or interrupted."""
 
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ratewright import Tables
-from ratewright.plans.maintenance import revenue_incremental_refresh, shipment_merge
+from ratewright.plans.maintenance import lookup_refresh, revenue_incremental_refresh, shipment_merge
 from tests.support import (
     Stop,
+    add_file,
     assert_as_stated,
     change,
     rate_line,
+    recording_writes,
     rows_of,
     shipment,
     stopping_before_write,
+    stored_files,
     write_tables,
 )
 
@@ -54,3 +59,49 @@ def test_a_refresh_that_keeps_stopping_still_ends_right(spark, day_on_the_thresh
             revenue_incremental_refresh(spark, day_on_the_threshold, tmp_path)
     stored = revenue_incremental_refresh(spark, day_on_the_threshold, tmp_path)
     assert_as_stated(stored, "revenue_incremental_refresh", day_on_the_threshold)
+
+
+@pytest.mark.parametrize("job", [shipment_merge, revenue_incremental_refresh])
+def test_a_batch_costs_what_it_changes(spark, tmp_path, job):
+    parcels = [shipment(f"FMP{n:04d}", seller_id=n) for n in range(200)]
+    source = write_tables(tmp_path / "source", shipment=parcels, rate_card=[rate_line()])
+    add_file(source, "shipment_change", [change(1, datetime(2024, 3, 1), "FMP0001")])
+    job(spark, source, tmp_path / "out")
+    before = stored_files(tmp_path / "out")
+    job(spark, source, tmp_path / "out")
+    assert stored_files(tmp_path / "out") == before
+
+    add_file(source, "shipment_change", [change(2, datetime(2024, 3, 2), "FMP0001", status="lost")])
+    with recording_writes() as written:
+        job(spark, source, tmp_path / "out")
+    read = {Path(urlparse(file).path) for rows in written for file in rows.inputFiles()}
+    assert 0 < len(read & before) <= len(before) / 4
+
+
+def test_late_lookups_may_come_in_any_portions_and_a_stop_loses_none(spark, awkward_dir, tmp_path):
+    tables = Tables.open(spark, awkward_dir)
+    portion = tables.using(
+        weight_estimate_late=tables.weight_estimate_late.where("reading_id % 2 = 1"),
+        air_hops_late=tables.air_hops_late.where("routing_id % 3 = 0"),
+    )
+    lookup_refresh(spark, portion, tmp_path)
+    with stopping_before_write("applied_lookups"), pytest.raises(Stop):
+        lookup_refresh(spark, tables, tmp_path)
+    lookup_refresh(spark, tables, tmp_path)
+    before = stored_files(tmp_path)
+    assert_as_stated(lookup_refresh(spark, portion, tmp_path), "lookup_refresh", awkward_dir)
+    assert stored_files(tmp_path) == before
+
+
+def test_a_first_reading_replaces_the_bill_and_a_second_adds_to_it(spark, tmp_path):
+    reading = {"tracking_id": "FMP-LATE", "volumetric_weight_g": 1200}
+    source = write_tables(
+        tmp_path / "source",
+        shipment=[shipment("FMP-LATE"), shipment("FMP-OTHER")],
+        weight_estimate_late=[{"reading_id": number, **reading} for number in (1, 1, 2)],
+        rate_card=[rate_line(), rate_line(bucket_min_g=1000, forward_rate=55)],
+    )
+    stored = rows_of(lookup_refresh(spark, source, tmp_path), "tracking_id", "forward_revenue")
+    assert sorted(stored) == [("FMP-LATE", 110), ("FMP-OTHER", 40)]
+    update = spark.read.parquet(str(tmp_path / "lookup_refresh/revenue_fact/0000000001-update"))
+    assert rows_of(update, "tracking_id") == [("FMP-LATE",)]
