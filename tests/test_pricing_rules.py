@@ -226,3 +226,10 @@ def test_parcel_is_priced_by_the_tariff(fact, name):
     rows = [row for row in fact if row["tracking_id"].partition(" ")[2] == name]
     assert len(rows) == len(expected)
     assert [{key: row[key] for key in wanted} for row, wanted in zip(rows, expected)] == expected
+
+
+def test_rows_without_a_parcel_id_are_not_billed_but_fill_the_van(spark, tmp_path):
+    ids = ["123456", "NOT_ASSIGNED", *["12345", "not_assigned", ""] * 23, *[None] * 300]
+    source = write_tables(tmp_path, shipment=list(map(shipment, ids)), rate_card=[rate_line()])
+    billed = shipment_revenue(spark, source).select("tracking_id", "first_mile_tier").collect()
+    assert sorted(billed) == [("123456", "BW_70_300"), ("NOT_ASSIGNED", "BW_70_300")]
