@@ -55,6 +55,8 @@ MILESTONE_KEYS = {
     for part, key_of in (("date", times.date_key), ("time", times.time_key))
 }
 
+LINE_KEYS = {"sla_bucket": service.SLA_BUCKET, "first_mile_tier": charges.FIRST_MILE_TIER}
+
 # Keys that follow from the weight or the value. Adding them after the grouping keeps it narrow.
 LABELS = {
     "billable_weight_kg": weights.BILLABLE_KG,
@@ -63,7 +65,7 @@ LABELS = {
 }
 GRAIN = [name for name in COLUMNS if name not in charges.AMOUNTS | LABELS] + ["billable_weight_g"]
 
-# The value of goods can have more digits than a double holds, so shares of it are summed as decimals.
+# The value of goods can have more digits than a double holds, so its shares stay decimal.
 SHARES_OF_VALUE = ("pos_revenue", "risk_surcharge")
 SUMS = {
     name: (money.exact_parcel_sum if name in SHARES_OF_VALUE else money.parcel_sum)(amount)
@@ -89,7 +91,7 @@ def exact_fact(
     """The fact with ``SHARES_OF_VALUE`` still decimal, after a step that keeps parcels apart."""
 
     def summed(lines: DataFrame) -> DataFrame:
-        keyed = derive(lines, sla_bucket=service.SLA_BUCKET, first_mile_tier=charges.FIRST_MILE_TIER)
+        keyed = derive(lines, **LINE_KEYS)
         sums = derive(summarize(keyed, GRAIN, **SUMS), bucket_min_g=weights.BUCKET_MIN_G)
         return per_parcel(derive(sums, **LABELS).selectExpr(*COLUMNS))
 

@@ -34,8 +34,9 @@ class LinearModel:
       model leaves unexplained in its rows. These effects are a table, which is saved with the model
       and joined back.
 
-    So the layout is the same at every size. ``shrinkage`` pulls every coefficient and effect towards
-    0, the more the fewer rows there are behind it, and a value that was never seen adds nothing.
+    So the layout is the same at every size. ``shrinkage`` pulls every coefficient and effect
+    towards 0, the more the fewer rows there are behind it, and a value that was never seen adds
+    nothing.
     """
 
     label: str

@@ -27,9 +27,9 @@ def enriched_rows(
 ) -> DataFrame:
     """Each billable shipment, once per combination of its readings, routings and places.
 
-    ``volumes`` adds ``daily_volume``, which only the first-mile charge and tier need. ``per_parcel``
-    is applied to the result, and must treat each tracking id on its own. A grouping there needs no
-    shuffle, but for the rows of hot ids.
+    ``volumes`` adds ``daily_volume``, which only the first-mile charge and tier need.
+    ``per_parcel`` is applied to the result, and must treat each tracking id on its own. A grouping
+    there needs no shuffle, but for the rows of hot ids.
     """
     shipments = enrichment.billable(tables.shipment)
     add_volume = unchanged if volumes is None else adding_daily_volume(shipments, volumes)

@@ -54,7 +54,8 @@ def unbilled_legs(spark: SparkSession, source: Source) -> DataFrame:
     A parcel has one leg, however often it was stored, weighed or routed. The leg is unbilled if
     none of those rows finds a price, and is then told by the heaviest of them. It is valued at the
     card's average of the rate that is due, in its zone and weight bucket; ``valued_legs`` counts
-    the legs for which some month has that rate. A priority without a rate is valued like a normal one.
+    the legs for which some month has that rate. A priority without a rate is valued like a normal
+    one.
     """
     tables = Tables.open(spark, source).where(charges.HAS_OUTBOUND_LEG)
     slab = ["service_zone", "bucket_min_g"]
@@ -117,10 +118,10 @@ def late_delivery_cost(spark: SparkSession, source: Source) -> DataFrame:
         promise_month=times.month_key("promise_ts"),
         has_stand_in=any_of(*map(times.is_stand_in, ("promise_ts", "delivered_ts"))),
     )
-    group = ["delivery_hub_id", "promise_month"]
+    group, freight = ["delivery_hub_id", "promise_month"], f"IF(has_stand_in, 0, {charges.FREIGHT})"
     parcels = counted_lines(
         tables.using(shipment=_twice(late, delivered_ts="promise_ts")),
-        per_parcel=_both_amounts([*group, "has_stand_in"], f"IF(has_stand_in, 0, {charges.FREIGHT})"),
+        per_parcel=_both_amounts([*group, "has_stand_in"], freight),
     )
     counts = {"parcels": "count_if(NOT has_stand_in)", "stand_in_parcels": "count_if(has_stand_in)"}
     return _compared(parcels, group, **counts)

@@ -97,10 +97,10 @@ def _current_shipments(tables: Tables, folder: str) -> DataFrame:
 
 def _reconciled(revenue: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each charge's totals in the written fact and ledger, once they are found to agree."""
-    in_fact = revenue.selectExpr(f"{stacked(SIGNED_CHARGES)} AS (charge, priced)").where("priced <> 0")
+    in_fact = revenue.selectExpr(f"{stacked(SIGNED_CHARGES)} AS (charge, priced)")
     totals = stage(
         summarize(
-            in_fact.unionByName(ledger, allowMissingColumns=True),
+            in_fact.where("priced <> 0").unionByName(ledger, allowMissingColumns=True),
             ["charge"],
             in_fact=money.total(money.exact("priced")),
             billed=money.total("IF(held, 0, amount)"),
@@ -111,7 +111,7 @@ def _reconciled(revenue: DataFrame, ledger: DataFrame) -> DataFrame:
     for charge, priced, billed, held, turnover in totals.collect():
         # The fact stores doubles, whose last digits may differ for goods worth billions.
         if not math.isclose(billed + held - priced, 0, abs_tol=1e-15 * turnover):
-            raise ControlFailure(f"{charge} is {priced} in the fact, but {billed + held} in the ledger")
+            raise ControlFailure(f"{charge}: {priced} was priced, but {billed + held} posted")
     return totals.drop("turnover")
 
 

@@ -30,9 +30,9 @@ def as_first_states(shipments: DataFrame) -> DataFrame:
 def shipment_merge(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the change log into a stored copy of the shipments, and return the merged table.
 
-    The first run makes the copy. Every run reads only the sections of the changed parcels and writes
-    only those whose latest change is newer than the stored one. So it can be repeated at no cost,
-    and the log may be handed over in any portions.
+    The first run makes the copy. Every run reads only the sections of the changed parcels and
+    writes only those whose latest change is newer than the stored one. So it can be repeated at no
+    cost, and the log may be handed over in any portions.
     """
     tables = Tables.open(spark, source)
     states = shipment_states(spark, output_folder(spark, output_dir))

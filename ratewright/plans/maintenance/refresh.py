@@ -80,9 +80,12 @@ class StoredRevenue:
         news = self.shipments.update(version, newer_than(latest_changes(pending), held))
 
         volumes = self.volumes.read(before=version, among=_days(held).union(_days(news)))
-        moved = self.volumes.update(version, impact.moved_volumes(live_parcels(held), volumes, news))
-        affected = stage(impact.affected_parcels(self._on_crossing_days(moved), news, moved))
-        bystanders = self.shipments.read(among=affected.where("NOT in_change_log").select(*PARCEL_KEY))
+        moved = impact.moved_volumes(live_parcels(held), volumes, news)
+        moved = self.volumes.update(version, moved)
+        on_crossing_days = self._on_crossing_days(moved, version)
+        affected = stage(impact.affected_parcels(on_crossing_days, news, moved))
+        unchanged = affected.where("NOT in_change_log").select(*PARCEL_KEY)
+        bystanders = self.shipments.read(before=version, among=unchanged)
         to_price = stage(live_parcels(bystanders).union(live_parcels(news)))
 
         busy = above_lowest_tier(self.volumes.read(among=_days(to_price)))
@@ -90,14 +93,15 @@ class StoredRevenue:
         self.fact.update(version, repriced, cleared=affected)
         self.applied.update(version, pending.select("change_id").distinct())
 
-    def _on_crossing_days(self, moved: DataFrame) -> DataFrame:
+    def _on_crossing_days(self, moved: DataFrame, version: int) -> DataFrame:
         """The shipments in the span of days on which a volume crossed a threshold.
 
-        Nothing is read if none did. Otherwise the order of the files lets the scan skip to the span.
+        Nothing is read if none did. Otherwise the order of the files lets the scan skip to the
+        span.
         """
         crossed = impact.crossing_a_threshold(moved)
         first, last = crossed.selectExpr("min(origin_date)", "max(origin_date)").first()
-        shipments = live_parcels(self.shipments.read())
+        shipments = live_parcels(self.shipments.read(before=version))
         if first is None:
             return shipments.limit(0)
         end = f"{times.midnight_of(last)} + INTERVAL 1 DAY"

@@ -51,8 +51,8 @@ def billing_anomalies(spark: SparkSession, source: Source, threshold: float = 5.
     The expected amounts are learnt from the other bills and not from the rate card, so mistyped
     rates show up along with repeated lookups. ``score`` is the deviation of the ``suspect`` part of
     the bill, as a multiple of what is usual for the service. Every part that is due is scored,
-    also one billed at 0. Where a part is too low because a charge has no price, ``explained_by`` says
-    why. Fixed rules find those, so only a high score without such a reason ``is_anomaly``.
+    also one billed at 0. Where a part is too low because a charge has no price, ``explained_by``
+    says why. Fixed rules find those, so only a high score without such a reason ``is_anomaly``.
     """
     rows = stage(_parcel_bills(Tables.open(spark, source)))
     rows = derive(rows, **_per_part("deviation", "log1p(greatest({part}, 0))"))

@@ -19,12 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from ratewright import settings
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
-from ratewright.sources.storage import (
-    WRITE_OPTIONS,
-    empty_table,
-    finished_folders,
-    matching,
-)
+from ratewright.sources.storage import WRITE_OPTIONS, empty_table, finished_folders, matching
 
 # A snapshot takes the place of all earlier folders, and a compaction only in the sections it has.
 UPDATE, COMPACTION, SNAPSHOT = "update", "compaction", "snapshot"
@@ -32,13 +27,14 @@ UPDATE, COMPACTION, SNAPSHOT = "update", "compaction", "snapshot"
 # Stored with every row. ``clears_key`` marks one that only says that its key's rows are gone.
 BOOKKEEPING = [StructField("table_version", LongType()), StructField("clears_key", BooleanType())]
 
-# A new table that is filed by hash gets a section per so many shuffle partitions, and at least so many.
+# A new table that is filed by hash gets a section per so many shuffle partitions, and at least so
+# many.
 PARTITIONS_PER_SECTION = 8
 LEAST_SECTIONS = 8
 
 
 class Part(NamedTuple):
-    """One section of one folder. ``grain`` is the days per section, or the number of hash values."""
+    """One section of one folder. ``grain`` is its days, or the number of hash values."""
 
     version: int
     kind: str
@@ -49,8 +45,8 @@ class Part(NamedTuple):
 class KeyedTable:
     """The table at ``path``. A key may have any number of rows; updates never have null keys.
 
-    Rows are filed by the date of the column ``dated_by``, which must be the same for all rows that a
-    key ever has, or else by a hash of the first key column. Without a key, updates only add rows.
+    Rows are filed by the date of the column ``dated_by``, which must be the same for all rows that
+    a key ever has, or else by a hash of the first key column. Without a key, updates only add rows.
     Within its files a section is sorted by ``sorted_by``, so that filters on that skip most of it.
     """
 
@@ -172,7 +168,7 @@ class KeyedTable:
         ]
 
     def _compact(self, before: int) -> None:
-        """Write out the sections with many updates. Their markers stay, so that none vanishes."""
+        """Write out the sections with many updates. The latest markers stay, so none vanishes."""
         parts, updates = self._live_parts(before), defaultdict(int)
         for part in parts:
             updates[part.section] += part.kind == UPDATE
@@ -203,7 +199,7 @@ class KeyedTable:
         updates = self._load([part for part in parts if part.kind == UPDATE], among)
         newest = summarize(updates, self.key, newest="max(table_version)")
         rows = join_lookup(rows, newest, self.key)
-        return rows.where("table_version = coalesce(newest, table_version)").drop("newest")
+        return rows.where("coalesce(table_version = newest, NOT clears_key)").drop("newest")
 
     def _load(self, parts: Sequence[Part], among: DataFrame | None = None) -> DataFrame:
         schema = StructType(self.schema.fields + BOOKKEEPING)

@@ -52,9 +52,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     file_system, located = _hadoop(spark, pattern)
     if not (found := file_system.globStatus(located)):
         return []
-    jvm = spark._jvm
-    paths = spark.sparkContext._gateway.new_array(jvm.Object, len(found))
-    jvm.System.arraycopy(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
+    jvm, count = spark._jvm, len(found)
+    paths = spark.sparkContext._gateway.new_array(jvm.Object, count)
+    jvm.System.arraycopy(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, count)
     return jvm.org.apache.commons.lang3.StringUtils.joinWith("\n", paths).split("\n")
 
 

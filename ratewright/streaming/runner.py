@@ -66,7 +66,9 @@ class StreamFolder:
         self.spark = spark
         self.path = f"{output_folder(spark, output_dir)}/{name}"
 
-    def table(self, name: str, schema: StructType | str, key: list[str], dated_by: str) -> KeyedTable:
+    def table(
+        self, name: str, schema: StructType | str, key: list[str], dated_by: str
+    ) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.path}/{name}", schema, key, dated_by)
 
     def log(self, name: str, schema: StructType | str) -> BatchLog:

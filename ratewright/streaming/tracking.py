@@ -130,9 +130,8 @@ def stream_stalled_parcels(
         parcels = stage(due.select(*PARCEL_KEY).distinct())
         held = rows_of_parcels(alerts.read(before=batch, since=at.horizon), parcels)
         held = held.where(f"resumed_ts IS NULL OR resumed_ts >= {at.horizon}")
-        began_before = held.where(f"silent_since < {at.horizon}").selectExpr(
-            "tracking_id", "silent_since AS change_ts", "0L AS change_id", "'upsert' AS op", "status"
-        )
+        as_changes = derive(held, change_ts="silent_since", change_id="0L", op="'upsert'")
+        began_before = as_changes.where(f"change_ts < {at.horizon}").select(*STATUS_COLUMNS)
         known = rows_of_parcels(recent, parcels).unionByName(began_before)
         alerts.update(batch, _stalls(known, at.clock), cleared=held)
 
@@ -158,7 +157,8 @@ def _advance(clocks: BatchLog, batch: int, new: DataFrame) -> Times | None:
         last_clock="coalesce(max(last_clock), max(moment))",
         horizon=f"min(moment) - {MAX_SILENCE}",
     )
-    texts = clocks.append(batch, advanced).selectExpr(*map("STRING({})".format, Times._fields)).first()
+    stored = clocks.append(batch, advanced)
+    texts = stored.selectExpr(*(f"STRING({name})" for name in Times._fields)).first()
     return Times(*(f"TIMESTAMP_NTZ '{text}'" for text in texts)) if all(texts) else None
 
 

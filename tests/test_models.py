@@ -64,9 +64,9 @@ def test_outcomes_of_scored_rows_stay_out_of_the_model(
 
 def test_weights_of_scored_parcels_stay_out_of_the_model(spark, awkward_dir):
     tables = Tables.open(spark, awkward_dir)
-    trained = tables.shipment.where(f"NOT {SCORED}").selectExpr("tracking_id", "1 AS scale").distinct()
-    readings = tables.weight_estimate.join(trained, "tracking_id", "left")
-    altered = derive(readings, dead_weight_g="IF(scale IS NULL, 77777, dead_weight_g)").drop("scale")
+    past = tables.shipment.where(f"NOT {SCORED}").selectExpr("tracking_id", "true AS trains")
+    readings = tables.weight_estimate.join(past.distinct(), "tracking_id", "left")
+    altered = derive(readings, dead_weight_g="IF(trains, dead_weight_g, 77777)").drop("trains")
     before, after = (
         sorted(row[-1] for row in rows_of(models.missing_weight_model(spark, source)))
         for source in (tables, tables.using(weight_estimate=altered))
@@ -175,7 +175,8 @@ def test_a_mistyped_rate_stands_out(spark, sample_dir, factor):
     assert len(overbilled & flagged) > 0.9 * len(overbilled) > 10
     assert len(flagged) < 0.03 * scores.count()
     explained = scores.where("billed_carriage = 0 AND score >= 5 AND NOT is_anomaly")
-    assert {"no_line", "no_sla", "null_price"} <= {why for (why,) in rows_of(explained, "explained_by")}
+    reasons = {reason for (reason,) in rows_of(explained, "explained_by")}
+    assert {"no_line", "no_sla", "null_price"} <= reasons and None not in reasons
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])

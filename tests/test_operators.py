@@ -93,6 +93,9 @@ def test_percentiles_do_not_depend_on_the_bins(spark, bin_width):
 def test_any_number_of_keys_can_be_hot_if_there_are_partitions_for_them(spark):
     rows = numbers(spark, 1500 * 50, "id % 1500 AS k")
     assert hot_keys(rows, ["k"]) == set()
-    many = {"spark.sql.shuffle.partitions": "400", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    many = {
+        "spark.sql.shuffle.partitions": "400",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
     with session_settings(spark, many):
         assert len(hot_keys(rows, ["k"])) == 1500

@@ -1,6 +1,7 @@
 """Comparing and redesigning rate cards."""
 
 import random
+from datetime import datetime
 from decimal import Decimal
 from itertools import combinations
 
@@ -42,6 +43,8 @@ def test_the_proposed_card_bills_what_the_search_foresaw(spark, sample_dir, tmp_
     assert lines.where("(forward_rate > 0) IS NOT TRUE").isEmpty()
     assert abs(billed.delta.sum()) < 0.0001 * billed.current_total.sum()
     assert billed.delta.abs().sum() < 0.03 * billed.current_total.sum()
+    current_bills = sorted(bill for (bill,) in rows_of(foreseen, "current_bill") if bill)
+    assert current_bills == pytest.approx(sorted(billed.current_total[billed.current_total != 0]))
     foreseen_changes = rows_of(foreseen.selectExpr("proposed_bill - current_bill"))
     assert sorted(billed.delta[billed.delta != 0]) == pytest.approx(
         sorted(change for (change,) in foreseen_changes if abs(change) > 1e-6), abs=1e-5
@@ -55,6 +58,17 @@ def test_an_awkward_card_is_redesigned_without_gaps_or_overlaps(spark, awkward_d
     assert area.groupby(lines.zone_code).sum().tolist() == [15500 * 20001] * 8
 
 
+def test_a_band_may_begin_on_any_day_that_one_begins_on_now(spark, tmp_path):
+    slow = shipment("FMP-SLOW", seller_id=2, delivered_ts=datetime(2024, 1, 30))
+    source = write_tables(
+        tmp_path,
+        shipment=[shipment(), slow],
+        rate_card=[rate_line(sla_max=10), rate_line(sla_min=11, forward_rate=5)],
+    )
+    lines = rate_card_redesign(spark, source)
+    assert set(rows_of(lines, "sla_min", "sla_max")) == {(0, 10), (11, 20000)}
+
+
 def test_nothing_to_redesign(spark, empty_dir):
     assert rate_card_redesign(spark, empty_dir).isEmpty()
 

@@ -54,10 +54,11 @@ def weighed(*grams_by_parcel: tuple[int, int]) -> list[dict]:
 
 def test_revenue_restatement(run):
     moment = datetime(2024, 3, 1)
+    changes = [change(1, moment, "FMP-COMES"), change(2, moment, "FMP-GOES", op="delete")]
     rows = run(
         maintenance.revenue_restatement,
         shipment=[shipment("FMP-STAYS")] * 70 + [shipment("FMP-GOES", seller_id=2)],
-        shipment_change=[change(1, moment, "FMP-COMES"), change(2, moment, "FMP-GOES", op="delete")],
+        shipment_change=changes,
     )
     assert rows == [
         ("FMP-COMES", "added", None, 40, None, 4, True),
@@ -221,7 +222,8 @@ def test_repeat_billing(run):
 def test_revenue_audit_sample(run):
     # The points lie at 1, 3, 5 and so on, so the parcel that covers 1 to 2 takes none.
     card = [rate_line(forward_rate=1), rate_line(rate_month=2, forward_rate=998)]
-    assert run(audits.revenue_audit_sample, shipment=parcels({}, {}, sent(2, 1)), rate_card=card) == [
+    shipments = parcels({}, {}, sent(2, 1))
+    assert run(audits.revenue_audit_sample, shipment=shipments, rate_card=card) == [
         ("FMP-000", 1, 1, 1),
         ("FMP-002", 998, 1000, 499),
     ]
@@ -231,7 +233,7 @@ def test_seller_weight_gaps(run):
     declared = [(1, 799)] * 6 + [(1, 800)] * 4 + [(2, 100)] * 9
     rows = run(
         audits.seller_weight_gaps,
-        shipment=parcels(*({"seller_id": who, "sender_weight_g": grams} for who, grams in declared)),
+        shipment=parcels(*({"seller_id": who, "sender_weight_g": g} for who, g in declared)),
         weight_estimate=weighed(*((number, 1000) for number in range(19)), (0, 5)),
     )
     assert rows == [(1, 10, 6, 7994, 10000, True), (2, 9, 9, 900, 9000, False)]
@@ -244,8 +246,8 @@ def test_unmapped_pins(run):
 
 
 def test_weight_rule_leakage(run):
-    readings = weighed((0, 300), (1, 2000), (2, 16000))
-    assert run(audits.weight_rule_leakage, shipment=parcels(*[{}] * 4), weight_estimate=readings) == [
+    shipments, readings = parcels(*[{}] * 4), weighed((0, 300), (1, 2000), (2, 16000))
+    assert run(audits.weight_rule_leakage, shipment=shipments, weight_estimate=readings) == [
         (1, "capped", 1, 10000, 16000, 6000),
         (1, "default", 1, 850, 300, -550),
     ]
@@ -272,14 +274,16 @@ def test_order_consolidation(run):
 
 def test_promise_performance(run):
     deliveries = [datetime(2024, 1, 14, 23), datetime(2024, 1, 15), datetime(2024, 1, 18), None]
-    shipments = parcels(*({"promise_ts": datetime(2024, 1, 14), "delivered_ts": at} for at in deliveries))
+    promised = datetime(2024, 1, 14)
+    shipments = parcels(*({"promise_ts": promised, "delivered_ts": at} for at in deliveries))
     assert run(network.promise_performance, shipment=shipments) == [
         (None, "OTHER", date(2024, 1, 8), 4, 1, 2, 1, 0.25, 2.5)
     ]
 
 
 def test_rto_hotspots(run):
-    # A fifth of all attempts come back, so a rate has a spread of 0.4 over the root of its attempts.
+    # A fifth of all attempts come back, so a rate has a spread of 0.4 over the root of its
+    # attempts.
     shipments = parcels(*[{"dest_pin": 1, "shipment_type": "approved_RTO"}] * 16, *[{}] * 64)
     assert run(network.rto_hotspots, shipment=shipments) == [
         (1, 16, 16, 1, 8, True),
@@ -306,7 +310,9 @@ def test_first_mile_tier_spells(run):
 
 def test_seller_cohorts(run):
     bookings = [(1, 1), (2, 7), (1, 15), (1, 16), (3, 15)]
-    shipments = parcels(*({"seller_id": who, "created_ts": datetime(2024, 1, day)} for who, day in bookings))
+    shipments = parcels(
+        *({"seller_id": who, "created_ts": datetime(2024, 1, day)} for who, day in bookings)
+    )
     assert run(sellers.seller_cohorts, shipment=shipments * 2) == [
         (date(2024, 1, 1), 0, 2, 2, 2, 1),
         (date(2024, 1, 1), 2, 2, 1, 2, 0.5),
