@@ -38,8 +38,12 @@ class Anchoring:
     def anchor_bytes(self) -> int:
         return self.window_bytes - self.choices + 1
 
-    def stretches(self, data: np.ndarray, edges: np.ndarray) -> Iterator[Stretches]:
+    def stretches(self, data: np.ndarray, edges: np.ndarray) -> Stretches:
         """Stretches that hold every window of the texts exactly once."""
+        none = np.zeros((len(Stretches._fields), 0), np.int64)
+        return Stretches(*map(np.concatenate, zip(none, *self._by_chunk(data, edges))))
+
+    def _by_chunk(self, data: np.ndarray, edges: np.ndarray) -> Iterator[Stretches]:
         for low in range(0, len(data) - self.window_bytes + 1, CHUNK_WINDOWS):
             chunk = data[low : low + CHUNK_WINDOWS + self.window_bytes - 1]
             hashes = _substring_hashes(chunk, self.anchor_bytes)
@@ -51,8 +55,8 @@ class Anchoring:
             inside = windows > 0
             text, first = text[inside], cuts[:-1][inside]
             anchor = chosen[first - low]
-            lead = anchor - (first - low)
-            yield Stretches(text, first - edges[text], windows[inside], lead, hashes[anchor])
+            lead, key = anchor - (first - low), scrambled(hashes[anchor]).view(np.int64)
+            yield Stretches(text, first - edges[text], windows[inside], lead, key)
 
 
 def _doublings(width: int) -> Iterator[int]:

@@ -1,14 +1,15 @@
 """Removing every later occurrence of long strings from a corpus, exactly, with suffix arrays.
 
-A *window* is a string of ``min_bytes``. One suffix array over the corpus would bring equal windows
-together, but no task could hold it. So the corpus is cut into shards by content:
+A *window* is a string of ``min_bytes``. In a suffix array, neighbours with a common prefix of that
+length are occurrences of one window, and all but the earliest are marked. No task could hold the
+array of a corpus, so there is one per shard, and text is dealt to the shards by its content:
 
 1. Every window gets an anchor (see ``anchors``). A window whose anchor occurs nowhere else cannot
-   be repeated, which spares most of a corpus the next steps.
-2. The text around each other anchor becomes an *excerpt*, and goes to the shard of that anchor.
-   All occurrences of a window thus meet in one shard.
-3. Each shard builds its suffix array by induced sorting. Neighbours with a common prefix of
-   ``min_bytes`` are occurrences of one window, and all but the earliest are marked.
+   be repeated. The others form a document's *passages*.
+2. Documents with similar anchors share a shard. Its array finds most repeats, such as all but one
+   of each group of copies, and leaves only the first occurrence of each window in the shard.
+3. The text around each anchor of those becomes an *excerpt*, and goes to the shard of that anchor.
+   All remaining occurrences of a window thus meet, and a second array finds the rest.
 
 Hashes only decide where text goes. What is removed is decided on its bytes.
 """
@@ -38,19 +39,19 @@ from ratewright.operators.joins import join_lookup
 
 MIN_BYTES = 100
 
-# A shard ends with the first key that brings it to this many bytes.
+# A shard ends with the first key that brings it to this many bytes. Longer passages are cut.
 SHARD_BYTES = 1 << 20
+MOST_PASSAGE_WINDOWS = 1 << 18
 
 # A key with more excerpts than this is thinned out and split before it goes to a shard.
-MOST_EXCERPTS_PER_KEY = 1024
+MOST_EXCERPTS_PER_KEY = 4096
 
 # Each time that an excerpt is split, its parts get at most so many windows.
 SPLIT_WINDOWS = (16, 4, 1)
 
 CUT_AT_ONCE = 4096
 
-# Stands between the excerpts of a shard. UTF-8 never has this byte.
-SEPARATOR = 0xFF
+SPANS = "doc_id long, start long, stop long"
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -61,13 +62,23 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     ``docs`` must have one row per ``doc_id``.
     """
     docs, anchoring = texts(docs), Anchoring(min_bytes)
-    excerpts = _excerpts(docs, _shared_stretches(docs, anchoring), anchoring)
-    excerpts, copies = _without_crowds(excerpts, anchoring)
-    in_shards = excerpts.drop("lead").repartition("key").sortWithinPartitions("key")
-    found = map_batches(
-        in_shards, partial(_search, min_bytes=min_bytes), "doc_id long, start long, stop long"
+    passages = _passages(docs, _shared_stretches(docs, anchoring), min_bytes)
+    # A group of similar documents that is too large for one task simply spills into the next.
+    order = ["likeness", "doc_id", "start"]
+    by_likeness = passages.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = f"{SPANS}, key long, lead int, text binary"
+    search = partial(_search_passages, anchoring=anchoring)
+    searched = materialize(map_batches(by_likeness, search, schema))
+
+    excerpts, copies = _without_crowds(searched.where("key IS NOT NULL").drop("stop"), anchoring)
+    met = derive(excerpts, met="count(*) OVER (PARTITION BY key)").where("met > 1")
+    by_anchor = met.select("doc_id", "start", "key", "text").sortWithinPartitions("key")
+    spans = (
+        searched.where("key IS NULL")
+        .select("doc_id", "start", "stop")
+        .union(map_batches(by_anchor, partial(_search_excerpts, min_bytes=min_bytes), SPANS))
+        .union(copies.selectExpr("doc_id", "start", "start + length(text)"))
     )
-    spans = found.union(copies.selectExpr("doc_id", "start", "start + length(text)"))
     per_doc = summarize(spans, ["doc_id"], spans="collect_list(struct(start, stop))")
     schema = "doc_id long, spans array<struct<start: long, stop: long>>"
     return materialize(map_batches(per_doc, _merge, schema))
@@ -108,25 +119,24 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 
 def _shared_stretches(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Per document, the stretches whose anchor occurs again. Each is packed into one integer.
+    """Per document, the stretches whose anchor occurs again, and the least such anchor's hash.
 
     Of the occurrences of an anchor within a batch, only one is sent to meet those of other batches.
-    The rest are known to be shared and are scattered, so a frequent anchor crowds no task. Sorting
-    the documents first gives a task that is run again the same batches.
+    The rest are known to be shared and are scattered by their lower bits, so a frequent anchor
+    crowds no task. Sorting the documents first gives a task that is run again the same batches.
+    There is a row for every few dozen bytes, so its start, length and flag share one integer.
     """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.sliced(batches, 16 * arrays.SLICE_BYTES):
-            if not (parts := list(anchoring.stretches(*arrays.unpack(batch["text"])))):
-                continue
-            text, start, windows, lead, hashes = map(np.concatenate, zip(*parts))
-            _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-            doc_id, stretch = batch["doc_id"].to_numpy()[text], start << 16 | windows << 8 | lead
-            meeting = arrays.scrambled(doc_id.view(np.uint64)) + stretch.view(np.uint64)
-            is_shared = np.ones(len(hashes), bool)
-            meeting[firsts], is_shared[firsts] = hashes[firsts], counts > 1
+            text, start, windows, _, hashes = anchoring.stretches(*arrays.unpack(batch["text"]))
+            codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+            is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+            is_shared = np.bincount(codes).take(codes) > 1
+            doc_id, stretch = batch["doc_id"].to_numpy()[text], start << 8 | windows
+            scatter = (arrays.scrambled(doc_id.view(np.uint64)).view(np.int64) + start) % 2**32
             yield {
-                "meeting": meeting.view(np.int64),
+                "meeting": np.where(is_first, hashes, hashes ^ scatter),
                 "doc_id": doc_id,
                 "stretch": stretch << 1 | is_shared,
             }
@@ -134,35 +144,66 @@ def _shared_stretches(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
     schema = "meeting long, doc_id long, stretch long"
     probes = map_batches(docs.sortWithinPartitions("doc_id"), probe, schema)
     shared = derive(probes, met="count(*) OVER (PARTITION BY meeting)")
-    shared = shared.where("met > 1 OR stretch % 2 = 1")
-    return materialize(summarize(shared, ["doc_id"], stretches="collect_list(stretch DIV 2)"))
+    per_doc = summarize(
+        shared.where("met > 1 OR stretch % 2 = 1").repartition("doc_id"),
+        ["doc_id"],
+        likeness="shiftright(min(meeting), 32)",
+        stretches="collect_list(stretch DIV 2)",
+    )
+    return materialize(per_doc)
 
 
-def _excerpts(docs: DataFrame, shared: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """The text of each shared stretch, under the ``key`` of its anchor."""
+def _passages(docs: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:
+    """The text of each run of shared stretches."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.sliced(batches):
             data, edges = arrays.unpack(batch["text"])
             owners = arrays.owners(batch["stretches"].value_lengths().to_numpy())
-            stretches = batch["stretches"].flatten().to_numpy()
-            # Neighbours overlap, so in this order they compress well.
-            in_order = np.lexsort([stretches, owners])
-            for some in np.split(in_order, range(CUT_AT_ONCE, len(in_order), CUT_AT_ONCE)):
-                text, stretch = owners[some], stretches[some]
-                start, lengths = stretch >> 16, (stretch >> 8 & 255) + anchoring.window_bytes - 1
-                content = data.take(arrays.ranges(edges[text] + start, lengths))
-                yield {
-                    "doc_id": batch["doc_id"].take(text),
-                    "start": start,
-                    "lead": stretch & 255,
-                    "text": arrays.pack(content, arrays.edges_of(lengths)),
-                }
-
-    schema = "doc_id long, start long, lead int, text binary"
-    excerpts = map_batches(docs.join(shared, "doc_id"), cut, schema)
-    key = f"xxhash64(substring(text, lead + 1, {anchoring.anchor_bytes}))"
-    return materialize(derive(excerpts, key=key))
+            stretches = np.sort((edges[owners] << 8) + batch["stretches"].flatten().to_numpy())
+            starts, ends = stretches >> 8, (stretches >> 8) + (stretches & 255)
+            parts = (starts[1:] > ends[:-1]) | (np.diff(starts // MOST_PASSAGE_WINDOWS) > 0)
+            starts, stops = starts[np.append(True, parts)], ends[np.append(parts, True)]
+            text = np.searchsorted(edges, starts, "right") - 1
+            bounds = zip(starts.tolist(), (stops + min_bytes - 1).tolist())
+            yield {
+                "likeness": batch["likeness"].take(text),
+                "doc_id": batch["doc_id"].take(text),
+                "start": starts - edges[text],
+                "text": [data[start:stop].tobytes() for start, stop in bounds],
+            }
+
+    schema = "likeness long, doc_id long, start long, text binary"
+    return materialize(map_batches(docs.join(shared, "doc_id"), cut, schema))
+
+
+def _search_passages(batches: Iterator[pa.RecordBatch], anchoring: Anchoring) -> Iterator[Columns]:
+    """The spans that start earlier in their shard, and excerpts that hold all other windows."""
+    for shard in _shards(batches):
+        data, edges = arrays.unpack(shard["text"])
+        is_later = _later_windows(data, edges, anchoring.window_bytes)
+        spans = _as_spans(shard, is_later, anchoring.window_bytes)
+        yield {**spans, **dict.fromkeys(["key", "lead", "text"], pa.nulls(len(spans["start"])))}
+
+        text, start, windows, lead, hashes = anchoring.stretches(data, edges)
+        first, later_before = edges[text] + start, arrays.edges_of(is_later)
+        left = np.flatnonzero(later_before[first + windows] - later_before[first] < windows)
+        for some in np.split(left, range(CUT_AT_ONCE, len(left), CUT_AT_ONCE)):
+            lengths = windows[some] + anchoring.window_bytes - 1
+            content = data.take(arrays.ranges(first[some], lengths))
+            yield {
+                "doc_id": shard["doc_id"].take(text[some]),
+                "start": shard["start"].to_numpy()[text[some]] + start[some],
+                "stop": pa.nulls(len(some)),
+                "key": hashes[some],
+                "lead": lead[some],
+                "text": arrays.pack(content, arrays.edges_of(lengths)),
+            }
+
+
+def _search_excerpts(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Columns]:
+    for shard in _shards(batches, together="key"):
+        yield _as_spans(shard, _later_windows(*arrays.unpack(shard["text"]), min_bytes), min_bytes)
 
 
 def _without_crowds(excerpts: DataFrame, anchoring: Anchoring) -> tuple[DataFrame, DataFrame]:
@@ -206,51 +247,44 @@ def _split(excerpts: DataFrame, windows: int, anchoring: Anchoring) -> DataFrame
     )
 
 
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup excerpts that are sorted by key, never parting those of one key."""
-    held = []
-    for batch in arrays.sliced(batches, SHARD_BYTES // 4):
+def _shards(
+    batches: Iterable[pa.RecordBatch], together: str | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into shards, never parting those that are equal in the sorted ``together``.
+
+    What starts earlier in a shard also starts earlier in the corpus.
+    """
+    in_corpus_order, held = [("doc_id", "ascending"), ("start", "ascending")], []
+    for batch in arrays.sliced(batches, SHARD_BYTES // 8):
         if sum(part["text"].nbytes for part in held) >= SHARD_BYTES:
-            keys = batch["key"].to_numpy()
-            continued = int(np.searchsorted(keys, held[-1]["key"][-1].as_py(), "right"))
+            last = held[-1][together][-1].as_py() if together else None
+            continued = int(np.searchsorted(batch[together], last, "right")) if together else 0
             if continued < len(batch):
-                yield pa.concat_batches([*held, batch[:continued]])
+                yield pa.concat_batches([*held, batch[:continued]]).sort_by(in_corpus_order)
                 held, batch = [], batch[continued:]
         held.append(batch)
     if held:
-        yield pa.concat_batches(held)
+        yield pa.concat_batches(held).sort_by(in_corpus_order)
 
 
-def _search(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Columns]:
-    """The spans that also start earlier. Equal excerpts enter a shard's text once, as the first."""
-    for shard in _shards(batches):
-        # In this order, what starts earlier in the shard also starts earlier in the corpus.
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        _, firsts = np.unique(shard["text"].dictionary_encode().indices, return_index=True)
-        yield _later_windows(shard.take(np.sort(firsts)), min_bytes)
-        again = shard.take(np.delete(np.arange(len(shard)), firsts))
-        stop = again["start"].to_numpy() + np.diff(arrays.unpack(again["text"])[1])
-        yield {"doc_id": again["doc_id"], "start": again["start"], "stop": stop}
-
-
-def _later_windows(shard: pa.RecordBatch, min_bytes: int) -> Columns:
-    """The runs of windows of which an equal one starts earlier in the shard."""
-    data, edges = arrays.unpack(shard["text"])
-    data, starts = np.insert(data, edges[1:], SEPARATOR), edges[:-1] + np.arange(len(shard))
+def _later_windows(data: np.ndarray, edges: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each byte of some texts, whether a window starts there that has also started earlier."""
     order = suffix_array(data)
     opens_group = (permuted_common_prefixes(data, order) < min_bytes).take(order)
-
-    is_later = np.zeros(len(data), bool)
-    is_later[arrays.ranges(starts, np.diff(edges) - min_bytes + 1)] = True
-    ranks = np.flatnonzero(is_later.take(order))
+    is_window = np.arange(min_bytes, len(data) + min_bytes) <= np.repeat(edges[1:], np.diff(edges))
+    ranks = np.flatnonzero(is_window.take(order))
     groups = arrays.changes(np.cumsum(opens_group, dtype=np.int32).take(ranks))
-    is_later[np.minimum.reduceat(order.take(ranks), groups[:-1])] = False
+    is_window[np.minimum.reduceat(order.take(ranks), groups[:-1])] = False
+    return is_window
+
 
-    first, end = arrays.true_runs(is_later, starts)
-    excerpt = np.searchsorted(starts, first, "right") - 1
-    shift = shard["start"].to_numpy()[excerpt] - starts[excerpt]
+def _as_spans(shard: pa.RecordBatch, is_later: np.ndarray, min_bytes: int) -> Columns:
+    _, edges = arrays.unpack(shard["text"])
+    first, end = arrays.true_runs(is_later, edges)
+    row = np.searchsorted(edges, first, "right") - 1
+    shift = shard["start"].to_numpy()[row] - edges[row]
     stop = end - 1 + min_bytes + shift
-    return {"doc_id": shard["doc_id"].take(excerpt), "start": first + shift, "stop": stop}
+    return {"doc_id": shard["doc_id"].take(row), "start": first + shift, "stop": stop}
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

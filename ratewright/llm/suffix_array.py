@@ -6,10 +6,15 @@ The sort is SA-IS (Nong, Zhang and Chan, 2009). The prefixes are computed from t
 
 import numpy as np
 
-from ratewright.llm.arrays import changes
+from ratewright.llm.arrays import changes, edges_of, ranges
 
 INDEX = np.int32
 
+LONGEST_WAVE = 1 << 14
+
+# A scan that stops this often in one bucket is following runs of a symbol, and takes them at once.
+STOPS_FOR_RUNS = 3
+
 # About so many 8-byte words are compared at a time while prefixes are measured.
 COMPARED_WORDS = 1 << 14
 
@@ -40,76 +45,97 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 def _sort(text: np.ndarray, alphabet: int) -> np.ndarray:
     """Sort the suffixes of a text that ends with its only 0."""
-    is_small = _classify(text)
-    leftmost = np.flatnonzero(is_small[1:] & ~is_small[:-1]).astype(INDEX) + 1
-    small_counts = np.bincount(text.compress(is_small), minlength=alphabet)
-    large_counts = np.bincount(text, minlength=alphabet) - small_counts
+    runs = changes(text)
+    is_small = _classify(text, runs)
+    leftmost = np.flatnonzero(is_small[1:] > is_small[:-1]).astype(INDEX) + 1
+    counts = np.bincount((2 * text + is_small)[:-1], minlength=2 * alphabet)
+    large_counts, small_counts = counts[::2], counts[1::2]
     # For each suffix, the bucket of the one that starts just before it, or -1 if that is of the
     # other type. Small suffixes are induced from right to left, so their buckets are mirrored.
-    large_buckets = np.roll(np.where(is_small, -1, text), 1)
-    small_buckets = np.roll(np.where(is_small, alphabet - 1 - text, -1), 1)
-    small_buckets[0], small_counts[0] = -1, 0
+    kind = np.min_scalar_type(-alphabet)
+    large_buckets = np.roll(((text + 1) * ~is_small - 1).astype(kind), 1)
+    small_buckets = np.roll(((alphabet - text) * is_small - 1).astype(kind), 1)
+    small_buckets[0] = -1
 
     def induce_from(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        large = _induce(large_buckets, large_counts, seeds, text.take(seeds))
+        large = _induce(large_buckets, large_counts, seeds, text.take(seeds), runs)
         seeds = large.compress(small_buckets.take(large) >= 0)[::-1]
-        small = _induce(small_buckets, small_counts[::-1], seeds, alphabet - 1 - text.take(seeds))
-        return large, small[::-1]
+        mirrored = alphabet - 1 - text.take(seeds)
+        return large, _induce(small_buckets, small_counts[::-1], seeds, mirrored, runs)[::-1]
 
-    _, small = induce_from(leftmost[_stable_order(text.take(leftmost))])
+    _, small = induce_from(leftmost.take(_stable_order(text.take(leftmost))))
     ordered = np.concatenate([leftmost[-1:], small.compress(large_buckets.take(small) >= 0)])
     names = _name_substrings(text, leftmost, ordered)
     if (different := int(names.max()) + 1) < len(names):
         ordered = leftmost.take(_sort(names, different))
     large, small = induce_from(ordered)
-    return np.concatenate([leftmost[-1:], _interleave(large, large_counts, small, small_counts)])
+    order, starts = np.full(len(text), len(text) - 1, INDEX), 1 + edges_of(counts)
+    order[ranges(starts[:-1:2], large_counts)] = large
+    order[ranges(starts[1::2], small_counts)] = small
+    return order
 
 
-def _classify(text: np.ndarray) -> np.ndarray:
+def _classify(text: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next. A run of one symbol has the type of its end."""
-    edges = changes(text)
-    symbols = text.take(edges[:-1])
-    return np.repeat(np.append(symbols[:-1] < symbols[1:], True), np.diff(edges))
+    is_small = np.append(text[:-1] < text[1:], True)
+    inside = np.flatnonzero(text[:-1] == text[1:])
+    is_small[inside] = is_small[runs[runs.searchsorted(inside, "right")] - 1]
+    return is_small
 
 
 def _induce(
-    buckets: np.ndarray, counts: np.ndarray, seeds: np.ndarray, seed_buckets: np.ndarray
+    buckets: np.ndarray,
+    counts: np.ndarray,
+    seeds: np.ndarray,
+    seed_buckets: np.ndarray,
+    runs: np.ndarray,
 ) -> np.ndarray:
     """The suffixes of one type in order, from the ``seeds`` of the other type in order.
 
     One scan goes over all buckets and puts each suffix's predecessor at the head of its bucket.
-    Everything up to the next empty slot is final, so it is handled in a single step.
+    Everything up to the next empty slot is final, so it is handled as a single wave.
     """
-    seed_counts = np.bincount(seed_buckets, minlength=len(counts))
-    queue = _interleave(-1, counts, seeds, seed_counts)
-    own_slots = np.flatnonzero(queue < 0)
-    heads = np.cumsum(counts + seed_counts) - counts - seed_counts
-    steps = np.arange(min(len(queue), 1 << 16))
-    done, reach = 0, len(steps)
+    own_before = edges_of(counts)
+    queue = np.full(own_before[-1] + len(seeds), -1, INDEX)
+    queue[own_before[1:].take(seed_buckets) + np.arange(len(seeds))] = seeds
+    starts = (own_before + edges_of(np.bincount(seed_buckets, minlength=len(counts))))[:-1]
+    is_own, heads, buckets = queue < 0, starts.copy(), buckets.copy()
+    done, reach, stopped_in, stops = 0, LONGEST_WAVE, None, 0
     while done < len(queue):
         wave = queue[done : done + reach]
-        if wave[empty := wave.argmin()] < 0:
+        if is_cut := wave[empty := int(wave.argmin())] < 0:
             wave = wave[:empty]
-        done, reach = done + len(wave), min(len(steps), 4 * len(wave) + 1024)
-        keys = buckets.take(wave).astype(np.int64) << 32 | steps[: len(wave)]
-        keys.sort()
-        keys = keys[keys.searchsorted(0) :]
-        targets = keys >> 32
-        slots = heads.take(targets) + (steps[: len(keys)] - targets.searchsorted(targets))
-        queue[slots] = wave.take(keys & 0xFFFFFFFF) - 1
-        heads[targets] = slots + 1
-    return queue.take(own_slots)
-
-
-def _interleave(
-    firsts: np.ndarray | int, first_counts: np.ndarray, lasts: np.ndarray, last_counts: np.ndarray
-) -> np.ndarray:
-    """Fill each bucket with its number of the ``firsts``, followed by its number of the others."""
-    counts = np.column_stack([first_counts, last_counts]).ravel()
-    is_first = np.repeat(np.tile([True, False], len(first_counts)), counts)
-    merged = np.empty(len(is_first), INDEX)
-    merged[is_first], merged[~is_first] = firsts, lasts
-    return merged
+        done, reach = done + len(wave), min(LONGEST_WAVE, 4 * len(wave) + 1024)
+        _place_predecessors(wave, buckets.take(wave), queue, heads)
+        if is_cut:
+            bucket = int(starts.searchsorted(done, "right")) - 1
+            stopped_in, stops = bucket, stops + 1 if bucket == stopped_in else 1
+            if stops == STOPS_FOR_RUNS:
+                rest = _rest_of_runs(queue[done : heads[bucket]], runs)
+                queue[heads[bucket] : heads[bucket] + len(rest)], buckets[rest + 1] = rest, -1
+    return queue.compress(is_own)
+
+
+def _place_predecessors(
+    wave: np.ndarray, targets: np.ndarray, queue: np.ndarray, heads: np.ndarray
+) -> None:
+    """Append the predecessors to their ``targets``, keeping the wave's order within each."""
+    (inducing,) = (targets >= 0).nonzero()
+    keys = np.left_shift(targets.take(inducing), 32, dtype=np.int64) | inducing
+    keys.sort()
+    groups = changes(keys >> 32)
+    firsts, ends = groups[:-1], groups[1:]
+    filled = keys.take(firsts) >> 32
+    shifts = heads.take(filled) - firsts
+    queue[shifts.repeat(ends - firsts) + np.arange(len(keys))] = wave.take(keys & 0xFFFFFFFF) - 1
+    heads[filled] = shifts + ends
+
+
+def _rest_of_runs(waiting: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """What the suffixes that wait in the scan's own bucket will add to it, one symbol at a time."""
+    depths = waiting - runs[runs.searchsorted(waiting, "right") - 1]
+    steps = ranges(1, depths)
+    return (np.repeat(waiting, depths) - steps).take(_stable_order(steps))
 
 
 def _stable_order(symbols: np.ndarray) -> np.ndarray:
@@ -136,15 +162,22 @@ def _match_lengths(
     width = text.itemsize
     padded = np.concatenate([text.view(np.uint8), np.zeros(8, np.uint8)])
     words = np.ndarray(len(text) + 1, "<u8", padded, strides=width).copy()
-    lengths, open_pairs, reached = np.zeros(len(these), np.int64), np.arange(len(these)), 0
+    # Most pairs are settled by their first word.
+    lengths = _equal_symbols(words.take(these) ^ words.take(those), width).astype(np.int64)
+    reached = per_word = 8 // width
+    open_pairs = np.flatnonzero((lengths == reached) & (limits > reached))
     while len(open_pairs):
-        ahead = reached + 8 // width * np.arange(1 + min(COMPARED_WORDS // len(open_pairs), reached))
+        ahead = reached + per_word * np.arange(1 + min(COMPARED_WORDS // len(open_pairs), reached))
         mine, theirs = (starts[open_pairs, None] + ahead for starts in (these, those))
         differences = words.take(mine, mode="clip") ^ words.take(theirs, mode="clip")
         word = (differences != 0).argmax(axis=1)
-        difference = differences[np.arange(len(word)), word]
-        equal_bits = np.bitwise_count((difference - 1) & ~difference)
-        reached = int(ahead[-1]) + 8 // width
-        lengths[open_pairs] = np.where(difference, ahead[word] + equal_bits // (8 * width), reached)
-        open_pairs = open_pairs[(difference == 0) & (limits[open_pairs] > reached)]
+        difference, reached = differences[np.arange(len(word)), word], int(ahead[-1]) + per_word
+        matched = np.where(difference, ahead[word] + _equal_symbols(difference, width), reached)
+        lengths[open_pairs] = matched
+        open_pairs = open_pairs[(matched == reached) & (limits[open_pairs] > reached)]
     return np.minimum(lengths, limits)
+
+
+def _equal_symbols(differences: np.ndarray, width: int) -> np.ndarray:
+    """How many symbols of ``width`` bytes lie below the lowest set bit of each word."""
+    return np.bitwise_count((differences - 1) & ~differences) // (8 * width)
