@@ -1,15 +1,17 @@
 """Near duplicates by SimHash fingerprints, linked through sharded BK-trees.
 
 Copies of a fingerprint are searched as one. The 64 bits are cut into one block more than the
-radius, so two fingerprints within it agree in a whole block. Each fingerprint goes to one shard per
-block, by that block's value, and so every link lies within some shard. A shard has one tree, or
-several if it is crowded, and each tree is sent to all the shard's fingerprints that have to probe
-it: by broadcast while the trees are within the broadcast limit, and by shuffle beyond.
+radius, so two fingerprints within it agree in a whole block. Each fingerprint joins one bucket per
+block, by that block's value, and so every link lies within some bucket. A crowded bucket is split
+in the same way by its remaining bits, until none is crowded.
+
+Buckets are dealt to shards. A shard has one tree or a few, and each tree is sent to all the shard's
+fingerprints that have to probe it: by broadcast while the trees are within the broadcast limit, and
+by shuffle beyond.
 """
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,10 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 SEED = 42
 
-# Shards are planned to fill half a tree, so that only crowded ones need a second.
+# Shards are planned to fill half a tree, and a bucket is crowded once it fills so many trees.
 TREE_NODES = 2048
+TREES_PER_BUCKET = 4
+BUCKET = ["mask", "value"]
 
 # Bound the memory of one step of a search, and of hashing a very long text.
 PROBES_AT_ONCE = 512
@@ -96,24 +100,47 @@ def _fingerprint(texts: pa.Array, shingle_words: int) -> Columns:
     for low in range(0, len(text), SHINGLES_AT_ONCE):
         some = slice(low, low + SHINGLES_AT_ONCE)
         bounds = zip(starts[some].tolist(), ends[some].tolist())
-        hashes = np.array([xxh64_intdigest(joined[start:end], SEED) for start, end in bounds], "<u8")
-        for place, values in enumerate(hashes.view(np.uint8).reshape(-1, 8).T):
+        hashes = [xxh64_intdigest(joined[start:end], SEED) for start, end in bounds]
+        for place, values in enumerate(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8).T):
             counts = np.bincount(text[some] * 256 + values, minlength=256 * len(texts))
             votes[:, place] += counts.reshape(-1, 256) @ bits_of.astype(float)
     is_set = 2 * votes.reshape(-1, 64) > n_shingles[:, None]
     return {"fingerprint": np.packbits(is_set, axis=1, bitorder="little").view("<i8").ravel()}
 
 
+def _buckets(distinct: DataFrame, radius: int, most_members: int) -> DataFrame:
+    """Each fingerprint with its buckets, whose members have one ``value`` under a ``mask``."""
+    settled, posted = [], _split(derive(distinct, mask="0L"), [0], radius)
+    while True:
+        sizes = summarize(posted, BUCKET, members="count(*)")
+        crowded = materialize(sizes.where(f"members > {most_members}").select(*BUCKET))
+        # Each split multiplies the different masks by one more than the radius, so they are few.
+        if not (masks := [row.mask for row in crowded.select("mask").distinct().collect()]):
+            return reduce(DataFrame.unionByName, settled, posted)
+        settled.append(join_lookup(posted, crowded, BUCKET, "anti"))
+        crowd = join_lookup(posted, crowded, BUCKET, "semi")
+        posted = materialize(_split(crowd, masks, radius).distinct())
+
+
+def _split(members: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    choices = ", ".join(f"{mask}L, array({_narrower(mask, radius + 1)})" for mask in masks)
+    narrowed = derive(members, mask=f"explode(map({choices})[mask])")
+    return derive(narrowed, value="fingerprint & mask")
+
+
+def _narrower(mask: int, blocks: int) -> str:
+    """In SQL, the masks that add one of so many blocks of its free bits to ``mask``."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    parts = (sum(1 << bit for bit in free[block::blocks]) for block in range(blocks))
+    return ", ".join(f"{((mask | part) + 2**63) % 2**64 - 2**63}L" for part in parts)
+
+
 def _trees(distinct: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
     """One row per tree, with the ``fingerprints``, ``nodes`` and ``edges`` in the tree's order."""
-    cuts = [64 * block // (radius + 1) for block in range(radius + 2)]
-    blocks = (
-        f"xxhash64({low}, shiftrightunsigned(shiftleft(fingerprint, {low}), {64 - (high - low)}))"
-        for low, high in pairwise(cuts)
-    )
-    shards = 2 * distinct.count() * (radius + 1) // tree_nodes + 1
-    homes = ", ".join(f"pmod({block}, {shards})" for block in blocks)
-    posted = derive(distinct, shard=f"explode(array_distinct(array({homes})))")
+    # A bucket with no more free bits than the radius cannot be split, but is that small anyway.
+    posted = _buckets(distinct, radius, max(TREES_PER_BUCKET * tree_nodes, 2**radius))
+    shards = 2 * posted.count() // tree_nodes + 1
+    posted = derive(posted, shard=f"pmod(xxhash64(mask, value), {shards})").drop(*BUCKET)
     sizes = summarize(posted, ["shard"], trees=f"ceil(count(*) / {tree_nodes})")
     posted = join_lookup(posted, materialize(sizes.where("trees > 1")), ["shard"])
     posted = derive(posted, tree="pmod(xxhash64(fingerprint), coalesce(trees, 1))").drop("trees")
@@ -122,7 +149,7 @@ def _trees(distinct: DataFrame, radius: int, tree_nodes: int) -> DataFrame:
 
 
 def _build(members: pa.Table) -> pa.Table:
-    members = members.sort_by("node")
+    members = members.take(np.unique(members["node"], return_index=True)[1])
     tree, order = BKTree.build(members["fingerprint"].to_numpy().view(np.uint64))
     return pa.table(
         {

@@ -52,11 +52,17 @@ def test_no_link_is_lost_when_shards_are_crowded(spark):
     prints = wandering_fingerprints(600)
     prints = np.concatenate([prints, np.repeat(prints[0], 300)])
     table = pa.table({"doc_id": np.arange(900), "fingerprint": prints.view(np.int64)})
-    found = simhash.with_components(stage(spark.createDataFrame(table)), radius=2, tree_nodes=32)
+    found = simhash.with_components(stage(spark.createDataFrame(table)), radius=2, tree_nodes=4)
     components = {doc_id: row["component_id"] for doc_id, row in by_id(found).items()}
     assert components == plain_components(dict(enumerate(prints.tolist())), 2)
 
 
+def test_a_bucket_of_near_copies_is_split_until_its_parts_are_small(spark):
+    near_copies = stage(spark.range(2048).selectExpr("id AS node", "id AS fingerprint"))
+    sizes = simhash._buckets(near_copies, 2, most_members=100).groupBy("mask", "value").count()
+    assert max(size for *_, size in sizes.collect()) <= 100
+
+
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 60).selectExpr("id AS node", "id + 1 AS other")
     assert sorted(smallest_reachable(chain).collect()) == [(node, 1) for node in range(2, 61)]
