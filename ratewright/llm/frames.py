@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.llm.arrays import SLICE_BYTES, sliced
 from ratewright.session import runs_locally
-from ratewright.sources.storage import stage
+from ratewright.sources.storage import scratch_folder, short_lived_scratch, write_table
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -57,15 +59,23 @@ def cell_rows(total_rows: int) -> int:
     return max(LEAST_CELL_ROWS, -(-total_rows // MOST_CELLS))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, and free the shuffles behind it."""
-    conf = rows.sparkSession.conf
-    earlier = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return stage(rows)
+        return write_table(rows, f"{folder or scratch_folder(spark)}/staged")
     finally:
-        conf.set(SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Tables materialized in this block go at its end, but for the one given to ``keep``."""
+    keep = partial(materialize, folder=scratch_folder(spark))
+    with short_lived_scratch():
+        yield keep
 
 
 def share_package(spark: SparkSession) -> None:

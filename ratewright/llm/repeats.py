@@ -32,6 +32,7 @@ from ratewright.llm.frames import (
     texts,
     whole_text,
     with_text,
+    workspace,
 )
 from ratewright.llm.suffix_array import permuted_common_prefixes, suffix_array
 from ratewright.operators.frames import derive, summarize
@@ -61,27 +62,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     a smaller id, or earlier in its own. Strings are judged on the input and never cross documents.
     ``docs`` must have one row per ``doc_id``.
     """
-    docs, anchoring = texts(docs), Anchoring(min_bytes)
-    passages = _passages(docs, _shared_stretches(docs, anchoring), min_bytes)
-    # A group of similar documents that is too large for one task simply spills into the next.
-    order = ["likeness", "doc_id", "start"]
-    by_likeness = passages.repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = f"{SPANS}, key long, lead int, text binary"
-    search = partial(_search_passages, anchoring=anchoring)
-    searched = materialize(map_batches(by_likeness, search, schema))
-
-    excerpts, copies = _without_crowds(searched.where("key IS NOT NULL").drop("stop"), anchoring)
-    met = derive(excerpts, met="count(*) OVER (PARTITION BY key)").where("met > 1")
-    by_anchor = met.select("doc_id", "start", "key", "text").sortWithinPartitions("key")
-    spans = (
-        searched.where("key IS NULL")
-        .select("doc_id", "start", "stop")
-        .union(map_batches(by_anchor, partial(_search_excerpts, min_bytes=min_bytes), SPANS))
-        .union(copies.selectExpr("doc_id", "start", "start + length(text)"))
-    )
-    per_doc = summarize(spans, ["doc_id"], spans="collect_list(struct(start, stop))")
-    schema = "doc_id long, spans array<struct<start: long, stop: long>>"
-    return materialize(map_batches(per_doc, _merge, schema))
+    with workspace(docs.sparkSession) as keep:
+        spans = _overlapping_spans(texts(docs), min_bytes)
+        per_doc = summarize(spans, ["doc_id"], spans="collect_list(struct(start, stop))")
+        schema = "doc_id long, spans array<struct<start: long, stop: long>>"
+        return keep(map_batches(per_doc, _merge, schema))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -114,8 +99,29 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     affected = whole_text(F.when(has_repeats, F.col("row.text")))
     kept = F.arrow_udf(_kept_text, "string")(affected, F.expr("coalesce(spans, array())"))
     cut = with_text(F.col("row"), F.col("kept"), docs.columns)
-    rows = marked.withColumn("kept", kept)
-    return rows.select(F.when(has_repeats, cut).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(has_repeats, cut).otherwise(F.col("row"))
+    return marked.withColumn("kept", kept).select(row.alias("row")).select("row.*")
+
+
+def _overlapping_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
+    anchoring = Anchoring(min_bytes)
+    passages = _passages(docs, _shared_stretches(docs, anchoring), min_bytes)
+    # A group of similar documents that is too large for one task simply spills into the next.
+    order = ["likeness", "doc_id", "start"]
+    by_likeness = passages.repartitionByRange(*order).sortWithinPartitions(*order)
+    schema = f"{SPANS}, key long, lead int, text binary"
+    search = partial(_search_passages, anchoring=anchoring)
+    searched = materialize(map_batches(by_likeness, search, schema))
+
+    excerpts, copies = _without_crowds(searched.where("key IS NOT NULL").drop("stop"), anchoring)
+    met = derive(excerpts, met="count(*) OVER (PARTITION BY key)").where("met > 1")
+    by_anchor = met.select("doc_id", "start", "key", "text").sortWithinPartitions("key")
+    return (
+        searched.where("key IS NULL")
+        .select("doc_id", "start", "stop")
+        .union(map_batches(by_anchor, partial(_search_excerpts, min_bytes=min_bytes), SPANS))
+        .union(copies.selectExpr("doc_id", "start", "start + length(text)"))
+    )
 
 
 def _shared_stretches(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
@@ -314,7 +320,6 @@ def _kept_bytes(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _kept_text(text: pa.Array, spans: pa.Array) -> pa.Array:
-    decoded = (
-        "".join(str(part, "utf-8", "ignore") for part in parts) for parts in _kept_parts(text, spans)
-    )
-    return pa.array(decoded, pa.string())
+    decode = partial(str, encoding="utf-8", errors="ignore")
+    kept = ("".join(map(decode, parts)) for parts in _kept_parts(text, spans))
+    return pa.array(kept, pa.string())

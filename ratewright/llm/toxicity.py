@@ -28,6 +28,7 @@ from ratewright.llm.frames import (
     whole_text,
 )
 from ratewright.operators.frames import derive, summarize
+from ratewright.sources.storage import short_lived_scratch
 
 # A term is a word, or the first so many characters of one, which its inflections share.
 STEM_CHARS = 5
@@ -56,7 +57,7 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashed ``terms``, of which the first ``telling`` are the telling ones, and their machine."""
+    """The hashed ``terms``, beginning with so many ``telling`` ones, and their machine."""
 
     terms: np.ndarray
     telling: int
@@ -81,17 +82,10 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     Null labels are skipped, and of a document's several labels the highest counts. Without toxic
     examples, the model gives every text the same low score.
     """
-    examples = _examples(docs, labels, training)
-    terms, telling = _choose_terms(examples, training)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            owners = arrays.owners(batch["terms"].value_lengths().to_numpy())
-            known = _known_terms(terms, batch["terms"].flatten(), owners, len(batch))
-            yield {name: batch[name] for name in batch.column_names} | {"terms": known}
-
-    schema = "doc_id long, toxic int, importance double, terms array<int>"
-    rows = map_batches(examples, look_up, schema).toArrow().sort_by("doc_id")
+    with short_lived_scratch():
+        examples = _examples(docs, labels, training)
+        terms, telling = _choose_terms(examples, training)
+        rows = _numbered(examples, terms).toArrow().sort_by("doc_id")
     known = rows["terms"].combine_chunks()
     machine = factorization.train(
         lambda numbers: _features(known.take(numbers), len(terms), telling),
@@ -170,7 +164,8 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
                 "terms": _sets(*_terms(found), len(batch)),
             }
 
-    marks = summarize(labels.where("toxic IS NOT NULL"), ["doc_id"], toxic="INT(max(INT(toxic)) > 0)")
+    known = labels.where("toxic IS NOT NULL")
+    marks = summarize(known, ["doc_id"], toxic="INT(max(INT(toxic)) > 0)")
     marks = marks.join(docs.select("doc_id"), "doc_id", "semi")
     drawn = marks.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.most_rows)
     # This broadcast and the next hold at most ``most_rows`` narrow rows.
@@ -182,6 +177,19 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return examples.join(F.broadcast(families), ["family", "toxic"]).drop("family")
 
 
+def _numbered(examples: DataFrame, terms: np.ndarray) -> DataFrame:
+    """The examples with only the model's terms, as their numbers in it."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            owners = arrays.owners(batch["terms"].value_lengths().to_numpy())
+            known = _known_terms(terms, batch["terms"].flatten(), owners, len(batch))
+            yield {name: batch[name] for name in batch.column_names} | {"terms": known}
+
+    schema = "doc_id long, toxic int, importance double, terms array<int>"
+    return map_batches(examples, look_up, schema)
+
+
 def _least_shingles(terms: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
     """Each text's least shingle hash. Two texts share it as often as they share a shingle."""
     hashes = terms
