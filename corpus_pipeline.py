@@ -8,7 +8,7 @@ second stage on, rows that share a ``doc_id`` are one document and rows without
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.llm import mixing, queries, repeats, simhash, toxicity
+from ratewright.llm import mixing, packing, queries, repeats, simhash, toxicity
 from ratewright.llm.frames import materialize
 
 
@@ -34,8 +34,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences of 1024 tokens."""
-    return queries.placed_pieces(docs)
+    """Place the pieces of every row, repeats included, in sequences of 1024 tokens.
+
+    Each piece has its ``ids`` and their checksum; ``packing.assemble`` joins them into sequences.
+    """
+    pieces = packing.cut_into_pieces(docs, queries.vocabulary(), queries.SEQUENCE_TOKENS)
+    return packing.pack(pieces.selectExpr("*", "crc32(ids) AS ids_crc32"), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
