@@ -95,5 +95,5 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
         packing.pack(spark.createDataFrame([(9,), (None,), (8,)], "length int"), 8)
 
 
-def test_no_documents_give_no_sequences(no_docs):
-    assert queries.placed_pieces(no_docs).collect() == []
+def test_no_documents_give_no_sequences(no_docs, vocabulary):
+    assert packing.pack(packing.cut_into_pieces(no_docs, vocabulary, 8), 8).collect() == []

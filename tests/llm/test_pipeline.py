@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
     wanted = 1.5 * sum(len(words_of(text)) for text in left.values())
     assert abs(sum(len(words_of(row.text)) for row in mixed) - wanted) < 0.005 * wanted
     for piece in packed.collect():
-        tokens[piece.doc_id] += piece.length
+        tokens[piece.doc_id] += len(piece.ids) // 4
     for row in mixed:
         tokens[row.doc_id] -= len(plain_ids(row.text))
     assert set(tokens.values()) == {0}
