@@ -6,6 +6,7 @@ into shards of bounded size, each with an inverted file per pivot. A query reads
 its own pivots, ranks the shard by footrule, and reranks from the top by the true inner product.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,8 +27,10 @@ PREFIX = 64
 # Pivots are chosen from a sample of this many vectors per pivot. Only that sample is collected.
 SAMPLE_PER_PIVOT = 4
 
-# One task searches a shard of about so many vectors for a block of about so many queries.
-SHARD_VECTORS = 8192
+# One task searches a shard of at most about so many vectors and so many components, for a block of
+# about so many queries. The larger a shard, the smaller the share of it that has to be reranked.
+SHARD_VECTORS = 1 << 15
+SHARD_COMPONENTS = 1 << 22
 BLOCK_QUERIES = 1024
 ROWS_AT_ONCE = 1024
 
@@ -71,6 +74,7 @@ def build_index(
     chosen = _spread_out(_directions(_matrix(drawn["embedding"])), pivots)
     prefix = max(1, min(prefix, len(chosen) // 2))
     entries = materialize(_with_permutations(vectors, chosen, prefix))
+    shard_vectors = max(1, min(shard_vectors, SHARD_COMPONENTS // chosen.shape[1]))
     shards = max(1, -(-entries.count() // shard_vectors))
     entries = derive(entries, shard=f"pmod(hash(vec_id), {shards})")
     return PermutationIndex(entries, chosen, prefix, shards)
@@ -195,8 +199,9 @@ def _scan_by_footrule(
     files = _InvertedFiles(_matrix(shard["permutation"]).astype(np.int16), pivots)
     # The root of the closeness grows about in line with the cosine, from this for unrelated
     # vectors. Times the norm it estimates the inner product; at equal norms it is the footrule order.
-    unrelated = np.sqrt((prefix + 1) * (2 * prefix + 1) * prefix / (6 * pivots))
+    unrelated = math.sqrt((prefix + 1) * (2 * prefix + 1) * prefix / (6 * pivots))
     norms = _norms(vectors)
+    norms = (norms / norms.max()).astype(np.float32)
     queries = _matrix(block["embedding"], vectors.shape[1])
     for query, permutation in zip(queries, block["permutation"].to_pylist()):
         promise = norms * (np.sqrt(files.closeness(permutation)) - unrelated)
@@ -222,7 +227,9 @@ class _InvertedFiles:
         members = [self._members[pivot] for pivot in permutation]
         heights = np.concatenate([self._heights[pivot] for pivot in permutation])
         own = np.repeat(np.arange(self._prefix, 0, -1, dtype=np.int16), list(map(len, members)))
-        return np.bincount(np.concatenate(members), np.minimum(heights, own), self._size)
+        closeness = np.zeros(self._size, np.float32)
+        np.add.at(closeness, np.concatenate(members), np.minimum(heights, own).astype(np.float32))
+        return closeness
 
 
 def _rerank(
@@ -234,10 +241,10 @@ def _rerank(
     while len(members) < len(promise):
         earlier = len(members)
         wanted = max(2 * earlier, FIRST_ROUND_FACTOR * count, LEAST_FIRST_ROUND)
-        fresh = np.flatnonzero(~(promise < levels[-min(wanted, len(levels))]) & ~scored)
+        fresh = np.flatnonzero((promise >= levels[-min(wanted, len(levels))]) > scored)
         scored[fresh] = True
         members = np.concatenate([members, fresh])
-        scores = np.concatenate([scores, _inner_products(vectors[fresh], query)])
+        scores = np.concatenate([scores, _inner_products(vectors.take(fresh, axis=0), query)])
         if (_best(members, scores, count) < earlier).all():
             break
     return members, scores
