@@ -48,6 +48,16 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return whole.groupBy(key).agg(chosen.alias("row")).select("row.*")
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` has the least hash, however the rows are partitioned.
+
+    A threshold first leaves about twice that many, so that no task receives every partition's least.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw <= share * 2.0**63).orderBy(draw).limit(size)
+
+
 def with_text(row: Column, text: Column, columns: list[str]) -> Column:
     """A struct of document ``columns`` with another text, and its ``n_chars`` if there is one."""
     row = row.withField("text", text)

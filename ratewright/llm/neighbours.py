@@ -15,10 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ratewright.llm import arrays
-from ratewright.llm.frames import Columns, map_batches, materialize, one_row_per_id
+from ratewright.llm.frames import Columns, bounded_sample, map_batches, materialize, one_row_per_id
 from ratewright.operators.frames import derive, summarize
 
 PIVOTS = 1024
@@ -34,9 +33,9 @@ SHARD_COMPONENTS = 1 << 22
 BLOCK_QUERIES = 1024
 ROWS_AT_ONCE = 1024
 
-# The first round of reranking takes so many candidates per neighbour sought, or at least so many.
-FIRST_ROUND_FACTOR = 8
-LEAST_FIRST_ROUND = 128
+# The first step of reranking takes so many candidates per neighbour sought, or at least so many.
+FIRST_STEP_FACTOR = 8
+LEAST_FIRST_STEP = 128
 
 NEIGHBOURS = "query_id long, vec_id long, score double"
 
@@ -46,7 +45,7 @@ Scan = Callable[[pa.Table, pa.Table], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 @dataclass(frozen=True, eq=False)
 class PermutationIndex:
-    """``entries`` has a row per vector: ``vec_id``, ``embedding``, ``permutation`` and ``shard``."""
+    """``entries`` has the columns ``vec_id``, ``embedding``, ``permutation`` and ``shard``."""
 
     entries: DataFrame
     pivots: np.ndarray
@@ -70,7 +69,7 @@ def build_index(
 ) -> PermutationIndex:
     """Index every ``usable`` vector by its ``prefix`` nearest of at most ``pivots`` pivots."""
     vectors = usable(vectors)
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_PIVOT * pivots).toArrow()
+    drawn = bounded_sample(vectors, "vec_id", SAMPLE_PER_PIVOT * pivots).toArrow()
     chosen = _spread_out(_directions(_matrix(drawn["embedding"])), pivots)
     prefix = max(1, min(prefix, len(chosen) // 2))
     entries = materialize(_with_permutations(vectors, chosen, prefix))
@@ -85,7 +84,7 @@ def search(index: PermutationIndex, queries: DataFrame, count: int) -> DataFrame
 
     ``queries`` has the columns of the vectors, and a query never finds the vector with its own id.
     The score is the inner product in double precision, and ties go to the smaller id. The number of
-    candidates has no cap: it doubles until a whole round changes nothing.
+    candidates has no cap: it doubles until a whole step changes nothing.
 
     Vectors that are null, empty, zero, or have a null or non-finite component take no part, and
     neither do rows without an id. Rows that share an id are one vector. Shorter vectors count as
@@ -235,12 +234,12 @@ class _InvertedFiles:
 def _rerank(
     vectors: np.ndarray, query: np.ndarray, promise: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Score twice as many of the most promising each round, until none of them joins the best."""
+    """Score twice as many of the most promising each step, until none of them joins the best."""
     levels, scored = np.sort(promise), np.zeros(len(promise), bool)
     members, scores = np.zeros(0, np.int64), np.zeros(0)
     while len(members) < len(promise):
         earlier = len(members)
-        wanted = max(2 * earlier, FIRST_ROUND_FACTOR * count, LEAST_FIRST_ROUND)
+        wanted = max(2 * earlier, FIRST_STEP_FACTOR * count, LEAST_FIRST_STEP)
         fresh = np.flatnonzero((promise >= levels[-min(wanted, len(levels))]) > scored)
         scored[fresh] = True
         members = np.concatenate([members, fresh])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ratewright.llm import arrays, factorization, words
 from ratewright.llm.frames import (
     Columns,
+    bounded_sample,
     map_batches,
     materialize,
     one_row_per_id,
@@ -166,8 +167,8 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
 
     known = labels.where("toxic IS NOT NULL")
     marks = summarize(known, ["doc_id"], toxic="INT(max(INT(toxic)) > 0)")
-    marks = marks.join(docs.select("doc_id"), "doc_id", "semi")
-    drawn = marks.orderBy(F.xxhash64(F.lit(training.seed), "doc_id")).limit(training.most_rows)
+    marks = materialize(marks.join(docs.select("doc_id"), "doc_id", "semi"))
+    drawn = bounded_sample(marks, "doc_id", training.most_rows, training.seed)
     # This broadcast and the next hold at most ``most_rows`` narrow rows.
     sample = one_row_per_id(texts(docs).join(F.broadcast(materialize(drawn)), "doc_id"))
     schema = "doc_id long, toxic int, family long, terms array<int>"
