@@ -51,7 +51,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
 def bounded_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
     """The ``size`` rows whose unique ``key`` has the least hash, however the rows are partitioned.
 
-    A threshold first leaves about twice that many, so that no task receives every partition's least.
+    A threshold first leaves about twice that many, so that no task receives every partition's
+    least.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
     share = (2 * size + 100) / max(rows.count(), 1)

@@ -3,7 +3,8 @@
 The budget is counted in blocks of equally many words. Blocks go to the sources by highest
 quotients, and each source's blocks go to its shards in the same way. A shard lays its documents in
 a ring, in seeded order, and takes its quota of blocks from a seeded one on. Taking neighbouring
-blocks means that no word is repeated before all are taken, and that a shard cuts only two documents.
+blocks means that no word is repeated before all are taken, and that a shard cuts only two
+documents.
 
 Windows run over the documents of a shard or over one row per source or shard, never over the
 documents of a source.
@@ -166,7 +167,7 @@ def _source_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _shard_quotas(dealt: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per shard: the ``ring`` of its words, and the ``quota`` of them from ``origin`` on."""
+    """Per shard, the ``ring`` of its words and the ``quota`` of them from ``origin`` on."""
     shards = summarize(dealt, ["source_key", "shard"], ring="sum(size)")
     shards = join_lookup(shards, sources, ["source_key"], "inner")
     # A shard without words stays in the table, with too few votes ever to win a block.

@@ -197,7 +197,8 @@ def _scan_by_footrule(
     vectors = _matrix(shard["embedding"])
     files = _InvertedFiles(_matrix(shard["permutation"]).astype(np.int16), pivots)
     # The root of the closeness grows about in line with the cosine, from this for unrelated
-    # vectors. Times the norm it estimates the inner product; at equal norms it is the footrule order.
+    # vectors. Times the norm it estimates the inner product; at equal norms it is the footrule
+    # order.
     unrelated = math.sqrt((prefix + 1) * (2 * prefix + 1) * prefix / (6 * pivots))
     norms = _norms(vectors)
     norms = (norms / norms.max()).astype(np.float32)

@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, applied to a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). Where an operator gives texts,
-ids or files, its query reports their sizes and digests.
+``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html). Where an operator gives
+texts, ids or files, its query reports their sizes and digests.
 """
 
 import os

@@ -35,15 +35,16 @@ def best_labels(scores: np.ndarray, is_first: np.ndarray, penalty: int) -> np.nd
 def _forward(scores: np.ndarray, floors: np.ndarray) -> np.ndarray:
     """How far the best path to each label and step lies behind the best path to that step.
 
-    Each lane first starts from a guess, and is run again whenever the lane before it ends otherwise.
-    Paths soon forget where they began, so this settles in about two runs, on the exact result.
+    Each lane first starts from a guess, and is run again whenever the lane before it ends
+    otherwise. Paths soon forget where they began, so this settles in about two runs, on the exact
+    result.
     """
     count, size = scores.shape
     spare = -size % LANE
     scores = np.pad(scores, [(0, 0), (0, spare)]).reshape(count, -1, LANE).transpose(2, 0, 1)
     floors = np.pad(floors, (0, spare)).reshape(-1, LANE).T
-    behind, entering = np.empty(scores.shape, scores.dtype), np.zeros(scores.shape[1:], scores.dtype)
-    stale = np.arange(scores.shape[2])
+    behind = np.empty(scores.shape, scores.dtype)
+    entering, stale = np.zeros_like(behind[0]), np.arange(scores.shape[2])
     while len(stale):
         state, run = entering[:, stale], scores.take(stale, axis=2)
         for step, floor in zip(run, floors.take(stale, axis=1)):

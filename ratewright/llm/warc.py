@@ -103,13 +103,13 @@ def _record(page: dict, collection: str, date: str) -> bytes:
     }
     if original is None:
         return warc_format.record_bytes(fields, http_head + payload)
-    reference = {
+    revisit = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": record_id(original),
         "WARC-Truncated": "length",
         "Refers-To-Page-ID": original,
     }
-    return warc_format.record_bytes(fields | reference, http_head)
+    return warc_format.record_bytes(fields | revisit, http_head)
 
 
 def read_archives(
@@ -118,7 +118,8 @@ def read_archives(
     """One row of ``RECORD_COLUMNS`` per record of the archives in ``folder``, read as streams.
 
     ``payload`` is the body of an HTTP message, or else the whole block. A revisit has none, but has
-    the size and digest of the one it stands for. The page ids are null in archives of other writers.
+    the size and digest of the one it stands for. The page ids are null in archives of other
+    writers.
 
     Checksums, mandatory fields, lengths and digests are checked. A fault fails the job, or without
     ``strict`` gives a row with its ``problem``. Reading goes on after a faulty record, whereas a

@@ -65,7 +65,8 @@ class Words(NamedTuple):
         chosen[codes] = np.arange(len(codes))
         lengths = np.diff(self.edges)[chosen]
         points = self.points.take(arrays.ranges(self.edges[chosen], lengths))
-        return Words(points, arrays.edges_of(lengths), self.starts[chosen], self.text[chosen]), codes
+        different = Words(points, arrays.edges_of(lengths), self.starts[chosen], self.text[chosen])
+        return different, codes
 
     def scripts(self) -> np.ndarray:
         """Each word's script; of several, the last in ``SCRIPTS``. A number has ``NO_LETTER``."""

@@ -40,7 +40,7 @@ def awkward_texts() -> dict[int, str | None]:
         4: "one  TWO",
         5: f"{prose(3, 30)} {passage}\n{prose(4, 30)}",
         6: passage,
-        7: "naïve Ünïcödé  日本語の文 🙂🙂   x\u0085\ny\x00z <|endoftext|> it's  ok\n\n" * 9,
+        7: "naïve Ünïcödé\u00a0 日本語の文 🙂🙂 \u2003 x\u0085\ny\x00z <|endoftext|> it's  ok\n\n" * 9,
         8: "a" * 3000,
         9: "spam, eggs\n" * 200 + "\n \n \n#*$%&|<>",
         10: None,

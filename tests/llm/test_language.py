@@ -33,12 +33,13 @@ def test_labels_are_as_good_as_those_of_the_plain_recurrence(penalty):
     labels = best_labels(scores, np.isin(np.arange(3000), edges), penalty)
     for start, stop in pairwise(edges):
         path = labels[start:stop]
-        total = scores[path, np.arange(start, stop)].sum() - penalty * np.count_nonzero(np.diff(path))
+        switches = np.count_nonzero(np.diff(path))
+        total = scores[path, np.arange(start, stop)].sum() - penalty * switches
         assert total == best_total(scores[:, start:stop], penalty)
 
 
 def test_mixed_text_falls_into_spans_and_a_stray_word_does_not(spark, model):
-    parts = [prose(90, 30, LETTERS["aa"]), prose(91, 80, LETTERS["bb"]), prose(92, 1, LETTERS["cy"])]
+    parts = [prose(90, 30, LETTERS["aa"]), prose(91, 80, LETTERS["bb"]), "где"]
     mixed, stray = " ".join(parts), f"{parts[0]} {prose(93, 1, LETTERS['bb'])} {parts[0]}"
     texts = {1: mixed, 2: stray.upper(), 3: "山水火木，金土。", 4: "ελληνικά"}
     found = by_id(language.identify(documents(spark, texts), model))
@@ -61,7 +62,7 @@ def test_only_texts_without_letters_are_undetermined(awkward_docs, awkward, mode
 
 def test_rows_without_ids_or_words_are_each_labelled(spark, model):
     found = language.identify(documents(spark, [(None, None), (1, "?"), (1, "?")]), model)
-    assert [(row.lang_pred, row.score, row.spans) for row in found.collect()] == [("und", 0, [])] * 3
+    assert found.select("lang_pred", "score", "spans").collect() == [("und", 0, [])] * 3
 
 
 def test_without_training_rows_nothing_is_determined(spark, no_docs):

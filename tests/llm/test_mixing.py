@@ -24,7 +24,7 @@ def plain_targets(sizes):
         free = [source for source in sizes if source not in targets]
         rest = 1.5 * sum(sizes.values()) - sum(targets.values())
         shares = {source: rest * weights[source] / sum(map(weights.get, free)) for source in free}
-        capped = {source: 2 * sizes[source] for source in free if shares[source] > 2 * sizes[source]}
+        capped = {name: 2 * sizes[name] for name in free if shares[name] > 2 * sizes[name]}
         if not capped:
             return targets | shares
         targets |= capped
@@ -65,7 +65,11 @@ def test_seats_are_those_of_handing_them_out_one_by_one(spark):
         ([coin.choice([1, 5, 40, 999]) for _ in range(coin.randint(1, 9))], coin.randint(0, 300))
         for _ in range(40)
     ]
-    rows = [(n, *party, house) for n, (votes, house) in enumerate(elections) for party in enumerate(votes)]
+    rows = [
+        (number, party, own, house)
+        for number, (votes, house) in enumerate(elections)
+        for party, own in enumerate(votes)
+    ]
     parties = spark.createDataFrame(rows, "election int, party int, votes long, house long")
     found = sorted(mixing.apportion(parties, ["election"], "party").collect())
     assert [row.seats for row in found] == [n for each in elections for n in seat_by_seat(*each)]

@@ -60,7 +60,7 @@ def test_the_plan_finds_exact_fits_that_best_fit_decreasing_misses():
     assert packing.sequences_in(packing.plan(Counter(lengths[:6]), 10)) == 2
 
 
-def test_sequences_hold_every_id_of_awkward_and_repeated_rows(spark, awkward, vocabulary, plain_ids):
+def test_sequences_hold_every_id_of_odd_and_repeated_rows(spark, awkward, vocabulary, plain_ids):
     texts = [*awkward.items(), (None, "no id"), (20, " a" * 255), (21, " a" * 256)]
     texts += [(6, awkward[6])] * 700
     pieces = packing.cut_into_pieces(documents(spark, texts), vocabulary, 256)

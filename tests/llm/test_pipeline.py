@@ -32,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
     assert {row.doc_id for row in harmless.collect()} == clean | {None}
     assert by_id(distinct).keys() == clean - {302, 303, 305}
     left = {doc_id: row["text"] for doc_id, row in by_id(cut).items()}
-    assert left == {doc_id: texts[doc_id] for doc_id in by_id(distinct)} | {307: f"\n{prose(307, 90)}"}
+    shortened = {307: texts[307].removeprefix(passage)}
+    assert left == {doc_id: texts[doc_id] for doc_id in by_id(distinct)} | shortened
 
     mixed, tokens = mixed.collect(), Counter()
     wanted = 1.5 * sum(len(words_of(text)) for text in left.values())

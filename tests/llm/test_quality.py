@@ -11,7 +11,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -31,7 +31,8 @@ def assert_counts(found, texts):
 
 def noise(n_words):
     """Made-up random data that looks like words."""
-    return " ".join(base64.b85encode(random.Random(n).randbytes(12)).decode() for n in range(n_words))
+    words = (base64.b85encode(random.Random(n).randbytes(12)) for n in range(n_words))
+    return b" ".join(words).decode()
 
 
 def template(n_words):

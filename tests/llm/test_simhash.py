@@ -29,10 +29,11 @@ def plain_components(prints, radius):
 
 
 def wandering_fingerprints(count):
-    """Walks of a few bits per step, half of them within the lowest bits so that blocks are shared."""
+    """Walks of a few bits per step, half of them within 16 bits so that buckets are shared."""
     random, prints = np.random.default_rng(3), [0]
     for step in range(count - 1):
-        bits = random.integers(0, 16 if step < count // 2 else 64, random.choice([0, 1, 2, 2, 3, 9]))
+        flips = random.choice([0, 1, 2, 2, 3, 9])
+        bits = random.integers(0, 16 if step < count // 2 else 64, flips)
         prints.append(prints[-1] ^ sum({1 << int(bit) for bit in bits}))
     return random.permutation(np.array(prints, np.uint64))
 
@@ -42,7 +43,8 @@ def test_a_tree_finds_exactly_the_fingerprints_within_the_radius(radius):
     prints = wandering_fingerprints(900)
     held, probes = np.unique(prints[:600]), prints[500:]
     tree, order = BKTree.build(held)
-    found = [pair for probe, node in tree.search(probes, radius) for pair in zip(probe, order[node])]
+    levels = tree.search(probes, radius)
+    found = [pair for probe, node in levels for pair in zip(probe, order[node])]
     near = np.bitwise_count(probes[:, None] ^ held) <= radius
     assert sorted(found) == sorted(zip(*np.nonzero(near)))
 
@@ -52,7 +54,7 @@ def test_no_link_is_lost_when_shards_are_crowded(spark):
     prints = wandering_fingerprints(600)
     prints = np.concatenate([prints, np.repeat(prints[0], 300)])
     table = pa.table({"doc_id": np.arange(900), "fingerprint": prints.view(np.int64)})
-    found = simhash.with_components(stage(spark.createDataFrame(table)), radius=2, tree_nodes=4)
+    found = simhash.with_components(stage(spark.createDataFrame(table)), radius=2, tree_nodes=8)
     components = {doc_id: row["component_id"] for doc_id, row in by_id(found).items()}
     assert components == plain_components(dict(enumerate(prints.tolist())), 2)
 
@@ -77,14 +79,15 @@ def test_the_query_agrees_with_comparing_all_pairs(spark, sample_dir):
 
 
 def test_fingerprints_of_awkward_texts(awkward_docs, awkward):
-    found = {row.doc_id: row.fingerprint % 2**64 for row in simhash.fingerprints(awkward_docs).collect()}
+    signed = simhash.fingerprints(awkward_docs).collect()
+    found = {doc_id: fingerprint % 2**64 for doc_id, fingerprint in signed}
     assert found == {doc_id: plain_fingerprint(text) for doc_id, text in awkward.items()}
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(1, 6000)
-    texts = [(5, long), (2, long.upper() + " end"), (7, None), (8, " "), (9, "x"), (9, "x"), (None, "y")]
-    docs = documents(spark, texts)
+    texts = [(5, long), (2, long.upper() + " end"), (7, None), (8, " "), (9, "x"), (9, "x")]
+    docs = documents(spark, [*texts, (None, "y")])
     kept = simhash.without_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(by_id(kept)) == [2, 7, 9]
 

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from ratewright.llm import grammar, queries, token_store
 from tests.llm.corpus import as_bytes, documents, sample_texts
 
-PHRASES = st.lists(st.tuples(st.lists(st.integers(0, 4), min_size=1), st.integers(1, 90)), min_size=1)
+PHRASE = st.lists(st.integers(0, 4), min_size=1)
+PHRASES = st.lists(st.tuples(PHRASE, st.integers(1, 90)), min_size=1)
 
 
 @settings(deadline=None, database=None)
@@ -59,7 +60,10 @@ def test_awkward_documents_come_back_in_order(spark, tmp_path, awkward, vocabula
     ids = [as_bytes(plain_ids(text)) for _, text in texts]
     starts = accumulate((len(each) // 4 for each in ids), initial=0)
     stored = token_store.read_store(spark, folder).orderBy("start").collect()
-    assert stored == [(row[0], at, len(each) // 4, each) for row, at, each in zip(texts, starts, ids)]
+    assert stored == [
+        (doc_id, start, len(each) // 4, each)
+        for (doc_id, _), start, each in zip(texts, starts, ids)
+    ]
 
     for start, stop in [(250, 2600), (7, 8), (9, 9)]:
         parts = token_store.read_range(spark, folder, start, stop).orderBy("start").collect()

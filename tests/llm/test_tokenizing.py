@@ -8,8 +8,9 @@ from tokenizers import Tokenizer
 
 from ratewright.llm.tokenizing import Vocabulary
 
-PIECES = [*" \n\t\r\x1c\x85\xa0 　aé'sà9.日🙂", "  ", "'ll", " the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=25).map("".join), min_size=1, max_size=9)
+PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000aé'sà9.日🙂", "  ", "'ll", " the", "<|endoftext|>"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=9)
 
 
 def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:

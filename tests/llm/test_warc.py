@@ -54,7 +54,8 @@ def test_awkward_pages_come_back(spark, tmp_path, awkward, least_bytes):
         if kind == "response":
             assert record["payload"] == (pages[page_id] or "").encode()
         else:
-            assert (record["payload"], record["refers_to_record"]) == (None, found[first]["record_id"])
+            assert record["payload"] is None
+            assert record["refers_to_record"] == found[first]["record_id"]
     assert found[3]["url"] == "http://example.org/%C3%A9%20x%0D%0AWARC-Type:%20forged"
     assert found[4]["url"] == found[5]["url"] == "about:blank"
 
