@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of the session, the documents that the stage before has kept, and the folder
-of the tables. All but the last return the columns that they were given, whatever those are called.
-Any column may hold nulls, texts may be empty or of any length, and no rows give no rows. From the
-second stage on, rows that share a ``doc_id`` are one document and rows without one are left out.
+Each stage is a function of the session, the documents that the stage before has kept, and the
+folder of the tables. All but the last return the columns that they were given, whatever those are
+called. Any column may hold nulls, texts may be empty or of any length, and no rows give no rows.
+From the second stage on, rows that share a ``doc_id`` are one document and rows without one are
+left out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
