@@ -168,7 +168,8 @@ def _passages(docs: DataFrame, shared: DataFrame, min_bytes: int) -> DataFrame:
             owners = arrays.owners(batch["stretches"].value_lengths().to_numpy())
             stretches = np.sort((edges[owners] << 8) + batch["stretches"].flatten().to_numpy())
             starts, ends = stretches >> 8, (stretches >> 8) + (stretches & 255)
-            parts = (starts[1:] > ends[:-1]) | (np.diff(starts // MOST_PASSAGE_WINDOWS) > 0)
+            parts = np.diff(owners + starts // MOST_PASSAGE_WINDOWS) > 0
+            parts |= starts[1:] > ends[:-1]
             starts, stops = starts[np.append(True, parts)], ends[np.append(parts, True)]
             text = np.searchsorted(edges, starts, "right") - 1
             bounds = zip(starts.tolist(), (stops + min_bytes - 1).tolist())
