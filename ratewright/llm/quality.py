@@ -2,22 +2,28 @@
 
 Loops and templates compress far better than prose, and encoded or random data far worse. What is
 normal depends on the length, since a compressor needs some text to learn from. A whole document can
-hide a bad part behind a good one, so its chunks are judged as well.
+hide a bad part behind a good one, so its chunks are measured as well.
+
+General limits have to admit any prose. A corpus is more uniform than that, so the limits for whole
+documents are narrowed to what is usual in it at each length.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import first_label
-from ratewright.llm import arrays
-from ratewright.llm.frames import Columns, map_texts
-from ratewright.operators.frames import derive
+from ratewright.functions.sql import first_label, first_value
+from ratewright.llm import arrays, words
+from ratewright.llm.frames import Columns, map_texts, materialize
+from ratewright.operators.frames import derive, summarize
 
 # Characters that are common in markup and spam and rare in prose.
 SYMBOLS = b"#*$%&|<>"
@@ -26,38 +32,51 @@ WINDOW_WORDS = 3
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "ratio double, least_ratio double, most_ratio double, "
-    "repetitive_share double, incompressible_share double"
+    "n_bytes long, ratio double, repetitive_share double, incompressible_share double, family long"
 )
 
+# Lengths fall into so many classes per doubling. A class needs so many documents to set limits, and
+# is never stricter than most of the classes within so many steps of it.
+CLASSES_PER_DOUBLING = 2
+LEAST_CLASS_DOCUMENTS = 20
+NEIGHBOUR_CLASSES = 2
+
+# The quartiles of a class count as at least this share of their value apart.
+LEAST_SPREAD = 0.025
+
+
+class Band(NamedTuple):
+    """The ratios allowed at one length. Between two bands, limits follow the length's logarithm."""
+
+    n_bytes: float
+    least: float
+    most: float
+
 
 @dataclass(frozen=True)
 class Rules:
     """The limits of acceptable text. The default bands suit alphabetic prose at level 3."""
 
-    # Rows of (bytes, least ratio, most ratio). Between rows, limits follow the length's logarithm.
-    bands: tuple[tuple[int, float, float], ...] = (
-        (16, 0.70, 2.00),
-        (64, 0.55, 1.25),
-        (256, 0.36, 0.88),
-        (1024, 0.28, 0.70),
-        (4096, 0.23, 0.62),
-        (16384, 0.20, 0.58),
-        (65536, 0.18, 0.56),
+    bands: Sequence[Band] = (
+        Band(1, 0.70, 16.0),
+        Band(64, 0.55, 1.25),
+        Band(256, 0.36, 0.88),
+        Band(1024, 0.28, 0.70),
+        Band(4096, 0.23, 0.62),
+        Band(65536, 0.18, 0.56),
+        Band(2**31, 0.15, 0.56),
     )
-    level: int = 3
-    chunk_bytes: int = 1024
+    chunk: Band = Band(1024, 0.28, 0.70)
     most_bad_chunk_share: float = 0.3
+    # The corpus's own band ends so many interquartile ranges below and above its quartiles. Names
+    # and numbers raise the ratio of good text, so there is more room above. None sets no such band.
+    fences: tuple[float, float] | None = (2.5, 5.0)
+    level: int = 3
     least_words: int = 50
     most_repeat_percent: int = 50
 
-    def limits(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes, least, most = np.array(self.bands).T
-        place, known = np.log(np.maximum(lengths, 1)), np.log(sizes)
-        return np.interp(place, known, least), np.interp(place, known, most)
-
 
-def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Each row's ``doc_id``, its ``MEASURES``, ``base_failed``, ``kept`` and the ``reason`` if not.
 
     Words lie between ASCII white space. ``n_dup_lines`` counts the lines with a word that equal an
@@ -65,28 +84,72 @@ def judge(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ``base_failed`` marks too few words or too many repeated ones. ``ratio`` is the compressed size
     over the plain one, and the two shares are those of the chunks below and above their band.
 
-    A null or empty text has counts of 0 and is too short. Texts are measured whole at any length.
-    Each row is judged alone, whatever its id, and no rows give no rows. Other columns are ignored.
+    A null or empty text has counts of 0 and is too short. Texts are measured whole at any length,
+    and a ratio on a limit is within it. Every row gets a result, whatever its id, and equal texts
+    get the same. No rows give no rows. Other columns are ignored.
     """
     too_short = f"n_words < {rules.least_words}"
     repeats_words = f"100 * n_repeat_words > {rules.most_repeat_percent} * n_words"
     bad_chunks = f"repetitive_share + incompressible_share > {rules.most_bad_chunk_share}"
-    reason = first_label(
-        {
-            "too_short": too_short,
-            "repeated_words": repeats_words,
-            "repetitive": "ratio < least_ratio",
-            "incompressible": "ratio > most_ratio",
-            "repetitive_chunks": f"{bad_chunks} AND repetitive_share >= incompressible_share",
-            "incompressible_chunks": bad_chunks,
-        }
-    )
-    return derive(
+    faults = {
+        "too_short": too_short,
+        "repeated_words": repeats_words,
+        **_outside(rules.bands),
+        "repetitive_chunks": f"{bad_chunks} AND repetitive_share >= incompressible_share",
+        "incompressible_chunks": bad_chunks,
+    }
+    rows = derive(
         map_texts(docs, partial(_measure, rules=rules), MEASURES),
         base_failed=f"{too_short} OR {repeats_words}",
-        kept=f"{reason} IS NULL",
-        reason=reason,
+        reason=first_label(faults),
     )
+    if rules.fences:
+        rows = materialize(rows)
+        usual = corpus_bands(rows.where("reason IS NULL"), *rules.fences)
+        rows = derive(rows, reason=f"coalesce(reason, {first_label(_outside(usual))})")
+    return derive(rows, kept="reason IS NULL")
+
+
+def corpus_bands(measured: DataFrame, below: float, above: float) -> list[Band]:
+    """Bands from the quartiles of the ``ratio`` of all rows, by classes of ``n_bytes``.
+
+    Ratios are counted by thousandths, so a class's summary is small however many rows it has. A
+    ``family`` of near copies counts once, since a flood of them would pass for the norm.
+    """
+    classed = derive(measured, length_class=f"rint({CLASSES_PER_DOUBLING} * log2(n_bytes))")
+    classes = summarize(
+        summarize(classed, ["length_class", "family"], ratio="(min(ratio) + max(ratio)) / 2"),
+        ["length_class"],
+        size="count(*)",
+        quartiles="percentile(rint(ratio * 1000) / 1000, array(0.25, 0.75))",
+    )
+    classes = sorted(classes.dropna().where(f"size >= {LEAST_CLASS_DOCUMENTS}").collect())
+    lower, upper = np.reshape([row.quartiles for row in classes], (-1, 2)).T
+    spread = np.maximum(upper - lower, LEAST_SPREAD * upper)
+    least, most = lower - below * spread, upper + above * spread
+    least, most = np.minimum(least, _local_medians(least)), np.maximum(most, _local_medians(most))
+    lengths = (2 ** (row.length_class / CLASSES_PER_DOUBLING) for row in classes)
+    return list(map(Band, lengths, least.tolist(), most.tolist()))
+
+
+def _local_medians(values: np.ndarray) -> list[float]:
+    reach = NEIGHBOUR_CLASSES
+    return [np.median(values[max(0, n - reach) : n + reach + 1]) for n in range(len(values))]
+
+
+def _outside(bands: Sequence[Band]) -> dict[str, str]:
+    """The conditions of lying below and above the bands. Neither holds beyond their lengths."""
+
+    def limit(side: str) -> str:
+        pieces = {}
+        for short, long in pairwise(bands):
+            start, end = getattr(short, side), getattr(long, side)
+            slope = (end - start) / math.log(long.n_bytes / short.n_bytes)
+            value = f"{start}D + {slope}D * ln(n_bytes / {short.n_bytes}D)"
+            pieces[value] = f"n_bytes BETWEEN {short.n_bytes}D AND {long.n_bytes}D"
+        return first_value(pieces)
+
+    return {"repetitive": f"ratio < {limit('least')}", "incompressible": f"ratio > {limit('most')}"}
 
 
 def _measure(texts: pa.Array, rules: Rules) -> Columns:
@@ -99,6 +162,7 @@ def _measure(texts: pa.Array, rules: Rules) -> Columns:
         "n_symbols": [len(text) - len(text.translate(None, SYMBOLS)) for text in plain],
         "n_dup_lines": list(map(_duplicate_lines, plain)),
         "n_repeat_words": _repeated_words(arrays.pack(letters, word_edges), n_words),
+        "family": words.split(texts).families(len(texts)),
         **_compression(texts, rules),
     }
 
@@ -108,16 +172,16 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _repeated_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
+def _repeated_words(in_order: pa.Array, n_words: np.ndarray) -> np.ndarray:
     """Windows are numbered one word at a time, so that only equal ones of a text share a number."""
     edges, n_windows = arrays.edges_of(n_words), np.maximum(n_words - WINDOW_WORDS + 1, 0)
-    codes = words.dictionary_encode().indices.to_numpy()
+    codes = in_order.dictionary_encode().indices.to_numpy()
     starts, windows = arrays.ranges(edges[:-1], n_windows), arrays.owners(n_windows)
     for step in range(WINDOW_WORDS):
-        extended = windows.astype(np.int64) * len(words) + codes[starts + step]
+        extended = windows.astype(np.int64) * len(codes) + codes[starts + step]
         windows = pa.array(extended).dictionary_encode().indices.to_numpy()
     repeated = starts[np.bincount(windows)[windows] > 1]
-    covered = np.zeros(len(words), bool)
+    covered = np.zeros(len(codes), bool)
     covered[repeated[:, None] + np.arange(WINDOW_WORDS)] = True
     return arrays.sums(covered, edges)
 
@@ -125,24 +189,21 @@ def _repeated_words(words: pa.Array, n_words: np.ndarray) -> np.ndarray:
 def _compression(texts: pa.Array, rules: Rules) -> Columns:
     data, edges = arrays.unpack(texts)
     compress, view = zstandard.ZstdCompressor(level=rules.level).compress, memoryview(data)
-    lengths, size = np.diff(edges), rules.chunk_bytes
+    lengths, size = np.diff(edges), int(rules.chunk.n_bytes)
     whole = np.array([len(compress(view[start:end])) for start, end in pairwise(edges.tolist())])
-    least, most = rules.limits(lengths)
 
     # The last chunk is moved back to be as long as the others. A short text has no chunks.
     n_chunks = np.where(lengths > size, -(-lengths // size), 0)
     doc, chunk_edges = arrays.owners(n_chunks), arrays.edges_of(n_chunks)
     starts = np.minimum(edges[doc] + size * arrays.ranges(0, n_chunks), edges[doc + 1] - size)
     chunks = np.array([len(compress(view[start : start + size])) for start in starts.tolist()])
-    chunk_least, chunk_most = rules.limits(np.array(size))
 
     def share(is_bad: np.ndarray) -> np.ndarray:
         return arrays.sums(is_bad, chunk_edges) / np.maximum(n_chunks, 1)
 
     return {
+        "n_bytes": lengths,
         "ratio": pa.array(whole / np.maximum(lengths, 1), mask=lengths == 0),
-        "least_ratio": least,
-        "most_ratio": most,
-        "repetitive_share": share(chunks < chunk_least * size),
-        "incompressible_share": share(chunks > chunk_most * size),
+        "repetitive_share": share(chunks < rules.chunk.least * size),
+        "incompressible_share": share(chunks > rules.chunk.most * size),
     }

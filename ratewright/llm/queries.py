@@ -101,8 +101,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts and compression ratio, and whether it is kept or why not."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.judge(read(spark, folder, "documents"))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
+    assessed = quality.assess(read(spark, folder, "documents"))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,9 +34,6 @@ from ratewright.sources.storage import short_lived_scratch
 # A term is a word, or the first so many characters of one, which its inflections share.
 STEM_CHARS = 5
 
-# Words are compared in shingles of this many, to recognise near copies among the training texts.
-SHINGLE_WORDS = 5
-
 
 @dataclass(frozen=True)
 class Training:
@@ -161,7 +158,7 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
             yield {
                 "doc_id": batch["doc_id"],
                 "toxic": batch["toxic"],
-                "family": _least_shingles(found.hashes(), found.text, len(batch)),
+                "family": found.families(len(batch)),
                 "terms": _sets(*_terms(found), len(batch)),
             }
 
@@ -191,21 +188,6 @@ def _numbered(examples: DataFrame, terms: np.ndarray) -> DataFrame:
     return map_batches(examples, look_up, schema)
 
 
-def _least_shingles(terms: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
-    """Each text's least shingle hash. Two texts share it as often as they share a shingle."""
-    hashes = terms
-    for step in range(1, SHINGLE_WORDS):
-        following = np.zeros(len(terms), np.uint64)
-        following[:-step] = np.where(owners[step:] == owners[:-step], terms[step:], 0)
-        hashes = arrays.scrambled(hashes) + following
-    n_words = np.bincount(owners, minlength=count)
-    n_shingles = np.maximum(n_words - SHINGLE_WORDS + 1, np.minimum(n_words, 1))
-    whole = arrays.ranges(arrays.edges_of(n_words)[:-1], n_shingles)
-    least = np.full(count, np.iinfo(np.int64).max)
-    np.minimum.at(least, owners[whole], arrays.scrambled(hashes[whole]).view(np.int64))
-    return least
-
-
 def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, int]:
     """The telling terms followed by the common ones, and how many are telling."""
     sizes = {"hits": "sum(importance * toxic)", "uses": "sum(importance)"}

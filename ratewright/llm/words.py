@@ -42,6 +42,8 @@ UNSPACED = ("Kana", "Han")
 NO_LETTER, OTHER_SCRIPT = 0, 1
 SCRIPT_COUNT = len(SCRIPTS) + 2
 
+SHINGLE_WORDS = 5
+
 
 class Words(NamedTuple):
     """The words of some texts. ``starts`` counts characters from the start of a word's own text."""
@@ -68,6 +70,19 @@ class Words(NamedTuple):
         different = Words(points, arrays.edges_of(lengths), self.starts[chosen], self.text[chosen])
         return different, codes
 
+    def families(self, n_texts: int) -> np.ndarray:
+        """Each text's least shingle hash, which near copies mostly share and others rarely do."""
+        n_words, hashes = np.bincount(self.text, minlength=n_texts), self.hashes()
+        n_shingles = np.maximum(n_words - SHINGLE_WORDS + 1, np.minimum(n_words, 1))
+        first = arrays.ranges(arrays.edges_of(n_words)[:-1], n_shingles)
+        text, shingles = self.text.take(first), np.zeros(len(first), np.uint64)
+        last = np.cumsum(n_words).take(text) - 1
+        for step in range(SHINGLE_WORDS):
+            shingles = arrays.scrambled(shingles + hashes.take(np.minimum(first + step, last)))
+        least = np.full(n_texts, np.iinfo(np.int64).max)
+        np.minimum.at(least, text, shingles.view(np.int64))
+        return least
+
     def scripts(self) -> np.ndarray:
         """Each word's script; of several, the last in ``SCRIPTS``. A number has ``NO_LETTER``."""
         return np.maximum.reduceat(_characters().scripts.take(self.points), self.edges[:-1])

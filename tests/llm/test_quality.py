@@ -41,7 +41,7 @@ def template(n_words):
 
 
 def test_counts_of_awkward_texts(awkward_docs, awkward):
-    assert_counts(by_id(quality.judge(awkward_docs)), awkward)
+    assert_counts(by_id(quality.assess(awkward_docs)), awkward)
 
 
 def test_the_query_counts_exactly_and_keeps_good_documents(spark, sample_dir):
@@ -49,6 +49,8 @@ def test_the_query_counts_exactly_and_keeps_good_documents(spark, sample_dir):
     assert_counts(found, sample_texts(sample_dir))
     good = by_id(queries.read(spark, sample_dir, "labels").where("quality = 1"))
     assert all(found[doc_id]["kept"] or found[doc_id]["base_failed"] for doc_id in good)
+    bad = by_id(queries.read(spark, sample_dir, "labels").where("quality = 0"))
+    assert sum(found[doc_id]["reason"] == "repetitive" for doc_id in bad) > 5
 
 
 def test_each_rule_gives_its_reason(spark):
@@ -62,17 +64,20 @@ def test_each_rule_gives_its_reason(spark):
         f"{prose(4, 1000)} {template(115)}": "repetitive_chunks",
         f"{prose(4, 1000)} {noise(210)}": "incompressible_chunks",
     }
-    found = by_id(quality.judge(documents(spark, enumerate(reasons))))
+    found = by_id(quality.assess(documents(spark, enumerate(reasons))))
     assert [found[n]["reason"] for n in range(len(reasons))] == list(reasons.values())
     assert all(row["kept"] == (row["reason"] is None) for row in found.values())
 
 
-def test_limits_tighten_with_length():
-    least, most = quality.Rules().limits([256, 512, 1024, 10**9])
-    assert least.round(2).tolist() == [0.36, 0.32, 0.28, 0.18]
-    assert most.round(2).tolist() == [0.88, 0.79, 0.70, 0.56]
+def test_the_corpus_narrows_the_limits_and_a_flood_of_copies_does_not_move_them(spark):
+    # Padding compresses a little too well, but no better than some prose of other corpora does.
+    padded = prose(-1, 400).replace(" ", "## ")
+    texts = {n: prose(n, int(100 * 1.01**n)) for n in range(300)}
+    docs = documents(spark, texts | dict.fromkeys(range(1000, 1200), padded))
+    assert quality.assess(docs, quality.Rules(fences=None)).where("NOT kept").count() == 0
+    assert by_id(quality.assess(docs).where("kept")).keys() == texts.keys()
 
 
-def test_every_row_is_judged_whatever_its_id(spark, no_docs):
-    assert quality.judge(documents(spark, [(None, None), (1, ""), (1, "")])).count() == 3
-    assert quality.judge(no_docs).collect() == []
+def test_every_row_gets_a_result_whatever_its_id(spark, no_docs):
+    assert quality.assess(documents(spark, [(None, None), (1, ""), (1, "")])).count() == 3
+    assert quality.assess(no_docs).collect() == []
