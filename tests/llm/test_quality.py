@@ -71,7 +71,7 @@ def test_each_rule_gives_its_reason(spark):
 
 def test_the_corpus_narrows_the_limits_and_a_flood_of_copies_does_not_move_them(spark):
     # Padding compresses a little too well, but no better than some prose of other corpora does.
-    padded = prose(-1, 400).replace(" ", "## ")
+    padded = prose(-1, 400).replace(" ", "### ")
     texts = {n: prose(n, int(100 * 1.01**n)) for n in range(300)}
     docs = documents(spark, texts | dict.fromkeys(range(1000, 1200), padded))
     assert quality.assess(docs, quality.Rules(fences=None)).where("NOT kept").count() == 0
