@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm import arrays
 from ratewright.llm.frames import Columns, cell_rows, map_batches, materialize, texts
-from ratewright.llm.tokenizing import Vocabulary
+from ratewright.llm.tokenizing import ENCODED_BYTES, Vocabulary
 from ratewright.operators.frames import derive, summarize
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -42,7 +42,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> D
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in arrays.sliced(batches):
+        for batch in arrays.sliced(batches, ENCODED_BYTES):
             ids, edges = vocabulary.encode(batch["text"])
             sizes = np.diff(edges)
             counts = -(-sizes // capacity)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm import arrays, files, grammar
 from ratewright.llm.frames import Columns, map_batches, materialize, texts
-from ratewright.llm.tokenizing import Vocabulary
+from ratewright.llm.tokenizing import ENCODED_BYTES, Vocabulary
 from ratewright.operators.frames import derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.sizing import shuffle_partitions
@@ -99,7 +99,7 @@ def _shards(
     batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, shard_tokens: int
 ) -> Iterator[Shard]:
     doc_ids, edges, ids = np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32)
-    for batch in arrays.sliced(batches):
+    for batch in arrays.sliced(batches, ENCODED_BYTES):
         more_ids, more_edges = vocabulary.encode(batch["text"])
         doc_ids = np.concatenate([doc_ids, batch["doc_id"].to_numpy()])
         edges = np.concatenate([edges, len(ids) + more_edges[1:]])

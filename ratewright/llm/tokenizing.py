@@ -18,10 +18,16 @@ from ratewright.llm.arrays import edges_of, pack, unpack
 # Ids travel between tasks as binary values of little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
+# So much text is best encoded at once: the more, the fewer of its words have to be looked up.
+ENCODED_BYTES = 4 << 20
+
 # How many words a worker remembers the ids of, and how many new ones it encodes as one string.
 REMEMBERED_WORDS = 400_000
 WORDS_PER_CALL = 128
 
+# Cut off from the word before them, which would otherwise be new again with each of them.
+STOPS = ",."
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -55,7 +61,7 @@ class _TextEncoder:
 class _WordEncoder(_TextEncoder):
     """Gives the same ids several times faster, by encoding each different word only once.
 
-    A byte-level BPE never merges a word with the white space after it, so a text can be cut there.
+    A byte-level BPE never merges a word with the blank or stop after it, so texts are cut there.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -94,11 +100,18 @@ class _WordEncoder(_TextEncoder):
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each gap of the bytes, whether a blank or line feed follows what is not white space."""
+    """For each gap of the bytes, whether no token can reach across it.
+
+    That holds where a blank or line feed follows what is not white space, and where one of the
+    ``STOPS`` follows a small letter.
+    """
+    before, after = data[:-1], data[1:]
     is_end = np.zeros(len(data) + 1, bool)
-    is_end[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
+    is_end[1:-1] = ((after == 0x20) | (after == 0x0A)) & (before > 0x20)
     wide = np.flatnonzero(is_end[1:] & (data >= 0x80))
     is_end[wide + 1] = ~_may_end_white_space()[data[wide - 1], data[wide]]
+    is_stop = np.logical_or.reduce([after == ord(stop) for stop in STOPS])
+    is_end[1:-1] |= is_stop & (before >= ord("a")) & (before <= ord("z"))
     return is_end
 
 
@@ -122,6 +135,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and not getattr(tokenizer.model, "end_of_word_suffix", None)
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         and all("!" <= sign <= "~" for token in added for sign in token.content)
+        and not any(stop in token.content for token in added for stop in STOPS)
         and not any(token.lstrip or token.rstrip for token in added)
     )
 

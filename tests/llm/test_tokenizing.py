@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from ratewright.llm.tokenizing import Vocabulary
 
-PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000aé'sà9.日🙂", "  ", "'ll", " the", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000aé'sà9.,日🙂", "  ", "'ll", " the", "<|endoftext|>"]
 TEXT = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 TEXTS = st.lists(TEXT, min_size=1, max_size=9)
 
