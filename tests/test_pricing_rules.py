@@ -230,6 +230,7 @@ def test_parcel_is_priced_by_the_tariff(fact, name):
 
 def test_rows_without_a_parcel_id_are_not_billed_but_fill_the_van(spark, tmp_path):
     ids = ["123456", "NOT_ASSIGNED", *["12345", "not_assigned", ""] * 23, *[None] * 300]
-    source = write_tables(tmp_path, shipment=list(map(shipment, ids)), rate_card=[rate_line()])
+    card = [rate_line(bucket_min_g=1000)]
+    source = write_tables(tmp_path, shipment=list(map(shipment, ids)), rate_card=card)
     billed = shipment_revenue(spark, source).select("tracking_id", "first_mile_tier").collect()
     assert sorted(billed) == [("123456", "BW_70_300"), ("NOT_ASSIGNED", "BW_70_300")]
