@@ -15,9 +15,8 @@ from ratewright.operators.frames import cached, derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.sources.storage import write_table
 
-CATEGORY_SLOTS = 1 << 16
-
-# Training ends once a pass improves the loss by less than this share. Passes are not limited.
+# Least squares are solved exactly in one pass. Training a probability ends once a pass improves the
+# loss by less than this share, however many passes that takes.
 TOLERANCE = 1e-6
 ANY_PASSES = 2**31 - 1
 
@@ -29,7 +28,7 @@ class LinearModel:
     """Predicts the SQL expression ``label`` from named expressions of three kinds.
 
     * ``numbers`` each have a coefficient of their own. A missing one counts as 0.
-    * ``categories`` have a few values, however many rows there are, and share a fixed set of slots.
+    * ``categories`` have a few values, however many rows there are, and are hashed into ``slots``.
     * ``entities``, such as sellers, grow with the rows. Each gets the mean of what the rest of the
       model leaves unexplained in its rows. These effects are a table, which is saved with the model
       and joined back.
@@ -45,6 +44,7 @@ class LinearModel:
     shrinkage: float
     entities: Mapping[str, str] = field(default_factory=dict)
     is_probability: bool = False
+    slots: int = 2048
 
     def train(self, rows: DataFrame, path: str) -> None:
         """Fit the model to ``rows`` and save it at ``path``."""
@@ -86,14 +86,14 @@ class LinearModel:
             constant = SQLTransformer(statement=f"SELECT *, {margin} AS prediction FROM __THIS__")
             return Pipeline(stages=[constant])
         categories = [f"x_{name}" for name in self.categories]
-        hasher = FeatureHasher(inputCols=categories, outputCol="slots", numFeatures=CATEGORY_SLOTS)
+        hasher = FeatureHasher(inputCols=categories, outputCol="slots", numFeatures=self.slots)
         numbers = [f"x_{name}" for name in self.numbers]
         assembler = VectorAssembler(inputCols=[*numbers, "slots"], outputCol="features")
         if self.is_probability:
             learner = LogisticRegression(regParam=self.shrinkage / size)
         else:
             # Spark divides this penalty by the spread of the label.
-            learner = LinearRegression(regParam=self.shrinkage * spread / size, solver="l-bfgs")
+            learner = LinearRegression(regParam=self.shrinkage * spread / size, solver="normal")
         learner.setParams(standardization=False, tol=TOLERANCE, maxIter=ANY_PASSES)
         return Pipeline(stages=[hasher, assembler, learner])
 

@@ -40,6 +40,7 @@ WEIGHT_MODEL = LinearModel(
         "seller_without_size": "IF(booked_volumetric_g IS NULL, seller_id, NULL)",
     },
     shrinkage=5,
+    slots=256,
 )
 
 # Works on logarithms, so that it predicts the typical time and not one swollen by stragglers.
