@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +16,11 @@ from ratewright.llm.arrays import SLICE_BYTES, sliced
 from ratewright.session import runs_locally
 from ratewright.sources.storage import scratch_folder, short_lived_scratch, write_table
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is materialized, its tasks get small batches, and its shuffle files go at its end.
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * SLICE_BYTES),
+}
 
 # Groups are cut into cells of at least so many rows, and all rows into about so many cells at most.
 LEAST_CELL_ROWS = 256
@@ -73,12 +77,11 @@ def cell_rows(total_rows: int) -> int:
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared checkpoint folder, and free the shuffles behind it."""
     spark = rows.sparkSession
-    earlier = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as undo:
+        for key, value in STEP_SETTINGS.items():
+            undo.callback(spark.conf.set, key, spark.conf.get(key))
+            spark.conf.set(key, value)
         return write_table(rows, f"{folder or scratch_folder(spark)}/staged")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, earlier)
 
 
 @contextmanager

@@ -2,14 +2,13 @@
 
 import os
 import sys
+from array import array
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -22,7 +21,7 @@ ID = np.dtype("<u4")
 ENCODED_BYTES = 4 << 20
 
 # How many words a worker remembers the ids of, and how many new ones it encodes as one string.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 WORDS_PER_CALL = 128
 
 # Cut off from the word before them, which would otherwise be new again with each of them.
@@ -53,9 +52,12 @@ class _TextEncoder:
         self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), ID)
-        return ids, edges_of(np.fromiter(map(len, encoded), np.int64))
+        # The tokenizer's results are large, so each is dropped before the next is made.
+        ids, edges = array("I"), [0]
+        for text in texts.to_pylist():
+            ids.fromlist(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            edges.append(len(ids))
+        return np.array(ids, ID), np.array(edges)
 
 
 class _WordEncoder(_TextEncoder):
@@ -69,28 +71,20 @@ class _WordEncoder(_TextEncoder):
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_edges = unpack(texts)
         is_cut = _word_ends(data)
         is_cut[text_edges] = True
         cuts = np.flatnonzero(is_cut)
-        words = pack(data, cuts).dictionary_encode()
-        ids, edges = unpack(self._look_up(words.dictionary).take(words.indices))
+        known = len(self._words)
+        words = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
+        by_word = pa.concat_arrays([self._ids, self._encode_words(words.dictionary[known:])])
+        self._words, self._ids = words.dictionary[:REMEMBERED_WORDS], by_word[:REMEMBERED_WORDS]
+        ids, edges = unpack(by_word.take(words.indices[known:]))
         return ids.view(ID), edges[np.searchsorted(cuts, text_edges)] // ID.itemsize
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        keys = words.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, keys)), pa.binary())
-        if not found.null_count:
-            return found
-        is_new = found.is_null()
-        fresh = self._encode_words(words.filter(is_new))
-        room = REMEMBERED_WORDS - len(self._known)
-        self._known.update(zip(keys[np.asarray(is_new)][:room], np.asarray(fresh[:room])))
-        return pc.replace_with_mask(found, is_new, fresh)
-
     def _encode_words(self, words: pa.Array) -> pa.Array:
         data, edges = unpack(words)
         stays_joined = _word_ends(data)[edges]
