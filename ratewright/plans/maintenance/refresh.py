@@ -76,7 +76,7 @@ class StoredRevenue:
         pending = measured(join_lookup(changes, applied, ["change_id"], "anti"))
         if pending.isEmpty():
             return
-        held = stage(self.shipments.read(before=version, among=pending.select(*PARCEL_KEY)))
+        held = measured(self.shipments.read(before=version, among=pending.select(*PARCEL_KEY)))
         news = self.shipments.update(version, newer_than(latest_changes(pending), held))
 
         volumes = self.volumes.read(before=version, among=_days(held).union(_days(news)))
@@ -86,7 +86,7 @@ class StoredRevenue:
         affected = stage(impact.affected_parcels(on_crossing_days, news, moved))
         unchanged = affected.where("NOT in_change_log").select(*PARCEL_KEY)
         bystanders = self.shipments.read(before=version, among=unchanged)
-        to_price = stage(live_parcels(bystanders).union(live_parcels(news)))
+        to_price = measured(live_parcels(bystanders).union(live_parcels(news)))
 
         busy = above_lowest_tier(self.volumes.read(among=_days(to_price)))
         repriced = fact.revenue_fact(lookups.using(shipment=to_price), busy)

@@ -30,8 +30,10 @@ HOT_KEY_ROWS = Setting("spark.ratewright.hotKeyRows", 50_000)
 # Number of updates to a section of a keyed table after which that section is written out whole.
 UPDATES_PER_SNAPSHOT = Setting("spark.ratewright.updatesPerSnapshot", 20)
 
-# Days per section of a keyed table that is filed by date. A table keeps the number it began with.
+# Days per section of a keyed table that is filed by date, and the sections of one that is filed by
+# hash, where 0 takes one per eight shuffle partitions. A table keeps the number it began with.
 SECTION_DAYS = Setting("spark.ratewright.sectionDays", 7)
+HASH_SECTIONS = Setting("spark.ratewright.hashSections", 0)
 
 # Most source bytes that one batch of a stream takes; a batch always takes at least one file.
 STREAM_BATCH_BYTES = Setting("spark.ratewright.stream.batchBytes", 8192 * MIB)

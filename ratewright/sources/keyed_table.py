@@ -27,10 +27,7 @@ UPDATE, COMPACTION, SNAPSHOT = "update", "compaction", "snapshot"
 # Stored with every row. ``clears_key`` marks one that only says that its key's rows are gone.
 BOOKKEEPING = [StructField("table_version", LongType()), StructField("clears_key", BooleanType())]
 
-# A new table that is filed by hash gets a section per so many shuffle partitions, and at least so
-# many.
 PARTITIONS_PER_SECTION = 8
-LEAST_SECTIONS = 8
 
 
 class Part(NamedTuple):
@@ -83,7 +80,7 @@ class KeyedTable:
         ``since`` is a date in SQL. Either narrows the rows, and the sections that are opened.
         """
         parts = self._live_parts(before)
-        if parts and among is not None:
+        if among is not None and len({part.section for part in parts}) > 1:
             sections = among.selectExpr(self._section(parts[0].grain)).distinct().collect()
             parts = _within(parts, (section for (section,) in sections))
         if parts and since:
@@ -131,7 +128,7 @@ class KeyedTable:
         if self.dated_by:
             return settings.SECTION_DAYS.of(self.spark)
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return max(LEAST_SECTIONS, partitions // PARTITIONS_PER_SECTION)
+        return settings.HASH_SECTIONS.of(self.spark) or -(-partitions // PARTITIONS_PER_SECTION)
 
     def _folder(self, part: Part) -> str:
         return f"{self.path}/{part.version:010d}-{part.kind}/section_{part.grain}={part.section}"
@@ -185,8 +182,10 @@ class KeyedTable:
         grain = self._grain()
         section = f"section_{grain}"
         filed = derive(marked, table_version=f"{version}L", **{section: self._section(grain)})
-        # Rebalancing gives a small section one file, and spreads a large one over several tasks.
-        filed = filed.hint("rebalance", section).sortWithinPartitions(section, *self.sorted_by)
+        if self.dated_by or grain > 1:
+            # This gives a small section one file, and spreads a large one over several tasks.
+            filed = filed.hint("rebalance", section)
+        filed = filed.sortWithinPartitions(section, *self.sorted_by)
         folder = f"{self.path}/{version:010d}-{kind}"
         filed.write.options(**WRITE_OPTIONS).parquet(folder, "overwrite", section)
         written = [part for part in self._parts() if part[:2] == (version, kind)]

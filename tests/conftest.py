@@ -13,6 +13,7 @@ from tests.support import session_settings, write_tables
 AS_IF_LARGE = {
     settings.SMALL_INPUT_BYTES.key: "0",
     settings.HOT_KEY_ROWS.key: "40",
+    settings.HASH_SECTIONS.key: "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -77,6 +78,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def in_sections(spark):
+    with session_settings(spark, {settings.HASH_SECTIONS.key: "8"}):
+        yield
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explained(rows, mode: str = "simple") -> str:

@@ -24,7 +24,9 @@ from tests.support import (
 
 
 @pytest.mark.parametrize("job", [shipment_merge, revenue_incremental_refresh])
-def test_newest_changes_first_and_overlapping_batches(spark, awkward_dir, tmp_path, job):
+def test_newest_changes_first_and_overlapping_batches(
+    spark, awkward_dir, tmp_path, in_sections, job
+):
     tables = Tables.open(spark, awkward_dir)
     for batch in ("change_ts >= TIMESTAMP_NTZ '2024-03-10'", "true", "op = 'delete'"):
         portion = tables.using(shipment_change=tables.shipment_change.where(batch))
@@ -62,7 +64,7 @@ def test_a_refresh_that_keeps_stopping_still_ends_right(spark, day_on_the_thresh
 
 
 @pytest.mark.parametrize("job", [shipment_merge, revenue_incremental_refresh])
-def test_a_batch_costs_what_it_changes(spark, tmp_path, job):
+def test_a_batch_costs_what_it_changes(spark, tmp_path, in_sections, job):
     parcels = [shipment(f"FMP{n:04d}", seller_id=n) for n in range(200)]
     source = write_tables(tmp_path / "source", shipment=parcels, rate_card=[rate_line()])
     add_file(source, "shipment_change", [change(1, datetime(2024, 3, 1), "FMP0001")])

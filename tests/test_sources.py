@@ -16,7 +16,7 @@ from tests.support import assert_as_stated, assert_same_rows, rows_of, session_s
 
 
 @pytest.fixture
-def table(spark, tmp_path):
+def table(spark, tmp_path, in_sections):
     return KeyedTable(spark, str(tmp_path), "k int, v string", key=["k"])
 
 
