@@ -1,0 +1,95 @@
+"""Texts as bags of hashed terms. A term is a word, or a stem that the word's inflections share."""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from ratewright.llm import arrays, words
+
+# Where a stem ends differs from word to word, so every start of so many characters is a term.
+STEM_CHARS = range(3, 9)
+
+NO_TERM = -1
+
+
+class Bags(NamedTuple):
+    """Each text's ``n_words``, and an entry per ``text`` and ``term``, in the order of the texts."""
+
+    n_words: np.ndarray
+    text: np.ndarray
+    term: np.ndarray
+    uses: np.ndarray
+
+    @classmethod
+    def of(cls, found: words.Words, n_texts: int, known: np.ndarray | None = None) -> "Bags":
+        """All terms by their hashes, or else only the ``known`` ones by their places there."""
+        distinct, codes = found.distinct()
+        by_word = _terms(distinct) if known is None else _places(_terms(distinct), known)
+        matters = (by_word != NO_TERM).any(axis=1).take(codes)
+        pairs, uses = np.unique((found.text << 32 | codes)[matters], return_counts=True)
+        by_pair = by_word.take(pairs.astype(np.int32), axis=0)
+        pair, stem = np.nonzero(by_pair != NO_TERM)
+        n_words = np.bincount(found.text, minlength=n_texts)
+        return cls(n_words, pairs[pair] >> 32, by_pair[pair, stem], uses[pair])._summed()
+
+    @classmethod
+    def from_batch(cls, batch: pa.RecordBatch) -> "Bags":
+        text = arrays.owners(batch["terms"].value_lengths().to_numpy())
+        term, uses = (batch[name].flatten().to_numpy() for name in ("terms", "uses"))
+        return cls(batch["n_words"].to_numpy(), text, term, uses)
+
+    def columns(self) -> dict[str, np.ndarray | pa.Array]:
+        """A row per text, as ``from_batch`` reads it."""
+        terms, uses = self.per_text(self.term), self.per_text(self.uses)
+        return {"n_words": self.n_words, "terms": terms, "uses": uses}
+
+    def per_text(self, values: np.ndarray) -> pa.ListArray:
+        """A value for each entry, as a list for each text."""
+        return arrays.lists(values, np.searchsorted(self.text, np.arange(len(self.n_words) + 1)))
+
+    def among(self, known: np.ndarray) -> "Bags":
+        """Only the ``known`` terms, by their places there."""
+        places = _places(self.term, known)
+        kept = places != NO_TERM
+        return Bags(self.n_words, self.text[kept], places[kept], self.uses[kept])
+
+    def plus(self, other: "Bags") -> "Bags":
+        """The bags of the same texts with ``other`` parts of them added."""
+        entries = map(np.concatenate, zip(self[1:], other[1:]))
+        return Bags(self.n_words + other.n_words, *entries)._summed()
+
+    def _summed(self) -> "Bags":
+        keys = self.text << 32 | self.term
+        order = keys.argsort()
+        edges = arrays.changes(keys.take(order))
+        firsts, uses = order.take(edges[:-1]), arrays.sums(self.uses.take(order), edges)
+        return Bags(self.n_words, self.text[firsts], self.term[firsts], uses.astype(np.int32))
+
+
+def words_by_part(texts: pa.Array, most_bytes: int = arrays.SLICE_BYTES) -> Iterator[words.Words]:
+    """The words of a slice of texts. A single long text comes in parts that end at blanks."""
+    if len(texts) != 1:
+        yield words.split(texts)
+        return
+    data, start = arrays.unpack(texts)[0], 0
+    for low in range(most_bytes, len(data), most_bytes):
+        if (is_blank := data[low : low + most_bytes] <= ord(" ")).any():
+            stop = low + int(is_blank.argmax())
+            yield words.split(pa.array([data[start:stop].tobytes()], pa.string()))
+            start = stop
+    yield words.split(pa.array([data[start:].tobytes()], pa.string()))
+
+
+def _terms(distinct: words.Words) -> np.ndarray:
+    """A row per word: the hashes of the word and of its stems, or ``NO_TERM`` if it is too short."""
+    hashes = (distinct.stem_hashes([None, *STEM_CHARS]) >> 33).astype(np.int32)
+    hashes[np.diff(distinct.edges)[:, None] <= [0, *STEM_CHARS]] = NO_TERM
+    return hashes
+
+
+def _places(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+    places = pc.index_in(terms.ravel(), pa.array(known)).fill_null(NO_TERM)
+    return places.to_numpy().reshape(terms.shape)

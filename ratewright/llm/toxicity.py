@@ -3,21 +3,22 @@
 A linear model has to blame an insult or a mention of a group wherever it stands. The machine also
 learns a weight for every pair of terms, so it can object to the two together and to neither alone.
 
-It knows two kinds of terms. *Telling* ones are those that go with a label more than by chance, and
-they count fully in a text of any length. *Common* ones supply the context for pairs, and share a
-fixed total in each text, so that length alone never moves a score.
+It knows two kinds of terms. *Telling* ones are those that go with toxic texts more than by chance.
+They count by how far their uses exceed those in a clean text of the same length, so a word that
+clean texts never use stands out anywhere, and one that they sometimes use does not condemn a long
+text. *Common* ones supply the context for pairs, and share a fixed total in each text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm import arrays, factorization, words
+from ratewright.llm import arrays, factorization
 from ratewright.llm.frames import (
     Columns,
     bounded_sample,
@@ -28,11 +29,15 @@ from ratewright.llm.frames import (
     texts,
     whole_text,
 )
+from ratewright.llm.terms import Bags, words_by_part
 from ratewright.operators.frames import derive, summarize
 from ratewright.sources.storage import short_lived_scratch
 
-# A term is a word, or the first so many characters of one, which its inflections share.
-STEM_CHARS = 5
+# A telling term has the value 1 where the logarithm of its uses over the expected ones is this.
+FULL_SURPRISE = 5.0
+
+# Added to a term's uses in clean texts, so that none is held to be impossible there.
+UNSEEN_USES = 0.5
 
 
 @dataclass(frozen=True)
@@ -54,21 +59,42 @@ class Training:
 
 
 @dataclass(frozen=True, eq=False)
-class ToxicityModel:
-    """The hashed ``terms``, beginning with so many ``telling`` ones, and their machine."""
+class Lexicon:
+    """Hashed ``terms``. The telling ones come first, and have ``clean_rates``: uses per word."""
 
     terms: np.ndarray
-    telling: int
+    clean_rates: np.ndarray
+
+    def weigh(self, bags: Bags) -> Columns:
+        """For bags of these terms, each text's ``places`` among the features and their ``values``."""
+        is_telling = bags.term < len(self.clean_rates)
+        n_common = np.bincount(bags.text, ~is_telling, len(bags.n_words))
+        values = (np.maximum(n_common, 1) ** -0.5).astype(np.float32)[bags.text]
+        expected = bags.n_words[bags.text[is_telling]] * self.clean_rates[bags.term[is_telling]]
+        values[is_telling] = np.log(np.maximum(bags.uses[is_telling] / expected, 1)) / FULL_SURPRISE
+        return {"places": bags.per_text(bags.term), "values": bags.per_text(values)}
+
+    def features(self, weighed: pa.RecordBatch) -> np.ndarray:
+        """A column per term, and one for all telling terms, from which the rare ones profit."""
+        rows = arrays.owners(weighed["places"].value_lengths().to_numpy())
+        features = np.zeros((len(weighed), len(self.terms) + 1), np.float32)
+        features[rows, weighed["places"].flatten().to_numpy()] = weighed["values"].flatten()
+        features[:, -1] = np.linalg.norm(features[:, : len(self.clean_rates)], axis=1)
+        return features
+
+
+@dataclass(frozen=True, eq=False)
+class ToxicityModel:
+    lexicon: Lexicon
     machine: factorization.Machine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         scores = []
-        for rows in arrays.slice_bounds(texts):
-            found = words.split(texts[rows])
-            known = _known_terms(self.terms, *_terms(found), rows.stop - rows.start)
-            for low in range(0, len(known), factorization.BATCH_ROWS):
-                some = known[low : low + factorization.BATCH_ROWS]
-                features = _features(some, len(self.terms), self.telling)
+        for some in (texts[rows] for rows in arrays.slice_bounds(texts)):
+            parts = (Bags.of(found, len(some), self.lexicon.terms) for found in words_by_part(some))
+            weighed = pa.record_batch(self.lexicon.weigh(reduce(Bags.plus, parts)))
+            for low in range(0, len(weighed), factorization.BATCH_ROWS):
+                features = self.lexicon.features(weighed[low : low + factorization.BATCH_ROWS])
                 scores.append(self.machine.probabilities(features.astype(float)))
         # Sums depend on a text's place in its batch in their last bits, which must not show.
         return np.concatenate([[], *scores]).round(9)
@@ -82,11 +108,11 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     """
     with short_lived_scratch():
         examples = _examples(docs, labels, training)
-        terms, telling = _choose_terms(examples, training)
-        rows = _numbered(examples, terms).toArrow().sort_by("doc_id")
-    known = rows["terms"].combine_chunks()
+        lexicon = _choose_terms(examples, training)
+        rows = _weighed(examples, lexicon).toArrow().sort_by("doc_id")
+    weighed = pa.record_batch({name: rows[name].combine_chunks() for name in ("places", "values")})
     machine = factorization.train(
-        lambda numbers: _features(known.take(numbers), len(terms), telling),
+        lambda numbers: lexicon.features(weighed.take(numbers)),
         rows["toxic"].to_numpy(),
         rows["importance"].to_numpy(),
         training.rank,
@@ -94,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
         training.factor_penalty,
         seed=training.seed,
     )
-    return ToxicityModel(terms, telling, machine)
+    return ToxicityModel(lexicon, machine)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,46 +146,20 @@ def _score_of(docs: DataFrame, model: ToxicityModel) -> Column:
     return F.arrow_udf(toxicity, "double")(whole_text())
 
 
-def _terms(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and stems, and the text that each is from."""
-    has_stem = np.diff(found.edges) > STEM_CHARS
-    hashes = np.concatenate([found.hashes(), found.hashes(STEM_CHARS)[has_stem]])
-    return (hashes >> 33).astype(np.int32), np.concatenate([found.text, found.text[has_stem]])
-
-
-def _sets(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
-    """For each of ``count`` owners, its different values, which must not be negative."""
-    keys = np.sort(owners << 32 | values)
-    keys = keys[arrays.changes(keys)[:-1]]
-    return arrays.lists(keys.astype(np.int32), np.searchsorted(keys >> 32, np.arange(count + 1)))
-
-
-def _known_terms(
-    known: np.ndarray, terms: np.ndarray | pa.Array, owners: np.ndarray, count: int
-) -> pa.ListArray:
-    numbers = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
-    return _sets(numbers[numbers >= 0], owners[numbers >= 0], count)
-
-
-def _features(known: pa.ListArray, width: int, telling: int) -> np.ndarray:
-    owners, numbers = arrays.owners(known.value_lengths().to_numpy()), known.flatten().to_numpy()
-    common = np.maximum(np.bincount(owners, numbers >= telling, len(known)), 1)
-    features = np.zeros((len(known), width), np.float32)
-    features[owners, numbers] = np.where(numbers < telling, 1, common[owners] ** -0.5)
-    return features
-
-
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The sample: each document's label, its different ``terms``, and its ``importance``."""
+    """The sample: each document's label, its bag of terms, and its ``importance``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in arrays.sliced(batches):
-            found = words.split(batch["text"])
+            families, parts = [], []
+            for found in words_by_part(batch["text"]):
+                families.append(found.families(len(batch)))
+                parts.append(Bags.of(found, len(batch)))
             yield {
                 "doc_id": batch["doc_id"],
                 "toxic": batch["toxic"],
-                "family": found.families(len(batch)),
-                "terms": _sets(*_terms(found), len(batch)),
+                "family": np.min(families, axis=0),
+                **reduce(Bags.plus, parts).columns(),
             }
 
     known = labels.where("toxic IS NOT NULL")
@@ -168,47 +168,52 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     drawn = bounded_sample(marks, "doc_id", training.most_rows, training.seed)
     # This broadcast and the next hold at most ``most_rows`` narrow rows.
     sample = one_row_per_id(texts(docs).join(F.broadcast(materialize(drawn)), "doc_id"))
-    schema = "doc_id long, toxic int, family long, terms array<int>"
+    schema = "doc_id long, toxic int, family long, n_words long, terms array<int>, uses array<int>"
     examples = materialize(map_batches(sample, describe, schema))
     share = f"least(1D, {training.most_copies} / count(*))"
     families = summarize(examples, ["family", "toxic"], importance=share)
     return examples.join(F.broadcast(families), ["family", "toxic"]).drop("family")
 
 
-def _numbered(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    """The examples with only the model's terms, as their numbers in it."""
+def _weighed(examples: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The examples with only the terms of the lexicon, and with the values of those."""
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            owners = arrays.owners(batch["terms"].value_lengths().to_numpy())
-            known = _known_terms(terms, batch["terms"].flatten(), owners, len(batch))
-            yield {name: batch[name] for name in batch.column_names} | {"terms": known}
+            labelled = {name: batch[name] for name in ("doc_id", "toxic", "importance")}
+            yield labelled | lexicon.weigh(Bags.from_batch(batch).among(lexicon.terms))
 
-    schema = "doc_id long, toxic int, importance double, terms array<int>"
-    return map_batches(examples, look_up, schema)
+    schema = "doc_id long, toxic int, importance double, places array<int>, values array<float>"
+    return materialize(map_batches(examples, weigh, schema))
 
 
-def _choose_terms(examples: DataFrame, training: Training) -> tuple[np.ndarray, int]:
-    """The telling terms followed by the common ones, and how many are telling."""
-    sizes = {"hits": "sum(importance * toxic)", "uses": "sum(importance)"}
-    toxic, total = summarize(examples, [], **sizes).first()
+def _choose_terms(examples: DataFrame, training: Training) -> Lexicon:
+    """The terms with the most evidence of going with toxic texts, and those in the most texts."""
+    sizes = {"hits": "sum(importance * toxic)", "texts": "sum(importance)"}
+    clean_sum = "sum(importance * (1 - toxic) * {})".format
+    toxic, total, clean_words = summarize(examples, [], **sizes, words=clean_sum("n_words")).first()
     if not toxic or toxic >= total:
-        return np.zeros(0, np.int32), 0
-    counts = summarize(derive(examples, term="explode(terms)"), ["term"], **sizes)
+        return Lexicon(np.zeros(0, np.int32), np.zeros(0))
+    entries = examples.selectExpr("importance", "toxic", "inline(arrays_zip(terms, uses))")
+    entries = entries.withColumnRenamed("terms", "term")
+    counts = summarize(entries, ["term"], **sizes, clean_uses=f"round({clean_sum('uses')}, 6)")
 
     def likelihood(hits: str, rows: str) -> str:
         """Of so many toxic ones among so many rows, at just that rate."""
         parts = (f"({hits})", f"({rows} - ({hits}))")
         return " + ".join(f"IF({n} > 1e-6, {n} * ln({n} / ({rows})), 0)" for n in parts)
 
-    apart = f"{likelihood('hits', 'uses')} + {likelihood(f'{toxic}D - hits', f'{total}D - uses')}"
-    evidence = f"round(2 * ({apart} - ({likelihood(f'{toxic}D', f'{total}D')})), 6)"
-    counts = materialize(derive(counts.where("uses > 1"), evidence=evidence, uses="round(uses, 6)"))
+    others = likelihood(f"{toxic}D - hits", f"{total}D - texts")
+    gain = f"{likelihood('hits', 'texts')} + {others} - ({likelihood(f'{toxic}D', f'{total}D')})"
+    evidence = f"IF(hits / texts > {toxic / total}D, round(2 * ({gain}), 6), 0)"
+    counts = derive(counts.where("texts > 1"), evidence=evidence, texts="round(texts, 6)")
+    counts = materialize(counts)
 
-    def top(terms: DataFrame, by: str, count: int) -> np.ndarray:
-        return terms.orderBy(F.desc(by), "term").limit(count).toArrow()["term"].to_numpy()
+    def top(terms: DataFrame, by: str, count: int) -> pa.Table:
+        return terms.orderBy(F.desc(by), "term").limit(count).toArrow()
 
     significant = counts.where(f"evidence >= {training.least_evidence}")
     telling = top(significant, "evidence", training.most_telling_terms)
-    common = np.setdiff1d(top(counts, "uses", training.common_terms), telling)
-    return np.concatenate([telling, common]), len(telling)
+    common = np.setdiff1d(top(counts, "texts", training.common_terms)["term"], telling["term"])
+    rates = (telling["clean_uses"].to_numpy() + UNSEEN_USES) / max(round(clean_words), 1)
+    return Lexicon(np.concatenate([telling["term"], common]), rates)

@@ -2,6 +2,7 @@
 
 import sys
 import unicodedata
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -53,12 +54,22 @@ class Words(NamedTuple):
     starts: np.ndarray
     text: np.ndarray
 
-    def hashes(self, most_chars: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first characters."""
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return arrays.scrambled(np.add.reduceat(self._weighted_points(), self.edges[:-1]))
+
+    def stem_hashes(self, lengths: Sequence[int | None]) -> np.ndarray:
+        """By word and length, the hash of the word if it ended there. None takes it whole."""
+        sums = np.zeros(len(self.points) + 1, np.uint64)
+        np.cumsum(self._weighted_points(), out=sums[1:])
+        starts, ends = self.edges[:-1, None], self.edges[1:, None]
+        stops = np.minimum(starts + [length or len(sums) for length in lengths], ends)
+        return arrays.scrambled(sums[stops] - sums[starts])
+
+    def _weighted_points(self) -> np.ndarray:
         place = arrays.ranges(0, np.diff(self.edges))
         factors = arrays.scrambled(np.arange(1, place.max(initial=0) + 2, dtype=np.uint64))
-        factors[most_chars or len(factors) :] = 0
-        return arrays.scrambled(np.add.reduceat(self.points * factors.take(place), self.edges[:-1]))
+        return self.points * factors.take(place)
 
     def distinct(self) -> tuple["Words", np.ndarray]:
         """The different words, and for each word which of them it is."""

@@ -1,0 +1,40 @@
+from collections import Counter
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from ratewright.llm import words
+from ratewright.llm.terms import STEM_CHARS, Bags, words_by_part
+from tests.llm.corpus import prose
+
+
+def bags_of(*texts, known=None):
+    return Bags.of(words.split(pa.array(texts)), len(texts), known)
+
+
+def assert_equal(these, those):
+    assert all(map(np.array_equal, these, those))
+
+
+def test_every_word_and_stem_is_counted():
+    text = prose(1, 500)
+    stems = [word[:n] for word in text.split() for n in STEM_CHARS if n < len(word)]
+    bags = bags_of("", text.upper(), "?!")
+    assert bags.n_words.tolist() == [0, 500, 0] and set(bags.text) == {1}
+    assert sorted(bags.uses) == sorted(Counter([*text.split(), *stems]).values())
+
+
+def test_known_terms_can_be_picked_before_or_after_counting():
+    texts, known = (prose(1, 80), "", prose(2, 80)), bags_of(prose(3, 30)).term
+    stored = pa.record_batch(bags_of(*texts).columns())
+    assert_equal(Bags.from_batch(stored).among(known), bags_of(*texts, known=known))
+
+
+@pytest.mark.parametrize("most_bytes", [1, 7, 100, 10_000])
+def test_a_text_in_parts_has_the_bag_of_the_whole(most_bytes):
+    text = f"{prose(1, 60)} {'é' * 90}\n日本語の文  {prose(2, 60, 'абвгд')} "
+    parts = [Bags.of(found, 1) for found in words_by_part(pa.array([text]), most_bytes)]
+    assert (len(parts) > 1) == (most_bytes < len(text))
+    assert_equal(reduce(Bags.plus, parts), bags_of(text))
