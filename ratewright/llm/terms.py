@@ -16,7 +16,7 @@ NO_TERM = -1
 
 
 class Bags(NamedTuple):
-    """Each text's ``n_words``, and an entry per ``text`` and ``term``, in the order of the texts."""
+    """Each text's ``n_words``, and an entry per ``text`` and ``term``, ordered by text."""
 
     n_words: np.ndarray
     text: np.ndarray
@@ -84,7 +84,7 @@ def words_by_part(texts: pa.Array, most_bytes: int = arrays.SLICE_BYTES) -> Iter
 
 
 def _terms(distinct: words.Words) -> np.ndarray:
-    """A row per word: the hashes of the word and of its stems, or ``NO_TERM`` if it is too short."""
+    """Per word, its hash and those of its stems, with ``NO_TERM`` where it is too short."""
     hashes = (distinct.stem_hashes([None, *STEM_CHARS]) >> 33).astype(np.int32)
     hashes[np.diff(distinct.edges)[:, None] <= [0, *STEM_CHARS]] = NO_TERM
     return hashes

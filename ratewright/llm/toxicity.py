@@ -33,12 +33,10 @@ from ratewright.llm.terms import Bags, words_by_part
 from ratewright.operators.frames import derive, summarize
 from ratewright.sources.storage import short_lived_scratch
 
-# A telling term has the value 1 where the logarithm of its uses over the expected ones is this.
+# The surprise, in nats, of one use of a term that clean texts lack. It has the value 1 in a text of
+# any length.
 FULL_SURPRISE = 5.0
 
-# Added to a term's uses in clean texts, so that none is held to be impossible there.
-UNSEEN_USES = 0.5
-
 
 @dataclass(frozen=True)
 class Training:
@@ -66,12 +64,13 @@ class Lexicon:
     clean_rates: np.ndarray
 
     def weigh(self, bags: Bags) -> Columns:
-        """For bags of these terms, each text's ``places`` among the features and their ``values``."""
+        """From bags of these terms, each text's ``places`` in the lexicon and their ``values``."""
         is_telling = bags.term < len(self.clean_rates)
         n_common = np.bincount(bags.text, ~is_telling, len(bags.n_words))
         values = (np.maximum(n_common, 1) ** -0.5).astype(np.float32)[bags.text]
         expected = bags.n_words[bags.text[is_telling]] * self.clean_rates[bags.term[is_telling]]
-        values[is_telling] = np.log(np.maximum(bags.uses[is_telling] / expected, 1)) / FULL_SURPRISE
+        excess = bags.uses[is_telling] / np.maximum(expected, np.exp(-FULL_SURPRISE))
+        values[is_telling] = np.log(np.maximum(excess, 1)) / FULL_SURPRISE
         return {"places": bags.per_text(bags.term), "values": bags.per_text(values)}
 
     def features(self, weighed: pa.RecordBatch) -> np.ndarray:
@@ -215,5 +214,5 @@ def _choose_terms(examples: DataFrame, training: Training) -> Lexicon:
     significant = counts.where(f"evidence >= {training.least_evidence}")
     telling = top(significant, "evidence", training.most_telling_terms)
     common = np.setdiff1d(top(counts, "texts", training.common_terms)["term"], telling["term"])
-    rates = (telling["clean_uses"].to_numpy() + UNSEEN_USES) / max(round(clean_words), 1)
+    rates = telling["clean_uses"].to_numpy() / max(round(clean_words), 1)
     return Lexicon(np.concatenate([telling["term"], common]), rates)
