@@ -122,8 +122,8 @@ def read_archives(
     writers.
 
     Checksums, mandatory fields, lengths and digests are checked. A fault fails the job, or without
-    ``strict`` gives a row with its ``problem``. Reading goes on after a faulty record, whereas a
-    faulty frame ends its archive, since the next one cannot be found.
+    ``strict`` gives a row with its ``problem``. Reading then goes on with the next sound frame, so
+    damage costs only the records that it touches, unless it lies in the dictionary.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -137,14 +137,13 @@ def read_archives(
 
 def _archive_rows(path: str, most_record_bytes: int) -> Iterator[dict]:
     with io.BufferedReader(files.open_file(path), files.BUFFER_BYTES) as stream:
-        try:
-            for offset, record in warc_format.read_frames(stream, most_record_bytes):
-                try:
-                    yield {"archive": path, "offset": offset, **_describe(record)}
-                except DamagedArchive as fault:
-                    yield {"archive": path, "offset": offset, "problem": str(fault)}
-        except DamagedArchive as fault:
-            yield {"archive": path, "problem": str(fault)}
+        for offset, record in warc_format.salvage_frames(stream, most_record_bytes):
+            try:
+                if isinstance(record, DamagedArchive):
+                    raise record
+                yield {"archive": path, "offset": offset, **_describe(record)}
+            except DamagedArchive as fault:
+                yield {"archive": path, "offset": offset, "problem": str(fault)}
 
 
 def _describe(record: bytes) -> dict:

@@ -5,6 +5,7 @@ Such an archive may begin with a skippable frame that holds the dictionary of al
 
 import base64
 import hashlib
+import io
 import os
 import re
 import struct
@@ -120,8 +121,22 @@ def _train(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict |
 
 
 def read_frames(stream: BinaryIO, most_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """The offset and the content of each frame, holding only one in memory at a time."""
-    decompressor = zstandard.ZstdDecompressor()
+    """The offset and the content of each frame. The first damaged one is raised as an error."""
+    for offset, content in salvage_frames(stream, most_bytes):
+        if isinstance(content, DamagedArchive):
+            raise content
+        yield offset, content
+
+
+def salvage_frames(
+    stream: BinaryIO, most_bytes: int
+) -> Iterator[tuple[int, bytes | DamagedArchive]]:
+    """The offset and the content of each frame, holding only one in memory at a time.
+
+    A damaged stretch gives one fault in place of a content. It ends at the next magic number from
+    which a whole frame can be decoded.
+    """
+    decompressor, in_damage = zstandard.ZstdDecompressor(), False
     while header := stream.read(SKIPPABLE_HEADER.size):
         offset = stream.tell() - len(header)
         try:
@@ -132,14 +147,29 @@ def read_frames(stream: BinaryIO, most_bytes: int) -> Iterator[tuple[int, bytes]
             elif size > most_bytes or len(content := stream.read(size)) < size:
                 raise DamagedArchive("it is cut off or too large")
             elif magic == DICTIONARY_MAGIC and offset == 0:
-                decompressor = zstandard.ZstdDecompressor(_dictionary(content))
+                decompressor = zstandard.ZstdDecompressor(_dictionary(content, most_bytes))
+            in_damage = False
         except (struct.error, zstandard.ZstdError, DamagedArchive) as error:
-            raise DamagedArchive(f"the frame at byte {offset} is unreadable: {error}") from error
+            if not in_damage:
+                yield offset, DamagedArchive(f"the frame at byte {offset} is unreadable: {error}")
+            in_damage = True
+            _seek_magic(stream, offset + 1)
 
 
-def _dictionary(stored: bytes) -> zstandard.ZstdCompressionDict:
+def _seek_magic(stream: BinaryIO, start: int) -> None:
+    """Go to the first place from ``start`` on at which a frame may begin, or else to the end."""
+    magic = zstandard.FRAME_HEADER
+    stream.seek(start)
+    while len(block := stream.read(READ_BYTES)) >= len(magic):
+        if (found := block.find(magic)) >= 0:
+            stream.seek(found - len(block), os.SEEK_CUR)
+            return
+        stream.seek(1 - len(magic), os.SEEK_CUR)
+
+
+def _dictionary(stored: bytes, most_bytes: int) -> zstandard.ZstdCompressionDict:
     if stored.startswith(zstandard.FRAME_HEADER):
-        stored = zstandard.ZstdDecompressor().decompressobj().decompress(stored)
+        stored = _inflate(io.BytesIO(stored), zstandard.ZstdDecompressor(), most_bytes)
     return zstandard.ZstdCompressionDict(stored)
 
 

@@ -113,6 +113,32 @@ def test_a_faulty_frame_is_refused():
             frames_of(archive)
 
 
+def test_a_dictionary_that_inflates_beyond_the_limit_is_refused():
+    stored = zstandard.compress(bytes(2 * 10**6))
+    with pytest.raises(DamagedArchive, match="more than"):
+        frames_of(struct.pack("<II", 0x184D2A5D, len(stored)) + stored)
+
+
+def test_damage_to_any_byte_of_a_frame_costs_no_other_frame():
+    frame = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
+    flipped = [frame[:n] + bytes([frame[n] ^ 0xFF]) + frame[n + 1 :] for n in range(len(frame))]
+    cut = [frame[:n] for n in range(1, len(frame))]
+    # The next magic number lies across two reads, or behind several false ones.
+    junk = [b"?" * (warc_format.READ_BYTES - n) for n in range(5)] + [frame[:5] * 9]
+    for damaged in (*flipped, *cut, *junk):
+        archive = io.BytesIO(frame + damaged + frame * 2)
+        offsets, contents = zip(*warc_format.salvage_frames(archive, 10**6))
+        assert offsets[:3] == (0, len(frame), len(frame + damaged))
+        assert [content == RECORD for content in contents] == [True, False, True, True]
+
+
+def test_the_job_reads_on_behind_a_damaged_frame(spark, tmp_path):
+    frame = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
+    (tmp_path / "crawl.warc.zst").write_bytes(frame[:30] + frame)
+    lost, found = warc.read_archives(spark, str(tmp_path), strict=False).collect()
+    assert (lost.offset, found.offset, found.payload) == (0, 30, b"hello") and lost.problem
+
+
 def test_faults_fail_the_job_or_are_reported(spark, tmp_path):
     good, bad = zstandard.compress(RECORD), zstandard.compress(RECORD.replace(b"hello", b"hi"))
     (tmp_path / "crawl.warc.zst").write_bytes(good + bad + good + good[:30])
