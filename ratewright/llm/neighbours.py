@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from ratewright.llm import arrays
 from ratewright.llm.frames import Columns, bounded_sample, map_batches, materialize, one_row_per_id
 from ratewright.operators.frames import derive, summarize
+from ratewright.operators.sizing import shuffle_partitions
 
 PIVOTS = 1024
 PREFIX = 64
@@ -27,10 +28,12 @@ PREFIX = 64
 SAMPLE_PER_PIVOT = 4
 
 # One task searches a shard of at most about so many vectors and so many components, for a block of
-# about so many queries. The larger a shard, the smaller the share of it that has to be reranked.
+# queries. The larger a shard, the smaller the share of it that has to be reranked.
 SHARD_VECTORS = 1 << 15
 SHARD_COMPONENTS = 1 << 22
-BLOCK_QUERIES = 1024
+
+# To keep all tasks busy, blocks are made as small as this, but no smaller.
+LEAST_BLOCK_QUERIES = 1024
 ROWS_AT_ONCE = 1024
 
 # The first step of reranking takes so many candidates per neighbour sought, or at least so many.
@@ -73,8 +76,7 @@ def build_index(
     chosen = _spread_out(_directions(_matrix(drawn["embedding"])), pivots)
     prefix = max(1, min(prefix, len(chosen) // 2))
     entries = materialize(_with_permutations(vectors, chosen, prefix))
-    shard_vectors = max(1, min(shard_vectors, SHARD_COMPONENTS // chosen.shape[1]))
-    shards = max(1, -(-entries.count() // shard_vectors))
+    shards = _parts(entries.count(), shard_vectors, chosen.shape[1])
     entries = derive(entries, shard=f"pmod(hash(vec_id), {shards})")
     return PermutationIndex(entries, chosen, prefix, shards)
 
@@ -147,10 +149,22 @@ def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> D
     return map_batches(vectors, permute, schema)
 
 
+def _parts(vectors: int, most_vectors: int, width: int) -> int:
+    """Into how many parts vectors of some width must be cut for a task to hold one."""
+    return max(1, math.ceil(vectors / max(1, min(most_vectors, SHARD_COMPONENTS // width))))
+
+
+def _block_count(index: PermutationIndex, queries: int, tasks: int) -> int:
+    """The index is shuffled once per block, so blocks are as few as memory and ``tasks`` allow."""
+    width = index.pivots.shape[1]
+    for_tasks = min(math.ceil(tasks / index.shards), _parts(queries, LEAST_BLOCK_QUERIES, width))
+    return max(for_tasks, _parts(queries, SHARD_VECTORS, width))
+
+
 def _in_blocks(index: PermutationIndex, queries: DataFrame, count: int, scan: Scan) -> DataFrame:
     """Let each block of queries ``scan`` each shard, and merge the shards' best."""
     queries = materialize(_with_permutations(usable(queries), index.pivots, index.prefix))
-    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+    blocks = _block_count(index, queries.count(), shuffle_partitions(queries))
     queries = derive(queries, block=f"pmod(hash(vec_id), {blocks})")
     queries = derive(queries, shard=f"explode(sequence(0, {index.shards - 1}))")
     entries = derive(index.entries, block=f"explode(sequence(0, {blocks - 1}))")

@@ -57,6 +57,14 @@ def test_unequal_norms_and_a_crowd_of_copies_over_several_shards(spark):
     assert neighbours.recall(index, asked, 10) == pytest.approx(recall)
 
 
+@pytest.mark.parametrize(
+    "shards, asked, blocks", [(1, 0, 1), (1, 2**12, 4), (50, 2**15, 4), (1000, 2**20, 32)]
+)
+def test_queries_form_only_the_blocks_that_memory_or_idle_tasks_call_for(shards, asked, blocks):
+    index = neighbours.PermutationIndex(None, np.zeros((8, 64)), 4, shards)
+    assert neighbours._block_count(index, asked, tasks=200) == blocks
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 2.0]), (4, [2.0, 1.0]), (3, [2.0, 1.0]), (3, [2.0, 1.0]), (2, [-3.0])]
