@@ -75,13 +75,18 @@ def cell_rows(total_rows: int) -> int:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into the shared checkpoint folder, and free the shuffles behind it."""
+    """Compute ``rows`` once into the shared checkpoint folder."""
+    return write_step(rows, f"{folder or scratch_folder(rows.sparkSession)}/staged")
+
+
+def write_step(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as the table at ``path``, and free the shuffles behind it."""
     spark = rows.sparkSession
     with ExitStack() as undo:
         for key, value in STEP_SETTINGS.items():
             undo.callback(spark.conf.set, key, spark.conf.get(key))
             spark.conf.set(key, value)
-        return write_table(rows, f"{folder or scratch_folder(spark)}/staged")
+        return write_table(rows, path)
 
 
 @contextmanager
