@@ -10,7 +10,8 @@ left out.
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.llm import mixing, packing, queries, repeats, simhash, toxicity
-from ratewright.llm.frames import materialize
+from ratewright.llm.frames import write_step
+from ratewright.sources.storage import exists, output_folder, short_lived_scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +53,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and store each one's result in a folder of its name.
+
+    The folders lie in ``output_dir``, or else in the shared checkpoint folder. A run that was
+    stopped goes on behind its last finished stage if it is given the same ``output_dir``, so other
+    input needs another one. The intermediate tables of a stage go as soon as it ends.
+    """
+    root, is_stored = output_folder(spark, output_dir), True
     docs = queries.read(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = materialize(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        path = f"{root}/{name}"
+        if is_stored := is_stored and exists(spark, f"{path}/_SUCCESS"):
+            docs = spark.read.parquet(path)
+            continue
+        with short_lived_scratch():
+            docs = write_step(apply(spark, docs, sf_dir), path)
     return docs
