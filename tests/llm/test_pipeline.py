@@ -1,7 +1,9 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
-from ratewright.sources.storage import stage
+from ratewright.sources.storage import exists, stage
 from tests.llm.corpus import by_id, documents, prose, words_of
 
 # A made-up stand-in for an insult.
@@ -45,6 +47,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, plain_ids)
     assert set(tokens.values()) == {0}
 
 
+def test_a_stopped_run_goes_on_behind_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    write_tables(spark, tmp_path, documents(spark, {1: "a", 2: "b", 3: "c"}), [])
+    intermediates = []
+
+    def drop_first(spark, docs, folder):
+        kept = stage(docs.where("doc_id > 1"))
+        intermediates.append(kept.inputFiles()[0])
+        return kept
+
+    def run(condition):
+        stages = [("first", drop_first), ("last", lambda _, docs, __: docs.where(condition))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run("assert_true(doc_id < 3, 'stopped on purpose') IS NULL")
+    assert by_id(run("doc_id < 3")).keys() == {2}
+    assert [exists(spark, path) for path in intermediates] == [False]
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path, no_docs):
     write_tables(spark, tmp_path, no_docs, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
