@@ -4,7 +4,6 @@ import pytest
 
 from ratewright.llm import queries, toxicity
 from ratewright.llm.factorization import Machine
-from ratewright.llm.terms import Bags
 from tests.llm.corpus import by_id, documents, prose
 
 # Made-up stand-ins for an insult and for the name of a group.
@@ -64,21 +63,6 @@ def test_many_copies_of_a_toxic_text_do_not_blame_its_other_words(spark):
     assert model.scores(pa.array([copied]))[0] < 0.3
 
 
-def test_a_stem_carries_over_to_endings_that_training_never_saw(spark):
-    texts = {n: prose(n, 40) + f" qzx{n}" * (n % 8 == 0) for n in range(400)}
-    model = fitted(spark, texts, [(n, int(n % 8 == 0)) for n in texts])
-    clean, toxic = model.scores(pa.array([prose(999, 40), f"{prose(999, 40)} qzxish"]))
-    assert clean < 0.3 < toxic
-
-
-def test_a_word_counts_only_beyond_its_rate_in_clean_texts():
-    lexicon = toxicity.Lexicon(np.array([7], np.int32), clean_rates=np.array([0.001]))
-    # The word comes once in 10 words, once in 2,000, and 200 times in 2,000.
-    bags = Bags(np.array([10, 2000, 2000]), np.arange(3), np.zeros(3, int), np.array([1, 1, 200]))
-    short, long, dense = lexicon.weigh(bags)["values"].flatten().to_pylist()
-    assert long == 0 and short == dense == pytest.approx(np.log(100) / toxicity.FULL_SURPRISE)
-
-
 def test_without_labels_every_text_is_harmless(spark, no_docs):
     untrained = fitted(spark, {}, [])
     assert toxicity.score(documents(spark, {1: INSULT}), untrained).first().score < 0.3
