@@ -5,7 +5,8 @@ normal depends on the length, since a compressor needs some text to learn from.
 hide a bad part behind a good one, so its chunks are measured as well.
 
 General limits have to admit any prose. A corpus is more uniform than that, so the limits for whole
-documents are narrowed to what is usual in it at each length.
+documents are narrowed to what is usual in it at each length. Rare lengths are judged together with
+their neighbours, and beyond the last of them the limits go on along the general ones.
 """
 
 import math
@@ -35,8 +36,8 @@ MEASURES = (
     "n_bytes long, ratio double, repetitive_share double, incompressible_share double, family long"
 )
 
-# Lengths fall into so many classes per doubling. A class needs so many documents to set limits, and
-# is never stricter than most of the classes within so many steps of it.
+# Lengths fall into so many classes per doubling. Classes are pooled until they have so many
+# documents, and a pool is never stricter than most of the pools within so many steps of it.
 CLASSES_PER_DOUBLING = 2
 LEAST_CLASS_DOCUMENTS = 20
 NEIGHBOUR_CLASSES = 2
@@ -44,6 +45,9 @@ NEIGHBOUR_CLASSES = 2
 # The quartiles of a class count as at least this share of their value apart.
 LEAST_SPREAD = 0.025
 
+# No string in Spark is longer.
+MOST_BYTES = 2**31
+
 
 class Band(NamedTuple):
     """The ratios allowed at one length. Between two bands, limits follow the length's logarithm."""
@@ -53,6 +57,21 @@ class Band(NamedTuple):
     most: float
 
 
+class _Ratios(NamedTuple):
+    """How many families have each of the ``values`` as their ratio, at about one length."""
+
+    n_bytes: float
+    values: np.ndarray
+    counts: np.ndarray
+
+    def quartiles(self) -> np.ndarray:
+        """The lower quartile, the median and the upper quartile."""
+        order = self.values.argsort()
+        ends = self.counts[order].cumsum()
+        ranks = np.column_stack([ends - self.counts[order], ends - 1]).ravel()
+        return np.interp(ranks[-1] * np.arange(1, 4) / 4, ranks, self.values[order].repeat(2))
+
+
 @dataclass(frozen=True)
 class Rules:
     """The limits of acceptable text. The default bands suit alphabetic prose at level 3."""
@@ -105,31 +124,125 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     )
     if rules.fences:
         rows = materialize(rows)
-        usual = corpus_bands(rows.where("reason IS NULL"), *rules.fences)
+        usual = corpus_bands(rows.where("reason IS NULL"), *rules.fences, rules.bands)
         rows = derive(rows, reason=f"coalesce(reason, {first_label(_outside(usual))})")
     return derive(rows, kept="reason IS NULL")
 
 
-def corpus_bands(measured: DataFrame, below: float, above: float) -> list[Band]:
-    """Bands from the quartiles of the ``ratio`` of all rows, by classes of ``n_bytes``.
+def corpus_bands(
+    measured: DataFrame, below: float, above: float, general: Sequence[Band] = Rules.bands
+) -> list[Band]:
+    """Bands for every length, from the quartiles of the ``ratio`` by classes of ``n_bytes``.
 
     Ratios are counted by thousandths, so a class's summary is small however many rows it has. A
-    ``family`` of near copies counts once, since a flood of them would pass for the norm.
+    ``family`` of near copies counts once, since a flood of them would pass for the norm. A corpus
+    that does not fill a single pool has no norm, and gives no bands.
     """
     classed = derive(measured, length_class=f"rint({CLASSES_PER_DOUBLING} * log2(n_bytes))")
-    classes = summarize(
-        summarize(classed, ["length_class", "family"], ratio="(min(ratio) + max(ratio)) / 2"),
-        ["length_class"],
-        size="count(*)",
-        quartiles="percentile(rint(ratio * 1000) / 1000, array(0.25, 0.75))",
-    )
-    classes = sorted(classes.dropna().where(f"size >= {LEAST_CLASS_DOCUMENTS}").collect())
-    lower, upper = np.reshape([row.quartiles for row in classes], (-1, 2)).T
-    spread = np.maximum(upper - lower, LEAST_SPREAD * upper)
-    least, most = lower - below * spread, upper + above * spread
+    middle = "rint((min(ratio) + max(ratio)) / 2 * 1000) / 1000"
+    families = summarize(classed, ["length_class", "family"], ratio=middle)
+    cells = summarize(families, ["length_class", "ratio"], size="count(*)").dropna().toArrow()
+    numbers, values, counts = (cells[name].to_numpy() for name in ("length_class", "ratio", "size"))
+    classes = [
+        _Ratios(2 ** (n / CLASSES_PER_DOUBLING), values[numbers == n], counts[numbers == n])
+        for n in np.unique(numbers).tolist()
+    ]
+    if not _is_full(classes):
+        return []
+    lengths, least, most = np.transpose(_pool_bands(classes, below, above, general))
     least, most = np.minimum(least, _local_medians(least)), np.maximum(most, _local_medians(most))
-    lengths = (2 ** (row.length_class / CLASSES_PER_DOUBLING) for row in classes)
-    return list(map(Band, lengths, least.tolist(), most.tolist()))
+    bands = list(map(Band, lengths.tolist(), least.tolist(), most.tolist()))
+    bends = sorted({1, MOST_BYTES, *(band.n_bytes for band in general)})
+    shorter = [_carried(bands[0], n, general) for n in bends if n < bands[0].n_bytes]
+    longer = [_carried(bands[-1], n, general) for n in bends if n > bands[-1].n_bytes]
+    return [*shorter, *bands, *longer]
+
+
+def _pool_bands(
+    classes: Sequence[_Ratios], below: float, above: float, general: Sequence[Band]
+) -> list[Band]:
+    """A band for each pool of neighbouring classes. Pools form from the fullest class outwards."""
+
+    def band_of(pool: Sequence[_Ratios]) -> Band:
+        ratios = _pooled(pool)
+        lower, _, upper = ratios.quartiles()
+        spread = max(upper - lower, LEAST_SPREAD * upper)
+        return Band(ratios.n_bytes, lower - below * spread, upper + above * spread)
+
+    start = max(classes, key=lambda ratios: ratios.counts.sum()).n_bytes
+    outwards = _by_distance(classes, start)
+    core = _first_pool(outwards)
+    bands, counted = [band_of(core)], list(core)
+    for is_longer in (False, True):
+        inner, pool = bands[0], []
+        for ratios in (r for r in outwards[len(core) :] if (r.n_bytes > start) == is_longer):
+            usual = _without_strays(ratios, _carried(inner, ratios.n_bytes, general))
+            if usual.counts.size:
+                pool.append(usual)
+                counted.append(usual)
+            if _is_full(pool):
+                inner, pool = band_of(pool), []
+                bands.append(inner)
+        if pool:
+            # The outermost classes are too thin even together, so they borrow the next ones.
+            bands.append(band_of(_first_pool(_by_distance(counted, pool[-1].n_bytes))))
+    return sorted({band.n_bytes: band for band in bands}.values())
+
+
+def _by_distance(classes: Sequence[_Ratios], n_bytes: float) -> list[_Ratios]:
+    return sorted(classes, key=lambda ratios: abs(math.log(ratios.n_bytes / n_bytes)))
+
+
+def _is_full(pool: Sequence[_Ratios]) -> bool:
+    return sum(ratios.counts.sum() for ratios in pool) >= LEAST_CLASS_DOCUMENTS
+
+
+def _first_pool(classes: Sequence[_Ratios]) -> Sequence[_Ratios]:
+    return next(filter(_is_full, (classes[: n + 1] for n in range(len(classes)))))
+
+
+def _pooled(pool: Sequence[_Ratios]) -> _Ratios:
+    """The ratios of some classes, moved along the trend of their medians to their mean length."""
+    if len(pool) == 1:
+        return pool[0]
+    lengths, values, counts = zip(*pool)
+    places, sizes = np.log2(lengths), list(map(np.sum, counts))
+    slope, _ = np.polyfit(places, [ratios.quartiles()[1] for ratios in pool], 1, w=np.sqrt(sizes))
+    centre = np.average(places, weights=sizes)
+    moved = list(map(np.add, values, slope * (centre - places)))
+    return _Ratios(2**centre, np.concatenate(moved), np.concatenate(counts))
+
+
+def _without_strays(ratios: _Ratios, expected: Band) -> _Ratios:
+    """Padding lengthens a text, so junk gathers in the outer classes and must not set their norm.
+
+    A thin class counts only with the ratios that are ``expected``. So does a full one whose median
+    is expected while strays have taken over a quartile.
+    """
+
+    def fit(values: np.ndarray) -> np.ndarray:
+        return (expected.least <= values) & (values <= expected.most)
+
+    lower_fits, median_fits, upper_fits = fit(ratios.quartiles())
+    if _is_full([ratios]) and ((lower_fits and upper_fits) or not median_fits):
+        return ratios
+    usual = fit(ratios.values)
+    return _Ratios(ratios.n_bytes, ratios.values[usual], ratios.counts[usual])
+
+
+def _carried(band: Band, n_bytes: float, general: Sequence[Band]) -> Band:
+    """The band at another length. Each limit follows the general one that leaves it more room."""
+    low, high = sorted([band.n_bytes, n_bytes])
+    way = [low, *(bend.n_bytes for bend in general if low < bend.n_bytes < high), high]
+    steps = np.diff(_limits(general, way if n_bytes > band.n_bytes else way[::-1]))
+    down, up = np.sort(steps, axis=0).sum(axis=1).tolist()
+    return Band(n_bytes, band.least + down, band.most + up)
+
+
+def _limits(bands: Sequence[Band], lengths: Sequence[float]) -> np.ndarray:
+    """The lower and the upper limits at some lengths. Beyond the bands they stay level."""
+    known, *sides = np.transpose(bands or [Band(1, 0, 0)])
+    return np.array([np.interp(np.log(lengths), np.log(known), side) for side in sides])
 
 
 def _local_medians(values: np.ndarray) -> list[float]:

@@ -2,6 +2,8 @@ import base64
 import random
 from collections import Counter
 
+import pytest
+
 from ratewright.llm import quality, queries
 from tests.llm.corpus import by_id, documents, prose, sample_texts, words_of
 
@@ -78,6 +80,26 @@ def test_the_corpus_narrows_the_limits_and_a_flood_of_copies_does_not_move_them(
     assert by_id(quality.assess(docs).where("kept")).keys() == texts.keys()
 
 
+@pytest.mark.parametrize("n_docs", [40, 1500])
+def test_junk_beyond_the_usual_lengths_is_rejected_in_a_corpus_of_any_size(spark, n_docs):
+    texts = {n: prose(n, int(400 * 10 ** (n / n_docs))) for n in range(n_docs)}
+    texts |= {-1: prose(5001, 150), -2: prose(5002, 9000), -3: prose(5003, 40_000)}
+    # Made-up junk: padded prose, once shorter and otherwise longer than the bulk of the corpus.
+    lengths = [150, *range(6000, 40_000, 3000)]
+    docs = documents(spark, texts | {-n: prose(n, n).replace(" ", "### ") for n in lengths})
+    assert quality.assess(docs, quality.Rules(fences=None)).where("NOT kept").count() == 0
+    assert by_id(quality.assess(docs).where("kept")).keys() == texts.keys()
+
+
+def test_junk_that_gathers_among_the_longest_texts_does_not_widen_their_limits(spark):
+    texts = {n: prose(n, int(400 * 1.01**n)) for n in range(200)}
+    texts |= {n: prose(n, 5500) for n in range(200, 216)}
+    # Made-up junk, which is a third of the longest class.
+    junk = {-n: prose(1000 + n, 3700).replace(" ", "### ") for n in range(1, 9)}
+    found = by_id(quality.assess(documents(spark, texts | junk)).where("kept"))
+    assert found.keys() == texts.keys()
+
+
 def test_every_row_gets_a_result_whatever_its_id(spark, no_docs):
     assert quality.assess(documents(spark, [(None, None), (1, ""), (1, "")])).count() == 3
     assert quality.assess(no_docs).collect() == []
