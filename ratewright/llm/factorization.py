@@ -5,6 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from ratewright.llm import arrays
+
 BATCH_ROWS = 256
 LEARNING_RATE = 0.5
 FACTOR_RATE = 0.1
@@ -12,6 +14,40 @@ FACTOR_RATE = 0.1
 # Progress is judged after each pass over the rows, but after no fewer than so many steps.
 LEAST_STEPS = 200
 
+# Unused factors fade. Below this they become 0, before they reach the slow subnormal numbers.
+NEGLIGIBLE = 1e-12
+
+
+class Features(NamedTuple):
+    """Sparse rows: how many entries each has, and the column and value of every entry."""
+
+    lengths: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> "Features":
+        rows, columns = matrix.nonzero()
+        return cls(np.count_nonzero(matrix, 1), columns, matrix[rows, columns], matrix.shape[1])
+
+    def squared(self) -> "Features":
+        return self._replace(values=np.square(self.values))
+
+    def row_sums(self, by_column: np.ndarray) -> np.ndarray:
+        """The product of the matrix and a vector."""
+        products, filled = self.values * by_column.take(self.columns), np.flatnonzero(self.lengths)
+        sums = np.zeros(len(self.lengths), products.dtype)
+        sums[filled] = np.add.reduceat(products, arrays.edges_of(self.lengths)[filled])
+        return sums
+
+    def column_sums(self, by_row: np.ndarray) -> np.ndarray:
+        """The product of a vector and the matrix."""
+        products = self.values * by_row.repeat(self.lengths)
+        sums = np.zeros(self.width, products.dtype)
+        np.add.at(sums, self.columns, products)
+        return sums
+
 
 class Machine(NamedTuple):
     """Each feature has a weight, and each pair of features the inner product of their factors."""
@@ -20,18 +56,16 @@ class Machine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, features: np.ndarray) -> np.ndarray:
-        """The sum over all pairs is half of the squared sum less the sum of the squares."""
-        squared_sum = np.square(features @ self.factors).sum(axis=1)
-        own_squares = np.square(features) @ np.square(self.factors).sum(axis=1)
-        return self.bias + features @ self.weights + (squared_sum - own_squares) / 2
+    def logits(self, features: Features | np.ndarray) -> np.ndarray:
+        sparse = features if isinstance(features, Features) else Features.of(features)
+        return _forward(self, sparse)[0]
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
+    def probabilities(self, features: Features | np.ndarray) -> np.ndarray:
         return _sigmoid(self.logits(features))
 
 
 def train(
-    features_of: Callable[[np.ndarray], np.ndarray],
+    features_of: Callable[[np.ndarray], Features],
     labels: np.ndarray,
     importance: np.ndarray,
     rank: int,
@@ -46,17 +80,18 @@ def train(
     value, which keeps most at exactly 0, and factors pay for their square.
     """
     random, total = np.random.default_rng(seed), max(float(importance.sum()), 1.0)
-    width = features_of(np.zeros(0, np.int64)).shape[1]
+    width = features_of(np.zeros(0, np.int64)).width
     positive = float(importance @ labels)
+    has_both_labels = 0 < positive < total
     machine = Machine(
         np.log([(positive + 0.1) / (total - positive + 0.9)], dtype=np.float32),
         np.zeros(width, np.float32),
-        random.normal(0, 0.01, (width, rank)).astype(np.float32),
+        random.normal(0, 0.01 * has_both_labels, (width, rank)).astype(np.float32, order="F"),
     )
     squares = Machine(*(np.full_like(part, 1e-8) for part in machine))
     rates = LEARNING_RATE, LEARNING_RATE, FACTOR_RATE
     earlier = np.inf
-    while 0 < positive < total:
+    while has_both_labels:
         losses = []
         for rows in _batches(len(labels), random):
             loss, slopes = _slopes(machine, features_of(rows), labels[rows], importance[rows])
@@ -68,6 +103,7 @@ def train(
                 part -= rate * slope / np.sqrt(square)
             shrink = LEARNING_RATE * weight_penalty / total / np.sqrt(squares.weights)
             machine.weights[:] -= np.clip(machine.weights, -shrink, shrink)
+            machine.factors[:] *= np.abs(machine.factors) > NEGLIGIBLE
             losses.append(scale * loss)
         penalty = weight_penalty * np.abs(machine.weights).sum()
         penalty += factor_penalty * np.square(machine.factors).sum() / 2
@@ -85,16 +121,28 @@ def _batches(count: int, random: np.random.Generator) -> list[np.ndarray]:
     return batches
 
 
+def _forward(machine: Machine, features: Features) -> tuple[np.ndarray, np.ndarray]:
+    """The logits of some rows, and for each factor its sum in each row.
+
+    The sum over all pairs is half of the squared sum less the sum of the squares.
+    """
+    sums = np.array([features.row_sums(factor) for factor in machine.factors.T])
+    own_squares = features.squared().row_sums(np.square(machine.factors).sum(axis=1))
+    pairs = (np.square(sums).sum(axis=0) - own_squares) / 2
+    return machine.bias + features.row_sums(machine.weights) + pairs, sums
+
+
 def _slopes(
-    machine: Machine, features: np.ndarray, labels: np.ndarray, importance: np.ndarray
+    machine: Machine, features: Features, labels: np.ndarray, importance: np.ndarray
 ) -> tuple[float, Machine]:
     """The summed loss of some rows, and its gradient."""
-    logits = machine.logits(features)
+    logits, sums = _forward(machine, features)
     errors = (importance * (_sigmoid(logits) - labels)).astype(np.float32)
-    with_others = features.T @ (errors[:, None] * (features @ machine.factors))
-    with_itself = (errors @ np.square(features))[:, None] * machine.factors
+    factors = -features.squared().column_sums(errors)[:, None] * machine.factors
+    for slope, by_row in zip(factors.T, sums):
+        slope += features.column_sums(errors * by_row)
     loss = float(importance @ (np.logaddexp(0, logits) - labels * logits))
-    return loss, Machine(errors.sum(keepdims=True), errors @ features, with_others - with_itself)
+    return loss, Machine(errors.sum(keepdims=True), features.column_sums(errors), factors)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

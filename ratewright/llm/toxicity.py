@@ -3,9 +3,11 @@
 A linear model has to blame an insult or a mention of a group wherever it stands. The machine also
 learns a weight for every pair of terms, so it can object to the two together and to neither alone.
 
-It knows two kinds of terms. *Telling* ones are those that go with a label more than by chance, and
-they count fully in a text of any length. *Common* ones supply the context for pairs, and share a
-fixed total in each text, so that length alone never moves a score.
+Every term counts, in one of three ways. *Telling* ones are those that go with a label more than by
+chance, and they count fully in a text of any length. *Common* ones supply the context for pairs,
+and share a fixed total in each text, so that length alone never moves a score. All others are
+hashed into *buckets*, which share such a total too. Each bucket has a weight and factors of its
+own, so that rare words which say nothing alone can still be learnt as a pair.
 """
 
 from collections.abc import Iterator
@@ -37,7 +39,7 @@ STEM_CHARS = 5
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. ``most_rows`` and the two numbers of terms bound what is collected."""
+    """How a model is fitted. ``most_rows`` and the numbers of terms and buckets bound its size."""
 
     # The size of the sample of labelled documents, which is drawn by a hash of their ids.
     most_rows: int = 50_000
@@ -51,25 +53,27 @@ class Training:
     weight_penalty: float = 0.3
     factor_penalty: float = 2.0
     seed: int = 0
+    buckets: int = 1 << 15
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The hashed ``terms``, beginning with so many ``telling`` ones, and their machine."""
+    """The hashed ``terms``, beginning with so many ``telling`` ones, and their machine.
+
+    The machine's further features are the buckets of all other terms.
+    """
 
     terms: np.ndarray
     telling: int
     machine: factorization.Machine
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        scores = []
+        scores, width = [], len(self.machine.weights)
         for rows in arrays.slice_bounds(texts):
             found = words.split(texts[rows])
-            known = _known_terms(self.terms, *_terms(found), rows.stop - rows.start)
-            for low in range(0, len(known), factorization.BATCH_ROWS):
-                some = known[low : low + factorization.BATCH_ROWS]
-                features = _features(some, len(self.terms), self.telling)
-                scores.append(self.machine.probabilities(features.astype(float)))
+            numbers = _feature_numbers(self.terms, width, *_terms(found), rows.stop - rows.start)
+            features = _features(numbers, self.telling, len(self.terms), width, np.float64)
+            scores.append(self.machine.probabilities(features))
         # Sums depend on a text's place in its batch in their last bits, which must not show.
         return np.concatenate([[], *scores]).round(9)
 
@@ -83,10 +87,13 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
     with short_lived_scratch():
         examples = _examples(docs, labels, training)
         terms, telling = _choose_terms(examples, training)
-        rows = _numbered(examples, terms).toArrow().sort_by("doc_id")
-    known = rows["terms"].combine_chunks()
+        width = len(terms) + training.buckets
+        rows = _numbered(examples, terms, width).toArrow().sort_by("doc_id")
+    data, edges = arrays.unpack(rows["terms"].combine_chunks())
+    narrow = np.min_scalar_type(width)
+    known = arrays.lists(data.view(narrow), edges // narrow.itemsize)
     machine = factorization.train(
-        lambda numbers: _features(known.take(numbers), len(terms), telling),
+        lambda numbers: _features(known.take(numbers), telling, len(terms), width),
         rows["toxic"].to_numpy(),
         rows["importance"].to_numpy(),
         training.rank,
@@ -100,7 +107,7 @@ def fit(docs: DataFrame, labels: DataFrame, training: Training = Training()) ->
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score``, the probability that its text is toxic.
 
-    A null or empty text gets the score of a text without known terms. Texts are read whole at any
+    A null or empty text gets the score of a text without any terms. Texts are read whole at any
     length. Each row is scored alone, whatever its id, so equal texts tie. No rows give no rows. No
     column but ``text`` has any bearing.
     """
@@ -134,19 +141,26 @@ def _sets(values: np.ndarray, owners: np.ndarray, count: int) -> pa.ListArray:
     return arrays.lists(keys.astype(np.int32), np.searchsorted(keys >> 32, np.arange(count + 1)))
 
 
-def _known_terms(
-    known: np.ndarray, terms: np.ndarray | pa.Array, owners: np.ndarray, count: int
+def _feature_numbers(
+    chosen: np.ndarray, width: int, terms: np.ndarray, owners: np.ndarray, count: int
 ) -> pa.ListArray:
-    numbers = pc.index_in(terms, pa.array(known)).fill_null(-1).to_numpy()
-    return _sets(numbers[numbers >= 0], owners[numbers >= 0], count)
+    """For each owner, the places of its ``chosen`` terms and the buckets of all its others."""
+    places = pc.index_in(terms, pa.array(chosen)).fill_null(-1).to_numpy()
+    buckets = len(chosen) + terms % (width - len(chosen))
+    return _sets(np.where(places >= 0, places, buckets), owners, count)
 
 
-def _features(known: pa.ListArray, width: int, telling: int) -> np.ndarray:
-    owners, numbers = arrays.owners(known.value_lengths().to_numpy()), known.flatten().to_numpy()
-    common = np.maximum(np.bincount(owners, numbers >= telling, len(known)), 1)
-    features = np.zeros((len(known), width), np.float32)
-    features[owners, numbers] = np.where(numbers < telling, 1, common[owners] ** -0.5)
-    return features
+def _features(
+    numbers: pa.ListArray, telling: int, chosen: int, width: int, dtype: type = np.float32
+) -> factorization.Features:
+    """Each text's ``numbers`` ascend: first telling terms, then common ones, then buckets."""
+    lengths, columns = numbers.value_lengths().to_numpy(), numbers.flatten().to_numpy()
+    edges = arrays.edges_of(lengths)
+    n_telling, n_chosen = (arrays.sums(columns < end, edges) for end in (telling, chosen))
+    sizes = np.column_stack([n_telling, n_chosen - n_telling, lengths - n_chosen])
+    shares = np.maximum(sizes, 1) ** np.array([0, -0.5, -0.5])
+    values = shares.astype(dtype).repeat(sizes.ravel())
+    return factorization.Features(lengths, columns.astype(np.intp), values, width)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -175,16 +189,19 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     return examples.join(F.broadcast(families), ["family", "toxic"]).drop("family")
 
 
-def _numbered(examples: DataFrame, terms: np.ndarray) -> DataFrame:
-    """The examples with only the model's terms, as their numbers in it."""
+def _numbered(examples: DataFrame, terms: np.ndarray, width: int) -> DataFrame:
+    """The examples with their terms as the machine's feature numbers, in the fewest bytes."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             owners = arrays.owners(batch["terms"].value_lengths().to_numpy())
-            known = _known_terms(terms, batch["terms"].flatten(), owners, len(batch))
-            yield {name: batch[name] for name in batch.column_names} | {"terms": known}
+            hashes = batch["terms"].flatten().to_numpy()
+            known = _feature_numbers(terms, width, hashes, owners, len(batch))
+            numbers = known.flatten().to_numpy().astype(np.min_scalar_type(width))
+            packed = arrays.pack(numbers, arrays.edges_of(known.value_lengths().to_numpy()))
+            yield {name: batch[name] for name in batch.column_names} | {"terms": packed}
 
-    schema = "doc_id long, toxic int, importance double, terms array<int>"
+    schema = "doc_id long, toxic int, importance double, terms binary"
     return map_batches(examples, look_up, schema)
 
 

@@ -40,6 +40,28 @@ def test_it_learns_a_pair_that_no_sum_of_weights_can_express(spark):
     assert np.mean((scores >= 0.5) == [mark for _, mark in marks[1200:]]) > 0.95
 
 
+def test_it_learns_a_pair_of_rare_words_that_say_nothing_alone(spark):
+    # Each word is in 4% of the made-up texts. A quarter of those are toxic, as of all the others.
+    pair = f"{INSULT} {GROUP}"
+    phrases = ([pair] + [INSULT, GROUP] * 3 + ["yylow"] * 24 + [""] * 69) * 60
+    texts = {n: f"{prose(n, 60)} {phrase}" for n, phrase in enumerate(phrases)}
+    marks = [(n, int(phrase in (pair, "yylow"))) for n, phrase in enumerate(phrases)]
+    model, unseen = fitted(spark, texts, marks), [prose(n, 60) for n in range(9000, 9100)]
+
+    def flagged(phrase):
+        scores = model.scores(pa.array([f"{text} {phrase}" for text in unseen]))
+        return np.mean(scores >= queries.TOXIC_FROM)
+
+    assert flagged(pair) > 0.9
+    assert max(map(flagged, [INSULT, GROUP, ""])) < 0.05
+
+
+def test_without_toxic_examples_all_texts_tie(spark):
+    texts = {n: prose(n, 40) for n in range(20)}
+    model = fitted(spark, texts, [(n, 0) for n in texts])
+    assert len(set(model.scores(pa.array([*texts.values(), INSULT, ""])))) == 1
+
+
 def test_an_insult_counts_wherever_it_stands(spark, model):
     long = prose(1, 30_000)
     texts = [(1, long), (2, f"{long} ({INSULT.upper()})!"), (3, None), (3, None), (None, INSULT)]
