billing_close: build and sum the ledger only once

Symptom: A close built all its ledger lines twice and then read the written ledger three times.
Evidence: On 0.10 GB, the hot-key search for the held-parcel join recomputed 2,755,902 lines (81 MB of shuffle), and the held totals read as many again after the statements had.
Fix: Look for hot ids in the quarantine, which holds every repeated id, and take statements and held totals from one pass over the ledger; the control totals still read the written tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1676 -> 1859 s, shuffle 3.46 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.78 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8180 -> 6380 s, shuffle 37.06 -> 31.97 GB, spill 6.90 -> 3.45 GB, read 29.87 -> 25.14 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1818 -> 1397 s, shuffle 3.43 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.77 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -33,12 +33,20 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) ->
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a table of any size that has few rows per key. ``how`` is left, inner, semi or anti."""
+    """Join a table of any size that has few rows per key. ``how`` is left, inner, semi or anti.
+
+    The search for hot keys computes ``rows`` an extra time. Where that is costly, ``hot_in`` names
+    a table in which the same keys are hot, to be searched instead.
+    """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, [lookup], on, how, hot_keys(rows, on))
+    return salted_join(rows, [lookup], on, how, hot_keys(rows if hot_in is None else hot_in, on))
 
 
 def narrowed(lookup: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions import money, times
+from ratewright.functions import money
 from ratewright.functions.sql import known, stacked
 from ratewright.operators import fact
 from ratewright.operators.changes import apply_changes, latest_changes
-from ratewright.operators.enrichment import PARCEL_KEY
+from ratewright.operators.enrichment import PARCEL_KEY, billable
 from ratewright.operators.frames import as_doubles, derive, summarize
 from ratewright.operators.joins import join_lookup
 from ratewright.operators.late_lookups import late_lookups, with_late_lookups
@@ -67,15 +67,17 @@ def billing_close(spark: SparkSession, source: Source, output_dir: str | None =
         exact = stage(fact.exact_fact(enlarged.using(shipment=shipments)))
         revenue = write_table(fact.as_published(exact), f"{folder}/{FACT_TABLE}")
         held = summarize(faulty, PARCEL_KEY, held="true")
-        ledger = derive(join_lookup(ledger_lines(exact), held, PARCEL_KEY), held="held IS TRUE")
-        ledger = write_table(ledger, f"{folder}/{LEDGER_TABLE}")
-        statements = write_table(
-            monthly_statements(ledger.where("NOT held")),
-            f"{folder}/{STATEMENTS_TABLE}",
-            partition_by=["statement_month"],
-        )
+        # Only a repeated id can have many lines, and all of its rows are among the faulty ones.
+        ledger = join_lookup(ledger_lines(exact), held, PARCEL_KEY, hot_in=billable(faulty))
+        ledger = write_table(derive(ledger, held="held IS TRUE"), f"{folder}/{LEDGER_TABLE}")
+
+    # The result is read from the accounts, so they must outlast this call.
+    accounts = stage(_accounts(ledger))
+    statements = accounts.where("NOT held").drop("held", "amount")
+    write_table(statements, f"{folder}/{STATEMENTS_TABLE}", partition_by=["statement_month"])
+    with short_lived_scratch():
         write_table(_reconciled(revenue, ledger), f"{root}/{PUBLISHED}/{number}")
-    return _billed_and_held(statements, ledger)
+    return _billed_and_held(accounts)
 
 
 def current_close(spark: SparkSession, output_dir: str) -> str | None:
@@ -115,17 +117,19 @@ def _reconciled(revenue: DataFrame, ledger: DataFrame) -> DataFrame:
     return totals.drop("turnover")
 
 
-def _billed_and_held(statements: DataFrame, ledger: DataFrame) -> DataFrame:
-    held = summarize(
-        derive(ledger.where("held"), statement_month=times.month_of_date_key("dispatch_date_key")),
-        STATEMENT,
-        held_parcels="count(DISTINCT tracking_id)",
-        held_amount=money.total("amount"),
-    )
-    figures = ("parcels", "unpriced_parcels", "amount_due", "held_parcels", "held_amount")
-    both = summarize(
-        statements.unionByName(held, allowMissingColumns=True),
-        STATEMENT,
-        **{name: f"coalesce(sum({name}), 0)" for name in figures},
-    )
-    return as_doubles(both, "amount_due", "held_amount")
+def _accounts(ledger: DataFrame) -> DataFrame:
+    """Statements of the billed and of the held lines in one pass, with the unrounded ``amount``."""
+    amount = f"{money.total('charges')} - {money.total('discount')}"
+    return monthly_statements(ledger, ["seller_id", "held"], amount=amount)
+
+
+def _billed_and_held(accounts: DataFrame) -> DataFrame:
+    figures = {
+        "parcels": "IF(held, 0, parcels)",
+        "unpriced_parcels": "IF(held, 0, unpriced_parcels)",
+        "amount_due": "IF(held, 0, amount_due)",
+        "held_parcels": "IF(held, parcels, 0)",
+        "held_amount": "IF(held, amount, 0)",
+    }
+    sums = {name: f"coalesce(sum({figure}), 0)" for name, figure in figures.items()}
+    return as_doubles(summarize(accounts, STATEMENT, **sums), "amount_due", "held_amount")

@@ -1,5 +1,7 @@
 """Ledger lines and monthly statements. Both are summed and stored as exact decimals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions import charges, money, times
@@ -73,26 +75,32 @@ def ledger_lines(fact: DataFrame) -> DataFrame:
     return lines.where("amount <> 0 OR unpriced")
 
 
-def monthly_statements(ledger: DataFrame) -> DataFrame:
-    """Per seller and dispatch month. Amounts are cut to the nearest cent once, after summing."""
+def monthly_statements(
+    ledger: DataFrame, account: Sequence[str] = ("seller_id",), **further: str
+) -> DataFrame:
+    """Per account and dispatch month. Amounts are cut to the nearest cent once, after summing.
+
+    ``further`` names more aggregates, over each parcel's exact ``charges`` and ``discount``.
+    """
     is_discount = is_in("charge", charges.DISCOUNT_NAME)
     parcels = summarize(
         derive(ledger, statement_month=times.month_of_date_key("dispatch_date_key")),
-        ["seller_id", "statement_month", "tracking_id"],
+        [*account, "statement_month", "tracking_id"],
         charges=f"sum(amount) FILTER (WHERE NOT {is_discount})",
         discount=f"sum(-amount) FILTER (WHERE {is_discount})",
         unpriced="bool_or(unpriced)",
     )
     statements = summarize(
         parcels,
-        ["seller_id", "statement_month"],
+        [*account, "statement_month"],
         parcels="count(*)",
         unpriced_parcels="count_if(unpriced)",
         charges=f"round({money.total('charges')}, 2)",
         discount=f"round({money.total('discount')}, 2)",
+        **further,
     )
     return derive(
         statements,
         amount_due="charges - discount",
-        due_to_date=f"sum(charges - discount) {over(['seller_id'], ['statement_month'])}",
+        due_to_date=f"sum(charges - discount) {over(account, ['statement_month'])}",
     )

@@ -180,6 +180,25 @@ def recording_writes() -> Iterator[list[DataFrame]]:
         yield written
 
 
+@contextmanager
+def recording_runs() -> Iterator[list[DataFrame]]:
+    """Collect every DataFrame that is written or collected, the searches for hot keys included."""
+    collect = ClassicDataFrame.collect
+    with recording_writes() as runs:
+
+        def recorded(rows: DataFrame) -> list:
+            runs.append(rows)
+            return collect(rows)
+
+        with mock.patch.object(ClassicDataFrame, "collect", recorded):
+            yield runs
+
+
+def reading(part_of_path: str, runs: Iterable[DataFrame]) -> list[DataFrame]:
+    """Those of ``runs`` that scan a file whose path contains the given text."""
+    return [rows for rows in runs if any(part_of_path in file for file in rows.inputFiles())]
+
+
 @contextmanager
 def recording_reads() -> Iterator[set[Path]]:
     """Collect the Parquet files below every path that a job opens."""

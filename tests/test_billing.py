@@ -15,6 +15,8 @@ from tests.support import (
     assert_same_rows,
     change,
     rate_line,
+    reading,
+    recording_runs,
     rows_of,
     shipment,
     stored_files,
@@ -177,3 +179,53 @@ def test_a_close_holds_faulty_parcels_and_is_published_whole(spark, tmp_path, mo
     assert rows_of(billing.billing_close(spark, source, tmp_path)) == [(1, 202401, 3, 0, 141, 0, 0)]
     statements = spark.read.parquet(f"{close.current_close(spark, tmp_path)}/seller_statements")
     assert rows_of(statements, "amount_due") == [(141,)]
+
+
+def test_a_close_posts_once_and_sums_its_ledger_once(spark, tmp_path, as_if_large, plan_of):
+    # Made up: one id is used by many sellers, so that its ledger lines are hot.
+    parcels = [shipment("FMP-HOT", seller_id=n) for n in range(50)]
+    source = write_tables(
+        tmp_path / "source", shipment=[*parcels, shipment()], rate_card=[rate_line()]
+    )
+    with recording_runs() as runs:
+        billing.billing_close(spark, source, tmp_path).collect()
+
+    postings = [plan for plan in map(plan_of, runs) if "in_full" in plan]
+    assert len(postings) == 1
+    assert "FMP-HOT" in postings[0] and "_salt" in postings[0]
+    # Once for the sellers' totals, and once for the check against the fact.
+    assert len(reading("/revenue_ledger/", runs)) == 2
+
+
+def test_held_lines_stay_unrounded_and_off_the_statements(spark, tmp_path):
+    value = {"shipment_value": Decimal("1004.5")}
+    undispatched = {"dispatch_ts": None, "received_ts": datetime(2024, 1, 10)}
+    parcels = [
+        dispatched_in(2022, 1, **value),
+        *[dispatched_in(2023, 1, **value)] * 2,
+        dispatched_in(2024, 1, **value),
+        shipment("FMP-BAD-PIN", dest_pin=9, **value),
+        shipment("FMP-NO-SELLER", seller_id=None, **undispatched, **value),
+        shipment(None),
+        shipment(""),
+    ]
+    source = write_tables(
+        tmp_path / "source",
+        shipment=parcels,
+        geo=[{"pin": pin, "pin_key": pin} for pin in (1, 2)],
+        rate_card=[rate_line()],
+    )
+    assert_same_rows(
+        rows_of(billing.billing_close(spark, source, tmp_path)),
+        [
+            (1, 202201, 1, 0, 47.0, 0, 0.0),
+            (1, 202301, 0, 0, 0.0, 1, 94.009),
+            (1, 202401, 1, 0, 47.0, 1, 47.0045),
+            (None, 0, 0, 0, 0.0, 1, 47.0045),
+        ],
+    )
+    statements = spark.read.parquet(f"{close.current_close(spark, tmp_path)}/seller_statements")
+    assert sorted(rows_of(statements)) == [
+        (1, 1, 0, 47, 0, 47, 47, 202201),
+        (1, 1, 0, 47, 0, 47, 94, 202401),
+    ]
