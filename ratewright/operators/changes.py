revenue_incremental_refresh: stage small selections once

Symptom: A refresh searched and shuffled all shipments to join a few rows, and on small tables it made the same selections several times.
Evidence: On 0.09 GB, 671 busy days and 3,319 unchanged parcels were sized like the tables they come from, so each cost another scan of 990,386 shipments and over 110 MB of shuffle; finding the changed parcels shuffled 113 MB, mostly unused columns.
Fix: Stage each selection once with only the rows and columns that later steps use, so that it is not recomputed and its true size decides whether it is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1782 -> 1182 s, shuffle 4.49 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.47 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 7160 -> 5020 s, shuffle 51.26 -> 38.67 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 21.94 GB, longest task 31 -> 37 s, peak JVM execution memory of a task 1057 -> 1057 MB; with hot keys, at 1 GB of input CPU 1692 -> 1806 s, shuffle 4.46 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 3.45 GB, longest task 21 -> 29 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -4,6 +4,8 @@ Only ``change_ts`` and then ``change_id`` decide which change is the newer one.
 on the order or the number of deliveries.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ratewright.operators.frames import derive, summarize
@@ -51,9 +53,9 @@ def newer_than(latest: DataFrame, states: DataFrame) -> DataFrame:
     return compared.where(f"held IS NULL OR {PRECEDENCE} > held").drop("held")
 
 
-def live_parcels(states: DataFrame) -> DataFrame:
+def live_parcels(states: DataFrame, columns: Sequence[str] = PARCEL.names) -> DataFrame:
     """The shipment rows that parcel states stand for."""
-    return states.where(f"NOT {DELETION}").selectExpr(*PARCEL.names)
+    return states.where(f"NOT {DELETION}").selectExpr(*columns)
 
 
 def apply_changes(shipments: DataFrame, latest: DataFrame) -> DataFrame:

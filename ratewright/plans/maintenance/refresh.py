@@ -15,13 +15,16 @@ from ratewright.operators.volumes import (
     daily_volumes,
     with_origin_date,
 )
-from ratewright.plans.maintenance.merge import as_first_states, shipment_states
+from ratewright.plans.maintenance.merge import ORIGIN_OF_STATE, as_first_states, shipment_states
 from ratewright.sources.keyed_table import KeyedTable
 from ratewright.sources.storage import output_folder, short_lived_scratch, stage
 from ratewright.sources.tables import Source, Tables
 
 VOLUMES = "seller_id bigint, origin_date date, volume_before bigint, daily_volume bigint"
 
+# What tells whether a shipment adds to a daily volume, and to which one.
+PICKUP_COLUMNS = ["tracking_id", "carrier", "seller_type", "seller_id", "origin_ts"]
+
 
 def revenue_incremental_refresh(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -33,9 +36,9 @@ def revenue_incremental_refresh(
     """
     tables = Tables.open(spark, source)
     revenue = StoredRevenue(spark, f"{output_folder(spark, output_dir)}/refreshed_revenue")
-    if not revenue.is_built():
-        revenue.build(tables)
     with short_lived_scratch():
+        if not revenue.is_built():
+            revenue.build(tables)
         revenue.apply(tables.shipment_change, tables)
     return revenue.read()
 
@@ -67,7 +70,9 @@ class StoredRevenue:
         self.shipments.write_snapshot(0, as_first_states(tables.shipment))
         volumes = derive(daily_volumes(tables.shipment), volume_before="0")
         volumes = self.volumes.write_snapshot(0, volumes)
-        self.fact.write_snapshot(0, fact.revenue_fact(tables, above_lowest_tier(volumes)))
+        # Staged, or the few busy days would be sized like all days and not be broadcast.
+        busy = stage(above_lowest_tier(volumes))
+        self.fact.write_snapshot(0, fact.revenue_fact(tables, busy))
 
     def apply(self, changes: DataFrame, lookups: Tables) -> None:
         """Apply a batch of changes, priced with the weights, geography and card of ``lookups``."""
@@ -76,30 +81,32 @@ class StoredRevenue:
         pending = measured(join_lookup(changes, applied, ["change_id"], "anti"))
         if pending.isEmpty():
             return
-        held = measured(self.shipments.read(before=version, among=pending.select(*PARCEL_KEY)))
+        held = self.shipments.read(before=version, among=pending.select(*PARCEL_KEY))
+        held = stage(held.select(*PICKUP_COLUMNS, *ORIGIN_OF_STATE))
         news = self.shipments.update(version, newer_than(latest_changes(pending), held))
 
         volumes = self.volumes.read(before=version, among=_days(held).union(_days(news)))
-        moved = impact.moved_volumes(live_parcels(held), volumes, news)
+        moved = impact.moved_volumes(live_parcels(held, PICKUP_COLUMNS), volumes, news)
         moved = self.volumes.update(version, moved)
-        on_crossing_days = self._on_crossing_days(moved, version)
-        affected = stage(impact.affected_parcels(on_crossing_days, news, moved))
-        unchanged = affected.where("NOT in_change_log").select(*PARCEL_KEY)
+        # Staged, the crossing days and the bystanders' ids may be broadcast where the batch cannot.
+        crossed = stage(impact.crossing_a_threshold(moved))
+        on_crossing_days = self._on_crossing_days(crossed, version)
+        affected = stage(impact.affected_parcels(on_crossing_days, news, crossed))
+        unchanged = stage(affected.where("NOT in_change_log").select(*PARCEL_KEY))
         bystanders = self.shipments.read(before=version, among=unchanged)
-        to_price = measured(live_parcels(bystanders).union(live_parcels(news)))
+        to_price = stage(live_parcels(bystanders).union(live_parcels(news)))
 
         busy = above_lowest_tier(self.volumes.read(among=_days(to_price)))
         repriced = fact.revenue_fact(lookups.using(shipment=to_price), busy)
         self.fact.update(version, repriced, cleared=affected)
         self.applied.update(version, pending.select("change_id").distinct())
 
-    def _on_crossing_days(self, moved: DataFrame, version: int) -> DataFrame:
+    def _on_crossing_days(self, crossed: DataFrame, version: int) -> DataFrame:
         """The shipments in the span of days on which a volume crossed a threshold.
 
         Nothing is read if none did. Otherwise the order of the files lets the scan skip to the
         span.
         """
-        crossed = impact.crossing_a_threshold(moved)
         first, last = crossed.selectExpr("min(origin_date)", "max(origin_date)").first()
         shipments = live_parcels(self.shipments.read(before=version))
         if first is None:

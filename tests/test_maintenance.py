@@ -1,12 +1,13 @@
 """Stored shipments and revenue follow the change log, however it is cut up or interrupted."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from ratewright import Tables
+from ratewright import Tables, settings
 from ratewright.plans.maintenance import lookup_refresh, revenue_incremental_refresh, shipment_merge
 from tests.support import (
     Stop,
@@ -14,8 +15,11 @@ from tests.support import (
     assert_as_stated,
     change,
     rate_line,
+    reading,
+    recording_runs,
     recording_writes,
     rows_of,
+    session_settings,
     shipment,
     stopping_before_write,
     stored_files,
@@ -80,6 +84,51 @@ def test_a_batch_costs_what_it_changes(spark, tmp_path, in_sections, job):
     assert 0 < len(read & before) <= len(before) / 4
 
 
+def test_a_refresh_makes_each_selection_of_shipments_once(spark, day_on_the_threshold, tmp_path):
+    with recording_runs() as runs:
+        revenue_incremental_refresh(spark, day_on_the_threshold, tmp_path)
+    # The changed parcels, the ids on days that cross a threshold, and the rows of those ids.
+    assert len(reading("/shipment_state/0000000000", runs)) == 3
+
+
+def test_a_few_days_or_bystanders_are_broadcast(spark, day_on_the_threshold, plan_of):
+    source, others = day_on_the_threshold, {n: f"FMP-OTHER-{n}" for n in range(10, 5000)}
+    add_file(source, "shipment", [shipment(name, seller_id=n) for n, name in others.items()])
+    changes = [change(n, datetime(2024, 3, 1), name, op="delete") for n, name in others.items()]
+    add_file(source, "shipment_change", changes)
+    # The days of all sellers, the moved days and the changed ids do not fit.
+    little_room = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+    with session_settings(spark, little_room), recording_writes() as written:
+        revenue_incremental_refresh(spark, source)
+
+    first_pricing = reading("/rate_card.", written)[0]
+    assert "Exchange hashpartitioning(seller_id" not in plan_of(first_pricing)
+    _, by_day, by_id = reading("/shipment_state/0000000000", written)
+    for selection in (by_day, by_id):
+        assert re.findall(r"\w+Join", plan_of(selection)) == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("small_input_bytes", [0, settings.SMALL_INPUT_BYTES.default])
+def test_a_bystander_is_repriced_with_all_its_rows_and_readings(
+    spark, day_on_the_threshold, small_input_bytes
+):
+    source, moment = day_on_the_threshold, datetime(2024, 3, 2)
+    nowhere = {"seller_id": None, "origin_ts": None}
+    ids = ["FMP0001", "FMP0001", "FMP-GONE", "", None]
+    add_file(source, "shipment", [shipment(name, **nowhere) for name in ids])
+    for table, values in (
+        ("weight_estimate", {"volumetric_weight_g": 700}),
+        ("air_hops", {"air_hops": 1, "carrier": "FSD"}),
+    ):
+        add_file(source, table, [{"tracking_id": name, **values} for name in [*ids, "FMP-NEW"]])
+    changes = [change(8, moment, "FMP-GONE", op="delete"), change(9, moment, "", **nowhere)]
+    add_file(source, "shipment_change", changes * 2)
+
+    with session_settings(spark, {settings.SMALL_INPUT_BYTES.key: str(small_input_bytes)}):
+        stored = revenue_incremental_refresh(spark, source)
+    assert_as_stated(stored, "revenue_incremental_refresh", source)
+
+
 def test_late_lookups_may_come_in_any_portions_and_a_stop_loses_none(spark, awkward_dir, tmp_path):
     tables = Tables.open(spark, awkward_dir)
     portion = tables.using(
